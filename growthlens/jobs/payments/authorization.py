@@ -1,8 +1,12 @@
 """What the gateway made of each payment. Its latest notice is the outcome."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from growthlens.jobs.report import as_report
+from growthlens.jobs.report import as_report, report_quality
+from growthlens.models.authorization import predict_authorization
+from growthlens.models.evaluation import classifier_quality
 from growthlens.operators import authorization
 from growthlens.operators.authorization import unique_payments
 from growthlens.operators.currency import checked_rates, convert_currency
@@ -89,3 +93,22 @@ def payment_retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def settlement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions on which settlement and the gateway log disagree, each with its issue."""
     return authorization.reconcile(*_payments_and_notices(spark, data_dir))
+
+
+def authorization_prediction(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    cutoff: date = date(2026, 1, 1),
+) -> DataFrame:
+    """For each payment from the cutoff on, the chance of authorization as judged at its creation.
+
+    Writes ``quality``: how the scores fared against the outcomes, which they never saw.
+    """
+    notices = read_table(spark, data_dir, "payment_events")
+    payments = authorization.with_outcome(_payments_in_euros(spark, data_dir), notices)
+    scored = predict_authorization(payments, read_table(spark, data_dir, "merchants"), cutoff)
+    quality = classifier_quality(scored, "probability", "is_authorized")
+    report_quality(quality, out_dir or run_folder(spark, "authorization_prediction"))
+    return scored

@@ -1,9 +1,15 @@
 """The form in which jobs hand over their results."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType
 
+from growthlens.sources.outputs import write_table
+
+_log = logging.getLogger(__name__)
+
 _REPORT_TYPES = {DecimalType: "double", IntegerType: "bigint"}
 
 
@@ -18,3 +24,9 @@ def as_report(rows: DataFrame, **renamed: str) -> DataFrame:
         if type(field.dataType) in _REPORT_TYPES
     }
     return rows.withColumns(casts).withColumnsRenamed(renamed)
+
+
+def report_quality(quality: DataFrame, folder: str) -> None:
+    """Store a model's one row of held-out figures as the table ``quality``, and log it."""
+    path = f"{folder}/quality"
+    _log.info("held-out quality %s, stored in %s", write_table(quality, path).first().asDict(), path)

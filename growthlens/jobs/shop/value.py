@@ -1,10 +1,15 @@
-"""What single shop customers are worth."""
+"""What single shop customers have been worth, and will be."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthlens.jobs.report import as_report
+from growthlens.jobs.report import as_report, report_quality
+from growthlens.models.evaluation import value_quality
+from growthlens.models.lifetime_value import predict_revenue
 from growthlens.operators.quality import having
 from growthlens.operators.ranking import value_tiers
+from growthlens.sources.outputs import run_folder
 from growthlens.sources.tables import read_table
 
 
@@ -13,3 +18,21 @@ def customer_value_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     purchases = having(read_table(spark, data_dir, "purchases"), "order_date")
     tiers = value_tiers(purchases, 10, entity="customer_id", amount="revenue")
     return as_report(tiers, tier="decile")
+
+
+def ltv_prediction(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    cutoff: date = date(2026, 1, 1),
+    months: int = 6,
+) -> DataFrame:
+    """Each existing customer's expected revenue in the months from the cutoff.
+
+    Writes ``quality``: how the predictions fared against those months, which they never saw.
+    """
+    scored = predict_revenue(read_table(spark, data_dir, "purchases"), cutoff, months)
+    quality = value_quality(scored, "predicted_revenue", "next_revenue", "customer_id")
+    report_quality(quality, out_dir or run_folder(spark, "ltv_prediction"))
+    return as_report(scored.drop("next_revenue"))
