@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from growthlens.functions.numbers import as_column, whole_quotient
+from growthlens.functions.numbers import as_column
 
 MICROS_PER_MINUTE = 60_000_000
 
@@ -31,13 +31,11 @@ def minutes_between(earlier: Column | str, later: Column | str) -> Column:
 
 
 def time_slot(time: Column | str, width: timedelta) -> Column:
-    """The number of the fixed slot that holds a timestamp.
+    """The start of the fixed slot that holds a timestamp. Rows without one are dropped.
 
     Two times in one slot are less than ``width`` apart. Grouping by key and slot spreads a busy
     key over the cluster and leaves a number of rows per key that only the calendar bounds.
     """
-    seconds, rest = divmod(width, timedelta(seconds=1))
-    if seconds < 1 or rest:
-        raise ValueError(f"a slot must last a positive whole number of seconds, not {width}")
-    elapsed = as_column(time) - F.lit("0001-01-01").cast("timestamp_ntz")
-    return whole_quotient(elapsed.cast("long"), seconds)
+    if width <= timedelta(0):
+        raise ValueError(f"a time slot must have a positive length, not {width}")
+    return F.window(time, f"{width // timedelta(microseconds=1)} microseconds")["start"]

@@ -37,7 +37,7 @@ def _merchant_offsets(history: DataFrame, merchants: DataFrame, model: LinearMod
     # Decimal sums don't depend on the order of the rows.
     surplus = F.sum((F.col("is_authorized").cast("int") - expected).cast("decimal(8,6)"))
     evidence = F.sum((expected * (1 - expected)).cast("decimal(8,6)"))
-    records = (
+    records = materialize(
         having(history, "merchant_id")
         .groupBy("merchant_id")
         .agg(surplus.cast("double").alias("surplus"), evidence.cast("double").alias("evidence"))

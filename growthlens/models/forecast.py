@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from growthlens.functions.numbers import ratio
-from growthlens.operators.calendar import fill_series
+from growthlens.operators.calendar import calendar_spine, fill_series
 from growthlens.operators.cohorts import active_periods
 
 # A day counts half as much in the fit after this many days.
@@ -24,16 +24,14 @@ def forecast_active_users(events: DataFrame, first: date, last: date) -> DataFra
     and not learned from. All windows run over one row per day.
     """
     day, users = F.col("period"), F.col("actual_users")
-    counted = (
-        active_periods(events, "day", entity="user_id", time="event_time")
-        .groupBy("period")
-        .agg(F.count("*").alias("actual_users"))
+    user_days = active_periods(events, "day", entity="user_id", time="event_time")
+    visits = user_days.select(day, F.lit(1).alias("actual_users")).unionByName(
+        calendar_spine(events.sparkSession, first, last, "day"), allowMissingColumns=True
     )
-    ahead = fill_series(counted, "day", totals=["actual_users"], first=first, last=last)
-    days = counted.filter(day < first).unionByName(ahead)
+    days = fill_series(visits, "day", totals=["actual_users"], last=last)
 
     offset = F.datediff(day, F.lit(first)).cast("double")
-    weight = F.when(offset < 0, F.pow(2, offset / _HALF_LIFE_DAYS))
+    weight = F.when((offset < 0) & (users > 0), F.pow(2, offset / _HALF_LIFE_DAYS))
     whole = (Window.unboundedPreceding, Window.unboundedFollowing)
     all_days = Window.orderBy("period").rowsBetween(*whole)
     same_weekday = Window.partitionBy(F.weekday(day)).orderBy("period").rowsBetween(*whole)

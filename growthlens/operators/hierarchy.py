@@ -13,9 +13,6 @@ from growthlens.functions.numbers import total, whole_quotient
 from growthlens.operators.quality import having
 from growthlens.plans.lineage import materialize, materialize_counting
 
-# A loop is worked on in arcs of this many members, so even a huge one is spread over tasks.
-ARC_LENGTH = 100_000
-
 
 def _climb(links: DataFrame, separator: str | None = None) -> tuple[DataFrame, DataFrame | None]:
     """Follow ``above`` from every ``node`` to the nearest node that has a ``goal``.
@@ -181,7 +178,7 @@ def trace_roots(nodes: DataFrame, *, key: str, parent: str) -> DataFrame:
     return traced.withColumnRenamed("node", key)
 
 
-def _around_loops(members: DataFrame) -> DataFrame:
+def _around_loops(members: DataFrame, arc_length: int) -> DataFrame:
     """Extend the figures of loop members from their own branches to the whole loop.
 
     Members further from the loop's lowest id reach a node directly. Those nearer to it have to go
@@ -189,7 +186,7 @@ def _around_loops(members: DataFrame) -> DataFrame:
     """
     placed = members.withColumns(
         {
-            "arc": whole_quotient(F.col("to_lowest"), ARC_LENGTH),
+            "arc": whole_quotient(F.col("to_lowest"), arc_length),
             "deepest": F.col("to_lowest") + F.col("levels_below"),
         }
     )
@@ -223,11 +220,14 @@ def _around_loops(members: DataFrame) -> DataFrame:
     )
 
 
-def roll_up(nodes: DataFrame, *, key: str, parent: str, amount: str) -> DataFrame:
+def roll_up(
+    nodes: DataFrame, *, key: str, parent: str, amount: str, arc_length: int = 100_000
+) -> DataFrame:
     """Per node: ``direct_reports``, ``total_reports``, ``reports_amount`` and ``levels_below``.
 
     Nobody is their own report; in a loop, every other member is one. Pairs of a node and its
-    reports are never formed, so the work doesn't multiply with the depth.
+    reports are never formed, so the work doesn't multiply with the depth. A loop is worked on in
+    arcs of ``arc_length`` members, so even a huge one is spread over tasks.
     """
     outside, members = _subtrees(
         nodes.select(
@@ -251,5 +251,5 @@ def roll_up(nodes: DataFrame, *, key: str, parent: str, amount: str) -> DataFram
 
     rolled = with_branches(outside.select("node"))
     if members is not None:
-        rolled = rolled.unionByName(_around_loops(materialize(with_branches(members))))
+        rolled = rolled.unionByName(_around_loops(materialize(with_branches(members)), arc_length))
     return rolled.withColumnRenamed("node", key)

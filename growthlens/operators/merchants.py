@@ -16,7 +16,7 @@ from growthlens.operators.calendar import fill_series
 from growthlens.operators.cohorts import assign_cohorts, cohort_cells
 from growthlens.operators.quality import having
 from growthlens.operators.ranking import top_n
-from growthlens.operators.timeseries import period_change, running_total, trailing_mean
+from growthlens.operators.timeseries import period_change
 
 _VOLUMES = {"amount": "authorized_amount", "count": "authorized_transactions"}
 
@@ -102,34 +102,50 @@ def merchant_health(totals: DataFrame, leaders: DataFrame, min_count: int = 3) -
     )
 
 
-def daily_volume(payments: DataFrame, first: Bound = None, last: Bound = None) -> DataFrame:
-    """Each merchant's ``authorized_amount`` for every ``day`` of a range, and its ``dod_change``.
-
-    Every merchant with a payment at any time and in any status gets the whole range. An open end
-    is the day of the merchant's own first or last payment.
-    """
-    amounts = having(payments, "merchant_id").withColumn(
-        "authorized_amount", F.when(is_authorized(), F.col("amount"))
-    )
-    days = fill_series(
-        amounts,
+def _daily_amounts(payments: DataFrame, first: Bound, last: Bound) -> DataFrame:
+    """Per merchant and ``day``, without gaps: the ``authorized_amount`` and its sum ``so_far``."""
+    amount = F.when(is_authorized(), F.col("amount"))
+    return fill_series(
+        having(payments, "merchant_id").withColumns({"authorized_amount": amount, "so_far": amount}),
         "day",
         time="created_at",
         by=["merchant_id"],
         totals=["authorized_amount"],
+        balances=["so_far"],
         first=first,
         last=last,
     ).withColumnRenamed("period", "day")
-    return days.withColumn("dod_change", period_change("authorized_amount", ["merchant_id"], "day"))
 
 
-def daily_trend(payments: DataFrame) -> DataFrame:
-    """``daily_volume`` over each merchant's history, with a weekly mean and a year-to-date sum."""
-    series = ("authorized_amount", ["merchant_id"], "day")
-    return (
-        daily_volume(payments)
-        .withColumn("rolling_7d_avg", trailing_mean(*series, periods=7))
-        .withColumn("ytd_amount", running_total(*series, reset="year"))
+def daily_volume(payments: DataFrame, first: Bound = None, last: Bound = None) -> DataFrame:
+    """Each merchant's ``authorized_amount`` for every ``day`` of a range, and its ``dod_change``.
+
+    Every merchant with a payment at any time and in any status gets the whole range. An open end
+    is the day of the merchant's own first or last payment.
+    """
+    change = period_change("authorized_amount", ["merchant_id"], "day")
+    return _daily_amounts(payments, first, last).drop("so_far").withColumn("dod_change", change)
+
+
+def daily_trend(payments: DataFrame, window: int = 7) -> DataFrame:
+    """``daily_volume`` over each merchant's history, with a trailing mean and ``ytd_amount``.
+
+    Both are differences of the sum so far, so the filled days are sorted and passed only once.
+    """
+    in_time = Window.partitionBy("merchant_id").orderBy("day")
+    to_date = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = F.col("so_far")
+    recent = so_far - F.lag(so_far, window, 0).over(in_time)
+    days = F.least(F.row_number().over(in_time), F.lit(window))
+    at_new_year = F.when(F.dayofyear("day") == 1, so_far - F.col("authorized_amount"))
+    earlier_years = F.coalesce(F.last(at_new_year, ignorenulls=True).over(to_date), F.lit(0))
+    return _daily_amounts(payments, None, None).select(
+        "merchant_id",
+        "day",
+        "authorized_amount",
+        period_change("authorized_amount", ["merchant_id"], "day").alias("dod_change"),
+        ratio(recent, days).alias(f"rolling_{window}d_avg"),
+        (so_far - earlier_years).alias("ytd_amount"),
     )
 
 

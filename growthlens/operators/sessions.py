@@ -90,14 +90,15 @@ def session_metrics(
     Distinct values can't be added up over slots, so this shuffles the tagged events; prefer
     ``session_summary`` where counts are enough.
     """
+    flags = dict(counts or {})
     return (
-        sessionize(events, gap, entity=entity, time=time)
+        sessionize(events.withColumns(flags), gap, entity=entity, time=time)
         .groupBy(entity, "session_id")
         .agg(
             F.min(time).alias("session_start"),
             F.max(time).alias("session_end"),
             minutes_between(F.min(time), F.max(time)).alias("duration_minutes"),
-            *[F.count_if(condition).alias(name) for name, condition in (counts or {}).items()],
+            *[F.count_if(name).alias(name) for name in flags],
             F.count_distinct(distinct_of).alias("distinct_values"),
         )
     )

@@ -5,6 +5,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from growthlens.functions.numbers import ratio, rounded_ratio, total
 from growthlens.functions.periods import Grain, period_of
@@ -96,16 +97,19 @@ def rolling_mean(
     frame: Literal["days", "rows"] = "days",
     places: int = 2,
 ) -> DataFrame:
-    """Per key and ``day`` with rows, the rounded ``rolling_mean`` of integer or decimal readings.
+    """Per key and ``day`` with rows, the ``rolling_mean``, rounded from the exact quotient.
 
     The mean is over all readings of the last ``window`` calendar days, or with ``frame="rows"``
-    of the last ``window`` days that have rows. Missing days never count as 0.
+    of the last ``window`` days that have rows. Missing days never count as 0. Floating-point
+    readings are taken to six places.
     """
     in_time = Window.partitionBy(*by).orderBy("day_number")
     frames = {"days": in_time.rangeBetween, "rows": in_time.rowsBetween}
     if frame not in frames:
         raise ValueError(f"frame must be 'days' or 'rows', not {frame!r}")
     trailing = frames[frame](1 - window, Window.currentRow)
+    if isinstance(rows.schema[value].dataType, DoubleType | FloatType):
+        rows = rows.withColumn(value, F.col(value).cast("decimal(28,6)"))
     return (
         having(rows, time)
         .groupBy(*by, period_of(time, "day").alias("day"))

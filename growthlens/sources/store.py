@@ -6,45 +6,61 @@ batch that dies leaves no trace for readers, and one that is already committed i
 """
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from copy import deepcopy
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from growthlens.sources.files import Files
-from growthlens.sources.outputs import empty_table
+from growthlens.sources.outputs import empty_table, write_table
 
 # Table name -> partition -> the folders that hold its rows, relative to the store.
 Layout = dict[str, dict[str, list[str]]]
 
-UNPARTITIONED = "all"
-
 
 @dataclass(frozen=True)
-class Table:
-    """A stored table. Changes address its rows by ``key``, which is never null.
+class Partitioning:
+    """A SQL expression for the ``number`` of a row's partition, of which there are few.
 
-    ``partition`` is a SQL expression that gives each row a number. A batch reads and rewrites only
-    the partitions that it touches, so rows that change together should share one.
+    A batch reads and rewrites only the partitions that it touches, so rows that change together
+    should share one. ``lanes`` is how many tasks may write to a partition of moderate size.
     """
 
-    name: str
-    schema: str
-    key: tuple[str, ...]
-    partition: str | None = None
+    number: str
+    lanes: int = 64
+
+    def gather(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Bring each partition's rows together. Spark merges small lanes and splits large ones."""
+        if self == UNPARTITIONED:
+            return rows
+        lanes = {"_part": F.expr(self.number), "_lane": F.pmod(F.hash(*key), F.lit(self.lanes))}
+        return rows.withColumns(lanes).hint("rebalance", *lanes).drop(*lanes)
 
 
-def by_month(column: str) -> str:
+UNPARTITIONED = Partitioning("0")
+
+
+def by_month(column: str) -> Partitioning:
     """Partition by the month of a date or timestamp."""
-    return f"year({column}) * 100 + month({column})"
+    return Partitioning(f"year({column}) * 100 + month({column})", lanes=1)
 
 
-def by_id_block(column: str, block_size: int = 2**27, partitions: int = 1024) -> str:
+def by_id_block(column: str, block_size: int = 2**27, partitions: int = 1024) -> Partitioning:
     """Partition by blocks of ids: recent ids share a few partitions, and any ids fit in all."""
-    return f"pmod({column} div {block_size}, {partitions})"
+    return Partitioning(f"pmod({column} div {block_size}, {partitions})")
+
+
+@dataclass(frozen=True)
+class Table:
+    """A stored table. Changes address its rows by ``key``, which is never null."""
+
+    name: str
+    schema: str
+    key: tuple[str, ...]
+    partitioning: Partitioning = UNPARTITIONED
 
 
 class TableStore:
@@ -57,15 +73,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.last_batch = -1
         self._files = Files(spark, folder)
-        self._layout: Layout = {}
-        self._held: list[DataFrame] = []
-        names = self._files.names(f"{self.folder}/_commits")
-        commits = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        if commits:
-            self.last_batch = max(commits)
-            self._layout = json.loads(self._files.read_text(self._commit_file(self.last_batch)))
+        self.last_batch, self._layout = self._last_commit()
 
     def apply(self, batch: int, update: Callable[..., None], *inputs: DataFrame) -> None:
         """Run ``update(store, *inputs)`` and commit its writes, unless the batch is already in."""
@@ -76,30 +85,15 @@ class TableStore:
             update(self, *inputs)
             self._files.publish_text(self._commit_file(batch), json.dumps(self._layout))
         except BaseException:
-            self._layout = previous
+            self.last_batch, self._layout = self._last_commit()
             raise
-        finally:
-            while self._held:
-                self._held.pop().unpersist()
         self.last_batch = batch
         self._files.discard_own_folders(keep=self._in_use(previous) | self._in_use(self._layout))
 
-    def hold(self, rows: DataFrame) -> DataFrame:
-        """Cache rows that the running batch uses several times, until it ends."""
-        if not rows.is_cached:
-            self._held.append(rows.persist())
-        return rows
-
-    def folder_counts(self, table: Table) -> dict[str, int]:
+    def partitions(self, table: Table) -> dict[str, int]:
         """The table's partitions, each with the number of writes that it is spread over."""
         return {name: len(folders) for name, folders in self._layout.get(table.name, {}).items()}
 
-    def partitions_of(self, table: Table, rows: DataFrame) -> list[str]:
-        """The partitions in which these rows, or rows with these keys, belong."""
-        if table.partition is None:
-            return [UNPARTITIONED]
-        return [str(number) for (number,) in rows.selectExpr(table.partition).distinct().collect()]
-
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or some partitions of it, as they are now. Later writes don't show in it."""
         paths = [
@@ -112,27 +106,44 @@ class TableStore:
             return empty_table(self.spark, table.schema)
         return self.spark.read.schema(table.schema).parquet(*paths)
 
-    def write(self, table: Table, rows: DataFrame, replacing: Collection[str] = ()) -> DataFrame:
-        """Empty the partitions in ``replacing``, add the rows, and return them as stored."""
-        folder = self._files.new_folder(f"{self.folder}/{table.name}")
+    def stage(self, rows: DataFrame, partitioning: Partitioning) -> tuple[DataFrame, list[str]]:
+        """Store rows for the length of the running batch, and tell which partitions they touch."""
+        touched = Observation()
+        numbers = F.collect_set(F.expr(partitioning.number).cast("string"))
+        observed = rows.observe(touched, F.array_join(numbers, " ").alias("numbers"))
+        staged = write_table(observed, self._files.new_folder(f"{self.folder}/staging"))
+        return staged, touched.get["numbers"].split()
+
+    def write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        replacing: Collection[str] = (),
+        kept: DataFrame | None = None,
+    ) -> DataFrame:
+        """Add the rows to the table, and return them as stored.
+
+        The partitions in ``replacing`` lose their stored rows, except for those in ``kept``. These
+        are already grouped by partition, so only the new rows are shuffled into large files.
+        """
         fields = StructType.fromDDL(table.schema).fields
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in fields])
-        if table.partition is None:
-            typed.write.parquet(folder)
-            written = {UNPARTITIONED: folder}
-        else:
-            placed = typed.withColumn("part", F.expr(table.partition)).hint("rebalance", "part")
-            placed.write.partitionBy("part").parquet(folder)
-            names = [name for name in self._files.names(folder) if name.startswith("part=")]
-            written = {name.removeprefix("part="): f"{folder}/{name}" for name in names}
+        content = table.partitioning.gather(typed, table.key).withColumn("_is_new", F.lit(True))
+        if kept is not None:
+            content = content.unionByName(kept.withColumn("_is_new", F.lit(False)))
+        folder = self._files.new_folder(f"{self.folder}/{table.name}")
+        placed = content.withColumn("part", F.expr(table.partitioning.number))
+        placed.write.partitionBy("part").parquet(folder)
 
         current = self._layout.setdefault(table.name, {})
         for name in replacing:
             current.pop(name, None)
-        for name, path in written.items():
-            current.setdefault(name, []).append(path.removeprefix(f"{self.folder}/"))
-        reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", True)
-        return reader.parquet(folder)
+        for name in self._files.names(folder):
+            if name.startswith("part="):
+                path = f"{folder}/{name}".removeprefix(f"{self.folder}/")
+                current.setdefault(name.removeprefix("part="), []).append(path)
+        reader = self.spark.read.schema(content.schema).option("recursiveFileLookup", True)
+        return reader.parquet(folder).filter("_is_new").drop("_is_new")
 
     def unused_folders(self) -> list[str]:
         """The folders that no table refers to, which can be deleted while no writer is running."""
@@ -148,6 +159,13 @@ class TableStore:
     def _commit_file(self, batch: int) -> str:
         return f"{self.folder}/_commits/{batch:012d}.json"
 
+    def _last_commit(self) -> tuple[int, Layout]:
+        names = self._files.names(f"{self.folder}/_commits")
+        batches = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        if not batches:
+            return -1, {}
+        return max(batches), json.loads(self._files.read_text(self._commit_file(max(batches))))
+
     def _in_use(self, layout: Layout) -> set[str]:
         paths = [path for table in layout.values() for part in table.values() for path in part]
         return {f"{self.folder}/{path.partition('/part=')[0]}" for path in paths}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from growthlens.functions.numbers import ratio
 from growthlens.operators.cohorts import active_periods, assign_cohorts
-from growthlens.sources.store import UNPARTITIONED, Table, TableStore, by_id_block, by_month
+from growthlens.sources.store import Table, TableStore, by_id_block, by_month
 from growthlens.streaming.upserts import Change, accumulate, insert_new, merge
 
 _USER_PERIOD = "user_id bigint, period date"
@@ -78,4 +78,4 @@ def update_cohort_retention(store: TableStore, events: DataFrame) -> None:
         .withColumn("cohort_size", F.first("retained_users").over(by_age))
         .withColumn("retention_rate", ratio("retained_users", "cohort_size"))
     )
-    store.write(RETENTION, cells, replacing=[UNPARTITIONED])
+    store.write(RETENTION, cells, replacing=store.partitions(RETENTION))

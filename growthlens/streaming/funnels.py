@@ -1,6 +1,7 @@
 """Each user's progress through a funnel, from events that arrive in any order."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +34,8 @@ class FunnelProgress:
 
     def update(self, store: TableStore, events: DataFrame) -> None:
         """Work out anew the paths of the users who have a step in this batch."""
-        steps = step_events(events, self.funnel)
-        change = merge(store, _STEPS, steps, lambda rows: undecided_steps(rows, self.funnel))
+        prune = partial(undecided_steps, funnel=self.funnel)
+        change = merge(store, _STEPS, step_events(events, self.funnel), prune, busy_keys=True)
         times = [F.col(f"time_{step}").alias(name) for step, name in self.columns.items()]
         paths = having(user_paths(change.after, self.funnel), "time_1")
         upsert(store, self.table, paths.select("user_id", *times))

@@ -5,6 +5,9 @@ its ids in the folders that it is about to write to, and appends the rest. That
 safe to repeat, even if it died with some of its files in place.
 """
 
+import json
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from growthlens.sources.outputs import empty_table
 from growthlens.sources.tables import SCHEMAS
 from growthlens.streaming.upserts import unseen
 
-ROWS_PER_FILE = 5_000_000
+ROWS_PER_FILE = 2_000_000
 LATE_AFTER_HOURS = 24
 
 
@@ -35,20 +38,25 @@ class DatedTable:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def append_unseen(self, events: DataFrame) -> None:
-        """Append those of the distinct events that the table doesn't hold yet."""
-        label = F.concat(F.lit(f"{self.date_column}="), F.col(self.date_column).cast("string"))
-        sizes = dict(events.groupBy(label).count().collect())
+        """Append each of the events once, unless the table already holds it."""
+        day = F.col(self.date_column)
+        sizes = dict(events.groupBy(day.cast("string")).count().collect())
         if not sizes:
             return
-        existing = [f"{self.path}/{name}" for name in self._files.names(self.path) if name in sizes]
+        fresh = events.distinct()
+        folders = {f"{self.date_column}={value}" for value in sizes}
+        existing = [f"{self.path}/{name}" for name in self._files.names(self.path) if name in folders]
         if existing:
             stored = self.spark.read.schema("event_id bigint").parquet(*existing)
-            events = unseen(events, stored, ["event_id"])
+            fresh = unseen(fresh, stored, ["event_id"])
 
-        # Ranges give every writer the same load and few folders, however uneven the dates are.
-        most = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        writers = min(len(sizes), most) + sum(sizes.values()) // ROWS_PER_FILE
-        spread = events.repartitionByRange(writers, self.date_column, "event_id")
+        # Each date gets as many files, and so as many writers, as its size calls for.
+        files = {value: math.ceil(rows / ROWS_PER_FILE) for value, rows in sizes.items()}
+        several = json.dumps({value: count for value, count in files.items() if count > 1})
+        count = F.try_element_at(F.from_json(F.lit(several), "map<string,int>"), day.cast("string"))
+        file = F.pmod(F.xxhash64("event_id"), F.coalesce(count, F.lit(1)))
+        writers = min(sum(files.values()), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        spread = fresh.repartition(writers, day, file)
         spread.write.mode("append").partitionBy(self.date_column).parquet(self.path)
 
 
@@ -70,19 +78,12 @@ class EventLanding:
             .when(no_user, "missing_user_id")
             .otherwise("missing_event_time")
         )
-        events = batch.distinct().persist()
-        try:
-            usable, unusable = events.filter(~no_user & ~no_time), events.filter(no_user | no_time)
-            self.accepted.append_unseen(
-                usable.withColumn("event_date", period_of("event_time", "day"))
-            )
-            self.quarantine.append_unseen(
-                unusable.withColumns(
-                    {"reason": reason, "received_month": period_of("received_at", "month")}
-                )
-            )
-        finally:
-            events.unpersist()
+        usable, unusable = batch.filter(~no_user & ~no_time), batch.filter(no_user | no_time)
+        self.accepted.append_unseen(usable.withColumn("event_date", period_of("event_time", "day")))
+        month = period_of("received_at", "month")
+        self.quarantine.append_unseen(
+            unusable.withColumns({"reason": reason, "received_month": month})
+        )
 
     def arrivals(self) -> DataFrame:
         """Per ``received_date``, the stored events: accepted, quarantined, and accepted late."""

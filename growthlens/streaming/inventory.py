@@ -16,13 +16,9 @@ STOCKOUTS = Table("stockouts", "sku string, start_date date, end_date date, days
 _RUNS = Table("runs", "sku string, sold_out boolean, start_date date, end_date date", ("sku",))
 
 
-def _with_latest(runs: DataFrame) -> DataFrame:
-    latest = F.max("end_date").over(Window.partitionBy("sku"))
-    return runs.withColumn("is_latest", F.col("end_date") == latest)
-
-
 def _merged_runs(runs: DataFrame) -> DataFrame:
-    relevant = _with_latest(runs).filter(F.col("sold_out") | F.col("is_latest"))
+    latest = F.max("end_date").over(Window.partitionBy("sku"))
+    relevant = runs.withColumn("latest", latest).filter("sold_out OR end_date = latest")
     return merge_runs(relevant, ["sku", "sold_out"], "start_date", "end_date", max_gap=1)
 
 
@@ -37,10 +33,15 @@ def update_stockouts(store: TableStore, readings: DataFrame, min_days: int = 2)
         .agg(F.bool_or(F.col("inventory_qty").eqNullSafe(0)).alias("sold_out"))
         .withColumn("end_date", F.col("start_date"))
     )
-    runs = merge(store, _RUNS, days, _merged_runs).after
-    current = (
-        _with_latest(runs)
+    last_runs = (
+        merge(store, _RUNS, days, _merged_runs)
+        .after.groupBy("sku")
+        .agg(
+            F.max(F.when(F.col("sold_out"), F.col("start_date"))).alias("start_date"),
+            F.max(F.when(F.col("sold_out"), F.col("end_date"))).alias("end_date"),
+            F.max("end_date").alias("latest"),
+        )
         .withColumn("days", periods_between("start_date", "end_date", "day") + 1)
-        .filter(F.col("sold_out") & F.col("is_latest") & (F.col("days") >= min_days))
     )
-    upsert(store, STOCKOUTS, current, keys=runs)
+    is_out = F.col("end_date").eqNullSafe(F.col("latest")) & (F.col("days") >= min_days)
+    upsert(store, STOCKOUTS, last_runs, delete=~is_out)

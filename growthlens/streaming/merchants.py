@@ -63,6 +63,8 @@ def update_trailing_volume(store: TableStore, payments: DataFrame) -> None:
             F.count_if("is_authorized").alias("authorized_transactions"),
             total(F.when(F.col("is_authorized"), F.col("base_amount"))).alias("volume_eur"),
         )
+        # With a merchant's days in one task, their seven copies are summed without a shuffle.
+        .repartition("merchant_id")
     )
     last_to_count = F.date_add("day", TRAILING_DAYS - 1)
     weeks = repeat_per_period(daily, F.col("day"), last_to_count, "day", "last_day")
@@ -82,8 +84,8 @@ def _booked(ledger: DataFrame) -> DataFrame:
 
 def _restated(months: DataFrame) -> DataFrame:
     figures = ("attempted_transactions", "authorized_transactions", "processed_volume")
-    sums = months.groupBy("merchant_id", "month").agg(*[F.sum(name).alias(name) for name in figures])
-    return authorization.with_authorization_rate(sums)
+    sums = [F.sum(name).alias(name) for name in figures]
+    return authorization.with_authorization_rate(months.groupBy("merchant_id", "month").agg(*sums))
 
 
 def update_merchant_monthly(store: TableStore, payments: DataFrame, notices: DataFrame) -> None:
@@ -95,8 +97,13 @@ def update_merchant_monthly(store: TableStore, payments: DataFrame, notices: Dat
     attempts = authorization.merchant_attempts(payments).select(
         "transaction_id", "merchant_id", "month", "base_amount"
     )
-    outcomes = authorization.final_status(notices).drop("is_authorized")
-    entries = _per_transaction(attempts).join(outcomes, "transaction_id", "full")
+    time = F.col("event_time")
+    outcomes = notices.select(
+        "transaction_id",
+        time.alias("final_time"),
+        F.when(F.col("event_type") == authorization.AUTHORIZED, time).alias("authorized_time"),
+    )
+    entries = _per_transaction(attempts.unionByName(outcomes, allowMissingColumns=True))
     ledger = merge(store, _LEDGER, entries, _per_transaction)
     deltas = ledger.net(_booked, MERCHANT_MONTHLY.key)
     merge(store, MERCHANT_MONTHLY, authorization.with_authorization_rate(deltas), _restated)

@@ -13,7 +13,7 @@ from growthlens.streaming.upserts import merge, upsert
 
 CONFIRMATION_DEADLINE = timedelta(minutes=30)
 
-_BY_TRANSACTION = {"key": ("transaction_id",), "partition": by_id_block("transaction_id")}
+_BY_TRANSACTION = {"key": ("transaction_id",), "partitioning": by_id_block("transaction_id")}
 
 PAYMENT_STATUS = Table(
     "payment_status",
@@ -69,7 +69,8 @@ def payments_and_authorizations(payments: DataFrame, notices: DataFrame) -> Data
     times = authorizations.select(
         "transaction_id", F.col("event_time").alias("earliest"), F.col("event_time").alias("latest")
     )
-    return created.unionByName(times, allowMissingColumns=True).withColumn("confirmed", F.lit(False))
+    both = created.unionByName(times, allowMissingColumns=True)
+    return both.withColumn("confirmed", F.lit(False))
 
 
 def _per_slot(rows: DataFrame) -> DataFrame:
@@ -77,28 +78,30 @@ def _per_slot(rows: DataFrame) -> DataFrame:
 
     A slot is as long as the deadline, so the time allowed can't lie strictly between those two.
     """
-    slot = time_slot("earliest", CONFIRMATION_DEADLINE).alias("slot")
-    latest = [F.max(name).alias(name) for name in ("merchant_id", "created_at", "confirmed", "latest")]
-    slots = rows.groupBy("transaction_id", slot).agg(F.min("earliest").alias("earliest"), *latest)
-    return slots.drop("slot")
+    slot = time_slot(F.coalesce("created_at", "earliest"), CONFIRMATION_DEADLINE).alias("slot")
+    return rows.groupBy("transaction_id", slot).agg(
+        F.min("earliest").alias("earliest"),
+        *[F.max(name).alias(name) for name in ("latest", "merchant_id", "created_at", "confirmed")],
+    )
 
 
 def _match(rows: DataFrame) -> DataFrame:
     """Check waiting authorizations against their payment, and forget them if it has arrived."""
     transaction = Window.partitionBy("transaction_id")
     opened = F.col("opened")
+    is_waiting = opened.isNull()
     allowed = (opened, opened + interval_of(CONFIRMATION_DEADLINE))
     in_time = F.col("earliest").between(*allowed) | F.col("latest").between(*allowed)
     return (
         _per_slot(rows)
         .withColumn("opened", F.max("created_at").over(transaction))
         .withColumn("confirmed", F.count_if(F.col("confirmed") | in_time).over(transaction) > 0)
-        .filter(F.col("created_at").isNotNull() | opened.isNull())
+        .filter(F.col("created_at").isNotNull() | is_waiting)
+        .withColumns({name: F.when(is_waiting, F.col(name)) for name in ("earliest", "latest")})
     )
 
 
 def update_unconfirmed(store: TableStore, rows: DataFrame) -> None:
     """List the payments not authorized by the deadline, and strike those confirmed after all."""
-    matched = merge(store, _MATCHING, rows, _match).after
-    payments = having(matched, "created_at")
-    upsert(store, UNCONFIRMED, payments.filter(~F.col("confirmed")), keys=payments)
+    matched = merge(store, _MATCHING, rows, _match, busy_keys=True).after
+    upsert(store, UNCONFIRMED, having(matched, "created_at"), delete=F.col("confirmed"))

@@ -3,9 +3,7 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from growthlens.functions.clock import interval_of
 from growthlens.operators.runs import merge_runs
 from growthlens.operators.sessions import SESSION_GAP, session_pieces
 from growthlens.sources.store import Table, TableStore, by_month
@@ -25,18 +23,9 @@ def update_sessions(store: TableStore, events: DataFrame, gap: timedelta = SESSI
     A stored session stands in for its events, so none are kept. Sessions that ended more than a
     gap before the batch's earliest event can't change, and their months are not read.
     """
-    pieces = session_pieces(events, gap).drop("slot")
-    months = list(store.folder_counts(SESSIONS))
-    if months:
-        pieces = store.hold(pieces)
-        reach = pieces.select((F.col("session_start") - interval_of(gap)).alias("session_end"))
-        reached = store.partitions_of(SESSIONS, reach)
-        if not reached:
-            return
-        earliest = min(int(month) for month in reached)
-        months = [month for month in months if int(month) >= earliest]
 
     def combine(spans: DataFrame) -> DataFrame:
         return merge_runs(spans, ["user_id"], "session_start", "session_end", gap, ["event_count"])
 
-    merge(store, SESSIONS, pieces, combine, months)
+    reach = by_month(f"session_start - make_dt_interval(0, 0, 0, {gap.total_seconds()})")
+    merge(store, SESSIONS, session_pieces(events, gap).drop("slot"), combine, onward_from=reach)

@@ -7,11 +7,11 @@ is small, Spark broadcasts those keys and the stored rows are never shuffled.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.functions.numbers import total
-from growthlens.sources.store import Table, TableStore
+from growthlens.sources.store import Partitioning, Table, TableStore
 
 # A partition that has been appended to this often is rewritten as one, to keep files large.
 MAX_APPENDS = 16
@@ -49,38 +49,28 @@ def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def insert_new(store: TableStore, table: Table, rows: DataFrame) -> DataFrame:
     """Append those of the rows, one per key, that are not stored yet, and return them."""
-    appends = store.folder_counts(table)
+    appends = store.partitions(table)
     if not appends:
         return store.write(table, rows)
     crowded = [name for name, count in appends.items() if count >= MAX_APPENDS]
     if crowded:
         store.write(table, store.read(table, crowded), replacing=crowded)
-    rows = store.hold(rows)
-    stored = store.read(table, store.partitions_of(table, rows))
-    return store.write(table, unseen(rows, stored, table.key))
+    rows, touched = store.stage(rows, table.partitioning)
+    return store.write(table, unseen(rows, store.read(table, touched), table.key))
 
 
-def upsert(
-    store: TableStore,
-    table: Table,
-    rows: DataFrame,
-    keys: DataFrame | None = None,
-    partitions: Sequence[str] | None = None,
-) -> None:
-    """Put the rows in the place of all stored rows of their keys.
+def upsert(store: TableStore, table: Table, rows: DataFrame, delete: Column | None = None) -> None:
+    """Put each row in the place of the stored row of its key.
 
-    With ``keys``, the stored rows of all those keys go, whether or not a new row follows.
+    A row for which ``delete`` is true only removes the stored one.
     """
-    if not store.folder_counts(table):
-        store.write(table, rows)
-        return
-    if keys is None:
-        keys = rows = store.hold(rows)
-    if partitions is None:
-        partitions = store.partitions_of(table, keys)
-    key = list(table.key)
-    untouched = store.read(table, partitions).join(keys.select(key), key, "left_anti")
-    store.write(table, untouched.unionByName(rows.select(untouched.columns)), partitions)
+    touched, untouched = [], None
+    if store.partitions(table):
+        rows, touched = store.stage(rows, table.partitioning)
+        untouched = store.read(table, touched).join(rows, list(table.key), "left_anti")
+    if delete is not None:
+        rows = rows.filter(~delete.eqNullSafe(True))
+    store.write(table, rows, replacing=touched, kept=untouched)
 
 
 def merge(
@@ -88,28 +78,32 @@ def merge(
     table: Table,
     rows: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
-    partitions: Sequence[str] | None = None,
+    *,
+    onward_from: Partitioning | None = None,
+    busy_keys: bool = False,
 ) -> Change:
     """For each key among the rows, store what ``combine`` makes of its stored and new rows.
 
-    ``partitions`` says where to look if the table's partitions don't follow from its key.
+    Stored rows are looked for in the partitions of the new ones. If a key's rows lie in several
+    partitions, ``onward_from`` numbers the earliest one that a new row can affect. ``busy_keys``
+    is for tables in which the rows of one key are not bounded by the calendar.
     """
-    if not store.folder_counts(table):
+    if not store.partitions(table):
         return Change(before=store.read(table), after=store.write(table, combine(rows)))
-    rows = store.hold(rows)
-    if partitions is None:
-        partitions = store.partitions_of(table, rows)
+    rows, touched = store.stage(rows, onward_from or table.partitioning)
+    if onward_from and touched:
+        earliest = min(map(int, touched))
+        touched = [name for name in store.partitions(table) if int(name) >= earliest]
     key = list(table.key)
-    # Once rebalanced, keys too many to broadcast enter their joins through a shuffle of their own,
-    # which lets adaptive execution split a key that has many stored rows.
-    keys = rows.select(key).distinct().hint("rebalance")
-
-    def touched() -> DataFrame:
-        return store.read(table, partitions).join(keys, key, "left_semi")
-
-    before = touched()
-    upsert(store, table, combine(before.unionByName(rows)), keys, partitions)
-    return Change(before, after=touched())
+    keys = rows.select(key)
+    if busy_keys:
+        # Between two plain scans, adaptive execution can split a join's oversized partition.
+        keys, _ = store.stage(keys.distinct(), table.partitioning)
+
+    stored = store.read(table, touched)
+    before, untouched = stored.join(keys, key, "left_semi"), stored.join(keys, key, "left_anti")
+    combined = combine(before.unionByName(rows))
+    return Change(before, after=store.write(table, combined, replacing=touched, kept=untouched))
 
 
 def accumulate(store: TableStore, table: Table, deltas: DataFrame) -> None:

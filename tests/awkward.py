@@ -194,9 +194,15 @@ def tables(seed: int) -> dict[str, list[tuple]]:
     return made
 
 
-def write_tables(folder: Path, rows: Mapping[str, Sequence[tuple]]) -> str:
-    """Write every raw table as one file; those not given are empty."""
+def write_tables(
+    folder: Path, rows: Mapping[str, Sequence[tuple]], as_empty_folders: Sequence[str] = ()
+) -> str:
+    """Write every raw table as one file, without rows if none are given, or leave it to be fed."""
     folder.mkdir(exist_ok=True)
     for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(schema, rows.get(name, [])), folder / f"{name}.parquet")
+        path = folder / f"{name}.parquet"
+        if name in as_empty_folders:
+            path.mkdir()
+        else:
+            pq.write_table(arrow_table(schema, rows.get(name, [])), path)
     return str(folder)

@@ -1,13 +1,16 @@
 """Building small inputs and comparing results."""
 
+import inspect
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from growthlens.jobs.catalog import Job, definition_sql
@@ -63,8 +66,8 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def _order(row: tuple) -> list:
-    exact_first = sorted(enumerate(row), key=lambda cell: isinstance(cell[1], float | None))
-    return [(index, value is None, value) for index, value in exact_first]
+    coarse = (round(value, 6) if isinstance(value, float) else value for value in row)
+    return [(value is None, value) for value in coarse]
 
 
 def _same(left, right) -> bool:
@@ -100,3 +103,22 @@ def assert_as_defined(job: Job, result: DataFrame, data_dir: str | Path) -> None
     )
     assert found_columns == wanted_columns, f"found {found_columns}, expected {wanted_columns}"
     assert_rows(found, rows_of(wanted))
+
+
+def run_ahead(request: pytest.FixtureRequest, work: Callable) -> Iterator[Callable]:
+    """For a module's fixture: start ``work`` for every selected test that uses it, in threads.
+
+    On small tables Spark mostly plans and compiles, on one core per query. ``work`` takes some of
+    the tests' parameters, and the fixture's value is a function of the same ones that waits for
+    the outcome.
+    """
+    names = list(inspect.signature(work).parameters)
+    cases = dict.fromkeys(
+        tuple(item.callspec.params[name] for name in names)
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    )
+    pool = ThreadPoolExecutor(max_workers=6)
+    futures = {case: pool.submit(work, *case) for case in cases}
+    yield lambda *case: futures[case].result()
+    pool.shutdown(cancel_futures=True)

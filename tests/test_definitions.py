@@ -3,24 +3,38 @@
 import pytest
 
 from growthlens.jobs.catalog import all_jobs, definition_sql
-from tests.support import assert_as_defined
+from tests.support import assert_as_defined, run_ahead
 
 DEFINED = {name: job for name, job in all_jobs().items() if definition_sql(job)}
 
-each_job = pytest.mark.parametrize("job", DEFINED.values(), ids=DEFINED)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, awkward_dir, empty_dir):
+    folders = {"sample": str(data_root / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
 
-@each_job
-def test_on_sample_tables(spark, data_root, job):
-    data_dir = str(data_root / "sf0.01")
-    assert_as_defined(job, job(spark, data_dir), data_dir)
+    def compare(name: str, tables: str) -> None:
+        job = DEFINED[name]
+        assert_as_defined(job, job(spark, folders[tables]), folders[tables])
 
+    yield from run_ahead(request, compare)
 
-@each_job
-def test_on_awkward_tables(spark, awkward_dir, job):
-    assert_as_defined(job, job(spark, awkward_dir), awkward_dir)
 
+@pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_job_matches_its_definition(comparisons, name, tables):
+    comparisons(name, tables)
 
-@each_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_as_defined(job, job(spark, empty_dir), empty_dir)
+
+def test_only_estimates_lack_a_definition():
+    assert set(all_jobs()) - set(DEFINED) == {
+        "approx_active_users",
+        "approx_median_salary",
+        "approx_retention_matrix",
+        "approx_session_quantiles",
+        "authorization_prediction",
+        "churn_prediction",
+        "dau_forecast",
+        "engagement_segments",
+        "ltv_prediction",
+        "sharing_effect_estimate",
+    }
