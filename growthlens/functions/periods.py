@@ -54,3 +54,9 @@ def periods_between(earlier: Column | str, later: Column | str, grain: Grain) ->
     else:
         distance = (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
     return distance.cast("long") if size == 1 else whole_quotient(distance, size)
+
+
+def distinct_days_of_month(time: Column | str) -> Column:
+    """Aggregate over one month's rows: their distinct days, gathered as the bits of a number."""
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth(time))
+    return F.bit_count(F.bit_or(day_bit)).cast("long")

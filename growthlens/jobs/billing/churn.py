@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from growthlens.jobs.report import as_report
 from growthlens.operators import churn, intervals
@@ -73,3 +74,10 @@ def subscription_survival(
     """How long the terms of each plan last, allowing for those still running at the cutoff."""
     terms = read_table(spark, data_dir, "subscriptions")
     return churn.survival_curve(terms, cutoff, by=["plan_name"])
+
+
+def trial_conversion(spark: SparkSession, data_dir: str, *, days: int = 60) -> DataFrame:
+    """Per month of their first trial, the new customers who went on to pay, and how soon."""
+    terms = read_table(spark, data_dir, "subscriptions")
+    is_trial, is_paid = F.col("plan_name") == "trial", F.col("mrr") > 0
+    return churn.trial_conversion(terms, is_trial, is_paid, days, entity="account_id")

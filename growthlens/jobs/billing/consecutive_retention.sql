@@ -12,7 +12,9 @@ signups AS (
 ages AS (SELECT *, unnest([1, 2, 3]) AS age FROM signups),
 following AS (SELECT *, (signup_month + to_months(age))::DATE AS month FROM ages),
 cover AS (
-    SELECT signup_month, list(age) FILTER (start_date <= last_day(month) AND through >= month) AS covered
+    SELECT
+        signup_month,
+        list(age) FILTER (start_date <= last_day(month) AND through >= month) AS covered
     FROM following
     JOIN terms USING (account_id)
     GROUP BY account_id, signup_month

@@ -6,7 +6,9 @@ WITH terms AS (
 ),
 months AS (
     SELECT unnest(generate_series(
-        date_trunc('month', min(start_date)), max(greatest(start_date, last_day(end_date) + 1)), INTERVAL 1 MONTH
+        date_trunc('month', min(start_date)),
+        max(greatest(start_date, last_day(end_date) + 1)),
+        INTERVAL 1 MONTH
     ))::DATE AS month
     FROM terms
 ),

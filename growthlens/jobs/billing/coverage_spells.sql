@@ -14,7 +14,11 @@ openings AS (
     )
 ),
 spells AS (
-    SELECT t.account_id, spell_start, nullif(max(through), DATE 'infinity') AS spell_end, count(*) AS terms
+    SELECT
+        t.account_id,
+        spell_start,
+        nullif(max(through), DATE 'infinity') AS spell_end,
+        count(*) AS terms
     FROM terms AS t
     ASOF JOIN openings AS o ON t.account_id = o.account_id AND t.start_date >= o.spell_start
     GROUP BY t.account_id, spell_start

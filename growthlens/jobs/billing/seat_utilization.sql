@@ -14,7 +14,11 @@ usage AS (
     GROUP BY ALL
 ),
 booked AS (
-    SELECT account_id, month, sum(ifnull(seats, 0))::BIGINT AS seats, sum(ifnull(mrr, 0))::DOUBLE AS mrr
+    SELECT
+        account_id,
+        month,
+        sum(ifnull(seats, 0))::BIGINT AS seats,
+        sum(ifnull(mrr, 0))::DOUBLE AS mrr
     FROM terms
     JOIN (SELECT DISTINCT month FROM usage) ON last_day(month) BETWEEN start_date AND through
     GROUP BY account_id, month

@@ -13,7 +13,11 @@ WITH lengths AS (
 ),
 lived AS (SELECT *, unnest(range(months + 1)) AS age FROM lengths),
 ages AS (
-    SELECT plan_name, age, count(*) AS at_risk, count(*) FILTER (has_ended AND months = age) AS ended
+    SELECT
+        plan_name,
+        age,
+        count(*) AS at_risk,
+        count(*) FILTER (has_ended AND months = age) AS ended
     FROM lived
     GROUP BY plan_name, age
 )

@@ -9,7 +9,12 @@ from growthlens.models.authorization import predict_authorization
 from growthlens.models.evaluation import classifier_quality
 from growthlens.operators import authorization
 from growthlens.operators.authorization import unique_payments
-from growthlens.operators.currency import checked_rates, convert_currency
+from growthlens.operators.currency import (
+    carry_rates_forward,
+    checked_rates,
+    conversion_gaps,
+    convert_currency,
+)
 from growthlens.operators.quality import having
 from growthlens.sources.outputs import run_folder, write_table
 from growthlens.sources.tables import read_table
@@ -40,6 +45,13 @@ def currency_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unconverted_volume(spark: SparkSession, data_dir: str, *, max_age_days: int = 7) -> DataFrame:
+    """The payments that euro totals miss for want of a rate, valued at the last rate before."""
+    stand_ins = carry_rates_forward(read_table(spark, data_dir, "fx_rates"), max_age_days)
+    gaps = conversion_gaps(_payments_in_euros(spark, data_dir), checked_rates(stand_ins))
+    return as_report(gaps, estimated_base_amount="estimated_eur")
+
+
 def _merchant_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     notices = read_table(spark, data_dir, "payment_events")
     return authorization.authorization_summary(_payments_in_euros(spark, data_dir), notices)
@@ -80,6 +92,15 @@ def authorization_drop_drivers(
     return authorization.drop_breakdown(payments, notices, "payment_method", threshold_pp)
 
 
+def authorization_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The authorization rate by month, payment method and merchant country, with all subtotals."""
+    attempts = authorization.merchant_attempts(
+        authorization.with_outcome(*_payments_and_notices(spark, data_dir))
+    )
+    countries = read_table(spark, data_dir, "merchants").select("merchant_id", "country")
+    return authorization.rate_cube(attempts, countries, ["month", "payment_method", "country"])
+
+
 def volume_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much joining payments straight to authorization notices inflates their volume."""
     return as_report(authorization.fanout_audit(*_payments_and_notices(spark, data_dir)))

@@ -8,7 +8,11 @@ WITH totals AS (
     WHERE merchant_id IS NOT NULL
     GROUP BY merchant_id
 )
-SELECT merchant_id, merchant_name, good AS authorized_transactions, volume::DOUBLE AS authorized_amount
+SELECT
+    merchant_id,
+    merchant_name,
+    good AS authorized_transactions,
+    volume::DOUBLE AS authorized_amount
 FROM totals
 LEFT JOIN merchants USING (merchant_id)
 ORDER BY volume DESC, merchant_id

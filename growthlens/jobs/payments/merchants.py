@@ -55,6 +55,13 @@ def merchant_health_report(
     return as_report(merchants.merchant_health(totals, leaders, min_count))
 
 
+def chargeback_watchlist(
+    spark: SparkSession, data_dir: str, *, percent: int = 1, min_months: int = 2
+) -> DataFrame:
+    """The merchants whose chargeback rate stayed too high for months in a row, and when."""
+    return merchants.chargeback_spells(_payments(spark, data_dir), percent, min_months)
+
+
 def daily_volume_change(
     spark: SparkSession, data_dir: str, *, first: date = _FIRST_DAY, last: date = _LAST_DAY
 ) -> DataFrame:

@@ -7,7 +7,11 @@ WITH totals AS (
     WHERE merchant_id IS NOT NULL
     GROUP BY merchant_id
 )
-SELECT DISTINCT ON (country) merchant_id, country, volume::DOUBLE AS authorized_volume, 1::BIGINT AS rnk
+SELECT DISTINCT ON (country)
+    merchant_id,
+    country,
+    volume::DOUBLE AS authorized_volume,
+    1::BIGINT AS rnk
 FROM totals
 LEFT JOIN merchants USING (merchant_id)
 ORDER BY country, volume DESC, merchant_id

@@ -1,6 +1,10 @@
 -- Everyone whose line of managers reaches employee 1, found by walking up from each.
 WITH RECURSIVE walks(employee_id, next_id, visited, path) AS (
-    SELECT employee_id, manager_id, [employee_id], employee_name FROM employees WHERE employee_id <> 1
+    SELECT
+        employee_id,
+        manager_id,
+        [employee_id],
+        employee_name FROM employees WHERE employee_id <> 1
     UNION ALL
     SELECT
         walks.employee_id,

@@ -12,7 +12,8 @@ from growthlens.sources.tables import read_table
 def median_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one or two employees in the middle of each company, by salary and then by id."""
     employees = read_table(spark, data_dir, "employees").select("employee_id", "company", "salary")
-    middle = ranking.median_rows(having(employees, "salary"), ["company"], ["salary", "employee_id"])
+    paid = having(employees, "salary")
+    middle = ranking.median_rows(paid, ["company"], ["salary", "employee_id"])
     return as_report(middle.drop("group_size"))
 
 

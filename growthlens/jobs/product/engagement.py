@@ -43,6 +43,16 @@ def activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.activity_streaks(read_table(spark, data_dir, "user_events"))
 
 
+def active_days_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the users by their number of active days: whether there is a core of regulars."""
+    return engagement.frequency_histogram(read_table(spark, data_dir, "user_events"))
+
+
+def feature_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and event type, the share of active users who did it, and those new to it."""
+    return engagement.feature_adoption(read_table(spark, data_dir, "user_events"), "event_type")
+
+
 def approx_active_users(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:

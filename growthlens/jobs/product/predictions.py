@@ -1,4 +1,4 @@
-"""What can be learned from product usage: churn risk, segments, a forecast and a causal estimate."""
+"""Models of product usage: churn risk, segments, a forecast and a causal estimate."""
 
 from datetime import date
 

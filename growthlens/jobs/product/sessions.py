@@ -85,6 +85,12 @@ def file_engagement_report(
     return as_report(engagement, marked_sessions="sharing_sessions")
 
 
+def session_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What users do next after each kind of event within a session; redeliveries count once."""
+    events = read_table(spark, data_dir, "user_events")
+    return sessions.transitions(events, kind="event_type", key="event_id")
+
+
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the estimated median, 90th and 99th percentile of session length."""
     lengths = session_summary(spark, data_dir).select(

@@ -5,7 +5,10 @@ WITH seen AS (
     WHERE user_id IS NOT NULL AND event_time IS NOT NULL
 ),
 firsts AS (SELECT user_id, min(day) AS first_day FROM seen GROUP BY user_id)
-SELECT day AS event_date, count(*) AS daily_active_users, count(*) FILTER (day = first_day) AS new_users
+SELECT
+    day AS event_date,
+    count(*) AS daily_active_users,
+    count(*) FILTER (day = first_day) AS new_users
 FROM seen
 JOIN firsts USING (user_id)
 GROUP BY day

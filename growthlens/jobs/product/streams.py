@@ -88,10 +88,10 @@ def stream_activation(
 ) -> DataFrame:
     """Keep when each registered user first created and shared a file in their first week."""
     store = TableStore(spark, out_dir or run_folder(spark, "stream_activation"))
-    watch = ActivationWatch({"first_created": FILE_CREATED, "first_shared": FILE_SHARED})
+    users = read_table(spark, data_dir, "app_users")
+    watch = ActivationWatch(users, {"first_created": FILE_CREATED, "first_shared": FILE_SHARED})
     events = stream_table(spark, data_dir, "user_events", files_per_batch)
-    changes = watch.changes(events, read_table(spark, data_dir, "app_users"))
-    drain_into(changes, store, watch.update, output_mode="update")
+    drain_into(events, store, watch.update)
     return store.read(watch.table)
 
 

@@ -1,11 +1,11 @@
-"""A check of the main inputs, to be read before trusting the reports built on them."""
+"""Checks of the main inputs, to be read before trusting the reports built on them."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthlens.operators.quality import audit_source
+from growthlens.operators.quality import arrival_delays, audit_source
 from growthlens.sources.tables import read_table
 
 
@@ -21,8 +21,23 @@ def source_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         audit("user_events", "app_users", key="user_id", time="event_time", identity=["event_id"]),
         audit("subscriptions", "accounts", key="account_id", time="start_date", rules=is_reversed),
         audit(
-            "payments", "merchants", key="merchant_id", time="created_at", identity=["transaction_id"]
+            "payments",
+            "merchants",
+            key="merchant_id",
+            time="created_at",
+            identity=["transaction_id"],
         ),
         audit("payment_events", "payments", key="transaction_id", time="event_time"),
     ]
     return reduce(DataFrame.unionByName, audits)
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days late the two logs' rows arrive, to tell when a day's figures are final."""
+
+    def delays(table: str) -> DataFrame:
+        log = read_table(spark, data_dir, table)
+        profile = arrival_delays(log, time="event_time", arrival="received_at")
+        return profile.select(F.lit(table).alias("source_table"), "*")
+
+    return delays("user_events").unionByName(delays("payment_events"))

@@ -39,4 +39,6 @@ WITH counts AS (
 )
 SELECT source_table, rule, total_rows, failed_rows
 FROM counts
-UNPIVOT (failed_rows FOR rule IN (repeated_row, missing_value, unknown_reference, reversed_interval))
+UNPIVOT (
+    failed_rows FOR rule IN (repeated_row, missing_value, unknown_reference, reversed_interval)
+)

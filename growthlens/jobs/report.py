@@ -28,5 +28,5 @@ def as_report(rows: DataFrame, **renamed: str) -> DataFrame:
 
 def report_quality(quality: DataFrame, folder: str) -> None:
     """Store a model's one row of held-out figures as the table ``quality``, and log it."""
-    path = f"{folder}/quality"
-    _log.info("held-out quality %s, stored in %s", write_table(quality, path).first().asDict(), path)
+    figures = write_table(quality, f"{folder}/quality").first().asDict()
+    _log.info("held-out quality %s, stored in %s", figures, folder)

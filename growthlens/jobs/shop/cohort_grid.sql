@@ -6,7 +6,9 @@ WITH bought AS (
 ),
 cohorts AS (SELECT DISTINCT min(month) AS cohort FROM bought GROUP BY customer_id),
 ages AS (
-    SELECT cohort, unnest(range(date_diff('month', cohort, (SELECT max(month) FROM bought)) + 1)) AS age
+    SELECT
+        cohort,
+        unnest(range(date_diff('month', cohort, (SELECT max(month) FROM bought)) + 1)) AS age
     FROM cohorts
 )
 SELECT cohort, (cohort + to_months(age::INT))::DATE AS period, age FROM ages

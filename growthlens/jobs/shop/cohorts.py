@@ -64,3 +64,9 @@ def retention_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.pow(2, "exponent").alias("doubling_factor"),
         (F.col("scale") * F.pow(24, "exponent")).alias("month24_rate"),
     )
+
+
+def repeat_purchase_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per purchase cohort, how many customers bought on a second day, and after how many days."""
+    timing = retention.time_to_return(read_table(spark, data_dir, "purchases"), **_BUYERS)
+    return as_report(timing, cohort="cohort_month", returned="repeat_customers")

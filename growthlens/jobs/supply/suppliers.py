@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthlens.functions.numbers import ratio, total
 from growthlens.functions.periods import period_of
 from growthlens.jobs.report import as_report
 from growthlens.operators.quality import having
@@ -44,3 +45,25 @@ def top_n_with_ties(spark: SparkSession, data_dir: str, *, n: int = 3) -> DataFr
 def nth_highest_per_group(spark: SparkSession, data_dir: str, *, n: int = 2) -> DataFrame:
     """The suppliers who hold the n-th highest spend total of a plant and month: the runners-up."""
     return as_report(nth_highest(_supplier_spend(spark, data_dir), _PLANT_MONTH, "spend", n))
+
+
+def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each supplier's orders and spend, how often deliveries are refused, and how long they take.
+
+    The lead time quantiles are exact, from a count per distinct number of days.
+    """
+    is_delivered = F.col("delivery_date").isNotNull()
+    refused = F.count_if(is_delivered & (F.col("units_delivered") == 0))
+    lead_days = F.percentile(F.datediff("delivery_date", "order_date"), [0.5, 0.9])
+    return as_report(
+        having(read_table(spark, data_dir, "supplier_orders"), "supplier_id")
+        .groupBy("supplier_id")
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if(~is_delivered).alias("open_orders"),
+            total("spend").alias("spend"),
+            ratio(refused, F.count_if(is_delivered)).alias("refusal_rate"),
+            lead_days[0].alias("median_lead_days"),
+            lead_days[1].alias("p90_lead_days"),
+        )
+    )

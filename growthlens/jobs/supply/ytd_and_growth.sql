@@ -1,6 +1,9 @@
 -- Units delivered per plant and month, summed since January and compared with the month before.
 WITH received AS (
-    SELECT plant, date_trunc('month', delivery_date)::DATE AS month, sum(ifnull(units_delivered, 0)) AS units
+    SELECT
+        plant,
+        date_trunc('month', delivery_date)::DATE AS month,
+        sum(ifnull(units_delivered, 0)) AS units
     FROM supplier_orders
     WHERE delivery_date IS NOT NULL
     GROUP BY ALL

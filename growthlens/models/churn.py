@@ -5,7 +5,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthlens.functions.periods import bound_period, period_of, periods_between
+from growthlens.functions.periods import (
+    bound_period,
+    distinct_days_of_month,
+    period_of,
+    periods_between,
+)
 from growthlens.models.glm import fit_glm, logistic
 from growthlens.operators.quality import having
 from growthlens.plans.lineage import materialize
@@ -13,14 +18,16 @@ from growthlens.plans.lineage import materialize
 
 def _user_months(events: DataFrame, users: DataFrame) -> DataFrame:
     """Per user and active ``month``: what was known at its end, and whether they ``churned``."""
-    day_bit = F.call_function("shiftleft", F.lit(1), F.dayofmonth("event_time") - 1)
     in_time = Window.partitionBy("user_id").orderBy("month")
     month = F.col("month")
     follows_directly = F.lag(month).over(in_time) == F.add_months(month, -1)
     return (
         having(events, "user_id", "event_time")
         .groupBy("user_id", period_of("event_time", "month").alias("month"))
-        .agg(F.bit_count(F.bit_or(day_bit)).alias("days"), F.max("event_time").alias("last_seen"))
+        .agg(
+            distinct_days_of_month("event_time").alias("days"),
+            F.max("event_time").alias("last_seen"),
+        )
         .withColumns(
             {
                 "days_month_before": F.when(follows_directly, F.lag("days").over(in_time)),

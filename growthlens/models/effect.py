@@ -5,6 +5,10 @@ features. Here the day of a user's first action is compared with active days of
 acted yet: in the same month, as long after signup, after as many recent active days, and about as
 busy. The difference in active days afterwards is the effect on those who acted, provided that
 nothing else sets them apart.
+
+Some comparison users act during their own follow-up. Leaving them out would select on the future,
+so they stay, and the difference is scaled up by the share of follow-up that they spent after
+acting. That is exact for a lasting effect and understates one that fades.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +20,7 @@ from growthlens.operators.quality import having
 
 # A user has many comparison days, so the standard error is taken over random groups of users.
 _USER_GROUPS = 100
+_MIN_MATCHES_FOR_ERROR = 10
 _Z_95 = 1.96
 
 _STRATUM = ("tenure", "month", "habit", "busyness")
@@ -34,24 +39,26 @@ def _tenure(days: Column) -> Column:
 def _candidate_days(events: DataFrame, users: DataFrame, action: str, days: int) -> DataFrame:
     """Each user's active days up to the one on which they first ``acted``, with their stratum.
 
-    Days too close to the end of the log to be followed up are left out.
+    ``before`` and ``after`` count the active days around it, and ``unexposed`` is the share of the
+    follow-up before the user's first action. Days without a whole follow-up are left out.
     """
     dated = having(events, "user_id", "event_time")
-    is_action = F.col("event_type").eqNullSafe(action)
-    in_time = Window.partitionBy("user_id").orderBy("day_number")
-    visits = F.count("*")
+    is_action, today = F.col("event_type").eqNullSafe(action), F.col("day_number")
+    in_time = Window.partitionBy("user_id").orderBy(today)
+    always = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         dated.groupBy("user_id", period_of("event_time", "day").alias("day"))
         .agg(F.bool_or(is_action).alias("acted"), F.count_if(~is_action).alias("other_events"))
         .withColumn("day_number", F.unix_date("day"))
         .withColumns(
             {
-                "before": visits.over(in_time.rangeBetween(-days, -1)),
-                "after": visits.over(in_time.rangeBetween(1, days)),
-                "days_acted": F.count_if("acted").over(in_time),
+                "before": F.count("*").over(in_time.rangeBetween(-days, -1)),
+                "after": F.count("*").over(in_time.rangeBetween(1, days)),
+                "days_to_action": F.min(F.when(F.col("acted"), today)).over(always) - today,
             }
         )
-        .filter(F.col("days_acted") == F.col("acted").cast("int"))
+        .withColumn("unexposed", F.least(F.col("days_to_action") / days, F.lit(1.0)))
+        .filter(F.col("unexposed") >= 0)
         .filter(F.date_add("day", days) <= dated.agg(F.max("event_time").cast("date")).scalar())
         .join(users.select("user_id", "signup_date"), "user_id", "left")
         .withColumns(
@@ -66,73 +73,89 @@ def _candidate_days(events: DataFrame, users: DataFrame, action: str, days: int)
 
 
 def _matched_cells(candidates: DataFrame) -> DataFrame:
-    """Sums per stratum and group of users, with the comparison days weighted to the actors."""
+    """Sums per stratum and group of users, for ``actors`` and ``others``.
+
+    ``weight`` makes a stratum's others count as much as its actors, and ``expected`` is their mean.
+    """
     acted, stratum = F.col("acted"), Window.partitionBy(*_STRATUM)
     group = F.pmod(F.xxhash64("user_id"), F.lit(_USER_GROUPS)).alias("group")
     cells = candidates.groupBy(*_STRATUM, group).agg(
         F.count_if(acted).alias("actors"),
         F.count_if(~acted).alias("others"),
-        *[total(F.when(acted, F.col(side))).alias(f"actors_{side}") for side in ("before", "after")],
-        *[total(F.when(~acted, F.col(side))).alias(f"others_{side}") for side in ("before", "after")],
+        F.sum("unexposed").alias("unexposed"),
+        *[
+            total(F.when(belongs, F.col(time))).alias(f"{side}_{time}")
+            for side, belongs in (("actors", acted), ("others", ~acted))
+            for time in ("before", "after")
+        ],
     )
     weight = ratio(F.sum("actors").over(stratum), F.sum("others").over(stratum))
     expected = ratio(F.sum("others_after").over(stratum), F.sum("others").over(stratum))
     return cells.withColumns({"weight": weight, "expected": expected})
 
 
-def first_action_effect(
-    events: DataFrame, users: DataFrame, action: str, days: int = 28
-) -> DataFrame:
-    """The ``effect`` of a first action on active days in the next ``days``, with a 95% interval.
-
-    One row per ``tenure`` at the time of the action, and one for ``"all"``. It also shows the means
-    of both sides before and after, which reveal how well they match, and the ``naive_difference``
-    that a comparison without matching would report.
-    """
+def _per_user_group(cells: DataFrame) -> DataFrame:
+    """Sum the cells per tenure and group of users, with the group's ``deviation`` in gain."""
     weight, expected = F.col("weight"), F.col("expected")
     is_matched = weight > 0
+    actors_surplus = F.col("actors_after") - F.col("actors") * expected
+    others_surplus = F.col("others_after") - F.col("others") * expected
     sums = {
         "actors": F.col("actors"),
         "others": F.col("others"),
         "all_actors_after": F.col("actors_after"),
         "all_others_after": F.col("others_after"),
+        "all_unexposed": F.col("unexposed"),
         "matched": F.when(is_matched, F.col("actors")),
         "compared": F.when(is_matched, F.col("others")),
         "actors_before": F.when(is_matched, F.col("actors_before")),
         "actors_after": F.when(is_matched, F.col("actors_after")),
         "others_before": weight * F.col("others_before"),
         "others_after": weight * F.col("others_after"),
-        "gain": F.col("actors_after")
-        - F.col("actors") * expected
-        - weight * (F.col("others_after") - F.col("others") * expected),
+        "unexposed": weight * F.col("unexposed"),
+        "gain": actors_surplus - weight * others_surplus,
     }
     band = Window.partitionBy("tenure")
-    overall_gain = ratio(F.sum("gain").over(band), F.sum("matched").over(band))
-    groups = (
-        _matched_cells(_candidate_days(events, users, action, days))
-        .withColumn("tenure", F.explode(F.array("tenure", F.lit("all"))))
+    mean_gain = ratio(F.sum("gain").over(band), F.sum("matched").over(band))
+    return (
+        cells.withColumn("tenure", F.explode(F.array("tenure", F.lit("all"))))
         .groupBy("tenure", "group")
         .agg(*[total(value).alias(name) for name, value in sums.items()])
-        .withColumn("deviation", F.col("gain") - F.col("matched") * overall_gain)
+        .withColumn("deviation", F.col("gain") - F.col("matched") * mean_gain)
     )
 
+
+def first_action_effect(
+    events: DataFrame, users: DataFrame, action: str, days: int = 28
+) -> DataFrame:
+    """The ``effect`` of a first action on active days in the next ``days``, with a 95% interval.
+
+    One row per ``tenure`` at the time of the action, and one for ``"all"``. It also shows the means
+    of both sides before and after, which reveal how well they match, and the ``naive_difference``
+    that the same comparison would report without matching.
+    """
+
     def mean(name: str, per: str = "matched") -> Column:
         return ratio(F.sum(name), F.sum(per))
 
-    error = ratio(F.sqrt(F.sum(F.col("deviation") ** 2)), F.sum("matched"))
+    naive = mean("all_actors_after", "actors") - mean("all_others_after", "others")
+    effect = mean("gain", "unexposed")
+    spread = ratio(F.sqrt(F.sum(F.col("deviation") ** 2)), F.sum("unexposed"))
+    error = F.when(F.sum("matched") >= _MIN_MATCHES_FOR_ERROR, spread)
     figures = {
         "active_days_before": mean("actors_before"),
         "comparison_days_before": mean("others_before"),
         "active_days_after": mean("actors_after"),
         "comparison_days_after": mean("others_after"),
-        "naive_difference": mean("all_actors_after", "actors") - mean("all_others_after", "others"),
-        "effect": mean("gain"),
+        "naive_difference": ratio(naive, mean("all_unexposed", "others")),
+        "effect": effect,
         "standard_error": error,
-        "effect_low": mean("gain") - _Z_95 * error,
-        "effect_high": mean("gain") + _Z_95 * error,
+        "effect_low": effect - _Z_95 * error,
+        "effect_high": effect + _Z_95 * error,
     }
     return (
-        groups.groupBy("tenure")
+        _per_user_group(_matched_cells(_candidate_days(events, users, action, days)))
+        .groupBy("tenure")
         .agg(
             F.sum("actors").alias("first_timers"),
             F.sum("matched").alias("matched_first_timers"),

@@ -23,7 +23,7 @@ _MAX_WEIGHT = 20.0
 
 
 def _standing(cutoff: Column, months: int) -> Column:
-    """Aggregate: a customer's history before the cutoff, and what they bought in the months after."""
+    """Aggregate: a customer's history before the cutoff, and their orders in the next months."""
     days_ago, revenue = F.datediff(cutoff, "order_date"), F.col("revenue")
     is_past = days_ago > 0
     is_next = ~is_past & (F.col("order_date") < F.add_months(cutoff, months))

@@ -37,20 +37,37 @@ class Onboarding:
 FIRST_WEEK = Onboarding()
 
 
-def first_time_of(action: str) -> Column:
-    """Aggregate: the time of the earliest event of this type."""
-    return F.min(F.when(F.col("event_type") == action, F.col("event_time")))
-
-
 def _daily_firsts(events: DataFrame, actions: Mapping[str, str]) -> DataFrame:
-    """Per user and ``day``, the first time of each action, in the column that it is mapped to.
+    """Per user and ``day``, the first time of each action.
 
     Onboarding starts at midnight, so a day's first action counts whenever a later one does.
     """
+    kind, time = F.col("event_type"), F.col("event_time")
     return (
         having(events, "user_id", "event_time")
-        .groupBy("user_id", period_of("event_time", "day").alias("day"))
-        .agg(*[first_time_of(action).alias(name) for action, name in actions.items()])
+        .groupBy("user_id", period_of(time, "day").alias("day"))
+        .agg(*[F.min(F.when(kind == action, time)).alias(name) for name, action in actions.items()])
+    )
+
+
+def first_actions(
+    users: DataFrame,
+    events: DataFrame,
+    actions: Mapping[str, str],
+    onboarding: Onboarding = FIRST_WEEK,
+) -> DataFrame:
+    """Each signed-up user with the first time of each action during onboarding, or null.
+
+    ``actions`` maps an output column to an event type.
+    """
+    relevant = events.filter(F.col("event_type").isin(*actions.values()))
+    counting = {name: F.when(onboarding.holds(F.col(name)), F.col(name)) for name in actions}
+    return (
+        having(users, "signup_date")
+        .select("user_id", "signup_date")
+        .join(_daily_firsts(relevant, actions), "user_id", "left")
+        .groupBy("user_id", "signup_date")
+        .agg(*[F.min(time).alias(name) for name, time in counting.items()])
     )
 
 
@@ -66,21 +83,18 @@ def activation(
     any order.
     """
     needed = sorted({action for actions in goals.values() for action in actions})
-    columns = {action: f"action_{number}" for number, action in enumerate(needed)}
-    firsts = _daily_firsts(events.filter(F.col("event_type").isin(needed)), columns)
-    taken = (
-        having(users, "signup_date")
-        .select("user_id", "signup_date")
-        .join(firsts, "user_id", "left")
-        .groupBy("user_id", "signup_date")
-        .agg(*[F.bool_or(onboarding.holds(F.col(name))).alias(name) for name in columns.values()])
-    )
-    return taken.groupBy(period_of("signup_date", "month").alias("signup_month")).agg(
-        F.count("*").alias("signed_up_users"),
-        *[
-            F.count_if(reduce(and_, [F.col(columns[action]) for action in actions])).alias(goal)
-            for goal, actions in goals.items()
-        ],
+    columns = {f"action_{number}": action for number, action in enumerate(needed)}
+
+    def took_all(actions: Sequence[str]) -> Column:
+        return reduce(and_, [F.isnotnull(name) for name in columns if columns[name] in actions])
+
+    return (
+        first_actions(users, events, columns, onboarding)
+        .groupBy(period_of("signup_date", "month").alias("signup_month"))
+        .agg(
+            F.count("*").alias("signed_up_users"),
+            *[F.count_if(took_all(actions)).alias(goal) for goal, actions in goals.items()],
+        )
     )
 
 
@@ -95,7 +109,7 @@ def retention_by_activation(
     # A user's signup row, which has no day, travels with their active days through one shuffle.
     user = Window.partitionBy("user_id")
     user_months = (
-        _daily_firsts(events, {action: "acted_at"})
+        _daily_firsts(events, {"acted_at": action})
         .unionByName(users.select("user_id", "signup_date"), allowMissingColumns=True)
         .withColumn("signup_date", F.max("signup_date").over(user))
         .groupBy("user_id", "signup_date", period_of("day", "month").alias("month"))

@@ -6,6 +6,7 @@ the log, with any number of rows of ``transaction_id``, ``event_time``, ``event_
 multiply amounts nor pile up in one task.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -196,6 +197,29 @@ def drop_breakdown(
     )
 
 
+def rate_cube(attempts: DataFrame, merchants: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Attempts, authorizations and their rate for every combination of the dimensions.
+
+    A dimension is a column of the ``attempts``, which have ``is_authorized``, or of ``merchants``.
+    ``grouped_by`` lists those that a row is split by, which tells a subtotal from a null value.
+    """
+    own = [name for name in dimensions if name in attempts.columns]
+    attempted, authorized = F.sum("attempted"), F.sum("authorized")
+    split_by = [F.when(F.grouping(name) == 0, name) for name in dimensions]
+    return (
+        attempts.groupBy("merchant_id", *own)
+        .agg(F.count("*").alias("attempted"), F.count_if("is_authorized").alias("authorized"))
+        .join(merchants, "merchant_id", "left")
+        .cube(*dimensions)
+        .agg(
+            F.concat_ws(",", *split_by).alias("grouped_by"),
+            attempted.alias("attempted_transactions"),
+            authorized.alias("authorized_transactions"),
+            ratio(authorized, attempted).alias("authorization_rate"),
+        )
+    )
+
+
 def fanout_audit(payments: DataFrame, notices: DataFrame) -> DataFrame:
     """Volume counted once per finally authorized payment, against once per authorization notice.
 

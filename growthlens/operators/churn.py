@@ -221,3 +221,41 @@ def survival_curve(
     )
     survival = F.product(1 - ratio("ended", "at_risk")).over(group.orderBy("age"))
     return ages.select(*by, "age", "at_risk", "ended", survival.alias("survival"))
+
+
+def trial_conversion(
+    intervals: DataFrame,
+    is_trial: Column,
+    is_paid: Column,
+    days: int,
+    *,
+    entity: str,
+    start: str = "start_date",
+    end: str = "end_date",
+) -> DataFrame:
+    """Per ``trial_month``, the customers on their first trial and those who paid within ``days``.
+
+    Returns ``trials``, ``converted``, ``conversion_rate`` and ``avg_days_to_convert``. Customers
+    who had paid before their first trial are left out.
+    """
+    firsts = (
+        having(valid_intervals(intervals, start=start, end=end), entity)
+        .groupBy(entity)
+        .agg(
+            F.min(F.when(is_trial, F.col(start))).alias("tried"),
+            F.min(F.when(is_paid, F.col(start))).alias("paid"),
+        )
+    )
+    wait = F.datediff("paid", "tried")
+    in_time = F.when(wait <= days, wait)
+    return (
+        having(firsts, "tried")
+        .filter(wait.isNull() | (wait >= 0))
+        .groupBy(period_of("tried", "month").alias("trial_month"))
+        .agg(
+            F.count("*").alias("trials"),
+            F.count(in_time).alias("converted"),
+            ratio(F.count(in_time), F.count("*")).alias("conversion_rate"),
+            F.avg(in_time).alias("avg_days_to_convert"),
+        )
+    )

@@ -1,8 +1,13 @@
 """Converting amounts at the exchange rate of their day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from growthlens.functions.numbers import total
+from growthlens.functions.periods import period_of
+from growthlens.operators.calendar import repeat_per_period
+from growthlens.operators.quality import having
+
 # Enough for 100 currencies over 25 years; a larger table is joined by shuffle.
 MAX_BROADCAST_RATES = 1_000_000
 
@@ -52,3 +57,31 @@ def convert_currency(
     return payments.join(lookup, quoted, "left").select(
         *payments.columns, (F.col(amount) * factor).alias("base_amount")
     )
+
+
+def carry_rates_forward(rates: DataFrame, days: int, rate: str = "rate_to_eur") -> DataFrame:
+    """Let each rate stand in for the unquoted days after it, for at most ``days`` days."""
+    next_quote = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
+    stands_until = F.least(F.date_sub(next_quote, 1), F.date_add("rate_date", days))
+    quotes = rates.withColumn("stands_until", stands_until)
+    filled = repeat_per_period(quotes, F.col("rate_date"), F.col("stands_until"), "day")
+    return filled.select(F.col("period").alias("rate_date"), "currency", rate)
+
+
+def conversion_gaps(converted: DataFrame, stand_in_rates: DataFrame) -> DataFrame:
+    """Per ``month`` and ``currency``, the payments that ``convert_currency`` found no rate for.
+
+    Returns their number and ``amount``, how many of them the checked ``stand_in_rates`` can convert
+    (``estimated_payments``), and the ``estimated_base_amount`` of those.
+    """
+    missed = having(converted, "amount").filter(F.col("base_amount").isNull()).drop("base_amount")
+    return (
+        convert_currency(missed, stand_in_rates)
+        .groupBy(period_of("created_at", "month").alias("month"), "currency")
+        .agg(
+            F.count("*").alias("payments"),
+            F.sum("amount").alias("amount"),
+            F.count("base_amount").alias("estimated_payments"),
+            total("base_amount").alias("estimated_base_amount"),
+        )
+    )

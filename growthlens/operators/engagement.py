@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.numbers import ratio
-from growthlens.functions.periods import bound_period, period_of, periods_between
+from growthlens.functions.periods import (
+    bound_period,
+    distinct_days_of_month,
+    period_of,
+    periods_between,
+)
 from growthlens.operators.calendar import calendar_spine, fill_series
 from growthlens.operators.cohorts import active_periods
 from growthlens.operators.quality import having
@@ -121,3 +126,48 @@ def activity_streaks(
             F.max(absence).alias("longest_absence"),
         )
     )
+
+
+def frequency_histogram(
+    events: DataFrame, *, entity: str = "user_id", time: str = "event_time"
+) -> DataFrame:
+    """Per ``month``, the ``users`` with each number of ``active_days``.
+
+    ``share_at_least`` is the share of the month's users who were active that often or more.
+    """
+    month, users = Window.partitionBy("month"), F.sum("users")
+    at_least = users.over(month.orderBy(F.desc("active_days")))
+    return (
+        having(events, entity, time)
+        .groupBy(entity, period_of(time, "month").alias("month"))
+        .agg(distinct_days_of_month(time).alias("active_days"))
+        .groupBy("month", "active_days")
+        .agg(F.count("*").alias("users"))
+        .withColumn("share_at_least", ratio(at_least, users.over(month)))
+    )
+
+
+def feature_adoption(
+    events: DataFrame, feature: str, *, entity: str = "user_id", time: str = "event_time"
+) -> DataFrame:
+    """Per ``month`` and feature: its ``users``, its ``first_time_users`` and its ``adoption``.
+
+    Adoption is the share of the month's active users. ``feature`` is a column with few values.
+    """
+    user = Window.partitionBy(entity)
+    opens_month = ~F.lag("period").over(user.orderBy("period")).eqNullSafe(F.col("period"))
+    first_use = F.min("period").over(Window.partitionBy(entity, feature))
+    active_users = F.sum("counted_here").over(Window.partitionBy("month"))
+    return (
+        active_periods(events, "month", entity=entity, time=time, by=[feature])
+        .withColumn("opens_month", opens_month)
+        .withColumn("first_use", first_use)
+        .groupBy(F.col("period").alias("month"), feature)
+        .agg(
+            F.count("*").alias("users"),
+            F.count_if(F.col("period") == F.col("first_use")).alias("first_time_users"),
+            F.count_if("opens_month").alias("counted_here"),
+        )
+        .withColumn("adoption", ratio("users", active_users))
+        .drop("counted_here")
+    )

@@ -19,7 +19,8 @@ def _climb(links: DataFrame, separator: str | None = None) -> tuple[DataFrame, D
 
     Returns the rows that got there, with that ``goal`` and a ``level`` that is 1 at the goal's own
     node; and the rows that circle in loops, or None. Lines that break off are dropped. With a
-    ``separator``, the ``path`` values along the line are joined, topmost first.
+    ``separator``, the ``path`` values along the line are joined, topmost first. ``links`` should
+    be a plain scan, like the passes that follow.
     """
     has_arrived = F.col("goal").isNotNull()
     jump = {
@@ -170,7 +171,7 @@ def trace_roots(nodes: DataFrame, *, key: str, parent: str) -> DataFrame:
         loop_links = circling.select("node", F.col("parent").alias("above")).join(
             members.select("node", F.col("lowest").alias("goal")), "node", "left"
         )
-        looped, _ = _climb(loop_links)
+        looped, _ = _climb(materialize(loop_links))
         status = F.when(F.col("level") == 1, "in_loop").otherwise("under_loop")
         traced = traced.unionByName(
             looped.select("node", status.alias("status"), F.col("goal").alias("top_id"), depth)

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.numbers import ratio, rounded_ratio, total
-from growthlens.functions.periods import Bound
+from growthlens.functions.periods import Bound, period_of
 from growthlens.operators.authorization import AUTHORIZED, CHARGEBACK, REFUNDED
 from growthlens.operators.calendar import fill_series
 from growthlens.operators.cohorts import assign_cohorts, cohort_cells
 from growthlens.operators.quality import having
 from growthlens.operators.ranking import top_n
+from growthlens.operators.runs import merge_runs
 from growthlens.operators.timeseries import period_change
 
 _VOLUMES = {"amount": "authorized_amount", "count": "authorized_transactions"}
@@ -102,11 +103,40 @@ def merchant_health(totals: DataFrame, leaders: DataFrame, min_count: int = 3) -
     )
 
 
+def chargeback_spells(payments: DataFrame, percent: int = 1, min_months: int = 2) -> DataFrame:
+    """Runs of consecutive months with chargebacks above ``percent`` of a merchant's authorizations.
+
+    Returns the ``first_month``, ``last_month`` and number of ``months``, and over the whole run the
+    ``authorized_transactions``, ``chargebacks`` and their percentage as ``chargeback_rate``.
+    """
+    counts = ["authorized_transactions", "chargebacks"]
+    excessive = (
+        having(payments, "merchant_id", "created_at")
+        .groupBy("merchant_id", period_of("created_at", "month").alias("first_month"))
+        .agg(
+            F.count_if(is_authorized()).alias("authorized_transactions"),
+            F.count_if(F.col("status") == CHARGEBACK).alias("chargebacks"),
+        )
+        .filter(F.col("chargebacks") * 100 > F.col("authorized_transactions") * percent)
+        .withColumns({"last_day": F.last_day("first_month"), "months": F.lit(1)})
+    )
+    runs = merge_runs(excessive, ["merchant_id"], "first_month", "last_day", 1, ["months", *counts])
+    return runs.filter(F.col("months") >= min_months).select(
+        "merchant_id",
+        "first_month",
+        period_of("last_day", "month").alias("last_month"),
+        "months",
+        *counts,
+        rounded_ratio(F.col("chargebacks") * 100, counts[0], 2).alias("chargeback_rate"),
+    )
+
+
 def _daily_amounts(payments: DataFrame, first: Bound, last: Bound) -> DataFrame:
     """Per merchant and ``day``, without gaps: the ``authorized_amount`` and its sum ``so_far``."""
     amount = F.when(is_authorized(), F.col("amount"))
+    amounts = payments.withColumns({"authorized_amount": amount, "so_far": amount})
     return fill_series(
-        having(payments, "merchant_id").withColumns({"authorized_amount": amount, "so_far": amount}),
+        having(amounts, "merchant_id"),
         "day",
         time="created_at",
         by=["merchant_id"],

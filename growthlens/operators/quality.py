@@ -4,10 +4,10 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthlens.functions.numbers import total
+from growthlens.functions.numbers import ratio, total
 
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
@@ -54,3 +54,18 @@ def audit_source(
         .unpivot("total_rows", names, "rule", "failed_rows")
         .select("rule", "total_rows", "failed_rows")
     )
+
+
+def arrival_delays(log: DataFrame, *, time: str, arrival: str) -> DataFrame:
+    """A log's ``deliveries`` by the calendar days between the event and its arrival.
+
+    ``share_arrived`` is the share at most ``days_late``: how complete a day is after that long.
+    """
+    deliveries = F.sum("deliveries")
+    so_far = deliveries.over(Window.orderBy("days_late"))
+    return (
+        having(log, time, arrival)
+        .groupBy(F.datediff(arrival, time).cast("long").alias("days_late"))
+        .agg(F.count("*").alias("deliveries"))
+        .withColumn("share_arrived", ratio(so_far, deliveries.over(Window.partitionBy())))
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.numbers import ratio
-from growthlens.functions.periods import Bound, Grain, bound_period, periods_between
+from growthlens.functions.periods import Bound, Grain, bound_period, period_of, periods_between
 from growthlens.operators.cohorts import active_periods, assign_cohorts, cohort_cells
 from growthlens.operators.quality import having
 
@@ -147,6 +147,31 @@ def window_retention(
     )
 
 
+def time_to_return(
+    activity: DataFrame, grain: Grain = "month", *, entity: str, time: str
+) -> DataFrame:
+    """Per ``cohort``: its size, the members who ``returned`` on a later day, and how soon.
+
+    ``median_days`` and ``p90_days`` from the first to the second active day are exact and
+    interpolated. Spark computes them from a count per distinct value, which the calendar bounds.
+    """
+    in_time = Window.partitionBy(entity).orderBy("period")
+    wait = F.datediff(F.lead("period").over(in_time), "period")
+    quantiles = F.percentile("wait", [0.5, 0.9])
+    return (
+        active_periods(activity, "day", entity=entity, time=time)
+        .withColumns({"wait": wait, "visit": F.row_number().over(in_time)})
+        .filter(F.col("visit") == 1)
+        .groupBy(period_of("period", grain).alias("cohort"))
+        .agg(
+            F.count("*").alias("cohort_size"),
+            F.count("wait").alias("returned"),
+            quantiles[0].alias("median_days"),
+            quantiles[1].alias("p90_days"),
+        )
+    )
+
+
 def fit_power_law(retention: DataFrame, min_points: int = 3) -> DataFrame:
     """Fit ``retention_rate = scale * age ** exponent`` to each cohort of ``cohort_retention``.
 

@@ -11,7 +11,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthlens.functions.clock import MICROS_PER_MINUTE, micros_between, minutes_between, time_slot
+from growthlens.functions.clock import (
+    MICROS_PER_MINUTE,
+    interval_of,
+    micros_between,
+    minutes_between,
+    time_slot,
+)
 from growthlens.functions.numbers import ratio
 from growthlens.operators.quality import having
 from growthlens.operators.runs import merge_runs, number_runs
@@ -150,3 +156,44 @@ def before_after(engagement: DataFrame, *, entity: str = "user_id") -> DataFrame
     """The before-and-after view of ``user_engagement``, for users who have a marked session."""
     marked = engagement.filter(F.col("marked_sessions") > 0)
     return marked.select(entity, "avg_events_before", "avg_events_after")
+
+
+def transitions(
+    events: DataFrame,
+    kind: str,
+    key: str,
+    gap: timedelta = SESSION_GAP,
+    *,
+    entity: str = "user_id",
+    time: str = "event_time",
+) -> DataFrame:
+    """How often one kind of event directly follows another within a session.
+
+    Returns ``from_event``, ``to_event``, the number of ``transitions`` and their ``share`` of all
+    that leave ``from_event``. Copies of an event count once, and ``key`` orders events of the same
+    time. Events are lined up per time slot; only each slot's first and last meet per user.
+    """
+    own = F.struct(F.col(time).alias("time"), F.col(kind).alias("kind"))
+    in_slot = Window.partitionBy(entity, "slot").orderBy(time, key)
+    in_user = Window.partitionBy(entity).orderBy(time, key)
+    lined_up = (
+        having(events, entity, time)
+        .select(entity, time, key, kind)
+        .distinct()
+        .withColumn("slot", time_slot(time, gap))
+        .withColumns({"previous": F.lag(own).over(in_slot), "next": F.lead(time).over(in_slot)})
+    )
+    opens_slot = F.col("previous").isNull()
+    across_slots = (
+        lined_up.filter(opens_slot | F.col("next").isNull())
+        .withColumn("previous", F.when(opens_slot, F.lag(own).over(in_user)))
+        .filter(F.col(time) <= F.col("previous.time") + interval_of(gap))
+    )
+    leaving = F.sum("transitions").over(Window.partitionBy("from_event"))
+    return (
+        lined_up.filter(~opens_slot)
+        .unionByName(across_slots)
+        .groupBy(F.col("previous.kind").alias("from_event"), F.col(kind).alias("to_event"))
+        .agg(F.count("*").alias("transitions"))
+        .withColumn("share", ratio("transitions", leaving))
+    )

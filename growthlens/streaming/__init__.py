@@ -1,7 +1,6 @@
 """Keeping stored tables current from streams and from periodic loads.
 
 No row is ever too late: the tables end up the same for any batches and any order of arrival. That
-rules out watermarks, so what a job must remember can't expire. Where that memory grows with the
-events it lives in partitioned Parquet tables, of which a batch touches only its own part, and not
-in the executors' state stores.
+rules out watermarks, so what a job must remember can't expire and would outgrow the executors'
+state stores. It lives in partitioned Parquet tables instead, and a batch touches only its part.
 """

@@ -5,46 +5,37 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthlens.functions.periods import period_of
-from growthlens.operators.activation import FIRST_WEEK, Onboarding, first_time_of
-from growthlens.operators.calendar import repeat_per_period
+from growthlens.operators.activation import FIRST_WEEK, Onboarding, first_actions
 from growthlens.sources.store import Table, TableStore, by_id_block
-from growthlens.streaming.upserts import upsert
+from growthlens.streaming.upserts import merge
 
 
 class ActivationWatch:
-    """Keeps ``table``: per user, the first time of each action during onboarding.
+    """Keeps ``table``: per user with any action during onboarding, the first time of each.
 
     ``actions`` maps a column to an event type. ``activated_at`` is when the last of them was done.
-    The state is a few timestamps per registered user, which Spark's own state store holds.
     """
 
-    def __init__(self, actions: Mapping[str, str], onboarding: Onboarding = FIRST_WEEK):
+    def __init__(
+        self, users: DataFrame, actions: Mapping[str, str], onboarding: Onboarding = FIRST_WEEK
+    ):
+        self.users = users
         self.actions = actions
         self.onboarding = onboarding
         times = [f"{name} timestamp_ntz" for name in [*actions, "activated_at"]]
         schema = ", ".join(["user_id bigint", *times])
         self.table = Table("activation", schema, ("user_id",), by_id_block("user_id"))
 
-    def changes(self, events: DataFrame, users: DataFrame) -> DataFrame:
-        """The streaming aggregate of an event stream and static ``users``, for update mode.
-
-        Events meet their user on the day as well, so a busy user's events don't share a task.
-        """
-        last_day = F.date_add("signup_date", self.onboarding.days)
-        signups = users.select("user_id", "signup_date")
-        onboarding_days = repeat_per_period(signups, F.col("signup_date"), last_day, "day", "day")
+    def _earliest(self, rows: DataFrame) -> DataFrame:
         firsts = F.array(*self.actions)
         return (
-            events.filter(F.col("event_type").isin(*self.actions.values()))
-            .withColumn("day", period_of("event_time", "day"))
-            .join(onboarding_days, ["user_id", "day"])
-            .filter(self.onboarding.holds(F.col("event_time")))
-            .groupBy("user_id")
-            .agg(*[first_time_of(action).alias(name) for name, action in self.actions.items()])
+            rows.groupBy("user_id")
+            .agg(*[F.min(name).alias(name) for name in self.actions])
             .withColumn("activated_at", F.when(F.forall(firsts, F.isnotnull), F.array_max(firsts)))
         )
 
-    def update(self, store: TableStore, changed_users: DataFrame) -> None:
-        """Store a micro-batch of ``changes``."""
-        upsert(store, self.table, changed_users)
+    def update(self, store: TableStore, events: DataFrame) -> None:
+        """Record a batch's actions where they are the first of their kind, or earlier than it."""
+        firsts = first_actions(self.users, events, self.actions, self.onboarding)
+        acted = firsts.filter(F.coalesce(*self.actions).isNotNull())
+        merge(store, self.table, self._earliest(acted), self._earliest)

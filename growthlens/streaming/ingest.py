@@ -45,9 +45,10 @@ class DatedTable:
             return
         fresh = events.distinct()
         folders = {f"{self.date_column}={value}" for value in sizes}
-        existing = [f"{self.path}/{name}" for name in self._files.names(self.path) if name in folders]
+        existing = folders.intersection(self._files.names(self.path))
         if existing:
-            stored = self.spark.read.schema("event_id bigint").parquet(*existing)
+            paths = [f"{self.path}/{name}" for name in existing]
+            stored = self.spark.read.schema("event_id bigint").parquet(*paths)
             fresh = unseen(fresh, stored, ["event_id"])
 
         # Each date gets as many files, and so as many writers, as its size calls for.

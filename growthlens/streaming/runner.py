@@ -9,16 +9,10 @@ from pyspark.sql import functions as F
 from growthlens.sources.store import TableStore
 
 
-def drain(
-    stream: DataFrame,
-    folder: str,
-    handle: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
-) -> None:
+def drain(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Handle all input that has arrived since the last run with this folder, then stop."""
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handle)
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{folder}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -30,20 +24,10 @@ def drain(
 
 
 def drain_into(
-    stream: DataFrame,
-    store: TableStore,
-    update: Callable[[TableStore, DataFrame], None],
-    output_mode: str = "append",
+    stream: DataFrame, store: TableStore, update: Callable[[TableStore, DataFrame], None]
 ) -> None:
     """``drain`` into a store. A micro-batch that Spark replays after a crash is applied once."""
-
-    def handle(rows: DataFrame, batch: int) -> None:
-        if batch <= store.last_batch:
-            # Stateful operators save a batch's state only when its rows are computed.
-            rows.write.format("noop").mode("append").save()
-        store.apply(batch, update, rows)
-
-    drain(stream, store.folder, handle, output_mode)
+    drain(stream, store.folder, lambda rows, batch: store.apply(batch, update, rows))
 
 
 def split_loads(rows: DataFrame, arrival: str, cutoffs: Sequence[date]) -> list[DataFrame]:

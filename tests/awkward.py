@@ -121,7 +121,7 @@ def _payments(pools: _Pools) -> dict[str, list[tuple]]:
             payments.append((transaction, *map(pools.or_null, values)))
         for _ in range(pools.pick(0, 1, 1, 2, 3, 6)):
             moment = created + pools.pick(*_PAUSES, -_TICK, timedelta(3))
-            kind = pools.pick("authorized", "authorized", "failed", "failed", "pending", "AUTHORIZED")
+            kind = pools.pick(*["authorized", "failed"] * 2, "pending", "AUTHORIZED")
             reason = pools.pick("Z", "a", "é", "Ａ", "\U0001f600", "", None)
             timed, typed = pools.or_null(moment), pools.or_null(kind)
             notices.append((transaction, timed, typed, reason, pools.arrival(moment)))

@@ -69,7 +69,8 @@ def test_a_user_may_miss_week_one_and_count_in_week_two(frame):
 
 @pytest.mark.parametrize("drop_last", [False, True])
 def test_period_retention_is_reported_in_the_earlier_month(frame, drop_last):
-    visits = frame(VISITS, [*[(user, JANUARY) for user in "ABC"], *[(user, FEBRUARY) for user in "ACD"]])
+    active = {JANUARY: "ABC", FEBRUARY: "ACD"}
+    visits = frame(VISITS, [(user, month) for month, users in active.items() for user in users])
     months = [(JANUARY, 3, 2, 1, 2 / 3, 1 / 3), (FEBRUARY, 3, 0, 3, 0.0, 1.0)]
     found = retention.period_retention(visits, drop_last=drop_last)
     assert_rows(found, months[:1] if drop_last else months)

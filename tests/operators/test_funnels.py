@@ -72,7 +72,7 @@ def test_unordered_steps_may_outnumber_earlier_ones(frame):
 
 
 def test_other_events_hold_a_session_together(frame):
-    steps = [(user, after(minutes), kind) for user in (1, 2) for minutes, kind in [(0, "a"), (50, "b")]]
+    steps = [(user, *step) for user in (1, 2) for step in [(after(0), "a"), (after(50), "b")]]
     events = frame(EVENTS, [*steps, (1, after(25), None)])
     assert_rows(session_funnel(events, Funnel(["a", "b"])), [(day("2026-01-05"), 3, 2, 1)])
 

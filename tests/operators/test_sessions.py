@@ -46,7 +46,8 @@ def test_the_first_marked_session_belongs_to_neither_side(frame):
         for number, kinds in enumerate(plan)
         for kind in kinds
     ]
-    counted = sessions.session_summary(frame(EVENTS, events), counts={"marks": F.col("file") == "S"})
+    marks = {"marks": F.col("file") == "S"}
+    counted = sessions.session_summary(frame(EVENTS, events), counts=marks)
     engagement = sessions.user_engagement(counted, F.col("marks") > 0, "event_count")
     assert_rows(sessions.before_after(engagement), [(1, 2.0, 2.5), (2, None, 1.0), (3, 1.0, None)])
     assert_rows(sessions.session_share(counted, F.col("marks") > 0), [(9, 4, 4 / 9)])

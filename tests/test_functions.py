@@ -14,7 +14,8 @@ from tests.support import at, day, rows_of
 def test_rounded_ratio_rounds_exact_halves_away_from_zero(frame, kind, unit):
     pairs = [(top * unit, bottom * unit) for top in range(-120, 121) for bottom in (800, -160, 7)]
     found = frame(f"top {kind}, bottom {kind}", pairs).select(rounded_ratio("top", "bottom", 4))
-    exact = [(Decimal(top) / bottom).quantize(Decimal("1e-4"), ROUND_HALF_UP) for top, bottom in pairs]
+    quotients = [Decimal(top) / bottom for top, bottom in pairs]
+    exact = [quotient.quantize(Decimal("1e-4"), ROUND_HALF_UP) for quotient in quotients]
     assert rows_of(found) == [(float(value),) for value in exact]
 
 
