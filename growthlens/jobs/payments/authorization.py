@@ -27,7 +27,7 @@ def _payments_and_notices(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 
 def _payments_in_euros(spark: SparkSession, data_dir: str) -> DataFrame:
     rates = checked_rates(read_table(spark, data_dir, "fx_rates"))
-    return convert_currency(unique_payments(read_table(spark, data_dir, "payments")), rates)
+    return unique_payments(convert_currency(read_table(spark, data_dir, "payments"), rates))
 
 
 def payment_final_status(spark: SparkSession, data_dir: str) -> DataFrame:

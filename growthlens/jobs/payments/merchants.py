@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from growthlens.jobs.report import as_report
 from growthlens.operators import merchants
-from growthlens.operators.authorization import unique_payments
 from growthlens.operators.currency import checked_rates, convert_currency
 from growthlens.sources.outputs import run_folder, write_table
 from growthlens.sources.tables import read_table
@@ -16,7 +15,7 @@ _LAST_DAY = date(2024, 3, 6)
 
 
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unique_payments(read_table(spark, data_dir, "payments"))
+    return read_table(spark, data_dir, "payments")
 
 
 def _status_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,9 @@ def _centres(profiles: DataFrame, counts: Sequence[str], k: int, seed: int) -> l
     vectors = laid_out.sortWithinPartitions(*counts).select(
         array_to_vector(F.array(*[F.log1p(name) for name in counts])).alias("features"), "users"
     )
-    fitted = KMeans(k=k, seed=seed, weightCol="users", maxIter=100, tol=1e-3).fit(vectors)
+    # Only the row solver copes with finding fewer than k centres.
+    estimator = KMeans(k=k, seed=seed, weightCol="users", maxIter=100, tol=1e-3, solver="row")
+    fitted = estimator.fit(vectors)
     centres = [[round(float(value), 6) for value in centre] for centre in fitted.clusterCenters()]
     return sorted(centres, key=lambda centre: (sum(centre), centre))
 

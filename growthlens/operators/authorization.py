@@ -30,8 +30,14 @@ SETTLED = (AUTHORIZED, REFUNDED, CHARGEBACK)
 
 
 def unique_payments(payments: DataFrame) -> DataFrame:
-    """Drop redeliveries: rows that share a ``transaction_id`` are copies of each other."""
-    return payments.dropDuplicates(["transaction_id"])
+    """Drop redeliveries: rows that share a ``transaction_id`` are copies of each other.
+
+    Spark carries along only the columns that are used later, and has to sort if any is text, so
+    derive flags and amounts from text before this step. ``dropDuplicates`` would do the same, but
+    Spark 4.1 fails on ``exceptAll`` of any result that is built on it.
+    """
+    others = [F.first(name).alias(name) for name in payments.columns if name != "transaction_id"]
+    return payments.groupBy("transaction_id").agg(*others)
 
 
 def is_finally_authorized() -> Column:

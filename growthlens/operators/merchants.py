@@ -1,6 +1,6 @@
 """Merchant performance according to the ``status`` that settlement booked.
 
-``payments`` has one row per transaction and ``merchants`` one per ``merchant_id``. Amounts are
+``payments`` may hold redeliveries, and ``merchants`` has one row per ``merchant_id``. Amounts are
 summed as they are, unless an operator asks for a ``base_amount``.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from growthlens.functions.numbers import ratio, rounded_ratio, total
 from growthlens.functions.periods import Bound, period_of
-from growthlens.operators.authorization import AUTHORIZED, CHARGEBACK, REFUNDED
+from growthlens.operators.authorization import AUTHORIZED, CHARGEBACK, REFUNDED, unique_payments
 from growthlens.operators.calendar import fill_series
 from growthlens.operators.cohorts import assign_cohorts, cohort_cells
 from growthlens.operators.quality import having
@@ -22,22 +22,24 @@ from growthlens.operators.timeseries import period_change
 _VOLUMES = {"amount": "authorized_amount", "count": "authorized_transactions"}
 
 
-def is_authorized() -> Column:
-    """Whether settlement booked the payment as authorized."""
-    return F.col("status") == AUTHORIZED
+def settled_payments(payments: DataFrame) -> DataFrame:
+    """The payments that have a merchant, each once, with a flag for each status of interest."""
+    statuses = {"is_authorized": AUTHORIZED, "is_chargeback": CHARGEBACK, "is_refund": REFUNDED}
+    flags = {name: F.col("status") == status for name, status in statuses.items()}
+    return unique_payments(having(payments, "merchant_id").withColumns(flags))
 
 
 def status_totals(payments: DataFrame, merchants: DataFrame) -> DataFrame:
     """Per merchant with payments: name, country, counts by status and the ``authorized_amount``."""
     counts = (
-        having(payments, "merchant_id")
+        settled_payments(payments)
         .groupBy("merchant_id")
         .agg(
             F.count("*").alias("total_transaction_count"),
-            F.count_if(is_authorized()).alias("authorized_transactions"),
-            total(F.when(is_authorized(), F.col("amount"))).alias("authorized_amount"),
-            F.count_if(F.col("status") == CHARGEBACK).alias("chargebacks"),
-            F.count_if(F.col("status") == REFUNDED).alias("refunds"),
+            F.count_if("is_authorized").alias("authorized_transactions"),
+            total(F.when(F.col("is_authorized"), F.col("amount"))).alias("authorized_amount"),
+            F.count_if("is_chargeback").alias("chargebacks"),
+            F.count_if("is_refund").alias("refunds"),
         )
     )
     names = merchants.select("merchant_id", "merchant_name", "country")
@@ -111,11 +113,11 @@ def chargeback_spells(payments: DataFrame, percent: int = 1, min_months: int = 2
     """
     counts = ["authorized_transactions", "chargebacks"]
     excessive = (
-        having(payments, "merchant_id", "created_at")
+        settled_payments(having(payments, "created_at"))
         .groupBy("merchant_id", period_of("created_at", "month").alias("first_month"))
         .agg(
-            F.count_if(is_authorized()).alias("authorized_transactions"),
-            F.count_if(F.col("status") == CHARGEBACK).alias("chargebacks"),
+            F.count_if("is_authorized").alias("authorized_transactions"),
+            F.count_if("is_chargeback").alias("chargebacks"),
         )
         .filter(F.col("chargebacks") * 100 > F.col("authorized_transactions") * percent)
         .withColumns({"last_day": F.last_day("first_month"), "months": F.lit(1)})
@@ -133,10 +135,9 @@ def chargeback_spells(payments: DataFrame, percent: int = 1, min_months: int = 2
 
 def _daily_amounts(payments: DataFrame, first: Bound, last: Bound) -> DataFrame:
     """Per merchant and ``day``, without gaps: the ``authorized_amount`` and its sum ``so_far``."""
-    amount = F.when(is_authorized(), F.col("amount"))
-    amounts = payments.withColumns({"authorized_amount": amount, "so_far": amount})
+    amount = F.when(F.col("is_authorized"), F.col("amount"))
     return fill_series(
-        having(amounts, "merchant_id"),
+        settled_payments(payments).withColumns({"authorized_amount": amount, "so_far": amount}),
         "day",
         time="created_at",
         by=["merchant_id"],
@@ -186,7 +187,7 @@ def payer_cohorts(payments: DataFrame) -> DataFrame:
     accumulated per original payer as ``cumulative_ltv``.
     """
     scope = {"by": ["merchant_id"], "amounts": ["base_amount"]}
-    paid = having(payments, "merchant_id").filter(is_authorized())
+    paid = settled_payments(payments.filter(F.col("status") == AUTHORIZED))
     assigned = assign_cohorts(paid, entity="customer_id", time="created_at", **scope)
     earned = F.sum("base_amount").over(Window.partitionBy("merchant_id", "cohort").orderBy("age"))
     cells = cohort_cells(assigned, **scope)

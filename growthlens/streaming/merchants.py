@@ -7,7 +7,7 @@ from growthlens.functions.numbers import total
 from growthlens.functions.periods import period_of
 from growthlens.operators import authorization
 from growthlens.operators.calendar import repeat_per_period
-from growthlens.operators.merchants import is_authorized
+from growthlens.operators.merchants import settled_payments
 from growthlens.operators.quality import having
 from growthlens.sources.store import Table, TableStore, by_id_block, by_month
 from growthlens.streaming.upserts import accumulate, insert_new, merge
@@ -48,15 +48,12 @@ _LEDGER = Table(
 
 def update_trailing_volume(store: TableStore, payments: DataFrame) -> None:
     """Add payments with a ``base_amount``, unless seen before, to the weeks that they fall in."""
-    facts = having(payments, "merchant_id", "created_at").select(
-        "transaction_id",
-        "merchant_id",
-        period_of("created_at", "day").alias("day"),
-        is_authorized().alias("is_authorized"),
-        "base_amount",
+    dated = having(payments, "created_at").withColumn("day", period_of("created_at", "day"))
+    facts = settled_payments(dated).select(
+        "transaction_id", "merchant_id", "day", "is_authorized", "base_amount"
     )
     daily = (
-        insert_new(store, _COUNTED, authorization.unique_payments(facts))
+        insert_new(store, _COUNTED, facts)
         .groupBy("merchant_id", "day")
         .agg(
             F.count("*").alias("attempted_transactions"),

@@ -54,6 +54,11 @@ def rates(frame):
     return frame(RATES, [("2026-01-09", "GBP", "1.151234"), ("2026-01-09", "EUR", "9")])
 
 
+def test_deduplicated_payments_can_be_compared_with_except_all(payments):
+    unique = authorization.unique_payments(payments.union(payments))
+    assert unique.exceptAll(payments).count() == payments.exceptAll(unique).count() == 0
+
+
 def test_the_latest_notice_decides_and_an_authorization_wins_a_tie(notices):
     outcomes = authorization.final_status(notices).select("transaction_id", "is_authorized")
     assert_rows(outcomes, [(1, True), (2, True), (3, True), (4, False), (9, True)])
@@ -120,15 +125,17 @@ def test_a_fall_of_exactly_the_threshold_is_not_a_drop(monthly, options, drops):
 @pytest.fixture(scope="module")
 def settled(frame):
     return frame(
-        "merchant_id int, created_at timestamp_ntz, amount decimal(18,2), status string",
+        "transaction_id int, merchant_id int, created_at timestamp_ntz, amount decimal(18,2), "
+        "status string",
         [
-            (1, "2025-12-30 10:00", 10, "authorized"),
-            (1, "2025-12-30 23:59", 5, "authorized"),
-            (1, "2026-01-01 00:00", 6, "authorized"),
-            (1, "2026-01-02 12:00", 99, "chargeback"),
-            (2, "2025-06-01 12:00", 500, "authorized"),
-            (2, "2025-06-01 13:00", 1, "refunded"),
-            *[(3, "2025-06-01 12:00", 8, "declined")] * 3,
+            (1, 1, "2025-12-30 10:00", 10, "authorized"),
+            (1, 1, "2025-12-30 10:00", 10, "authorized"),
+            (2, 1, "2025-12-30 23:59", 5, "authorized"),
+            (3, 1, "2026-01-01 00:00", 6, "authorized"),
+            (4, 1, "2026-01-02 12:00", 99, "chargeback"),
+            (5, 2, "2025-06-01 12:00", 500, "authorized"),
+            (6, 2, "2025-06-01 13:00", 1, "refunded"),
+            *[(transaction, 3, "2025-06-01 12:00", 8, "declined") for transaction in (7, 8, 9)],
         ],
     )
 

@@ -192,10 +192,11 @@ def test_a_huge_steady_customer_is_predicted_to_go_on(frame):
     assert scored.first().predicted_revenue == pytest.approx(30 * 181 * 10, rel=0.2)
 
 
-@pytest.mark.parametrize("counts", [[3], [3, 3], [0, 0, 50]])
+@pytest.mark.parametrize("counts", [[3], [3, 3], [0, 0, 50], [2, 2, 50]])
 def test_fewer_distinct_points_than_segments(frame, counts):
-    profiles = frame("visits int", [(count,) for count in counts])
-    assert_rows(segment(profiles, ["visits"]), [(count, int(count == 50)) for count in counts])
+    profiles = frame("visits int, files int", [(count, count) for count in counts])
+    found = segment(profiles, ["visits", "files"]).drop("files")
+    assert_rows(found, [(count, int(count == 50)) for count in counts])
 
 
 def estimate_sharing(frame, extra_days: list[int]):
