@@ -15,7 +15,7 @@ from growthlens.sources.outputs import run_folder
 from growthlens.sources.store import TableStore
 from growthlens.sources.tables import FILES_PER_BATCH, read_table, stream_table
 from growthlens.streaming import merchants, payments
-from growthlens.streaming.runner import drain_into, split_loads
+from growthlens.streaming.runner import apply_loads, drain_into
 
 
 def stream_payment_status(
@@ -78,10 +78,7 @@ def merchant_monthly_upsert(
     store = TableStore(spark, out_dir or run_folder(spark, "merchant_monthly_upsert"))
     rates = checked_rates(read_table(spark, data_dir, "fx_rates"))
     attempts = convert_currency(read_table(spark, data_dir, "payments"), rates)
-    loads = zip(
-        split_loads(attempts, "created_at", cutoffs),
-        split_loads(read_table(spark, data_dir, "payment_events"), "received_at", cutoffs),
-    )
-    for number, load in enumerate(loads):
-        store.apply(number, merchants.update_merchant_monthly, *load)
+    notices = read_table(spark, data_dir, "payment_events")
+    sources = [(attempts, "created_at"), (notices, "received_at")]
+    apply_loads(sources, cutoffs, store, merchants.update_merchant_monthly)
     return as_report(store.read(merchants.MERCHANT_MONTHLY))

@@ -8,7 +8,7 @@ WITH paused AS (
     WINDOW in_time AS (PARTITION BY user_id ORDER BY event_time)
 ),
 tagged AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY event_time) AS session_id
+    SELECT *, sum(opens::INT) OVER (PARTITION BY user_id ORDER BY event_time)::BIGINT AS session_id
     FROM paused
 ),
 sessions AS (

@@ -17,7 +17,7 @@ from growthlens.streaming import activity
 from growthlens.streaming.activation import ActivationWatch
 from growthlens.streaming.funnels import FunnelProgress
 from growthlens.streaming.ingest import EventLanding
-from growthlens.streaming.runner import drain, drain_into, split_loads
+from growthlens.streaming.runner import apply_loads, drain, drain_into
 from growthlens.streaming.sessions import SESSIONS, update_sessions
 
 
@@ -107,7 +107,6 @@ def cohort_table_refresh(
     The loads are the events received before each cutoff, and then the rest.
     """
     store = TableStore(spark, out_dir or run_folder(spark, "cohort_table_refresh"))
-    loads = split_loads(read_table(spark, data_dir, "user_events"), "received_at", cutoffs)
-    for number, events in enumerate(loads):
-        store.apply(number, activity.update_cohort_retention, events)
+    events = read_table(spark, data_dir, "user_events")
+    apply_loads([(events, "received_at")], cutoffs, store, activity.update_cohort_retention)
     return store.read(activity.RETENTION)

@@ -74,20 +74,26 @@ class TableStore:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._files = Files(spark, folder)
-        self.last_batch, self._layout = self._last_commit()
+        self._restore()
 
-    def apply(self, batch: int, update: Callable[..., None], *inputs: DataFrame) -> None:
-        """Run ``update(store, *inputs)`` and commit its writes, unless the batch is already in."""
+    def apply(
+        self, batch: int, update: Callable[..., None], *inputs: DataFrame, bookmark: str = ""
+    ) -> None:
+        """Run ``update(store, *inputs)`` and commit its writes, unless the batch is already in.
+
+        The ``bookmark`` is committed with them, for callers that track their own progress.
+        """
         if batch <= self.last_batch:
             return
         previous = deepcopy(self._layout)
         try:
             update(self, *inputs)
-            self._files.publish_text(self._commit_file(batch), json.dumps(self._layout))
+            commit = {"bookmark": bookmark, "tables": self._layout}
+            self._files.publish_text(self._commit_file(batch), json.dumps(commit))
         except BaseException:
-            self.last_batch, self._layout = self._last_commit()
+            self._restore()
             raise
-        self.last_batch = batch
+        self.last_batch, self.bookmark = batch, bookmark
         self._files.discard_own_folders(keep=self._in_use(previous) | self._in_use(self._layout))
 
     def partitions(self, table: Table) -> dict[str, int]:
@@ -159,12 +165,16 @@ class TableStore:
     def _commit_file(self, batch: int) -> str:
         return f"{self.folder}/_commits/{batch:012d}.json"
 
-    def _last_commit(self) -> tuple[int, Layout]:
+    def _restore(self) -> None:
+        """Go back to the latest commit."""
         names = self._files.names(f"{self.folder}/_commits")
         batches = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        if not batches:
-            return -1, {}
-        return max(batches), json.loads(self._files.read_text(self._commit_file(max(batches))))
+        self.last_batch = max(batches, default=-1)
+        commit = {"bookmark": "", "tables": {}}
+        if batches:
+            commit = json.loads(self._files.read_text(self._commit_file(self.last_batch)))
+        self.bookmark: str = commit["bookmark"]
+        self._layout: Layout = commit["tables"]
 
     def _in_use(self, layout: Layout) -> set[str]:
         paths = [path for table in layout.values() for part in table.values() for path in part]

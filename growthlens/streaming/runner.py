@@ -30,12 +30,29 @@ def drain_into(
     drain(stream, store.folder, lambda rows, batch: store.apply(batch, update, rows))
 
 
-def split_loads(rows: DataFrame, arrival: str, cutoffs: Sequence[date]) -> list[DataFrame]:
-    """Cut a table into what arrived before each of the rising cutoffs, and the rest."""
-    if list(cutoffs) != sorted(set(cutoffs)):
-        raise ValueError("load cutoffs must rise")
-    loads, rest = [], rows
-    for cutoff in cutoffs:
-        loads.append(rest.filter(F.col(arrival) < cutoff))
-        rest = rows.filter(F.col(arrival).isNull() | (F.col(arrival) >= cutoff))
-    return [*loads, rest]
+def _arrived(rows: DataFrame, arrival: str, since: date | None, until: date | None) -> DataFrame:
+    """The rows of one load. Those without an arrival time belong to the open-ended one."""
+    time = F.col(arrival)
+    if since is not None:
+        rows = rows.filter(time.isNull() | (time >= since))
+    return rows if until is None else rows.filter(time < until)
+
+
+def apply_loads(
+    sources: Sequence[tuple[DataFrame, str]],
+    cutoffs: Sequence[date],
+    store: TableStore,
+    update: Callable[..., None],
+) -> None:
+    """Apply what arrived before each cutoff, and then the rest, as one load each.
+
+    ``sources`` are the update's inputs, each with its column of arrival times. A cutoff closes the
+    time before it, so a later run starts after the last one committed. The rest is still open and
+    is applied by every run, which ``update`` must bear: rows that it has seen change nothing.
+    """
+    closed = date.fromisoformat(store.bookmark) if store.bookmark else None
+    pending = sorted({cutoff for cutoff in cutoffs if closed is None or cutoff > closed})
+    for cutoff in [*pending, None]:
+        load = [_arrived(rows, arrival, closed, cutoff) for rows, arrival in sources]
+        closed = cutoff or closed
+        store.apply(store.last_batch + 1, update, *load, bookmark=str(closed or ""))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from growthlens.sources.store import Table, TableStore, by_id_block
 from growthlens.streaming import upserts
-from growthlens.streaming.runner import split_loads
+from growthlens.streaming.runner import apply_loads
 from growthlens.streaming.sessions import SESSIONS, update_sessions
-from tests.support import assert_rows, at, day
+from tests.support import assert_rows, at, day, rows_of
 
 STOCK = Table("stock", "id bigint, units bigint", ("id",), by_id_block("id", block_size=10))
 
@@ -100,10 +100,15 @@ def test_a_late_event_bridges_sessions_stored_in_different_months(frame, store):
     assert set(store.partitions(SESSIONS)) == {"202506", "202601"}
 
 
-def test_loads_hold_every_row_once(frame):
-    rows = frame("id int, arrived date", [(1, "2025-12-31"), (2, "2026-01-01"), (3, None)])
-    cutoffs = [day("2026-01-01"), day("2026-02-01")]
-    for key, load in enumerate(split_loads(rows, "arrived", cutoffs), start=1):
-        assert_rows(load.select("id"), [(key,)])
-    with pytest.raises(ValueError, match="rise"):
-        split_loads(rows, "arrived", cutoffs[::-1])
+def test_closed_loads_are_applied_once_and_the_open_one_by_every_run(frame, store):
+    arrivals = [(1, "2025-12-31"), (2, "2026-01-01"), (3, "2026-02-01"), (4, None)]
+    sources = [(frame("id int, arrived date", arrivals), "arrived")]
+    loads = []
+
+    def record(_, rows):
+        loads.append(sorted(key for key, _ in rows_of(rows)))
+
+    apply_loads(sources, [day("2026-01-01")], store, record)
+    assert loads == [[1], [2, 3, 4]]
+    apply_loads(sources, [day("2026-02-01"), day("2026-01-01")], store, record)
+    assert loads[2:] == [[2], [3, 4]]

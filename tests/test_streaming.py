@@ -12,8 +12,7 @@ from growthlens.jobs.product import streams as product_jobs
 from growthlens.jobs.supply import streams as supply_jobs
 from growthlens.sources.files import Files
 from growthlens.sources.store import TableStore
-from growthlens.sources.tables import SCHEMAS, read_table
-from growthlens.streaming import activity
+from growthlens.sources.tables import SCHEMAS
 from growthlens.streaming.ingest import DatedTable, EventLanding
 from tests import awkward
 from tests.support import arrow_table, assert_as_defined, assert_rows, query_tables, rows_of
@@ -98,20 +97,10 @@ def test_loads_resume_with_the_first_unfinished_one(spark, awkward_dir, tmp_path
             job(spark, awkward_dir, out_dir=str(tmp_path))
     assert TableStore(spark, str(tmp_path)).last_batch == 0
 
-    assert_as_defined(job, job(spark, awkward_dir, out_dir=str(tmp_path)), awkward_dir)
-
-    files = set(tmp_path.rglob("*"))
-    assert_as_defined(job, job(spark, awkward_dir, out_dir=str(tmp_path)), awkward_dir)
-    assert set(tmp_path.rglob("*")) == files
-
-
-def test_load_sent_again_under_a_new_number_changes_nothing(spark, awkward_dir, tmp_path):
-    store = TableStore(spark, str(tmp_path))
-    events = read_table(spark, awkward_dir, "user_events")
-    store.apply(0, activity.update_cohort_retention, events)
-    store.apply(1, activity.update_cohort_retention, events)
-    retention = store.read(activity.RETENTION)
-    assert_as_defined(product_jobs.cohort_table_refresh, retention, awkward_dir)
+    # The second run finishes loads 1 and 2; the third applies the open-ended load 2 once more.
+    for last_batch in (2, 3):
+        assert_as_defined(job, job(spark, awkward_dir, out_dir=str(tmp_path)), awkward_dir)
+        assert TableStore(spark, str(tmp_path)).last_batch == last_batch
 
 
 def test_ingest_lands_each_event_once_despite_a_crash(spark, tmp_path):
