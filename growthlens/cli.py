@@ -27,6 +27,9 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("data_dir", help="the folder that holds the raw tables")
     shared.add_argument("--master", help="the Spark master, if not given to spark-submit")
+    shared.add_argument(
+        "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+    )
     destination = shared.add_mutually_exclusive_group()
     destination.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
     destination.add_argument("--explain", action="store_true", help="print the result's plan")
@@ -59,7 +62,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     job = jobs[arguments.job]
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
-    result = job(build_session(arguments.master), arguments.data_dir, **options)
+    settings = dict(setting.split("=", 1) for setting in arguments.conf)
+    result = job(build_session(arguments.master, settings), arguments.data_dir, **options)
     if arguments.explain:
         result.explain("formatted")
     elif arguments.save:

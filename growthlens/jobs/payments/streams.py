@@ -14,7 +14,7 @@ from growthlens.operators.currency import checked_rates, convert_currency
 from growthlens.sources.outputs import run_folder
 from growthlens.sources.store import TableStore
 from growthlens.sources.tables import FILES_PER_BATCH, read_table, stream_table
-from growthlens.streaming import merchants, payments
+from growthlens.streaming import gateway, merchants, payments
 from growthlens.streaming.runner import apply_loads, drain_into
 
 
@@ -32,6 +32,20 @@ def stream_payment_status(
     return store.read(payments.PAYMENT_STATUS)
 
 
+def stream_gateway_health(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Keep the gateway's failure rate over 24 hours, in steps of six, to show its bad spells."""
+    store = TableStore(spark, out_dir or run_folder(spark, "stream_gateway_health"))
+    notices = stream_table(spark, data_dir, "payment_events", files_per_batch)
+    drain_into(gateway.windowed_outcomes(notices), store, gateway.update_gateway_health, "update")
+    return store.read(gateway.GATEWAY_HEALTH)
+
+
 def stream_unconfirmed_payments(
     spark: SparkSession,
     data_dir: str,

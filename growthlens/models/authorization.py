@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from growthlens.models.glm import LinearModel, fit_glm, logistic
 from growthlens.operators.quality import having
-from growthlens.plans.lineage import materialize
+from growthlens.plans.lineage import materialize, materialize_observing
+from growthlens.plans.skew import hot_keys, salted_join
 
 # A payment method gets a weight of its own from this share of the payments, so at most 100 do.
 _MIN_METHOD_SHARE = 0.01
@@ -65,15 +66,17 @@ def predict_authorization(payments: DataFrame, merchants: DataFrame, cutoff: dat
     the outcomes of payments created before the cutoff are learned from.
     """
     facts = ["merchant_id", "created_at", "payment_method", "base_amount", "is_authorized"]
-    examples = materialize(having(payments, "created_at").select("transaction_id", *facts))
-    history = examples.filter(F.col("created_at") < cutoff)
+    is_scored = F.col("created_at") >= cutoff
+    examples, seen = materialize_observing(
+        having(payments, "created_at").select("transaction_id", *facts),
+        hot=hot_keys(F.when(is_scored, F.col("merchant_id"))),
+    )
+    history = examples.filter(~is_scored)
     model = fit_glm(history, _features(history), F.col("is_authorized"), "binomial")
 
-    # Stored offsets join through a shuffle of their own, in which a busy merchant can be split.
-    offsets = materialize(_merchant_offsets(history, merchants, model))
-    probability = logistic(model.score() + F.zeroifnull("offset"))
-    return (
-        examples.filter(F.col("created_at") >= cutoff)
-        .join(offsets, "merchant_id", "left")
-        .select("transaction_id", "is_authorized", probability.alias("probability"))
+    offsets = _merchant_offsets(history, merchants, model)
+    scored = salted_join(
+        examples.filter(is_scored), offsets, "merchant_id", seen["hot"], "transaction_id", "left"
     )
+    probability = logistic(model.score() + F.zeroifnull("offset")).alias("probability")
+    return materialize(scored.select("transaction_id", "is_authorized", probability))

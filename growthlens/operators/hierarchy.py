@@ -2,25 +2,30 @@
 
 Every pass joins each node to the ancestor that it has reached so far, doubling its reach. A depth
 of D thus takes about log2(D) passes, with at most one row per node in each and no depth limit.
-Each pass is stored, which cuts the lineage and makes both sides of the next join plain scans, so
-that adaptive execution can split the partition of an ancestor that many nodes share.
+Each pass is stored, which cuts the lineage and reveals the ancestors that so many nodes share that
+the next join has to be salted.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.numbers import total, whole_quotient
 from growthlens.operators.quality import having
-from growthlens.plans.lineage import materialize, materialize_counting
+from growthlens.plans.lineage import materialize, materialize_observing
+from growthlens.plans.skew import hot_keys, salted_join
 
 
-def _climb(links: DataFrame, separator: str | None = None) -> tuple[DataFrame, DataFrame | None]:
+def _climb(
+    links: DataFrame, separator: str | None = None, max_level: float = math.inf
+) -> tuple[DataFrame, DataFrame | None]:
     """Follow ``above`` from every ``node`` to the nearest node that has a ``goal``.
 
     Returns the rows that got there, with that ``goal`` and a ``level`` that is 1 at the goal's own
-    node; and the rows that circle in loops, or None. Lines that break off are dropped. With a
-    ``separator``, the ``path`` values along the line are joined, topmost first. ``links`` should
-    be a plain scan, like the passes that follow.
+    node; and the rows still on their way, or None. Unless ``max_level`` ended the climb early,
+    those circle in loops. Lines that break off are dropped. With a ``separator``, the ``path``
+    values along the line are joined, topmost first.
     """
     has_arrived = F.col("goal").isNotNull()
     jump = {
@@ -33,26 +38,28 @@ def _climb(links: DataFrame, separator: str | None = None) -> tuple[DataFrame, D
 
     known = links.withColumn("level", F.lit(1).cast("long"))
     arrived, climbing = known.filter(has_arrived), known.filter(~has_arrived)
+    (hot,) = climbing.agg(hot_keys("above")).first()
     reach = 1
     while True:
         ahead = known.select(F.col("node").alias("above"), F.struct(*jump).alias("ahead"))
         reach *= 2
-        jumped, counts = materialize_counting(
-            climbing.join(ahead, "above").withColumns(jump).drop("ahead"),
-            climbing=~has_arrived,
-            just_in_reach=has_arrived & (F.col("level") == reach),
+        jumped, seen = materialize_observing(
+            salted_join(climbing, ahead, "above", hot, "node").withColumns(jump).drop("ahead"),
+            climbing=F.count_if(~has_arrived),
+            just_in_reach=F.count_if(has_arrived & (F.col("level") == reach)),
+            hot=hot_keys(F.when(~has_arrived, F.col("above"))),
         )
         arrived = arrived.unionByName(jumped.filter(has_arrived))
-        climbing = jumped.filter(~has_arrived)
-        if not counts["climbing"]:
+        climbing, hot = jumped.filter(~has_arrived), seen["hot"]
+        if not seen["climbing"]:
             return arrived, None
         # Levels have no gaps: if nobody is at this one, nobody is deeper.
-        if not counts["just_in_reach"]:
+        if not seen["just_in_reach"] or reach >= max_level:
             return arrived, climbing
         known = arrived.unionByName(climbing)
 
 
-def _double_subtrees(state: DataFrame, reach: int) -> DataFrame:
+def _double_subtrees(state: DataFrame, reach: int, hot: list) -> DataFrame:
     """One pass of ``_subtrees``: from figures over ``reach`` levels to twice as many."""
     linked = having(state, "above")
     handed_up = linked.select(
@@ -63,7 +70,7 @@ def _double_subtrees(state: DataFrame, reach: int) -> DataFrame:
     )
     finds_lower = F.col("ahead.lowest") < F.col("lowest")
     steps = F.when(finds_lower, F.col("ahead.to_lowest") + reach).otherwise(F.col("to_lowest"))
-    jumped = linked.join(ahead, "above").select(
+    jumped = salted_join(linked, ahead, "above", hot, "node").select(
         "node",
         "ahead.above",
         F.least("lowest", "ahead.lowest").alias("lowest"),
@@ -104,33 +111,44 @@ def _subtrees(nodes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         }
     )
     finished = state.limit(0)
+    (hot,) = state.agg(hot_keys("above")).first()
     reach = 1
     while True:
-        doubled = _double_subtrees(state, reach)
+        doubled = _double_subtrees(state, reach, hot)
         reach *= 2
         growing = F.col("height") == reach - 1
         # Neither heights nor distances have gaps, so a taller tree or a longer loop shows here.
-        state, counts = materialize_counting(
+        state, seen = materialize_observing(
             doubled,
-            growing=growing,
-            tall_tree=F.col("height") == reach - 2,
-            long_loop=growing & (F.col("to_lowest") == reach - 1),
+            growing=F.count_if(growing),
+            tall_tree=F.count_if(F.col("height") == reach - 2),
+            long_loop=F.count_if(growing & (F.col("to_lowest") == reach - 1)),
+            hot=hot_keys("above"),
         )
-        if not counts["tall_tree"] and not counts["long_loop"]:
+        if not seen["tall_tree"] and not seen["long_loop"]:
             members = state.filter(growing).select("node", "own", "lowest", "to_lowest")
             outside = finished.unionByName(state.filter(~growing))
-            return outside, members if counts["growing"] else None
+            return outside, members if seen["growing"] else None
+        hot = seen["hot"]
         busy = growing | F.col("above").isNotNull()
         finished, state = finished.unionByName(state.filter(~busy)), state.filter(busy)
 
 
 def descendants(
-    nodes: DataFrame, root: int | str, *, key: str, parent: str, name: str, separator: str = " > "
+    nodes: DataFrame,
+    root: int | str,
+    max_depth: int | None = None,
+    *,
+    key: str,
+    parent: str,
+    name: str,
+    separator: str = " > ",
 ) -> DataFrame:
     """Everyone below ``root``, with their ``level`` and the ``hierarchy_path`` of names.
 
     Direct reports have level 1. The root needs no row and is in neither the result nor the paths,
-    so a loop through it ends there. A path is null if a name on it is.
+    so a loop through it ends there. A path is null if a name on it is. ``max_depth`` asks for the
+    first levels only.
     """
     links = nodes.filter(F.col(key) != root).select(
         F.col(key).alias("node"),
@@ -140,7 +158,9 @@ def descendants(
         F.when(F.col(parent) == root, True).alias("goal"),
         F.col(name).alias("path"),
     )
-    below, _ = _climb(links, separator)
+    below, _ = _climb(links, separator, math.inf if max_depth is None else max_depth)
+    if max_depth is not None:
+        below = below.filter(F.col("level") <= max_depth)
     reports = below.select("node", "parent", "name", "level", "path")
     return reports.toDF(key, parent, name, "level", "hierarchy_path")
 
@@ -156,7 +176,8 @@ def trace_roots(nodes: DataFrame, *, key: str, parent: str) -> DataFrame:
     parents = nodes.select(F.col(key).alias("parent"), F.lit(True).alias("has_row"))
     ending = F.when(F.col("parent").isNull(), "rooted").otherwise("orphaned")
     top = F.struct(ending.alias("status"), F.col("node").alias("top_id"))
-    links = edges.join(parents, "parent", "left").select(
+    (hot,) = edges.agg(hot_keys("parent")).first()
+    links = salted_join(edges, parents, "parent", hot, "node", "left").select(
         "node",
         "parent",
         F.col("parent").alias("above"),

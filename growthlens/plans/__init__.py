@@ -1 +1 @@
-"""Plan shapes that keep operators distributed: lineage cuts and positions in a global order."""
+"""Plan shapes that keep operators distributed: lineage cuts, salted joins and row positions."""

@@ -1,7 +1,8 @@
 """Cutting lineage in a way that survives the loss of executors."""
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
 
 from growthlens.sources.outputs import run_folder, write_table
 
@@ -15,9 +16,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, run_folder(rows.sparkSession, "scratch"))
 
 
-def materialize_counting(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
-    """``materialize``, also counting the rows that meet each condition in the same pass."""
+def materialize_observing(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, also computing some small aggregates of the rows in the same pass."""
     observation = Observation()
-    counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    stored = materialize(rows.observe(observation, *counts))
+    named = [aggregate.alias(name) for name, aggregate in figures.items()]
+    stored = materialize(rows.observe(observation, *named))
     return stored, observation.get

@@ -26,7 +26,8 @@ def with_position(
     piece = F.struct(*by, "_range")
     group = Window.partitionBy(*by)
     rows_before = F.sum("_size").over(group.orderBy("_range")) - F.col("_size")
-    pieces = (
+    # Stored, the pieces have a known size, and the rows aren't shuffled to meet a few of them.
+    pieces = materialize(
         numbered.groupBy(*by, "_range")
         .agg(F.count("*").alias("_size"), F.min("_row").alias("_first_row"))
         .select(

@@ -7,6 +7,8 @@ safe to repeat, even if it died with some of its files in place.
 
 import json
 import math
+from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +41,7 @@ class DatedTable:
 
     def append_unseen(self, events: DataFrame) -> None:
         """Append each of the events once, unless the table already holds it."""
-        day = F.col(self.date_column)
-        sizes = dict(events.groupBy(day.cast("string")).count().collect())
+        sizes = dict(events.groupBy(F.col(self.date_column).cast("string")).count().collect())
         if not sizes:
             return
         fresh = events.distinct()
@@ -51,14 +52,20 @@ class DatedTable:
             stored = self.spark.read.schema("event_id bigint").parquet(*paths)
             fresh = unseen(fresh, stored, ["event_id"])
 
-        # Each date gets as many files, and so as many writers, as its size calls for.
+        writer = self._spread(fresh, sizes).write.mode("append").partitionBy(self.date_column)
+        # Under the default attempt number, the commit would also publish a killed run's task files.
+        attempt = uuid4().int % 2**31
+        writer.option("mapreduce.job.application.attempt.id", attempt).parquet(self.path)
+
+    def _spread(self, events: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+        """Give each date as many files, and so as many writers, as its number of rows calls for."""
         files = {value: math.ceil(rows / ROWS_PER_FILE) for value, rows in sizes.items()}
         several = json.dumps({value: count for value, count in files.items() if count > 1})
+        day = F.col(self.date_column)
         count = F.try_element_at(F.from_json(F.lit(several), "map<string,int>"), day.cast("string"))
         file = F.pmod(F.xxhash64("event_id"), F.coalesce(count, F.lit(1)))
         writers = min(sum(files.values()), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        spread = fresh.repartition(writers, day, file)
-        spread.write.mode("append").partitionBy(self.date_column).parquet(self.path)
+        return events.repartition(writers, day, file)
 
 
 class EventLanding:

@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 from growthlens.sources.store import TableStore
 
 
-def drain(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> None:
+def drain(
+    stream: DataFrame,
+    folder: str,
+    handle: Callable[[DataFrame, int], None],
+    output_mode: str = "append",
+) -> None:
     """Handle all input that has arrived since the last run with this folder, then stop."""
     query = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(handle)
         .option("checkpointLocation", f"{folder}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -24,10 +30,26 @@ def drain(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], Non
 
 
 def drain_into(
-    stream: DataFrame, store: TableStore, update: Callable[[TableStore, DataFrame], None]
+    stream: DataFrame,
+    store: TableStore,
+    update: Callable[[TableStore, DataFrame], None],
+    output_mode: str = "append",
 ) -> None:
     """``drain`` into a store. A micro-batch that Spark replays after a crash is applied once."""
-    drain(stream, store.folder, lambda rows, batch: store.apply(batch, update, rows))
+
+    def handle(rows: DataFrame, batch: int) -> None:
+        if batch == store.last_batch + 1:
+            store.apply(batch, update, rows)
+        elif batch == store.last_batch:
+            # A streaming aggregate saves its state only while its rows are computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            raise RuntimeError(
+                f"the checkpoint in {store.folder} is at batch {batch}, but its tables are at "
+                f"{store.last_batch}; restore both together, or start over in a new folder"
+            )
+
+    drain(stream, store.folder, handle, output_mode)
 
 
 def _arrived(rows: DataFrame, arrival: str, since: date | None, until: date | None) -> DataFrame:

@@ -121,3 +121,10 @@ def test_the_root_needs_no_row_and_a_missing_name_voids_the_path(frame):
     nodes = frame("id string, boss string, name string", rows)
     below = hierarchy.descendants(nodes, "root", name="name", **LINES)
     assert_rows(below.drop("boss", "name"), [("a", 1, None), ("b", 2, None), ("c", 1, "C")])
+
+
+def test_only_the_first_levels_can_be_asked_for(frame):
+    rows = [(node, boss, "name") for node, boss in chain(1, 40, None).items()]
+    nodes = frame("id int, boss int, name string", rows)
+    below = hierarchy.descendants(nodes, 1, max_depth=3, name="name", **LINES)
+    assert_rows(below.select("id", "level"), [(2, 1), (3, 2), (4, 3)])

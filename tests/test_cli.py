@@ -8,7 +8,7 @@ from growthlens.jobs.catalog import all_jobs
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
 
 
 def test_help_lists_every_job(capsys):

@@ -13,15 +13,17 @@ from growthlens.jobs.supply import streams as supply_jobs
 from growthlens.sources.files import Files
 from growthlens.sources.store import TableStore
 from growthlens.sources.tables import SCHEMAS
+from growthlens.streaming import ingest
 from growthlens.streaming.ingest import DatedTable, EventLanding
 from tests import awkward
-from tests.support import arrow_table, assert_as_defined, assert_rows, query_tables, rows_of
+from tests.support import arrow_table, assert_as_defined, assert_rows, day, query_tables, rows_of
 
 STREAMED_TABLES = {
     product_jobs.stream_activation: ["user_events"],
     product_jobs.stream_daily_active_users: ["user_events"],
     product_jobs.stream_funnel_progress: ["user_events"],
     product_jobs.stream_sessions: ["user_events"],
+    payment_jobs.stream_gateway_health: ["payment_events"],
     payment_jobs.stream_merchant_volume: ["payments"],
     payment_jobs.stream_payment_status: ["payment_events"],
     payment_jobs.stream_unconfirmed_payments: ["payments", "payment_events"],
@@ -103,6 +105,12 @@ def test_loads_resume_with_the_first_unfinished_one(spark, awkward_dir, tmp_path
         assert TableStore(spark, str(tmp_path)).last_batch == last_batch
 
 
+def test_tables_that_do_not_match_the_checkpoint_are_refused(spark, awkward_dir, tmp_path):
+    TableStore(spark, str(tmp_path)).apply(7, lambda store: None)
+    with pytest.raises(StreamingQueryException, match="at batch 0, but its tables are at 7"):
+        supply_jobs.stream_stockout_watch(spark, awkward_dir, out_dir=str(tmp_path))
+
+
 def test_ingest_lands_each_event_once_despite_a_crash(spark, tmp_path):
     job, out = product_jobs.stream_event_ingest, tmp_path / "out"
     feed = Feed(tmp_path / "data", ["user_events"])
@@ -137,3 +145,24 @@ def test_ingest_lands_each_event_once_despite_a_crash(spark, tmp_path):
     assert_rows(landing.quarantine.read().drop("received_month"), quarantined)
     folders = {path.name for path in (out / "events").iterdir() if path.is_dir()}
     assert folders == {f"event_date={row[-1]}" for row in accepted}
+
+
+def test_ingest_does_not_publish_what_a_killed_run_left_behind(spark, frame, tmp_path):
+    schema = "event_id bigint, day date"
+    leftover = tmp_path / "_temporary" / "0" / "task_202601010000_0001_m_000000" / "day=2026-01-01"
+    leftover.mkdir(parents=True)
+    pq.write_table(arrow_table("event_id bigint", [(1,)]), leftover / "part-0.parquet")
+
+    table = DatedTable(spark, str(tmp_path), "event_id bigint", "day")
+    table.append_unseen(frame(schema, [(1, "2026-01-01")]))
+    assert_rows(table.read(), [(1, day("2026-01-01"))])
+
+
+def test_a_large_date_is_written_by_several_tasks(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "ROWS_PER_FILE", 10)
+    events = [(key, "2026-01-01" if key < 100 else "2026-01-02") for key in range(105)]
+    table = DatedTable(spark, str(tmp_path), "event_id bigint", "day")
+    table.append_unseen(frame("event_id bigint, day date", events))
+    assert len(list(tmp_path.glob("day=2026-01-01/part-*"))) > 2
+    assert len(list(tmp_path.glob("day=2026-01-02/part-*"))) == 1
+    assert table.read().count() == len(events)
