@@ -2,9 +2,9 @@
 
 Comparing users before and after, or with everyone else, mostly shows that engaged users try more
 features. Here the day of a user's first action is compared with active days of users who had not
-acted yet: in the same month, as long after signup, after as many recent active days, and about as
-busy. The difference in active days afterwards is the effect on those who acted, provided that
-nothing else sets them apart.
+acted yet: in the same month, as long after signup, after as many active days overall and lately,
+and about as busy. The difference in active days afterwards is the effect on those who acted,
+provided that nothing else sets them apart.
 
 Some comparison users act during their own follow-up. Leaving them out would select on the future,
 so they stay, and the difference is scaled up by the share of follow-up that they spent after
@@ -23,7 +23,7 @@ _USER_GROUPS = 100
 _MIN_MATCHES_FOR_ERROR = 10
 _Z_95 = 1.96
 
-_STRATUM = ("tenure", "month", "habit", "busyness")
+_STRATUM = ("tenure", "month", "experience", "habit", "busyness")
 
 
 def _tenure(days: Column) -> Column:
@@ -52,6 +52,7 @@ def _candidate_days(events: DataFrame, users: DataFrame, action: str, days: int)
         .withColumn("day_number", F.unix_date("day"))
         .withColumns(
             {
+                "visit": F.row_number().over(in_time),
                 "before": F.count("*").over(in_time.rangeBetween(-days, -1)),
                 "after": F.count("*").over(in_time.rangeBetween(1, days)),
                 "days_to_action": F.min(F.when(F.col("acted"), today)).over(always) - today,
@@ -65,6 +66,7 @@ def _candidate_days(events: DataFrame, users: DataFrame, action: str, days: int)
             {
                 "tenure": _tenure(F.datediff("day", "signup_date")),
                 "month": period_of("day", "month"),
+                "experience": F.floor(F.log2("visit")),
                 "habit": F.floor(2 * F.sqrt("before")),
                 "busyness": F.floor(F.log2(F.col("other_events") + 1)),
             }

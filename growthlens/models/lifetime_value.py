@@ -1,8 +1,8 @@
 """What each shop customer will spend in the coming months.
 
 The prediction is the customer's recent pace of orders, times a learned factor for how well such a
-customer keeps their pace, times their usual order value. The factor depends only on features that
-level off, so a customer a million times larger than the rest is still predicted sensibly.
+customer keeps their pace, times their usual order value. The others say little about a customer
+who orders many times a day, so such a customer is expected to go on as in their last four weeks.
 """
 
 from datetime import date
@@ -21,6 +21,10 @@ _HALF_LIFE_DAYS = 180
 # Nobody weighs more in the fit than a customer with this pace.
 _MAX_WEIGHT = 20.0
 
+# With this many recent orders, a customer's own rate counts as much as the model.
+_RECENT_DAYS = 28
+_TELLING_ORDERS = 50
+
 
 def _standing(cutoff: Column, months: int) -> Column:
     """Aggregate: a customer's history before the cutoff, and their orders in the next months."""
@@ -31,9 +35,10 @@ def _standing(cutoff: Column, months: int) -> Column:
     faded = F.ceil(F.pow(0.5, days_ago / _HALF_LIFE_DAYS) * 1e6)
     return F.struct(
         F.count_if(is_past).alias("orders"),
+        F.count_if(days_ago.between(1, _RECENT_DAYS)).alias("recent_orders"),
         total(F.when(is_past, revenue)).alias("past_revenue"),
         (F.sum(F.when(is_past, faded)) / 1e6).alias("pace"),
-        F.min(F.when(is_past, days_ago)).alias("days_idle"),
+        F.min(F.when(is_past, days_ago - 1)).alias("days_idle"),
         F.max(F.when(is_past, days_ago)).alias("days_known"),
         F.count_if(is_next).alias("next_orders"),
         total(F.when(is_next, revenue)).alias("next_revenue"),
@@ -75,10 +80,13 @@ def predict_revenue(purchases: DataFrame, cutoff: date, months: int = 6) -> Data
     weight = F.least(pace, F.lit(_MAX_WEIGHT))
     model = fit_glm(history, _features(), F.col("next_orders") / pace, "poisson", weight)
 
+    own_rate = F.col("recent_orders") / _RECENT_DAYS
+    at_own_rate = own_rate * F.datediff(F.add_months(now, months), now)
+    model_share = 1 / (1 + (F.col("recent_orders") / _TELLING_ORDERS) ** 2)
+    orders = model_share * pace * F.exp(model.score()) + (1 - model_share) * at_own_rate
+
     # One order of the typical value is mixed into each customer's own mean.
     typical = current.agg(ratio(F.sum("past_revenue"), F.sum("orders"))).scalar()
     order_value = F.greatest((F.col("past_revenue") + typical) / (F.col("orders") + 1), F.lit(0.0))
-    predicted = pace * F.exp(model.score()) * order_value
-    return current.select(
-        "customer_id", "past_revenue", predicted.alias("predicted_revenue"), "next_revenue"
-    )
+    predicted = (orders * order_value).alias("predicted_revenue")
+    return current.select("customer_id", "past_revenue", predicted, "next_revenue")

@@ -183,13 +183,20 @@ def test_forecast_continues_the_weekly_rhythm_across_an_outage(frame):
     assert_rows(week, [(first + timedelta(n), 0, 4.0 if n > 4 else 20.0) for n in range(7)])
 
 
-def test_a_huge_steady_customer_is_predicted_to_go_on(frame):
+@pytest.mark.parametrize("quitters", [0, 200])
+def test_a_huge_steady_customer_is_predicted_to_go_on(frame, quitters):
     random, start = Random(0), date(2023, 1, 1)
     huge = [(0, start + timedelta(number // 30), 10) for number in range(30 * 1096)]
     small = [(key // 3 + 1, start + timedelta(random.randrange(1096)), 10) for key in range(3000)]
-    purchases = frame("customer_id int, order_date date, revenue decimal(18,2)", huge + small)
-    scored = predict_revenue(purchases, date(2026, 1, 1)).filter("customer_id = 0")
-    assert scored.first().predicted_revenue == pytest.approx(30 * 181 * 10, rel=0.2)
+    gone = [
+        (-key, start + timedelta(700 + key - 5 * order), 10)
+        for key in range(1, quitters)
+        for order in range(20)
+    ]
+    schema = "customer_id int, order_date date, revenue decimal(18,2)"
+    scored = predict_revenue(frame(schema, huge + small + gone), date(2026, 1, 1))
+    predicted = scored.filter("customer_id = 0").first().predicted_revenue
+    assert predicted == pytest.approx(30 * 181 * 10, rel=0.2)
 
 
 @pytest.mark.parametrize("counts", [[3], [3, 3], [0, 0, 50], [2, 2, 50]])
