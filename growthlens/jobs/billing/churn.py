@@ -11,7 +11,11 @@ from growthlens.sources.tables import read_table
 
 
 def interval_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per term and month that it touches, up to the month of the latest start."""
+    """One row per term and month that it touches, up to the month of the latest start.
+
+    A base table for ad-hoc monthly questions. Terms are never merged, and ``age`` counts months
+    from each one's own start.
+    """
     terms = read_table(spark, data_dir, "subscriptions").select(
         "subscription_id", "account_id", "mrr", "start_date", "end_date"
     )
@@ -19,13 +23,21 @@ def interval_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coverage_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's unbroken spells of cover, and the days without any between them."""
+    """Each customer's unbroken spells of cover, and the days without any between them.
+
+    Overlapping and back-to-back terms merge, so a spell is what the customer sees as one
+    relationship. A spell that is still running has no end.
+    """
     terms = read_table(spark, data_dir, "subscriptions")
     return intervals.coverage_spells(terms, entity="account_id")
 
 
 def contract_movement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active, new and ended contracts for each month of the exchange rate calendar."""
+    """Active, new and ended contracts for each month of the exchange rate calendar.
+
+    A contract is a ``subscription_id``. It is still active in the month in which it ends, and can
+    be new again when it is repriced or resumed.
+    """
     terms = read_table(spark, data_dir, "subscriptions")
     calendar = read_table(spark, data_dir, "fx_rates")
     months = churn.calendar_movement(terms, calendar, day="rate_date", entity="subscription_id")
@@ -44,7 +56,11 @@ def customer_movement(
     first: date = date(2026, 1, 1),
     last: date = date(2026, 5, 1),
 ) -> DataFrame:
-    """Per month, the customers with a term that runs, starts or ends in it, and the net change."""
+    """Per month, the customers with a term that runs, starts or ends in it, and the net change.
+
+    This measures contract activity: a renewal makes its customer both churned and new. For
+    customers really lost, see ``contract_churn_rate``.
+    """
     terms = read_table(spark, data_dir, "subscriptions")
     months = churn.interval_movement(terms, first, last, entity="account_id")
     return as_report(
@@ -53,17 +69,27 @@ def customer_movement(
 
 
 def contract_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly churn that forgives renewals: a customer is lost after a month without cover."""
+    """Monthly churn that forgives renewals: a customer is lost after a month without cover.
+
+    The loss is booked to the month of absence, against the customers of the month before.
+    """
     return churn.interval_churn(read_table(spark, data_dir, "subscriptions"), entity="account_id")
 
 
 def boundary_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly churn as the share of customers covered on the first day and not on the last."""
+    """Monthly churn as the share of customers covered on the first day and not on the last.
+
+    Known as soon as the month ends. Any term may cover either day, and gaps in between don't
+    matter.
+    """
     return churn.boundary_churn(read_table(spark, data_dir, "subscriptions"), entity="account_id")
 
 
 def consecutive_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month of the first term, customers who stayed one, two and three months in a row."""
+    """Per month of the first term, customers who stayed one, two and three months in a row.
+
+    One month without any cover ends the streak for good, and a customer who comes back is not new.
+    """
     terms = read_table(spark, data_dir, "subscriptions")
     return churn.consecutive_retention(terms, periods=3, entity="account_id")
 
@@ -71,7 +97,11 @@ def consecutive_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def subscription_survival(
     spark: SparkSession, data_dir: str, *, cutoff: date = date(2026, 6, 30)
 ) -> DataFrame:
-    """How long the terms of each plan last, allowing for those still running at the cutoff."""
+    """How long the terms of each plan last, allowing for those still running at the cutoff.
+
+    An average over ended terms alone would understate it. This is a Kaplan-Meier curve by age in
+    calendar months.
+    """
     terms = read_table(spark, data_dir, "subscriptions")
     return churn.survival_curve(terms, cutoff, by=["plan_name"])
 

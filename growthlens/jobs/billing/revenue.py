@@ -18,18 +18,29 @@ def monthly_mrr(
     first: date = date(2025, 1, 1),
     last: date = date(2025, 6, 1),
 ) -> DataFrame:
-    """Per month, the MRR of all terms that touch it, with their customers and subscriptions."""
+    """Per month, the MRR of all terms that touch it, with their customers and subscriptions.
+
+    A term that covers a single day adds its whole price. Terms without an account count as
+    subscriptions and revenue, but not as customers.
+    """
     return as_report(revenue.monthly_mrr(read_table(spark, data_dir, "subscriptions"), first, last))
 
 
 def daily_mrr_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """MRR in force and distinct subscribed accounts per region, for every calendar day."""
+    """MRR in force and distinct subscribed accounts per region, for every calendar day.
+
+    The days run from the earliest start to the latest. Unknown accounts share the null region.
+    """
     terms = read_table(spark, data_dir, "subscriptions")
     return as_report(revenue.daily_mrr(terms, read_table(spark, data_dir, "accounts"), "region"))
 
 
 def mrr_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's change in MRR as new, reactivated, expansion, contraction and churned MRR."""
+    """Each month's change in MRR as new, reactivated, expansion, contraction and churned MRR.
+
+    Explains growth that a total would hide. Accounts are compared on the last day of each month,
+    and the movements lead exactly from the opening to the closing figure.
+    """
     return as_report(revenue.mrr_bridge(read_table(spark, data_dir, "subscriptions")))
 
 
@@ -40,26 +51,41 @@ def nrr_curve(
     first: date = date(2024, 1, 1),
     last: date = date(2024, 6, 1),
 ) -> DataFrame:
-    """How much of the MRR that started in each month of a range remains in its later months."""
+    """How much of the MRR that started in each month of a range remains in its later months.
+
+    Every term belongs to its own start month at a fixed price, so this shows decay only. For
+    retention with expansion, see ``trailing_year_nrr``.
+    """
     curve = revenue.nrr_curve(read_table(spark, data_dir, "subscriptions"), first, last)
     return as_report(curve, cohort="cohort_month", age="months_since_signup")
 
 
 def nrr_curve_full_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole revenue retention triangle, including months in which nothing started."""
+    """The whole revenue retention triangle, including months in which nothing started.
+
+    Such a month has no initial MRR and no rate, but keeps the triangle's rows evenly spaced.
+    """
     curve = revenue.nrr_curve(read_table(spark, data_dir, "subscriptions"), include_empty=True)
     return as_report(curve, cohort="cohort_month", age="months_since_signup")
 
 
 def trailing_year_nrr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net and gross revenue retention over twelve months per segment, expansion included."""
+    """Net and gross revenue retention over twelve months per segment, expansion included.
+
+    Net retention above 1 means that existing customers alone grow revenue. Gross retention credits
+    no account with more than it paid a year earlier.
+    """
     terms = read_table(spark, data_dir, "subscriptions")
     accounts = read_table(spark, data_dir, "accounts")
     return as_report(revenue.trailing_nrr(terms, accounts, "segment", months=12))
 
 
 def mrr_mom_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open-ended MRR per region by the month it started in, against the region's month before."""
+    """Open-ended MRR per region by the month it started in, against the region's month before.
+
+    Shows which months' sales still carry the business. It is not the revenue in force, and months
+    without any are skipped in the comparison.
+    """
     terms = read_table(spark, data_dir, "subscriptions")
     return as_report(revenue.mrr_change(read_table(spark, data_dir, "accounts"), terms, "region"))
 
@@ -84,10 +110,11 @@ def regional_mrr_report(
 ) -> DataFrame:
     """Each region's open-ended MRR beside its two largest accounts.
 
-    Writes ``region_mrr``, and ``top_accounts`` with one row per account.
+    Writes ``account_mrr``, and from that table ``region_mrr`` and ``top_accounts``. A region
+    without subscriptions is listed with nulls.
     """
     folder = out_dir or run_folder(spark, "regional_mrr_report")
-    accounts = _account_mrr(spark, data_dir)
+    accounts = write_table(_account_mrr(spark, data_dir), f"{folder}/account_mrr")
     totals = write_table(revenue.active_mrr(accounts, "region"), f"{folder}/region_mrr")
     leaders = write_table(revenue.top_accounts(accounts, "region", 2), f"{folder}/top_accounts")
     side_by_side = [
@@ -103,6 +130,9 @@ def regional_mrr_report(
 
 
 def seat_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's paid seats against its monthly active users, to find unused subscriptions."""
+    """Each account's paid seats against its monthly active users, to find unused subscriptions.
+
+    Seats are those held on the month's last day. A utilization above 1 is a lead for selling more.
+    """
     terms = read_table(spark, data_dir, "subscriptions")
     return as_report(revenue.seat_utilization(terms, read_table(spark, data_dir, "user_events")))

@@ -15,7 +15,7 @@ from growthlens.operators.currency import (
     conversion_gaps,
     convert_currency,
 )
-from growthlens.operators.quality import having
+from growthlens.operators.quality import non_null
 from growthlens.sources.outputs import run_folder, write_table
 from growthlens.sources.tables import read_table
 
@@ -31,13 +31,20 @@ def _payments_in_euros(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_final_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One outcome per transaction in the gateway log: whether it ended authorized, and when."""
-    notices = having(read_table(spark, data_dir, "payment_events"), "event_time")
+    """One outcome per transaction in the gateway log: whether it ended authorized, and when.
+
+    An authorization wins a tie for the latest time, but is undone by any later notice.
+    """
+    notices = non_null(read_table(spark, data_dir, "payment_events"), "event_time")
     return authorization.final_status(notices).drop("authorized_time")
 
 
 def currency_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every payment in euros at the rate of its creation date; null shows a missing rate."""
+    """Every payment in euros at the rate of its creation date; null shows a missing rate.
+
+    Euro payments need no rate, and another day's rate is never used. The job stops if the rate
+    table contradicts itself.
+    """
     return as_report(
         _payments_in_euros(spark, data_dir).select(
             "transaction_id", "merchant_id", "created_at", "amount", "currency", "base_amount"
@@ -87,7 +94,11 @@ def payment_authorization_report(
 def authorization_drop_drivers(
     spark: SparkSession, data_dir: str, *, threshold_pp: float = 5.0
 ) -> DataFrame:
-    """Each authorization rate drop split by payment method, to show where the loss arose."""
+    """Each authorization rate drop split by payment method, to show where the loss arose.
+
+    Each method's lost payments are given in points of all the merchant's attempts, for the month of
+    the drop and the one before. Their rises add up to the drop.
+    """
     payments, notices = _payments_and_notices(spark, data_dir)
     return authorization.drop_breakdown(payments, notices, "payment_method", threshold_pp)
 
@@ -102,17 +113,28 @@ def authorization_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By how much joining payments straight to authorization notices inflates their volume."""
+    """By how much joining payments straight to authorization notices inflates their volume.
+
+    Explains why a dashboard can exceed finance's figure: that join counts a payment once per
+    authorization, and also counts authorizations that later failed.
+    """
     return as_report(authorization.fanout_audit(*_payments_and_notices(spark, data_dir)))
 
 
 def payment_retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per payment method and first failure reason, how many payments recover and how soon."""
+    """Per payment method and first failure reason, how many payments recover and how soon.
+
+    Tells which failures are worth retrying. A payment has recovered if it ends authorized.
+    """
     return authorization.retry_recovery(*_payments_and_notices(spark, data_dir), "payment_method")
 
 
 def settlement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions on which settlement and the gateway log disagree, each with its issue."""
+    """The transactions on which settlement and the gateway log disagree, each with its issue.
+
+    A work list for finance: one side is missing, the status is unknown, or the outcomes contradict
+    each other.
+    """
     return authorization.reconcile(*_payments_and_notices(spark, data_dir))
 
 

@@ -64,7 +64,11 @@ def chargeback_watchlist(
 def daily_volume_change(
     spark: SparkSession, data_dir: str, *, first: date = _FIRST_DAY, last: date = _LAST_DAY
 ) -> DataFrame:
-    """Every merchant's authorized amount for each day of a range, with the day-over-day change."""
+    """Every merchant's authorized amount for each day of a range, with the day-over-day change.
+
+    Empty days show 0, so the change is always against yesterday; it is null on the first day.
+    Merchants whose payments all lie outside the range are listed too.
+    """
     return as_report(merchants.daily_volume(_payments(spark, data_dir), first, last))
 
 
@@ -76,12 +80,20 @@ def daily_volume_filled(
 
 
 def merchant_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each merchant's whole daily history, with change, seven-day mean and year-to-date total."""
+    """Each merchant's whole daily history, with change, seven-day mean and year-to-date total.
+
+    The days run without gaps from the merchant's first payment to its last, and empty ones count as
+    0.
+    """
     return as_report(merchants.daily_trend(_payments(spark, data_dir)))
 
 
 def merchant_customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each merchant's own payer cohorts, with retention and cumulative euros per payer."""
+    """Each merchant's own payer cohorts, with retention and cumulative euros per payer.
+
+    A payer's cohort is the month of their first authorized payment at that merchant. Payments
+    without a rate add no euros.
+    """
     rates = checked_rates(read_table(spark, data_dir, "fx_rates"))
     cells = merchants.payer_cohorts(convert_currency(_payments(spark, data_dir), rates))
     return as_report(

@@ -25,7 +25,10 @@ def stream_payment_status(
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep each transaction's current outcome, safe against late and resent gateway notices."""
+    """Keep each transaction's current outcome, safe against late and resent gateway notices.
+
+    ``ever_authorized`` without ``is_authorized`` marks an authorization that was later undone.
+    """
     store = TableStore(spark, out_dir or run_folder(spark, "stream_payment_status"))
     notices = stream_table(spark, data_dir, "payment_events", files_per_batch)
     drain_into(notices, store, payments.update_payment_status)
@@ -53,7 +56,11 @@ def stream_unconfirmed_payments(
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep the list of payments that the gateway did not authorize within 30 minutes."""
+    """Keep the list of payments that the gateway did not authorize within 30 minutes.
+
+    A notice may arrive before its payment. A payment is listed from its arrival until a notice in
+    time strikes it, however late that notice is delivered.
+    """
     store = TableStore(spark, out_dir or run_folder(spark, "stream_unconfirmed_payments"))
     both = payments.payments_and_authorizations(
         stream_table(spark, data_dir, "payments", files_per_batch),
@@ -70,7 +77,11 @@ def stream_merchant_volume(
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep each merchant's attempts, authorizations and euro volume of every seven-day range."""
+    """Keep each merchant's attempts, authorizations and euro volume of every seven-day range.
+
+    A row is named by the range's ``last_day`` and exists if the range holds a payment. Redelivered
+    payments count once.
+    """
     store = TableStore(spark, out_dir or run_folder(spark, "stream_merchant_volume"))
     rates = checked_rates(read_table(spark, data_dir, "fx_rates"))
     attempts = convert_currency(stream_table(spark, data_dir, "payments", files_per_batch), rates)

@@ -10,17 +10,28 @@ _LINES = {"key": "employee_id", "parent": "manager_id"}
 
 
 def hierarchy_descendants(spark: SparkSession, data_dir: str, *, root: int = 1) -> DataFrame:
-    """Every direct and indirect report of one manager, with their level and path of names."""
+    """Every direct and indirect report of one manager, with their level and path of names.
+
+    Direct reports have level 1. The manager is in neither the rows nor the paths.
+    """
     employees = read_table(spark, data_dir, "employees")
     return descendants(employees, root, name="employee_name", **_LINES)
 
 
 def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headcount, payroll and number of levels below every employee."""
+    """The headcount, payroll and number of levels below every employee.
+
+    Gives the size and cost of each manager's organisation, without the manager. In a loop, every
+    other member counts once.
+    """
     rolled = roll_up(read_table(spark, data_dir, "employees"), amount="salary", **_LINES)
     return as_report(rolled, reports_amount="reports_payroll")
 
 
 def hierarchy_root_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top of every employee's reporting line, exposing missing managers and loops."""
+    """The top of every employee's reporting line, exposing missing managers and loops.
+
+    Any ``status`` other than ``rooted`` is a fault in the data, and ``top_id`` says where to mend
+    it.
+    """
     return trace_roots(read_table(spark, data_dir, "employees"), **_LINES)

@@ -8,13 +8,19 @@ from growthlens.sources.tables import read_table
 
 
 def swap_pairs_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each odd id paired with the even one above it; whoever lacks that partner stays alone."""
+    """Each odd id paired with the even one above it; whoever lacks that partner stays alone.
+
+    Pairs stay the same when others join or leave, unlike those of ``swap_pairs_by_position``.
+    """
     employees = read_table(spark, data_dir, "employees")
     return swap_pairs(employees, "employee_id", "employee_name", mode="id")
 
 
 def swap_pairs_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Neighbours in id order paired across any gaps; a partner without a name leaves one's own."""
+    """Neighbours in id order paired across any gaps; a partner without a name leaves one's own.
+
+    At most one employee, the last, is left alone.
+    """
     employees = read_table(spark, data_dir, "employees")
     pairs = swap_pairs(employees, "employee_id", "employee_name", mode="position")
     return pairs.withColumn("swapped_name", F.coalesce("swapped_name", "original_name"))

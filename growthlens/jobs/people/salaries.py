@@ -4,21 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from growthlens.jobs.report import as_report
 from growthlens.operators import ranking
-from growthlens.operators.quality import having
+from growthlens.operators.quality import non_null
 from growthlens.operators.sketches import approx_quantiles
 from growthlens.sources.tables import read_table
 
 
 def median_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one or two employees in the middle of each company, by salary and then by id."""
+    """The one or two employees in the middle of each company, by salary and then by id.
+
+    These are real rows for use as pay benchmarks; nothing is interpolated.
+    """
     employees = read_table(spark, data_dir, "employees").select("employee_id", "company", "salary")
-    paid = having(employees, "salary")
+    paid = non_null(employees, "salary")
     middle = ranking.median_rows(paid, ["company"], ["salary", "employee_id"])
     return as_report(middle.drop("group_size"))
 
 
 def approx_median_salary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's estimated salary quartiles, in one pass and without sorting."""
+    """Each company's estimated salary quartiles, in one pass and without sorting.
+
+    Each estimate is a salary that the company really pays. ``median_rows`` gives the exact middle.
+    """
     employees = read_table(spark, data_dir, "employees")
     quartiles = {"p25_salary": 0.25, "median_salary": 0.5, "p75_salary": 0.75}
     estimates = approx_quantiles(employees, ["company"], "salary", quartiles)

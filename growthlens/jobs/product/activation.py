@@ -25,7 +25,12 @@ def activation_all_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per signup month, users who created a file in their first week, and who also shared one."""
+    """Per signup month, users who created a file in their first week, and who also shared one.
+
+    The first week runs from midnight on the signup date to midnight seven days later, and the two
+    actions may come in any order. Users without events count as signed up, so the rates show how
+    well onboarding works for everyone who registers.
+    """
     months = _activated(
         spark,
         data_dir,
@@ -43,7 +48,11 @@ def activation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention_by_activation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly retention of users who created a file in their first week, against the others."""
+    """Monthly retention of users who created a file in their first week, against the others.
+
+    Shows whether activation is worth pursuing. Each signup month has up to two cohorts, each with a
+    row for every month until the log ends.
+    """
     users = read_table(spark, data_dir, "app_users")
     events = read_table(spark, data_dir, "user_events")
     return activation.retention_by_activation(users, events, FILE_CREATED)

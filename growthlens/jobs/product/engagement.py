@@ -12,17 +12,27 @@ from growthlens.sources.tables import read_table
 
 
 def calendar_spine_from_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every day and month that the event log spans, for reports that must show empty periods."""
+    """Every day and month that the event log spans, for reports that must show empty periods.
+
+    Anonymous events count too. The ``grain`` column tells the days from the months.
+    """
     return spine_of(read_table(spark, data_dir, "user_events"), "event_time", ["day", "month"])
 
 
 def dau_rolling_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily active users for every calendar day, with a seven-day mean that evens out weekends."""
+    """Daily active users for every calendar day, with a seven-day mean that evens out weekends.
+
+    Days without events are listed with 0 and lower the mean, so an outage stays visible.
+    """
     return engagement.daily_active_users(read_table(spark, data_dir, "user_events"), window=7)
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact distinct users of the trailing 1, 7 and 28 days, and the share who came that day."""
+    """Exact distinct users of the trailing 1, 7 and 28 days, and the share who came that day.
+
+    Daily counts can't be added up, since a user may be in several. Where a percent of error will
+    do, ``approx_active_users`` is much cheaper.
+    """
     counts = engagement.rolling_active_users(read_table(spark, data_dir, "user_events"), (1, 7, 28))
     return counts.withColumn("stickiness", ratio("users_1d", "users_28d"))
 
@@ -34,12 +44,19 @@ def dau_wau_stickiness(
     first: date = date(2025, 1, 1),
     last: date = date(2025, 6, 1),
 ) -> DataFrame:
-    """Per month, mean daily over mean weekly active users: how much of a habit the product is."""
+    """Per month, mean daily over mean weekly active users: how much of a habit the product is.
+
+    A week counts wholly for the month of its Monday. Days and weeks without activity are left out
+    of the means.
+    """
     return engagement.stickiness(read_table(spark, data_dir, "user_events"), first, last)
 
 
 def activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's streaks of consecutive active days, and their longest absence."""
+    """Each user's streaks of consecutive active days, and their longest absence.
+
+    One row per user, to tell daily habits from occasional visits. A single day is a streak of one.
+    """
     return engagement.activity_streaks(read_table(spark, data_dir, "user_events"))
 
 

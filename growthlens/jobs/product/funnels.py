@@ -30,7 +30,10 @@ def _conversion(spark: SparkSession, data_dir: str, *modes: str) -> DataFrame:
 
 
 def funnel_unordered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users who viewed, added to the cart and bought, each counted regardless of the others."""
+    """Users who viewed, added to the cart and bought, each counted regardless of the others.
+
+    A later step may have more users than an earlier one, so rates can exceed 1.
+    """
     return _conversion(spark, data_dir, "unordered").drop("mode")
 
 
@@ -40,12 +43,19 @@ def funnel_sequential(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchase funnel over all users, both regardless of order and in sequence."""
+    """The purchase funnel over all users, both regardless of order and in sequence.
+
+    One row per ``mode``. In sequence, a step counts if it happens at or after the one before,
+    however much later. The gap between the rows is the users who skip or reorder steps.
+    """
     return _conversion(spark, data_dir, "unordered", "sequential")
 
 
 def funnel_conversion_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sequential purchase funnel per country, with the exact median time between steps."""
+    """The sequential purchase funnel per country, with the exact median time between steps.
+
+    Shows where buyers hesitate. Unknown users and users without a country share the null country.
+    """
     events = read_table(spark, data_dir, "user_events")
     users = read_table(spark, data_dir, "app_users")
     countries = funnels.conversion_times(events, users, PURCHASE_FUNNEL, by="country")
@@ -57,7 +67,11 @@ def funnel_conversion_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_funnel_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Week by week, the sessions that go from view to cart to purchase without a break."""
+    """Week by week, the sessions that go from view to cart to purchase without a break.
+
+    Stricter than the user funnel, and so quicker to show a broken checkout. A session belongs to
+    the week in which it starts.
+    """
     events = read_table(spark, data_dir, "user_events")
     weeks = _name_steps(funnels.session_funnel(events, PURCHASE_FUNNEL, "week"), "sessions")
     rate = rounded_ratio("purchased_sessions", "viewed_sessions", _RATE_PLACES)

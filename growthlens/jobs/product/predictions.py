@@ -13,7 +13,7 @@ from growthlens.models.effect import first_action_effect
 from growthlens.models.evaluation import classifier_quality
 from growthlens.models.forecast import forecast_active_users
 from growthlens.models.segments import segment
-from growthlens.operators.quality import having
+from growthlens.operators.quality import non_null
 from growthlens.sources.outputs import run_folder
 from growthlens.sources.tables import read_table
 
@@ -37,9 +37,13 @@ def churn_prediction(
 
 
 def engagement_segments(spark: SparkSession, data_dir: str, *, segments: int = 5) -> DataFrame:
-    """Users grouped by their active days, files, shares and purchases; 0 is the least engaged."""
+    """Users grouped by their active days, files, shares and purchases; 0 is the least engaged.
+
+    The segments are learned by k-means on the logarithms of those counts, so that a few extreme
+    users don't take them over.
+    """
     profiles = (
-        having(read_table(spark, data_dir, "user_events"), "user_id", "event_time")
+        non_null(read_table(spark, data_dir, "user_events"), "user_id", "event_time")
         .groupBy("user_id")
         .agg(
             F.count_distinct(period_of("event_time", "day")).alias("active_days"),
@@ -58,11 +62,19 @@ def dau_forecast(
     first: date = date(2026, 6, 1),
     last: date = date(2026, 6, 30),
 ) -> DataFrame:
-    """Daily active users forecast from the days before a range, beside what really happened."""
+    """Daily active users forecast from the days before a range, beside what really happened.
+
+    A baseline for planning: days that stray far from it deserve a look.
+    """
     return forecast_active_users(read_table(spark, data_dir, "user_events"), first, last)
 
 
 def sharing_effect_estimate(spark: SparkSession, data_dir: str, *, days: int = 28) -> DataFrame:
-    """The active days that a first file share adds, against similar users who had not shared."""
+    """The active days that a first file share adds, against similar users who had not shared.
+
+    One row per tenure at the time of the share and one for all, each with a 95% interval. Unlike
+    ``sessions_before_after``, it allows for engaged users being likelier to share in the first
+    place.
+    """
     events = read_table(spark, data_dir, "user_events")
     return first_action_effect(events, read_table(spark, data_dir, "app_users"), FILE_SHARED, days)

@@ -20,7 +20,11 @@ def cohort_retention_dense(
     last_cohort: date = date(2025, 3, 1),
     horizon: date = date(2025, 6, 1),
 ) -> DataFrame:
-    """Monthly retention of a range of first-seen cohorts, with zero rows up to the horizon."""
+    """Monthly retention of a range of first-seen cohorts, with zero rows up to the horizon.
+
+    Made for heat maps, which need every cell. Cohorts are assigned over all history first, so a
+    user seen before the range is in none of them.
+    """
     events = read_table(spark, data_dir, "user_events")
     cells = retention.cohort_retention(
         events, cohorts=(first_cohort, last_cohort), dense=True, horizon=horizon
@@ -29,12 +33,20 @@ def cohort_retention_dense(
 
 
 def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per week of first activity, the users who came back in each of the next three weeks."""
+    """Per week of first activity, the users who came back in each of the next three weeks.
+
+    An early sign of how a product change lands. Each week stands alone: a user may miss the first
+    and count in the second.
+    """
     return retention.retention_wide(read_table(spark, data_dir, "user_events"), "week", periods=3)
 
 
 def period_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Of each month's active users, however long ago they joined, those active the month after."""
+    """Of each month's active users, however long ago they joined, those active the month after.
+
+    Both outcomes are booked to the earlier month. The log's last month has no successor and so
+    shows everyone as churned.
+    """
     return retention.period_retention(read_table(spark, data_dir, "user_events"), "month")
 
 
@@ -51,7 +63,11 @@ def _first_week(
 
 
 def day7_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per signup date, the users seen within seven days, without and with the signup day."""
+    """Per signup date, the users seen within seven days, without and with the signup day.
+
+    Days are calendar days, and users without events stay in the cohort. The gap between the two
+    rates is the users who looked once and left.
+    """
     windows = {"retained_users": (1, 7), "retained_users_from_day0": (0, 7)}
     return _first_week(spark, data_dir, windows).select(
         "signup_date",
@@ -70,7 +86,11 @@ def day7_retention_from_day0(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's active users, split into new, returning and resurrected."""
+    """Each month's active users, split into new, returning and resurrected.
+
+    Shows where growth comes from. Returning users were active the month before, resurrected ones
+    only earlier, and the three add up to all active users.
+    """
     return retention.user_lifecycle(read_table(spark, data_dir, "user_events"), "month")
 
 

@@ -37,18 +37,28 @@ def _sharing_rate(counted: DataFrame) -> DataFrame:
 
 
 def session_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event with the number of its user's session, as the base for per-session analyses."""
+    """Every event with the number of its user's session, as the base for per-session analyses.
+
+    Sessions are numbered from 1 in event time; the order of arrival plays no part.
+    """
     events = read_table(spark, data_dir, "user_events")
     return sessions.sessionize(events.select("event_id", "user_id", "event_time", "event_type"))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session's start, end and number of events."""
+    """Each session's start, end and number of events.
+
+    A session may span days, and a lone event is a session that starts and ends at once.
+    """
     return sessions.session_summary(read_table(spark, data_dir, "user_events"))
 
 
 def session_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session's duration, its events that have a type, and the distinct files touched."""
+    """Each session's duration, its events that have a type, and the distinct files touched.
+
+    Tells deep work on a few files from browsing. Events without a type still hold a session
+    together.
+    """
     return _session_table(spark, data_dir).drop("shares")
 
 
@@ -58,7 +68,10 @@ def avg_session_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_share_with_event(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fraction of all sessions in which a file was shared."""
+    """The fraction of all sessions in which a file was shared.
+
+    Always one row, for use as a headline measure of collaboration.
+    """
     return _sharing_rate(_counted_sessions(spark, data_dir))
 
 
@@ -92,7 +105,11 @@ def session_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month, the estimated median, 90th and 99th percentile of session length."""
+    """Per month, the estimated median, 90th and 99th percentile of session length.
+
+    A few endless sessions distort the mean length but not these. Each estimate is the length of a
+    real session that started in the month.
+    """
     lengths = session_summary(spark, data_dir).select(
         F.trunc("session_start", "month").alias("month"),
         minutes_between("session_start", "session_end").alias("minutes"),

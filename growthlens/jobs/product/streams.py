@@ -28,7 +28,11 @@ def stream_event_ingest(
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Land each event once by event date, quarantine unusable ones, and count arrivals per day."""
+    """Land each event once by event date, quarantine unusable ones, and count arrivals per day.
+
+    Writes the plain Parquet tables ``events`` and ``quarantine``. An event is unusable without a
+    user or a time, and late if it arrives more than 24 hours after it happened.
+    """
     folder = out_dir or run_folder(spark, "stream_event_ingest")
     landing = EventLanding(spark, folder)
     events = stream_table(spark, data_dir, "user_events", files_per_batch)
@@ -43,7 +47,11 @@ def stream_sessions(
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep all sessions, open ones included, extending and merging them as late events arrive."""
+    """Keep all sessions, open ones included, extending and merging them as late events arrive.
+
+    An event that bridges two stored sessions leaves one row in their place. Repeated rows each
+    count.
+    """
     store = TableStore(spark, out_dir or run_folder(spark, "stream_sessions"))
     events = stream_table(spark, data_dir, "user_events", files_per_batch)
     drain_into(events, store, update_sessions)
@@ -57,7 +65,11 @@ def stream_daily_active_users(
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep exact daily active and first-seen users, correcting past days for late events."""
+    """Keep exact daily active and first-seen users, correcting past days for late events.
+
+    A late event can also move a user's first day, which changes ``new_users`` on two dates. Days
+    without events have no row.
+    """
     store = TableStore(spark, out_dir or run_folder(spark, "stream_daily_active_users"))
     events = stream_table(spark, data_dir, "user_events", files_per_batch)
     drain_into(events, store, activity.update_daily_users)
@@ -71,7 +83,10 @@ def stream_funnel_progress(
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep the times at which each user viewed a product, then added to the cart, then bought."""
+    """Keep the times at which each user viewed a product, then added to the cart, then bought.
+
+    One row per viewer, for following up abandoned carts. A step not reached is null.
+    """
     store = TableStore(spark, out_dir or run_folder(spark, "stream_funnel_progress"))
     progress = FunnelProgress(PURCHASE_FUNNEL, ["view_time", "cart_time", "purchase_time"])
     events = stream_table(spark, data_dir, "user_events", files_per_batch)
@@ -86,7 +101,10 @@ def stream_activation(
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep when each registered user first created and shared a file in their first week."""
+    """Keep when each registered user first created and shared a file in their first week.
+
+    A user gets a row with their first such action, and ``activated_at`` once they have done both.
+    """
     store = TableStore(spark, out_dir or run_folder(spark, "stream_activation"))
     users = read_table(spark, data_dir, "app_users")
     watch = ActivationWatch(users, {"first_created": FILE_CREATED, "first_shared": FILE_SHARED})

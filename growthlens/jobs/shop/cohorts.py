@@ -16,17 +16,27 @@ _BUYERS = {"entity": "customer_id", "time": "order_date"}
 
 
 def cohort_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's active months with their cohort and age, as the base for cohort analyses."""
+    """Each customer's active months with their cohort and age, as the base for cohort analyses.
+
+    Age counts calendar months, so 31 January to 1 February is one.
+    """
     return cohorts.assign_cohorts(read_table(spark, data_dir, "purchases"), **_BUYERS)
 
 
 def cohort_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The triangle of every purchase cohort against every month from its own onward."""
+    """The triangle of every purchase cohort against every month from its own onward.
+
+    Joined to a sparse cohort report, it supplies the empty cells. It ends with the latest purchase.
+    """
     return cohorts.cohort_grid(read_table(spark, data_dir, "purchases"), **_BUYERS)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per first-purchase month, the share of customers who bought again in each later month."""
+    """Per first-purchase month, the share of customers who bought again in each later month.
+
+    Shows whether newer customers are more loyal than older ones. A month in which nobody of a
+    cohort bought has no row.
+    """
     return retention.cohort_retention(read_table(spark, data_dir, "purchases"), **_BUYERS).select(
         F.date_format("cohort", "yyyy-MM").alias("cohort_month"),
         F.col("age").alias("months_since_signup"),
@@ -37,7 +47,10 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each purchase cohort's revenue in later months, against that of its first month."""
+    """Each purchase cohort's revenue in later months, against that of its first month.
+
+    It can exceed 1 when those who stay spend more, and refunds can make it negative.
+    """
     purchases = read_table(spark, data_dir, "purchases")
     return as_report(
         cohorts.revenue_retention(purchases, amount="revenue", **_BUYERS),
@@ -49,13 +62,21 @@ def cohort_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_ltv_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each purchase cohort's cumulative revenue per original customer, month by month."""
+    """Each purchase cohort's cumulative revenue per original customer, month by month.
+
+    Set against the cost of winning a customer, it tells when a cohort has paid back. A month
+    without purchases repeats the value before it.
+    """
     curve = cohorts.ltv_curve(read_table(spark, data_dir, "purchases"), amount="revenue", **_BUYERS)
     return as_report(curve, cohort="cohort_month", age="months_since_signup")
 
 
 def retention_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A power-law decay fitted to each purchase cohort's retention, projected to two years."""
+    """A power-law decay fitted to each purchase cohort's retention, projected to two years.
+
+    Makes young cohorts comparable with old ones. ``doubling_factor`` is what remains of retention
+    each time the age doubles. A cohort needs three later months with buyers.
+    """
     observed = retention.cohort_retention(read_table(spark, data_dir, "purchases"), **_BUYERS)
     return retention.fit_power_law(observed).select(
         F.col("cohort").alias("cohort_month"),

@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from growthlens.jobs.report import as_report, report_quality
 from growthlens.models.evaluation import value_quality
 from growthlens.models.lifetime_value import predict_revenue
-from growthlens.operators.quality import having
+from growthlens.operators.quality import non_null
 from growthlens.operators.ranking import value_tiers
 from growthlens.sources.outputs import run_folder
 from growthlens.sources.tables import read_table
 
 
 def customer_value_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of all revenue each tenth of the customers brings, most valuable first."""
-    purchases = having(read_table(spark, data_dir, "purchases"), "order_date")
+    """How much of all revenue each tenth of the customers brings, most valuable first.
+
+    Shows how much the shop depends on a few buyers. The cut is exact, and the lower id wins a tie.
+    """
+    purchases = non_null(read_table(spark, data_dir, "purchases"), "order_date")
     tiers = value_tiers(purchases, 10, entity="customer_id", amount="revenue")
     return as_report(tiers, tier="decile")
 

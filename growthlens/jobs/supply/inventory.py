@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from growthlens.jobs.report import as_report
 from growthlens.operators import timeseries
-from growthlens.operators.quality import having
+from growthlens.operators.quality import non_null
 from growthlens.operators.runs import islands
 from growthlens.sources.tables import read_table
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return having(read_table(spark, data_dir, "inventory"), "sku")
+    return non_null(read_table(spark, data_dir, "inventory"), "sku")
 
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,11 @@ def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_inventory_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each article's latest reading with its date, and the quantity of the reading before."""
+    """Each article's latest reading with its date, and the quantity of the reading before.
+
+    Identical readings count once. Of recounts on one day, the lowest quantity is taken as the
+    latest.
+    """
     readings = _readings(spark, data_dir)
     return as_report(
         timeseries.latest_with_previous(readings, ["sku"], "inventory_date", "inventory_qty"),
@@ -37,13 +41,19 @@ def latest_and_previous(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stockout_islands(spark: SparkSession, data_dir: str, *, min_days: int = 2) -> DataFrame:
-    """Every period of consecutive days on which an article was out of stock."""
+    """Every period of consecutive days on which an article was out of stock.
+
+    A day counts if any of its readings is exactly 0, and a day without a reading ends the period.
+    """
     sold_out = F.col("inventory_qty") == 0
     return islands(_readings(spark, data_dir), ["sku"], "inventory_date", sold_out, min_days)
 
 
 def rolling_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stock on hand per article and day, smoothed over the trailing seven calendar days."""
+    """Stock on hand per article and day, smoothed over the trailing seven calendar days.
+
+    Every reading in the range counts. Missing days are neither added nor taken as 0.
+    """
     readings = _readings(spark, data_dir)
     means = timeseries.rolling_mean(readings, ["sku"], "inventory_date", "inventory_qty", window=7)
     return as_report(means, day="inventory_date", rolling_mean="rolling_7d_avg")

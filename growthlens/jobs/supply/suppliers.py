@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from growthlens.functions.numbers import ratio, total
 from growthlens.functions.periods import period_of
 from growthlens.jobs.report import as_report
-from growthlens.operators.quality import having
+from growthlens.operators.quality import non_null
 from growthlens.operators.ranking import nth_highest, top_n
 from growthlens.operators.timeseries import running_totals
 from growthlens.sources.tables import read_table
@@ -15,7 +15,11 @@ _PLANT_MONTH = ("plant", "month")
 
 
 def ytd_and_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units delivered per plant and month, with the year-to-date total and monthly growth."""
+    """Units delivered per plant and month, with the year-to-date total and monthly growth.
+
+    The total restarts in January. Growth is a fraction of the plant's last month with deliveries,
+    whatever the year.
+    """
     orders = read_table(spark, data_dir, "supplier_orders")
     months = running_totals(orders, ["plant"], "delivery_date", "units_delivered", "month", "year")
     return as_report(
@@ -25,7 +29,7 @@ def ytd_and_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _supplier_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
-        having(read_table(spark, data_dir, "supplier_orders"), "supplier_id", "order_date")
+        non_null(read_table(spark, data_dir, "supplier_orders"), "supplier_id", "order_date")
         .groupBy("plant", period_of("order_date", "month").alias("month"), "supplier_id")
         .agg(F.sum("spend").alias("spend"))
     )
@@ -38,12 +42,18 @@ def top_n_exact(spark: SparkSession, data_dir: str, *, n: int = 3) -> DataFrame:
 
 
 def top_n_with_ties(spark: SparkSession, data_dir: str, *, n: int = 3) -> DataFrame:
-    """All suppliers who hold one of the n highest spend totals of a plant and month."""
+    """All suppliers who hold one of the n highest spend totals of a plant and month.
+
+    Tied suppliers share a place and no place is skipped, so there may be more than n.
+    """
     return as_report(top_n(_supplier_spend(spark, data_dir), _PLANT_MONTH, "spend", n, "dense"))
 
 
 def nth_highest_per_group(spark: SparkSession, data_dir: str, *, n: int = 2) -> DataFrame:
-    """The suppliers who hold the n-th highest spend total of a plant and month: the runners-up."""
+    """The suppliers who hold the n-th highest spend total of a plant and month: the runners-up.
+
+    A tie for first place doesn't use up the second: of totals 9, 9 and 7 the answer is 7.
+    """
     return as_report(nth_highest(_supplier_spend(spark, data_dir), _PLANT_MONTH, "spend", n))
 
 
@@ -56,7 +66,7 @@ def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     refused = F.count_if(is_delivered & (F.col("units_delivered") == 0))
     lead_days = F.percentile(F.datediff("delivery_date", "order_date"), [0.5, 0.9])
     return as_report(
-        having(read_table(spark, data_dir, "supplier_orders"), "supplier_id")
+        non_null(read_table(spark, data_dir, "supplier_orders"), "supplier_id")
         .groupBy("supplier_id")
         .agg(
             F.count("*").alias("orders"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.models.glm import LinearModel, fit_glm, logistic
-from growthlens.operators.quality import having
+from growthlens.operators.quality import non_null
 from growthlens.plans.lineage import materialize, materialize_observing
 from growthlens.plans.skew import hot_keys, salted_join
 
@@ -23,7 +23,7 @@ _PRIOR_EVIDENCE = 5.0
 
 def _features(history: DataFrame) -> dict[str, Column]:
     enough = F.col("count") >= history.agg(F.count("*") * _MIN_METHOD_SHARE).scalar()
-    common = having(history, "payment_method").groupBy("payment_method").count().filter(enough)
+    common = non_null(history, "payment_method").groupBy("payment_method").count().filter(enough)
     methods = sorted(row.payment_method for row in common.collect())
     return {
         "amount": F.log1p(F.greatest(F.col("base_amount").cast("double"), F.lit(0.0))),
@@ -39,7 +39,7 @@ def _merchant_offsets(history: DataFrame, merchants: DataFrame, model: LinearMod
     surplus = F.sum((F.col("is_authorized").cast("int") - expected).cast("decimal(8,6)"))
     evidence = F.sum((expected * (1 - expected)).cast("decimal(8,6)"))
     records = materialize(
-        having(history, "merchant_id")
+        non_null(history, "merchant_id")
         .groupBy("merchant_id")
         .agg(surplus.cast("double").alias("surplus"), evidence.cast("double").alias("evidence"))
         .join(merchants.select("merchant_id", "tier"), "merchant_id", "full")
@@ -50,7 +50,7 @@ def _merchant_offsets(history: DataFrame, merchants: DataFrame, model: LinearMod
         return pulled / (F.zeroifnull("evidence") + _PRIOR_EVIDENCE)
 
     tiers = (
-        having(records, "evidence")
+        non_null(records, "evidence")
         .groupBy("tier")
         .agg(F.avg(offset(F.lit(0.0)).cast("decimal(18,6)")).cast("double").alias("usual"))
     )
@@ -68,7 +68,7 @@ def predict_authorization(payments: DataFrame, merchants: DataFrame, cutoff: dat
     facts = ["merchant_id", "created_at", "payment_method", "base_amount", "is_authorized"]
     is_scored = F.col("created_at") >= cutoff
     examples, seen = materialize_observing(
-        having(payments, "created_at").select("transaction_id", *facts),
+        non_null(payments, "created_at").select("transaction_id", *facts),
         hot=hot_keys(F.when(is_scored, F.col("merchant_id"))),
     )
     history = examples.filter(~is_scored)

@@ -12,7 +12,7 @@ from growthlens.functions.periods import (
     periods_between,
 )
 from growthlens.models.glm import fit_glm, logistic
-from growthlens.operators.quality import having
+from growthlens.operators.quality import non_null
 from growthlens.plans.lineage import materialize
 
 
@@ -22,7 +22,7 @@ def _user_months(events: DataFrame, users: DataFrame) -> DataFrame:
     month = F.col("month")
     follows_directly = F.lag(month).over(in_time) == F.add_months(month, -1)
     return (
-        having(events, "user_id", "event_time")
+        non_null(events, "user_id", "event_time")
         .groupBy("user_id", period_of("event_time", "month").alias("month"))
         .agg(
             distinct_days_of_month("event_time").alias("days"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from growthlens.functions.numbers import ratio, total
 from growthlens.functions.periods import period_of
-from growthlens.operators.quality import having
+from growthlens.operators.quality import non_null
 
 # A user has many comparison days, so the standard error is taken over random groups of users.
 _USER_GROUPS = 100
@@ -42,7 +42,7 @@ def _candidate_days(events: DataFrame, users: DataFrame, action: str, days: int)
     ``before`` and ``after`` count the active days around it, and ``unexposed`` is the share of the
     follow-up before the user's first action. Days without a whole follow-up are left out.
     """
-    dated = having(events, "user_id", "event_time")
+    dated = non_null(events, "user_id", "event_time")
     is_action, today = F.col("event_type").eqNullSafe(action), F.col("day_number")
     in_time = Window.partitionBy("user_id").orderBy(today)
     always = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from growthlens.functions.numbers import ratio, total
 from growthlens.models.glm import fit_glm
-from growthlens.operators.quality import having
+from growthlens.operators.quality import non_null
 from growthlens.plans.lineage import materialize
 
 # An order counts half as much towards the pace after this many days.
@@ -65,7 +65,7 @@ def predict_revenue(purchases: DataFrame, cutoff: date, months: int = 6) -> Data
     """
     now = F.lit(cutoff)
     customers = materialize(
-        having(purchases, "customer_id", "order_date")
+        non_null(purchases, "customer_id", "order_date")
         .groupBy("customer_id")
         .agg(
             _standing(F.add_months(now, -months), months).alias("earlier"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from growthlens.functions.numbers import ratio
 from growthlens.functions.periods import period_of, periods_between
 from growthlens.operators.calendar import fill_series
-from growthlens.operators.quality import having
+from growthlens.operators.quality import non_null
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ def _daily_firsts(events: DataFrame, actions: Mapping[str, str]) -> DataFrame:
     """
     kind, time = F.col("event_type"), F.col("event_time")
     return (
-        having(events, "user_id", "event_time")
+        non_null(events, "user_id", "event_time")
         .groupBy("user_id", period_of(time, "day").alias("day"))
         .agg(*[F.min(F.when(kind == action, time)).alias(name) for name, action in actions.items()])
     )
@@ -63,7 +63,7 @@ def first_actions(
     relevant = events.filter(F.col("event_type").isin(*actions.values()))
     counting = {name: F.when(onboarding.holds(F.col(name)), F.col(name)) for name in actions}
     return (
-        having(users, "signup_date")
+        non_null(users, "signup_date")
         .select("user_id", "signup_date")
         .join(_daily_firsts(relevant, actions), "user_id", "left")
         .groupBy("user_id", "signup_date")

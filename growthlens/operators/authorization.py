@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from growthlens.functions.clock import MICROS_PER_MINUTE, micros_between
 from growthlens.functions.numbers import ratio, total
 from growthlens.functions.periods import period_of, periods_between
-from growthlens.operators.quality import having
+from growthlens.operators.quality import non_null
 from growthlens.operators.timeseries import with_previous
 from growthlens.plans.lineage import materialize
 
@@ -65,7 +65,7 @@ def final_status(notices: DataFrame, *extras: Column, success: str = AUTHORIZED)
 
 def merchant_attempts(payments: DataFrame) -> DataFrame:
     """The payments that can be booked to a merchant and a ``month``."""
-    dated = having(payments, "merchant_id", "created_at")
+    dated = non_null(payments, "merchant_id", "created_at")
     return dated.withColumn("month", period_of("created_at", "month"))
 
 
@@ -257,7 +257,7 @@ def retry_recovery(payments: DataFrame, notices: DataFrame, by: str) -> DataFram
     reason = F.col("reason_code")
     failure = F.struct("event_time", reason.isNull().alias("unexplained"), reason)
     first_failure = F.min(F.when(F.col("event_type") == FAILED, failure)).alias("failure")
-    failed = having(final_status(having(notices, "event_time"), first_failure), "failure")
+    failed = non_null(final_status(non_null(notices, "event_time"), first_failure), "failure")
     wait = micros_between("failure.event_time", "final_time").cast("decimal(19,0)")
     recovered = F.count_if("is_authorized")
     waited = F.sum(F.when(F.col("is_authorized"), wait))
@@ -276,7 +276,7 @@ def retry_recovery(payments: DataFrame, notices: DataFrame, by: str) -> DataFram
 def reconcile(payments: DataFrame, notices: DataFrame) -> DataFrame:
     """The transactions whose settlement ``status`` the gateway doesn't bear out, and why."""
     booked = payments.withColumn("is_booked", F.lit(True))
-    outcomes = final_status(having(notices, "event_time"))
+    outcomes = final_status(non_null(notices, "event_time"))
     status, authorized = F.col("status"), F.col("is_authorized")
     issue = (
         F.when(F.col("is_booked").isNull(), "no_payment")
@@ -288,4 +288,4 @@ def reconcile(payments: DataFrame, notices: DataFrame) -> DataFrame:
     compared = booked.join(outcomes, "transaction_id", "full").select(
         "transaction_id", issue.alias("issue"), "merchant_id", "status", "final_time"
     )
-    return having(compared, "issue")
+    return non_null(compared, "issue")

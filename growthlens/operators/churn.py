@@ -15,7 +15,7 @@ from growthlens.functions.numbers import ratio
 from growthlens.functions.periods import Bound, bound_period, period_of, periods_between
 from growthlens.operators.calendar import fill_series
 from growthlens.operators.intervals import cover_changes, monthly_cover, valid_intervals
-from growthlens.operators.quality import having
+from growthlens.operators.quality import non_null
 
 
 def interval_movement(
@@ -68,7 +68,7 @@ def calendar_movement(
     end: str = "end_date",
 ) -> DataFrame:
     """``interval_movement`` for the months of a stored calendar, which may have gaps."""
-    months = having(calendar, day).select(period_of(day, "month").alias("month")).distinct()
+    months = non_null(calendar, day).select(period_of(day, "month").alias("month")).distinct()
     last = calendar.agg(F.max(day)).scalar()
     movement = interval_movement(intervals, last=last, entity=entity, start=start, end=end)
     return months.join(movement, "month", "left").fillna(0)
@@ -131,7 +131,7 @@ def boundary_churn(
     Returns ``month``, ``active_users``, ``churned_users`` and ``churn_rate``. By default the
     months run from the earliest start through the latest start or end.
     """
-    terms = having(valid_intervals(intervals, first, last, start=start, end=end), entity)
+    terms = non_null(valid_intervals(intervals, first, last, start=start, end=end), entity)
     if last is None:
         last = terms.agg(F.max(F.greatest(start, end))).scalar()
     changes = cover_changes(
@@ -239,7 +239,7 @@ def trial_conversion(
     who had paid before their first trial are left out.
     """
     firsts = (
-        having(valid_intervals(intervals, start=start, end=end), entity)
+        non_null(valid_intervals(intervals, start=start, end=end), entity)
         .groupBy(entity)
         .agg(
             F.min(F.when(is_trial, F.col(start))).alias("tried"),
@@ -249,7 +249,7 @@ def trial_conversion(
     wait = F.datediff("paid", "tried")
     in_time = F.when(wait <= days, wait)
     return (
-        having(firsts, "tried")
+        non_null(firsts, "tried")
         .filter(wait.isNull() | (wait >= 0))
         .groupBy(period_of("tried", "month").alias("trial_month"))
         .agg(

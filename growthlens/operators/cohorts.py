@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from growthlens.functions.numbers import rounded_ratio, total
 from growthlens.functions.periods import Bound, Grain, bound_period, period_of, periods_between
 from growthlens.operators.calendar import fill_series, repeat_per_period
-from growthlens.operators.quality import having
+from growthlens.operators.quality import non_null
 
 
 def active_periods(
@@ -24,7 +24,7 @@ def active_periods(
     amounts: Sequence[str] = (),
 ) -> DataFrame:
     """One row per entity and ``period`` with activity, with the sums of ``amounts``."""
-    dated = having(activity, entity, time).select(
+    dated = non_null(activity, entity, time).select(
         *by, entity, period_of(time, grain).alias("period"), *amounts
     )
     if not amounts:
@@ -92,7 +92,7 @@ def cohort_grid(
     The horizon defaults to the period of the latest activity.
     """
     cohorts = (
-        having(activity, entity, time)
+        non_null(activity, entity, time)
         .groupBy(entity)
         .agg(F.min(time).alias("earliest"), F.max(time).alias("latest"))
         .groupBy(period_of("earliest", grain).alias("cohort"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from growthlens.functions.numbers import total
 from growthlens.functions.periods import period_of
 from growthlens.operators.calendar import repeat_per_period
-from growthlens.operators.quality import having
+from growthlens.operators.quality import non_null
 
 # Enough for 100 currencies over 25 years; a larger table is joined by shuffle.
 MAX_BROADCAST_RATES = 1_000_000
@@ -74,7 +74,7 @@ def conversion_gaps(converted: DataFrame, stand_in_rates: DataFrame) -> DataFram
     Returns their number and ``amount``, how many of them the checked ``stand_in_rates`` can convert
     (``estimated_payments``), and the ``estimated_base_amount`` of those.
     """
-    missed = having(converted, "amount").filter(F.col("base_amount").isNull()).drop("base_amount")
+    missed = non_null(converted, "amount").filter(F.col("base_amount").isNull()).drop("base_amount")
     return (
         convert_currency(missed, stand_in_rates)
         .groupBy(period_of("created_at", "month").alias("month"), "currency")

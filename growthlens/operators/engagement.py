@@ -15,7 +15,7 @@ from growthlens.functions.periods import (
 )
 from growthlens.operators.calendar import calendar_spine, fill_series
 from growthlens.operators.cohorts import active_periods
-from growthlens.operators.quality import having
+from growthlens.operators.quality import non_null
 from growthlens.operators.runs import islands
 from growthlens.operators.timeseries import trailing_mean
 
@@ -76,7 +76,7 @@ def stickiness(
     of the means, and a mean of nothing is null.
     """
     after_last_week = F.date_add(F.last_day(F.lit(last)), 7)
-    reported = having(events, entity).filter(
+    reported = non_null(events, entity).filter(
         (F.col(time) >= bound_period(first, "month")) & (F.col(time) < after_last_week)
     )
     # One row per user and week, with a bit for each active weekday, answers both counts.
@@ -113,7 +113,7 @@ def activity_streaks(
     is_longest = F.col("days") == F.col("longest")
     absence = periods_between("previous_end", "start_date", "day") - 1
     return (
-        islands(having(events, entity), [entity], time)
+        islands(non_null(events, entity), [entity], time)
         .withColumns(
             {"previous_end": F.lag("end_date").over(user), "longest": F.max("days").over(whole)}
         )
@@ -138,7 +138,7 @@ def frequency_histogram(
     month, users = Window.partitionBy("month"), F.sum("users")
     at_least = users.over(month.orderBy(F.desc("active_days")))
     return (
-        having(events, entity, time)
+        non_null(events, entity, time)
         .groupBy(entity, period_of(time, "month").alias("month"))
         .agg(distinct_days_of_month(time).alias("active_days"))
         .groupBy("month", "active_days")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from growthlens.functions.clock import minutes_between, time_slot
 from growthlens.functions.periods import Grain, period_of
-from growthlens.operators.quality import having
+from growthlens.operators.quality import non_null
 from growthlens.operators.ranking import median_rows
 from growthlens.operators.runs import number_runs
 from growthlens.operators.sessions import SESSION_GAP, session_pieces
@@ -62,7 +62,7 @@ def step_events(events: DataFrame, funnel: Funnel) -> DataFrame:
     """The funnel's events as user, ``step`` number and ``step_time``, each once."""
     step = F.array_position(F.lit(list(funnel.steps)), F.col(funnel.kind))
     return (
-        having(events, funnel.entity, funnel.time)
+        non_null(events, funnel.entity, funnel.time)
         .filter(F.col(funnel.kind).isin(*funnel.steps))
         .select(funnel.entity, step.alias("step"), F.col(funnel.time).alias("step_time"))
         .distinct()
@@ -166,7 +166,7 @@ def conversion_times(events: DataFrame, users: DataFrame, funnel: Funnel, by: st
     """
     waits = [minutes_between(f"time_{max(step - 1, 1)}", f"time_{step}") for step in funnel.numbers]
     reached = (
-        having(user_paths(step_events(events, funnel), funnel), "time_1")
+        non_null(user_paths(step_events(events, funnel), funnel), "time_1")
         .join(users.select(funnel.entity, by), funnel.entity, "left")
         .select(funnel.entity, by, F.posexplode(F.array(*waits)).alias("steps_before", "minutes"))
         .filter(F.col("minutes").isNotNull())

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.numbers import total, whole_quotient
-from growthlens.operators.quality import having
+from growthlens.operators.quality import non_null
 from growthlens.plans.lineage import materialize, materialize_observing
 from growthlens.plans.skew import hot_keys, salted_join
 
@@ -61,7 +61,7 @@ def _climb(
 
 def _double_subtrees(state: DataFrame, reach: int, hot: list) -> DataFrame:
     """One pass of ``_subtrees``: from figures over ``reach`` levels to twice as many."""
-    linked = having(state, "above")
+    linked = non_null(state, "above")
     handed_up = linked.select(
         F.col("above").alias("node"), "size", "amount", (F.col("height") + reach).alias("height")
     )
@@ -89,7 +89,7 @@ def _double_subtrees(state: DataFrame, reach: int, hot: list) -> DataFrame:
             ],
         )
     )
-    return having(merged, "own")
+    return non_null(merged, "own")
 
 
 def _subtrees(nodes: DataFrame) -> tuple[DataFrame, DataFrame | None]:

@@ -19,7 +19,7 @@ from growthlens.functions.periods import (
     periods_between,
 )
 from growthlens.operators.calendar import repeat_per_period
-from growthlens.operators.quality import having
+from growthlens.operators.quality import non_null
 from growthlens.operators.runs import merge_runs
 
 # Stands for an open end among day numbers: later than any date can be.
@@ -37,7 +37,7 @@ def valid_intervals(
 ) -> DataFrame:
     """The intervals that cover at least one day of the periods from ``first`` through ``last``."""
     is_open = F.col(end).isNull()
-    valid = having(intervals, start).filter(is_open | (F.col(end) >= F.col(start)))
+    valid = non_null(intervals, start).filter(is_open | (F.col(end) >= F.col(start)))
     if first is not None:
         valid = valid.filter(is_open | (F.col(end) >= bound_period(first, grain)))
     if last is not None:
@@ -84,7 +84,7 @@ def interval_edges(
     sums of these two rows tell what is in force, however many periods the interval lasts.
     """
     sides = F.stack(F.lit(2), since, F.lit(1), until, F.lit(-1)).alias("period", "sign")
-    edges = having(intervals.select(*by, sides, *amounts), "period")
+    edges = non_null(intervals.select(*by, sides, *amounts), "period")
     adds = F.col("sign") > 0
     return edges.withColumns(
         {name: F.when(adds, F.col(name)).otherwise(-F.col(name)) for name in amounts}
@@ -101,7 +101,7 @@ def cover_changes(
     amount comes back as the sum over the intervals held, with ``<amount>_change`` beside it.
     """
     net = (
-        interval_edges(having(intervals, entity), [entity], since, until, amounts)
+        interval_edges(non_null(intervals, entity), [entity], since, until, amounts)
         .groupBy(entity, "period")
         .agg(
             F.count_if(F.col("sign") > 0).alias("starts"),
@@ -146,7 +146,7 @@ def coverage_spells(
     """
     last_day = F.coalesce(F.unix_date(end), F.lit(_NEVER))
     per_start = (
-        having(valid_intervals(intervals, start=start, end=end), entity)
+        non_null(valid_intervals(intervals, start=start, end=end), entity)
         .groupBy(entity, F.unix_date(start).alias("first_day"))
         .agg(F.max(last_day).alias("last_day"), F.count("*").alias("terms"))
     )

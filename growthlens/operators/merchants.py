@@ -14,7 +14,7 @@ from growthlens.functions.periods import Bound, period_of
 from growthlens.operators.authorization import AUTHORIZED, CHARGEBACK, REFUNDED, unique_payments
 from growthlens.operators.calendar import fill_series
 from growthlens.operators.cohorts import assign_cohorts, cohort_cells
-from growthlens.operators.quality import having
+from growthlens.operators.quality import non_null
 from growthlens.operators.ranking import top_n
 from growthlens.operators.runs import merge_runs
 from growthlens.operators.timeseries import period_change
@@ -26,7 +26,7 @@ def settled_payments(payments: DataFrame) -> DataFrame:
     """The payments that have a merchant, each once, with a flag for each status of interest."""
     statuses = {"is_authorized": AUTHORIZED, "is_chargeback": CHARGEBACK, "is_refund": REFUNDED}
     flags = {name: F.col("status") == status for name, status in statuses.items()}
-    return unique_payments(having(payments, "merchant_id").withColumns(flags))
+    return unique_payments(non_null(payments, "merchant_id").withColumns(flags))
 
 
 def status_totals(payments: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def chargeback_spells(payments: DataFrame, percent: int = 1, min_months: int = 2
     """
     counts = ["authorized_transactions", "chargebacks"]
     excessive = (
-        settled_payments(having(payments, "created_at"))
+        settled_payments(non_null(payments, "created_at"))
         .groupBy("merchant_id", period_of("created_at", "month").alias("first_month"))
         .agg(
             F.count_if("is_authorized").alias("authorized_transactions"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from growthlens.functions.numbers import ratio, total
 
 
-def having(rows: DataFrame, *columns: str) -> DataFrame:
+def non_null(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows with a value in all these columns. Unlike ``dropna``, this reaches the file scan."""
     return rows.filter(reduce(and_, [F.col(name).isNotNull() for name in columns]))
 
@@ -64,7 +64,7 @@ def arrival_delays(log: DataFrame, *, time: str, arrival: str) -> DataFrame:
     deliveries = F.sum("deliveries")
     so_far = deliveries.over(Window.orderBy("days_late"))
     return (
-        having(log, time, arrival)
+        non_null(log, time, arrival)
         .groupBy(F.datediff(arrival, time).cast("long").alias("days_late"))
         .agg(F.count("*").alias("deliveries"))
         .withColumn("share_arrived", ratio(so_far, deliveries.over(Window.partitionBy())))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.numbers import ratio, total, whole_quotient
-from growthlens.operators.quality import having
+from growthlens.operators.quality import non_null
 from growthlens.plans.ordering import with_position
 
 Ties = Literal["break", "rank", "dense"]
@@ -28,7 +28,7 @@ def top_n(
     Measures 9, 9 and 7 take places 1, 2, 3 with ``ties="break"``, where the lowest
     ``tie_breakers`` come first; 1, 1, 3 with ``"rank"``; and 1, 1, 2 with ``"dense"``. Nulls come
     last. For ``n`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``, Spark applies the
-    limit in every task before the shuffle, so a large group is never gathered whole.
+    limit in every task before the shuffle, so of a large group only the leaders are gathered.
     """
     if ties not in _NUMBERINGS:
         raise ValueError(f"ties must be one of {', '.join(_NUMBERINGS)}, not {ties!r}")
@@ -42,7 +42,7 @@ def top_n(
 
 def nth_highest(rows: DataFrame, by: Sequence[str], measure: str, n: int) -> DataFrame:
     """All rows that hold the ``n``-th highest distinct non-null measure of their group."""
-    leaders = top_n(having(rows, measure), by, measure, n, ties="dense")
+    leaders = top_n(non_null(rows, measure), by, measure, n, ties="dense")
     return leaders.filter(F.col("place") == n).drop("place")
 
 
@@ -59,7 +59,7 @@ def value_tiers(purchases: DataFrame, tiers: int = 10, *, entity: str, amount: s
     and the ``cumulative_share`` of all revenue that it brings together with the tiers above.
     """
     customers = (
-        having(purchases, entity)
+        non_null(purchases, entity)
         .groupBy(entity)
         .agg(F.count("*").alias("purchases"), total(amount).alias("value"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from growthlens.functions.numbers import ratio
 from growthlens.functions.periods import Bound, Grain, bound_period, period_of, periods_between
 from growthlens.operators.cohorts import active_periods, assign_cohorts, cohort_cells
-from growthlens.operators.quality import having
+from growthlens.operators.quality import non_null
 
 
 def cohort_retention(
@@ -137,7 +137,7 @@ def window_retention(
     days = active_periods(events, "day", entity=entity, time=time)
     day_number = F.datediff("period", signup)
     return (
-        having(users, signup)
+        non_null(users, signup)
         .select(entity, F.col(signup).cast("date"))
         .join(days, entity, "left")
         .groupBy(entity, signup)

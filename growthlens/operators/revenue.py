@@ -17,7 +17,7 @@ from growthlens.operators.intervals import (
     monthly_cover,
     valid_intervals,
 )
-from growthlens.operators.quality import having
+from growthlens.operators.quality import non_null
 from growthlens.operators.ranking import top_n
 from growthlens.operators.timeseries import with_previous
 from growthlens.plans.lineage import materialize
@@ -32,7 +32,7 @@ def _latest_start(terms: DataFrame) -> Column:
 
 
 def _paid_terms(subscriptions: DataFrame) -> DataFrame:
-    return having(subscriptions, "account_id", "start_date").filter(F.col("mrr") > 0)
+    return non_null(subscriptions, "account_id", "start_date").filter(F.col("mrr") > 0)
 
 
 def _month_end_cover(subscriptions: DataFrame, amounts: list[str]) -> DataFrame:
@@ -65,7 +65,7 @@ def daily_mrr(subscriptions: DataFrame, accounts: DataFrame, by: str) -> DataFra
 
     The days run from the earliest through the latest start. Unknown accounts join the null group.
     """
-    terms = having(valid_intervals(subscriptions), "account_id")
+    terms = non_null(valid_intervals(subscriptions), "account_id")
     changes = (
         cover_changes(terms, "account_id", F.col("start_date"), F.date_add("end_date", 1), ["mrr"])
         .join(accounts.select("account_id", by), "account_id", "left")
@@ -232,7 +232,7 @@ def active_mrr(account_mrr: DataFrame, by: str) -> DataFrame:
 
 def top_accounts(account_mrr: DataFrame, by: str, n: int = 2) -> DataFrame:
     """The ``n`` accounts of ``open_mrr`` that pay most in each group; the lower id wins a tie."""
-    subscribed = having(account_mrr, "open_terms").select(by, "account_id", "acct_mrr")
+    subscribed = non_null(account_mrr, "open_terms").select(by, "account_id", "acct_mrr")
     return top_n(subscribed, [by], "acct_mrr", n, tie_breakers=["account_id"])
 
 
@@ -243,7 +243,7 @@ def mrr_change(accounts: DataFrame, subscriptions: DataFrame, by: str) -> DataFr
     """
     month = period_of("start_date", "month").alias("month")
     vintages = (
-        having(subscriptions, "start_date")
+        non_null(subscriptions, "start_date")
         .filter(F.col("end_date").isNull())
         .groupBy("account_id", month)
         .agg(F.sum("mrr").alias("mrr"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from growthlens.functions.clock import interval_of
 from growthlens.functions.periods import period_of
-from growthlens.operators.quality import having
+from growthlens.operators.quality import non_null
 
 
 def number_runs(
@@ -63,7 +63,7 @@ def islands(
 
     Returns the key, ``start_date``, ``end_date`` and ``days``. A day without a row breaks a run.
     """
-    matching = having(rows if condition is None else rows.filter(condition), time)
+    matching = non_null(rows if condition is None else rows.filter(condition), time)
     days_so_far = F.row_number().over(Window.partitionBy(*by).orderBy("_day"))
     return (
         matching.select(*by, period_of(time, "day").alias("_day"))

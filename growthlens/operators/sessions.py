@@ -19,7 +19,7 @@ from growthlens.functions.clock import (
     time_slot,
 )
 from growthlens.functions.numbers import ratio
-from growthlens.operators.quality import having
+from growthlens.operators.quality import non_null
 from growthlens.operators.runs import merge_runs, number_runs
 
 SESSION_GAP = timedelta(minutes=30)
@@ -38,7 +38,7 @@ def session_pieces(
     ``counts`` maps further output columns to the condition on the events that they count.
     """
     return (
-        having(events, entity, time)
+        non_null(events, entity, time)
         .groupBy(entity, time_slot(time, gap).alias("slot"))
         .agg(
             F.min(time).alias("session_start"),
@@ -61,7 +61,7 @@ def sessionize(
     numbered = number_runs(pieces, [entity], "session_start", "session_end", gap, "session_id")
     slots = numbered.select(entity, F.col("slot").alias("_slot"), "session_id")
     return (
-        having(events, entity, time)
+        non_null(events, entity, time)
         .withColumn("_slot", time_slot(time, gap))
         .join(slots, [entity, "_slot"], "left")
         .select(*events.columns, "session_id")
@@ -177,7 +177,7 @@ def transitions(
     in_slot = Window.partitionBy(entity, "slot").orderBy(time, key)
     in_user = Window.partitionBy(entity).orderBy(time, key)
     lined_up = (
-        having(events, entity, time)
+        non_null(events, entity, time)
         .select(entity, time, key, kind)
         .distinct()
         .withColumn("slot", time_slot(time, gap))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from growthlens.functions.periods import period_of
 from growthlens.operators.calendar import repeat_per_period
-from growthlens.operators.quality import having
+from growthlens.operators.quality import non_null
 
 # 2 ** 14 registers or samples per summary give a standard error of about 0.8%.
 PRECISION_BITS = 14
@@ -22,7 +22,7 @@ def daily_user_sketches(
 ) -> DataFrame:
     """One HyperLogLog ``sketch`` of the active users per ``day``, of about 16 kB at most."""
     return (
-        having(events, entity, time)
+        non_null(events, entity, time)
         .groupBy(period_of(time, "day").alias("day"))
         .agg(F.hll_sketch_agg(entity, PRECISION_BITS).alias("sketch"))
     )
@@ -66,7 +66,7 @@ def monthly_user_sketches(
     Theta sketches are larger than HyperLogLog ones, but can be intersected.
     """
     return (
-        having(events, entity, time)
+        non_null(events, entity, time)
         .groupBy(period_of(time, "month").alias("month"))
         .agg(F.theta_sketch_agg(entity, PRECISION_BITS).alias("sketch"))
     )
@@ -104,7 +104,7 @@ def approx_quantiles(
     """
     estimates = F.percentile_approx(value, list(quantiles.values()), round(1 / rank_error))
     return (
-        having(rows, value)
+        non_null(rows, value)
         .groupBy(*by)
         .agg(
             F.count("*").alias("count"),

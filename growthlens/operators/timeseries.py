@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from growthlens.functions.numbers import ratio, rounded_ratio, total
 from growthlens.functions.periods import Grain, period_of
-from growthlens.operators.quality import having
+from growthlens.operators.quality import non_null
 from growthlens.operators.ranking import top_n
 
 
@@ -43,7 +43,7 @@ def latest(
     rows: DataFrame, by: Sequence[str], time: str, tie_breakers: Sequence[str] = ()
 ) -> DataFrame:
     """Each key's most recent row. Among rows of the same time, the lowest ``tie_breakers`` win."""
-    return top_n(having(rows, time), by, time, 1, tie_breakers=tie_breakers).drop("place")
+    return top_n(non_null(rows, time), by, time, 1, tie_breakers=tie_breakers).drop("place")
 
 
 def latest_with_previous(rows: DataFrame, by: Sequence[str], time: str, value: str) -> DataFrame:
@@ -51,7 +51,7 @@ def latest_with_previous(rows: DataFrame, by: Sequence[str], time: str, value: s
 
     Identical readings count once. Of different readings at one time, the lowest is the latest.
     """
-    readings = having(rows, time).select(*by, time, value).distinct()
+    readings = non_null(rows, time).select(*by, time, value).distinct()
     return (
         top_n(readings, by, time, 2, tie_breakers=[value])
         .groupBy(*by)
@@ -77,7 +77,7 @@ def running_totals(
     previous total, across missing periods and resets.
     """
     sums = (
-        having(rows, time)
+        non_null(rows, time)
         .groupBy(*by, period_of(time, grain).alias("period"))
         .agg(total(value).alias("total"))
     )
@@ -111,7 +111,7 @@ def rolling_mean(
     if isinstance(rows.schema[value].dataType, DoubleType | FloatType):
         rows = rows.withColumn(value, F.col(value).cast("decimal(28,6)"))
     return (
-        having(rows, time)
+        non_null(rows, time)
         .groupBy(*by, period_of(time, "day").alias("day"))
         .agg(F.sum(value).alias("sum"), F.count(value).alias("readings"))
         .withColumn("day_number", F.unix_date("day"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.operators.funnels import Funnel, step_events, undecided_steps, user_paths
-from growthlens.operators.quality import having
+from growthlens.operators.quality import non_null
 from growthlens.sources.store import Table, TableStore, by_id_block
 from growthlens.streaming.upserts import merge, upsert
 
@@ -37,5 +37,5 @@ class FunnelProgress:
         prune = partial(undecided_steps, funnel=self.funnel)
         change = merge(store, _STEPS, step_events(events, self.funnel), prune, busy_keys=True)
         times = [F.col(f"time_{step}").alias(name) for step, name in self.columns.items()]
-        paths = having(user_paths(change.after, self.funnel), "time_1")
+        paths = non_null(user_paths(change.after, self.funnel), "time_1")
         upsert(store, self.table, paths.select("user_id", *times))

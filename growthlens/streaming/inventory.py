@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.periods import periods_between
-from growthlens.operators.quality import having
+from growthlens.operators.quality import non_null
 from growthlens.operators.runs import merge_runs
 from growthlens.sources.store import Table, TableStore
 from growthlens.streaming.upserts import merge, upsert
@@ -28,7 +28,7 @@ def update_stockouts(store: TableStore, readings: DataFrame, min_days: int = 2)
     A day is sold out if any of its readings is 0.
     """
     days = (
-        having(readings, "sku", "inventory_date")
+        non_null(readings, "sku", "inventory_date")
         .groupBy("sku", F.col("inventory_date").alias("start_date"))
         .agg(F.bool_or(F.col("inventory_qty").eqNullSafe(0)).alias("sold_out"))
         .withColumn("end_date", F.col("start_date"))

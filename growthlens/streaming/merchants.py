@@ -8,7 +8,7 @@ from growthlens.functions.periods import period_of
 from growthlens.operators import authorization
 from growthlens.operators.calendar import repeat_per_period
 from growthlens.operators.merchants import settled_payments
-from growthlens.operators.quality import having
+from growthlens.operators.quality import non_null
 from growthlens.sources.store import Table, TableStore, by_id_block, by_month
 from growthlens.streaming.upserts import accumulate, insert_new, merge
 
@@ -48,7 +48,7 @@ _LEDGER = Table(
 
 def update_trailing_volume(store: TableStore, payments: DataFrame) -> None:
     """Add payments with a ``base_amount``, unless seen before, to the weeks that they fall in."""
-    dated = having(payments, "created_at").withColumn("day", period_of("created_at", "day"))
+    dated = non_null(payments, "created_at").withColumn("day", period_of("created_at", "day"))
     facts = settled_payments(dated).select(
         "transaction_id", "merchant_id", "day", "is_authorized", "base_amount"
     )
@@ -74,7 +74,7 @@ def _per_transaction(entries: DataFrame) -> DataFrame:
 
 
 def _booked(ledger: DataFrame) -> DataFrame:
-    attempts = having(ledger, "merchant_id")
+    attempts = non_null(ledger, "merchant_id")
     outcome = authorization.is_finally_authorized()
     return authorization.monthly_totals(attempts.withColumn("is_authorized", outcome))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from growthlens.functions.clock import interval_of, time_slot
 from growthlens.operators.authorization import AUTHORIZED, is_finally_authorized
-from growthlens.operators.quality import having
+from growthlens.operators.quality import non_null
 from growthlens.sources.store import Table, TableStore, by_id_block
 from growthlens.streaming.upserts import merge, upsert
 
@@ -52,7 +52,7 @@ def _latest_status(statuses: DataFrame) -> DataFrame:
 def update_payment_status(store: TableStore, notices: DataFrame) -> None:
     """Fold a batch of notices into the outcomes. Event time decides, never the order of arrival."""
     authorizes = F.col("event_type").eqNullSafe(AUTHORIZED)
-    statuses = having(notices, "event_time").select(
+    statuses = non_null(notices, "event_time").select(
         "transaction_id",
         F.col("event_time").alias("first_time"),
         F.col("event_time").alias("final_time"),
@@ -64,8 +64,8 @@ def update_payment_status(store: TableStore, notices: DataFrame) -> None:
 
 def payments_and_authorizations(payments: DataFrame, notices: DataFrame) -> DataFrame:
     """Both inputs of ``update_unconfirmed`` as one stream, so that they share a checkpoint."""
-    created = having(payments, "created_at").select("transaction_id", "merchant_id", "created_at")
-    authorizations = having(notices, "event_time").filter(F.col("event_type") == AUTHORIZED)
+    created = non_null(payments, "created_at").select("transaction_id", "merchant_id", "created_at")
+    authorizations = non_null(notices, "event_time").filter(F.col("event_type") == AUTHORIZED)
     times = authorizations.select(
         "transaction_id", F.col("event_time").alias("earliest"), F.col("event_time").alias("latest")
     )
@@ -104,4 +104,4 @@ def _match(rows: DataFrame) -> DataFrame:
 def update_unconfirmed(store: TableStore, rows: DataFrame) -> None:
     """List the payments not authorized by the deadline, and strike those confirmed after all."""
     matched = merge(store, _MATCHING, rows, _match, busy_keys=True).after
-    upsert(store, UNCONFIRMED, having(matched, "created_at"), delete=F.col("confirmed"))
+    upsert(store, UNCONFIRMED, non_null(matched, "created_at"), delete=F.col("confirmed"))

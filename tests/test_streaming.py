@@ -1,5 +1,7 @@
 """Streams and loads end up with the batch result, whatever the order, batches and failures."""
 
+import os
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -16,7 +18,15 @@ from growthlens.sources.tables import SCHEMAS
 from growthlens.streaming import ingest
 from growthlens.streaming.ingest import DatedTable, EventLanding
 from tests import awkward
-from tests.support import arrow_table, assert_as_defined, assert_rows, day, query_tables, rows_of
+from tests.support import (
+    arrow_table,
+    assert_as_defined,
+    assert_rows,
+    day,
+    query_tables,
+    rows_of,
+    run_ahead,
+)
 
 STREAMED_TABLES = {
     product_jobs.stream_activation: ["user_events"],
@@ -57,46 +67,59 @@ class Feed:
                 pq.write_table(table, f"{self.data_dir}/{name}.parquet/{part}.parquet")
 
 
-def cut_power_at_commit(patch: pytest.MonkeyPatch, batch: int, committed: bool) -> None:
-    """Fail just before or just after the store commits a batch, with all its data written."""
-    publish = Files.publish_text
+@pytest.fixture(scope="module")
+def power_cuts():
+    """Maps a store's folder and a batch to a failure "before" or "after" that batch's commit.
 
-    def publish_and_fail(files: Files, path: str, text: str) -> None:
-        is_chosen = int(Path(path).stem) == batch
-        if committed or not is_chosen:
+    Each strikes once, when all the batch's data has been written.
+    """
+    planned, publish = {}, Files.publish_text
+
+    def publish_or_fail(files: Files, path: str, text: str) -> None:
+        cut = planned.pop((Path(path).parents[1], int(Path(path).stem)), None)
+        if cut != "before":
             publish(files, path, text)
-        if is_chosen:
+        if cut:
             raise PowerCut
 
-    patch.setattr(Files, "publish_text", publish_and_fail)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Files, "publish_text", publish_or_fail)
+        yield planned
 
 
-@pytest.mark.parametrize("job", STREAMED_TABLES, ids=job_name)
-def test_stream_survives_disorder_stops_and_crashes(spark, tmp_path, job):
-    feed = Feed(tmp_path / "data", STREAMED_TABLES[job])
+@pytest.fixture(scope="module")
+def rough_runs(request, spark, tmp_path_factory, power_cuts):
+    root = tmp_path_factory.mktemp("streams")
 
-    def run():
-        return job(spark, feed.data_dir, out_dir=str(tmp_path / "out"), files_per_batch=1)
+    def rough_run(job) -> None:
+        feed = Feed(root / f"{job_name(job)}-data", STREAMED_TABLES[job])
+        out = root / job_name(job)
+        run = partial(job, spark, feed.data_dir, out_dir=str(out), files_per_batch=1)
 
-    feed.deliver(0)
-    assert_as_defined(job, run(), feed.data_dir)
+        feed.deliver(0)
+        assert_as_defined(job, run(), feed.data_dir)
 
-    feed.deliver(1, 2, 3)
-    for batch, committed in [(1, False), (2, True)]:
-        with pytest.MonkeyPatch.context() as patch:
-            cut_power_at_commit(patch, batch, committed)
+        feed.deliver(1, 2, 3)
+        for batch, cut in [(1, "before"), (2, "after")]:
+            power_cuts[out, batch] = cut
             with pytest.raises(StreamingQueryException, match="PowerCut"):
                 run()
-    assert_as_defined(job, run(), feed.data_dir)
-    assert TableStore(spark, str(tmp_path / "out")).last_batch == 3
+        assert_as_defined(job, run(), feed.data_dir)
+        assert TableStore(spark, str(out)).last_batch == 3
+
+    yield from run_ahead(request, rough_run)
+
+
+@pytest.mark.parametrize("job", STREAMED_TABLES, ids=job_name)
+def test_stream_survives_disorder_stops_and_crashes(rough_runs, job):
+    rough_runs(job)
 
 
 @pytest.mark.parametrize("job", LOAD_JOBS, ids=job_name)
-def test_loads_resume_with_the_first_unfinished_one(spark, awkward_dir, tmp_path, job):
-    with pytest.MonkeyPatch.context() as patch:
-        cut_power_at_commit(patch, batch=1, committed=False)
-        with pytest.raises(PowerCut):
-            job(spark, awkward_dir, out_dir=str(tmp_path))
+def test_loads_resume_with_the_first_unfinished_one(spark, awkward_dir, tmp_path, power_cuts, job):
+    power_cuts[tmp_path, 1] = "before"
+    with pytest.raises(PowerCut):
+        job(spark, awkward_dir, out_dir=str(tmp_path))
     assert TableStore(spark, str(tmp_path)).last_batch == 0
 
     # The second run finishes loads 1 and 2; the third applies the open-ended load 2 once more.
@@ -105,6 +128,17 @@ def test_loads_resume_with_the_first_unfinished_one(spark, awkward_dir, tmp_path
         assert TableStore(spark, str(tmp_path)).last_batch == last_batch
 
 
+def test_a_file_that_is_moved_in_long_after_it_was_written_is_read(spark, tmp_path):
+    job = supply_jobs.stream_stockout_watch
+    feed = Feed(tmp_path / "data", ["inventory"])
+    feed.deliver(0)
+    job(spark, feed.data_dir, out_dir=str(tmp_path / "out"))
+
+    feed.deliver(1)
+    os.utime(f"{feed.data_dir}/inventory.parquet/1.parquet", (1e9, 1e9))
+    assert_as_defined(job, job(spark, feed.data_dir, out_dir=str(tmp_path / "out")), feed.data_dir)
+
+
 def test_tables_that_do_not_match_the_checkpoint_are_refused(spark, awkward_dir, tmp_path):
     TableStore(spark, str(tmp_path)).apply(7, lambda store: None)
     with pytest.raises(StreamingQueryException, match="at batch 0, but its tables are at 7"):
