@@ -31,7 +31,7 @@ def stream_payment_status(
     """
     store = TableStore(spark, out_dir or run_folder(spark, "stream_payment_status"))
     notices = stream_table(spark, data_dir, "payment_events", files_per_batch)
-    drain_into(notices, store, payments.update_payment_status)
+    drain_into(notices.drop("reason_code", "received_at"), store, payments.update_payment_status)
     return store.read(payments.PAYMENT_STATUS)
 
 
@@ -85,7 +85,8 @@ def stream_merchant_volume(
     store = TableStore(spark, out_dir or run_folder(spark, "stream_merchant_volume"))
     rates = checked_rates(read_table(spark, data_dir, "fx_rates"))
     attempts = convert_currency(stream_table(spark, data_dir, "payments", files_per_batch), rates)
-    drain_into(attempts, store, merchants.update_trailing_volume)
+    facts = attempts.select("transaction_id", "merchant_id", "created_at", "status", "base_amount")
+    drain_into(facts, store, merchants.update_trailing_volume)
     return as_report(store.read(merchants.TRAILING_VOLUME))
 
 

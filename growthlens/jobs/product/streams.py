@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from growthlens.jobs.product.events import FILE_CREATED, FILE_SHARED, PURCHASE_FUNNEL
 from growthlens.sources.outputs import run_folder
@@ -21,6 +22,15 @@ from growthlens.streaming.runner import apply_loads, drain, drain_into
 from growthlens.streaming.sessions import SESSIONS, update_sessions
 
 
+def _visits(events: DataFrame) -> DataFrame:
+    return events.select("user_id", "event_time")
+
+
+def _actions(events: DataFrame, *kinds: str) -> DataFrame:
+    chosen = events.filter(F.col("event_type").isin(*kinds))
+    return chosen.select("user_id", "event_time", "event_type")
+
+
 def stream_event_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -54,7 +64,7 @@ def stream_sessions(
     """
     store = TableStore(spark, out_dir or run_folder(spark, "stream_sessions"))
     events = stream_table(spark, data_dir, "user_events", files_per_batch)
-    drain_into(events, store, update_sessions)
+    drain_into(_visits(events), store, update_sessions)
     return store.read(SESSIONS)
 
 
@@ -72,7 +82,7 @@ def stream_daily_active_users(
     """
     store = TableStore(spark, out_dir or run_folder(spark, "stream_daily_active_users"))
     events = stream_table(spark, data_dir, "user_events", files_per_batch)
-    drain_into(events, store, activity.update_daily_users)
+    drain_into(_visits(events), store, activity.update_daily_users)
     return store.read(activity.DAILY_USERS)
 
 
@@ -90,7 +100,7 @@ def stream_funnel_progress(
     store = TableStore(spark, out_dir or run_folder(spark, "stream_funnel_progress"))
     progress = FunnelProgress(PURCHASE_FUNNEL, ["view_time", "cart_time", "purchase_time"])
     events = stream_table(spark, data_dir, "user_events", files_per_batch)
-    drain_into(events, store, progress.update)
+    drain_into(_actions(events, *PURCHASE_FUNNEL.steps), store, progress.update)
     return store.read(progress.table)
 
 
@@ -109,7 +119,7 @@ def stream_activation(
     users = read_table(spark, data_dir, "app_users")
     watch = ActivationWatch(users, {"first_created": FILE_CREATED, "first_shared": FILE_SHARED})
     events = stream_table(spark, data_dir, "user_events", files_per_batch)
-    drain_into(events, store, watch.update)
+    drain_into(_actions(events, FILE_CREATED, FILE_SHARED), store, watch.update)
     return store.read(watch.table)
 
 

@@ -12,22 +12,17 @@ from growthlens.sources.tables import read_table
 def source_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per main input, its repeated rows, missing keys or times, unknown keys and reversed terms."""
 
-    def audit(table: str, parent: str, **checks) -> DataFrame:
+    def audit(table: str, parent: str, key: str, time: str, **options) -> DataFrame:
         rows, parents = read_table(spark, data_dir, table), read_table(spark, data_dir, parent)
-        return audit_source(rows, parents, **checks).select(F.lit(table).alias("source_table"), "*")
+        faults = audit_source(rows, parents, key=key, time=time, **options)
+        return faults.select(F.lit(table).alias("source_table"), "*")
 
     is_reversed = {"reversed_interval": F.col("end_date") < F.col("start_date")}
     audits = [
-        audit("user_events", "app_users", key="user_id", time="event_time", identity=["event_id"]),
-        audit("subscriptions", "accounts", key="account_id", time="start_date", rules=is_reversed),
-        audit(
-            "payments",
-            "merchants",
-            key="merchant_id",
-            time="created_at",
-            identity=["transaction_id"],
-        ),
-        audit("payment_events", "payments", key="transaction_id", time="event_time"),
+        audit("user_events", "app_users", "user_id", "event_time", row_id="event_id"),
+        audit("subscriptions", "accounts", "account_id", "start_date", rules=is_reversed),
+        audit("payments", "merchants", "merchant_id", "created_at", row_id="transaction_id"),
+        audit("payment_events", "payments", "transaction_id", "event_time"),
     ]
     return reduce(DataFrame.unionByName, audits)
 

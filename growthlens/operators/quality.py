@@ -1,6 +1,6 @@
 """Leaving out unusable rows, and counting them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 
@@ -15,41 +15,47 @@ def non_null(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.filter(reduce(and_, [F.col(name).isNotNull() for name in columns]))
 
 
+def _repeats(rows: DataFrame, row_id: str | None) -> DataFrame:
+    """Counts of ``repeated_row`` that add up to the table's copies beyond the first."""
+    if row_id is None:
+        groups, different = rows.groupBy(*rows.columns), F.lit(1)
+    else:
+        # 64 neighbouring ids travel as the bits of one number.
+        place = F.pmod(row_id, F.lit(64)).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+        groups, different = rows.groupBy(F.shiftright(row_id, 6)), F.bit_count(F.bit_or(bit))
+    return groups.agg((F.count("*") - different).alias("repeated_row")).select("repeated_row")
+
+
 def audit_source(
     rows: DataFrame,
     parents: DataFrame,
     *,
     key: str,
     time: str,
-    identity: Sequence[str] | None = None,
+    row_id: str | None = None,
     rules: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Count a table's faults: one row of ``rule``, ``total_rows`` and ``failed_rows`` per rule.
 
     ``repeated_row`` counts copies beyond the first, ``missing_value`` rows without ``key`` or
     ``time``, and ``unknown_reference`` rows whose ``key`` is absent from ``parents``. ``rules``
-    adds conditions that mark a row as failed. Where some ``identity`` columns decide whether two
-    rows are copies, naming them keeps the other columns out of the shuffle.
+    adds conditions that mark a row as failed. If rows are copies exactly when they share a
+    non-null integer ``row_id``, naming it saves most of the shuffle.
     """
     checks = {"missing_value": F.col(key).isNull() | F.col(time).isNull(), **(rules or {})}
-    compared = dict.fromkeys([*(identity or rows.columns), key])
-    copies = F.col("_copies")
-    per_key = (
-        rows.groupBy(*compared, *[failed.alias(name) for name, failed in checks.items()])
-        .agg(F.count("*").alias("_copies"))
-        .groupBy(key)
-        .agg(
-            F.sum(copies).alias("total_rows"),
-            F.sum(copies - 1).alias("repeated_row"),
-            *[F.sum(F.when(F.col(name), copies)).alias(name) for name in checks],
-        )
-    )
     known = parents.select(key).distinct().withColumn("_known", F.lit(True))
     is_unknown = F.col(key).isNotNull() & F.col("_known").isNull()
     names = ["repeated_row", "unknown_reference", *checks]
     return (
-        per_key.join(known, key, "left")
+        rows.groupBy(key)
+        .agg(
+            F.count("*").alias("total_rows"),
+            *[F.count_if(failed).alias(name) for name, failed in checks.items()],
+        )
+        .join(known, key, "left")
         .withColumn("unknown_reference", F.when(is_unknown, F.col("total_rows")))
+        .unionByName(_repeats(rows, row_id), allowMissingColumns=True)
         .agg(*[total(name).alias(name) for name in ["total_rows", *names]])
         .unpivot("total_rows", names, "rule", "failed_rows")
         .select("rule", "total_rows", "failed_rows")

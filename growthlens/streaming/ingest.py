@@ -41,7 +41,8 @@ class DatedTable:
 
     def append_unseen(self, events: DataFrame) -> None:
         """Append each of the events once, unless the table already holds it."""
-        sizes = dict(events.groupBy(F.col(self.date_column).cast("string")).count().collect())
+        per_date = events.groupBy(self.date_column).count().collect()
+        sizes = {value.isoformat(): rows for value, rows in per_date}
         if not sizes:
             return
         fresh = events.distinct()

@@ -15,7 +15,10 @@ def drain(
     handle: Callable[[DataFrame, int], None],
     output_mode: str = "append",
 ) -> None:
-    """Handle all input that has arrived since the last run with this folder, then stop."""
+    """Handle all input that has arrived since the last run with this folder, then stop.
+
+    Nothing that ``handle`` does is pushed down to the files, so narrow the stream beforehand.
+    """
     query = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(handle)

@@ -73,6 +73,7 @@ def test_only_counted_exchange_rates_are_broadcast_by_force(traces, name):
         ("monthly_mrr", "LessThan(start_date,2025-07-01)"),
         ("dau_wau_stickiness", "GreaterThanOrEqual(event_time,2025-01-01T00:00)"),
         ("cohort_retention", "ReadSchema: struct<customer_id:bigint,order_date:date>"),
+        ("stream_sessions", "Scan ExistingRDD\nOutput [2]: [user_id"),
         ("session_summary", "ReadSchema: struct<user_id:bigint,event_time:timestamp_ntz>"),
     ],
 )
