@@ -46,6 +46,16 @@ def add_periods(period: Column | str, count: Column | int, grain: Grain) -> Colu
     return F.date_add(period, shift) if unit == "days" else F.add_months(period, shift)
 
 
+def within(time: Column | str, first: Bound, last: Bound, grain: Grain) -> Column:
+    """Whether a time lies in a range of periods, in a form that can be pushed down to a scan."""
+    inside = as_column(time).isNotNull()
+    if first is not None:
+        inside &= as_column(time) >= bound_period(first, grain)
+    if last is not None:
+        inside &= as_column(time) < add_periods(bound_period(last, grain), 1, grain)
+    return inside
+
+
 def periods_between(earlier: Column | str, later: Column | str, grain: Grain) -> Column:
     """How many periods lie from one period's first day to another's."""
     size, unit = _length(grain)

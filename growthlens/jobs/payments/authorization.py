@@ -25,9 +25,13 @@ def _payments_and_notices(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     return payments, read_table(spark, data_dir, "payment_events")
 
 
-def _payments_in_euros(spark: SparkSession, data_dir: str) -> DataFrame:
+def _deliveries_in_euros(spark: SparkSession, data_dir: str) -> DataFrame:
     rates = checked_rates(read_table(spark, data_dir, "fx_rates"))
-    return unique_payments(convert_currency(read_table(spark, data_dir, "payments"), rates))
+    return convert_currency(read_table(spark, data_dir, "payments"), rates)
+
+
+def _payments_in_euros(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unique_payments(_deliveries_in_euros(spark, data_dir))
 
 
 def payment_final_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +59,7 @@ def currency_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 def unconverted_volume(spark: SparkSession, data_dir: str, *, max_age_days: int = 7) -> DataFrame:
     """The payments that euro totals miss for want of a rate, valued at the last rate before."""
     stand_ins = carry_rates_forward(read_table(spark, data_dir, "fx_rates"), max_age_days)
-    gaps = conversion_gaps(_payments_in_euros(spark, data_dir), checked_rates(stand_ins))
+    gaps = conversion_gaps(_deliveries_in_euros(spark, data_dir), checked_rates(stand_ins))
     return as_report(gaps, estimated_base_amount="estimated_eur")
 
 

@@ -127,7 +127,7 @@ def retention_by_activation(
     cells = fill_series(
         counts.withColumn("period", F.coalesce("month", "signup_month")),
         "month",
-        by=["signup_month", "activated", "horizon"],
+        by=["signup_month", "activated"],
         totals=["retained_users"],
         balances=["cohort_size"],
         first=F.col("signup_month"),

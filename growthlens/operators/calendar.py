@@ -17,14 +17,18 @@ from growthlens.functions.periods import (
 )
 
 
+def _blank_row(spark: SparkSession) -> DataFrame:
+    return spark.range(1, numPartitions=1).select()
+
+
 def repeat_per_period(
     rows: DataFrame, first: Column, last: Column, grain: Grain, name: str = "period"
 ) -> DataFrame:
     """Repeat each row for every period from ``first`` through ``last``; never if they cross."""
     span = F.col("_span")
     return (
-        rows.withColumn("_first", first)
-        .withColumn("_span", periods_between("_first", last, grain))
+        rows.withColumns({"_first": first, "_last": last})
+        .withColumn("_span", periods_between("_first", "_last", grain))
         .withColumn("_step", F.explode(F.when(span >= 0, F.sequence(F.lit(0), span))))
         .select(*rows.columns, add_periods("_first", F.col("_step"), grain).alias(name))
     )
@@ -34,8 +38,8 @@ def calendar_spine(
     spark: SparkSession, first: date | Column, last: date | Column, grain: Grain
 ) -> DataFrame:
     """Every ``period`` from the one holding ``first`` through the one holding ``last``."""
-    seed = spark.range(1, numPartitions=1).select()
-    return repeat_per_period(seed, bound_period(first, grain), bound_period(last, grain), grain)
+    opening, closing = bound_period(first, grain), bound_period(last, grain)
+    return repeat_per_period(_blank_row(spark), opening, closing, grain)
 
 
 def spine_of(rows: DataFrame, time: str, grains: Sequence[Grain]) -> DataFrame:
@@ -75,22 +79,20 @@ def fill_series(
     Each summed row is repeated up to the next one, so keys are never joined with a calendar. The
     window sees at most one row per key and period.
     """
-    opening, closing = bound_period(first, grain), bound_period(last, grain)
     values = [*totals, *balances]
-    dated = rows.filter(F.col(time).isNotNull()).select(
-        *by, period_of(time, grain).alias("_at"), *values
-    )
+    bounds = {"_opening": bound_period(first, grain), "_closing": bound_period(last, grain)}
+    dated = rows.filter(F.col(time).isNotNull())
     if not by and first is not None:
-        # A series without keys has its range even when there are no rows.
-        seed = calendar_spine(rows.sparkSession, first, first, grain).toDF("_at")
-        dated = dated.unionByName(seed, allowMissingColumns=True)
+        # An undated blank row gives a series without keys its range even when there are no rows.
+        dated = dated.unionByName(_blank_row(rows.sparkSession), allowMissingColumns=True)
 
     # All that lies outside the range is summed into the one period on either side of it.
-    at = F.col("_at")
+    at, opening, closing = F.col("_at"), F.col("_opening"), F.col("_closing")
     floor, ceiling = add_periods(opening, -1, grain), add_periods(closing, 1, grain)
     sums = (
-        dated.withColumn("_at", F.least(F.greatest(at, floor), ceiling))
-        .groupBy(*by, "_at")
+        dated.withColumns(bounds)
+        .withColumn("_at", F.least(F.greatest(period_of(time, grain), floor), ceiling))
+        .groupBy(*by, *bounds, "_at")
         .agg(*[total(name).alias(name) for name in values])
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from growthlens.functions.numbers import total
 from growthlens.functions.periods import period_of
+from growthlens.operators.authorization import unique_payments
 from growthlens.operators.calendar import repeat_per_period
 from growthlens.operators.quality import non_null
 
@@ -72,11 +73,11 @@ def conversion_gaps(converted: DataFrame, stand_in_rates: DataFrame) -> DataFram
     """Per ``month`` and ``currency``, the payments that ``convert_currency`` found no rate for.
 
     Returns their number and ``amount``, how many of them the checked ``stand_in_rates`` can convert
-    (``estimated_payments``), and the ``estimated_base_amount`` of those.
+    (``estimated_payments``), and the ``estimated_base_amount`` of those. Redeliveries count once.
     """
     missed = non_null(converted, "amount").filter(F.col("base_amount").isNull()).drop("base_amount")
     return (
-        convert_currency(missed, stand_in_rates)
+        unique_payments(convert_currency(missed, stand_in_rates))
         .groupBy(period_of("created_at", "month").alias("month"), "currency")
         .agg(
             F.count("*").alias("payments"),

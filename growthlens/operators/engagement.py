@@ -12,6 +12,7 @@ from growthlens.functions.periods import (
     distinct_days_of_month,
     period_of,
     periods_between,
+    within,
 )
 from growthlens.operators.calendar import calendar_spine, fill_series
 from growthlens.operators.cohorts import active_periods
@@ -75,10 +76,8 @@ def stickiness(
     A week belongs wholly to the month of its Monday. Days and weeks without activity are left out
     of the means, and a mean of nothing is null.
     """
-    after_last_week = F.date_add(F.last_day(F.lit(last)), 7)
-    reported = non_null(events, entity).filter(
-        (F.col(time) >= bound_period(first, "month")) & (F.col(time) < after_last_week)
-    )
+    weeks = within(time, bound_period(first, "month"), F.last_day(F.lit(last)), "week")
+    reported = non_null(events, entity).filter(weeks)
     # One row per user and week, with a bit for each active weekday, answers both counts.
     weekday_bit = F.call_function("shiftleft", F.lit(1), F.weekday(time))
     users_per_weekday = [F.sum(F.getbit("weekdays", F.lit(day))) for day in range(7)]

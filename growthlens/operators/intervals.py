@@ -13,10 +13,10 @@ from growthlens.functions.numbers import total
 from growthlens.functions.periods import (
     Bound,
     Grain,
-    add_periods,
     bound_period,
     period_of,
     periods_between,
+    within,
 )
 from growthlens.operators.calendar import repeat_per_period
 from growthlens.operators.quality import non_null
@@ -37,11 +37,10 @@ def valid_intervals(
 ) -> DataFrame:
     """The intervals that cover at least one day of the periods from ``first`` through ``last``."""
     is_open = F.col(end).isNull()
-    valid = non_null(intervals, start).filter(is_open | (F.col(end) >= F.col(start)))
+    started = intervals.filter(within(start, None, last, grain))
+    valid = started.filter(is_open | (F.col(end) >= F.col(start)))
     if first is not None:
         valid = valid.filter(is_open | (F.col(end) >= bound_period(first, grain)))
-    if last is not None:
-        valid = valid.filter(F.col(start) < add_periods(bound_period(last, grain), 1, grain))
     return valid
 
 

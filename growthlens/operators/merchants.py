@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.numbers import ratio, rounded_ratio, total
-from growthlens.functions.periods import Bound, period_of
+from growthlens.functions.periods import Bound, period_of, within
 from growthlens.operators.authorization import AUTHORIZED, CHARGEBACK, REFUNDED, unique_payments
 from growthlens.operators.calendar import fill_series
 from growthlens.operators.cohorts import assign_cohorts, cohort_cells
@@ -134,10 +134,20 @@ def chargeback_spells(payments: DataFrame, percent: int = 1, min_months: int = 2
 
 
 def _daily_amounts(payments: DataFrame, first: Bound, last: Bound) -> DataFrame:
-    """Per merchant and ``day``, without gaps: the ``authorized_amount`` and its sum ``so_far``."""
+    """Per merchant and ``day``, without gaps: the ``authorized_amount`` and its sum ``so_far``.
+
+    Payments outside the range only name their merchant, so they need no deduplication.
+    """
+    is_reported = within("created_at", first, last, "day")
     amount = F.when(F.col("is_authorized"), F.col("amount"))
+    rows = settled_payments(payments.filter(is_reported)).withColumns(
+        {"authorized_amount": amount, "so_far": amount}
+    )
+    if first is not None or last is not None:
+        outside = non_null(payments, "merchant_id").filter(~is_reported)
+        rows = rows.unionByName(outside, allowMissingColumns=True)
     return fill_series(
-        settled_payments(payments).withColumns({"authorized_amount": amount, "so_far": amount}),
+        rows,
         "day",
         time="created_at",
         by=["merchant_id"],

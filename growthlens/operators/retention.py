@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.numbers import ratio
-from growthlens.functions.periods import Bound, Grain, bound_period, period_of, periods_between
+from growthlens.functions.periods import (
+    Bound,
+    Grain,
+    add_periods,
+    bound_period,
+    period_of,
+    periods_between,
+    within,
+)
 from growthlens.operators.cohorts import active_periods, assign_cohorts, cohort_cells
 from growthlens.operators.quality import non_null
 
@@ -27,10 +35,15 @@ def cohort_retention(
     Returns ``cohort``, ``age``, ``cohort_size``, ``retained`` and ``retention_rate``. ``cohorts``
     limits the report to an inclusive range; ``dense`` and ``horizon`` are as in ``cohort_cells``.
     """
-    assigned = assign_cohorts(activity, grain, entity=entity, time=time)
+    first, last = cohorts or (None, None)
+    # Later activity changes no cohort, and of that before the range it only matters that it exists.
+    too_early = add_periods(bound_period(first, grain), -1, grain)
+    relevant = activity.filter(within(time, None, horizon, grain)).withColumn(
+        time, F.greatest(period_of(time, "day"), too_early)
+    )
+    assigned = assign_cohorts(relevant, grain, entity=entity, time=time)
     if cohorts:
-        first, last = (bound_period(bound, grain) for bound in cohorts)
-        assigned = assigned.filter(F.col("cohort").between(first, last))
+        assigned = assigned.filter(within("cohort", first, last, grain))
     cells = cohort_cells(assigned, grain, dense=dense, horizon=horizon)
     return cells.withColumn("retention_rate", ratio("retained", "cohort_size"))
 

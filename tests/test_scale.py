@@ -71,7 +71,9 @@ def test_only_counted_exchange_rates_are_broadcast_by_force(traces, name):
         ("stockout_islands", "EqualTo(inventory_qty,0)"),
         ("purchase_funnel_report", "In(event_type, [add_to_cart,purchase,view_product])"),
         ("monthly_mrr", "LessThan(start_date,2025-07-01)"),
-        ("dau_wau_stickiness", "GreaterThanOrEqual(event_time,2025-01-01T00:00)"),
+        ("dau_wau_stickiness", "GreaterThanOrEqual(event_time,2024-12-30T00:00)"),
+        ("cohort_retention_dense", "LessThan(event_time,2025-07-01T00:00)"),
+        ("daily_volume_change", "LessThan(created_at,2024-03-07T00:00)"),
         ("cohort_retention", "ReadSchema: struct<customer_id:bigint,order_date:date>"),
         ("stream_sessions", "Scan ExistingRDD\nOutput [2]: [user_id"),
         ("session_summary", "ReadSchema: struct<user_id:bigint,event_time:timestamp_ntz>"),
