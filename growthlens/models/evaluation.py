@@ -1,10 +1,11 @@
 """How well predictions matched what happened. Each function returns one row."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.functions.numbers import ratio, total
 from growthlens.plans.ordering import with_position
+from growthlens.plans.windows import whole_summary
 
 _SCORE_BINS = 10_000
 
@@ -17,6 +18,7 @@ def classifier_quality(scored: DataFrame, probability: str, outcome: str) -> Dat
     """
     chance, happened = F.col(probability), F.col(outcome).cast("int")
     positives, negatives = F.col("positives"), F.col("examples") - F.col("positives")
+    upward = whole_summary().orderBy("bin")
     bins = (
         scored.groupBy(F.floor(chance * _SCORE_BINS).alias("bin"))
         .agg(
@@ -25,7 +27,7 @@ def classifier_quality(scored: DataFrame, probability: str, outcome: str) -> Dat
             F.sum(chance).alias("expected"),
             F.sum((chance - happened) ** 2).alias("squared_error"),
         )
-        .withColumn("outranked", F.sum(negatives).over(Window.orderBy("bin")) - negatives / 2)
+        .withColumn("outranked", F.sum(negatives).over(upward) - negatives / 2)
     )
     examples = total("examples")
     pairs = F.sum(positives) * F.sum(negatives)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from growthlens.functions.numbers import ratio
 from growthlens.operators.calendar import calendar_spine, fill_series
 from growthlens.operators.cohorts import active_periods
+from growthlens.plans.windows import whole_summary
 
 # A day counts half as much in the fit after this many days.
 _HALF_LIFE_DAYS = 42
@@ -33,7 +34,7 @@ def forecast_active_users(events: DataFrame, first: date, last: date) -> DataFra
     offset = F.datediff(day, F.lit(first)).cast("double")
     weight = F.when((offset < 0) & (users > 0), F.pow(2, offset / _HALF_LIFE_DAYS))
     whole = (Window.unboundedPreceding, Window.unboundedFollowing)
-    all_days = Window.orderBy("period").rowsBetween(*whole)
+    all_days = whole_summary().orderBy("period").rowsBetween(*whole)
     same_weekday = Window.partitionBy(F.weekday(day)).orderBy("period").rowsBetween(*whole)
 
     def mean(value: Column, among: WindowSpec = all_days) -> Column:

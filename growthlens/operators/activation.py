@@ -16,6 +16,7 @@ from growthlens.functions.numbers import ratio
 from growthlens.functions.periods import period_of, periods_between
 from growthlens.operators.calendar import fill_series
 from growthlens.operators.quality import non_null
+from growthlens.plans.windows import whole_summary
 
 
 @dataclass(frozen=True)
@@ -121,7 +122,7 @@ def retention_by_activation(
     counts = (
         user_months.groupBy(signup_month, "activated", "month")
         .agg(F.count_if(is_signup).alias("cohort_size"), F.count("month").alias("retained_users"))
-        .withColumn("horizon", F.max("month").over(Window.partitionBy()))
+        .withColumn("horizon", F.max("month").over(whole_summary()))
         .filter(F.col("signup_month") <= F.col("horizon"))
     )
     cells = fill_series(

@@ -12,6 +12,7 @@ from growthlens.functions.numbers import rounded_ratio, total
 from growthlens.functions.periods import Bound, Grain, bound_period, period_of, periods_between
 from growthlens.operators.calendar import fill_series, repeat_per_period
 from growthlens.operators.quality import non_null
+from growthlens.plans.windows import whole_summary
 
 
 def active_periods(
@@ -99,7 +100,7 @@ def cohort_grid(
         .agg(F.max("latest").alias("latest"))
     )
     if horizon is None:
-        horizon = F.max("latest").over(Window.partitionBy())
+        horizon = F.max("latest").over(whole_summary())
     spans = cohorts.select("cohort", bound_period(horizon, grain).alias("horizon"))
     return repeat_per_period(spans, F.col("cohort"), F.col("horizon"), grain).select(
         "cohort", "period", periods_between("cohort", "period", grain).alias("age")

@@ -19,6 +19,7 @@ from growthlens.operators.cohorts import active_periods
 from growthlens.operators.quality import non_null
 from growthlens.operators.runs import islands
 from growthlens.operators.timeseries import trailing_mean
+from growthlens.plans.windows import whole_summary
 
 
 def daily_active_users(
@@ -57,7 +58,7 @@ def rolling_active_users(
         .withColumn("days", F.least(F.datediff(next_visit, "period"), F.lit(longest)))
         .groupBy("period", "days")
         .agg(F.count("*").alias("users"))
-        .withColumn("latest", F.max("period").over(Window.partitionBy()))
+        .withColumn("latest", F.max("period").over(whole_summary()))
     )
     counts = {f"users_{days}d": F.when(F.col("since") < days, F.col("users")) for days in windows}
     spread = (

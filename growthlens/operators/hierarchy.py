@@ -17,8 +17,13 @@ from growthlens.plans.lineage import materialize, materialize_observing
 from growthlens.plans.skew import hot_keys, salted_join
 
 
+def _busy_parents(nodes: DataFrame, parent: str) -> list:
+    """The parents that are hot keys in the first pass."""
+    return nodes.agg(hot_keys(parent)).first()[0]
+
+
 def _climb(
-    links: DataFrame, separator: str | None = None, max_level: float = math.inf
+    links: DataFrame, hot: list, separator: str | None = None, max_level: float = math.inf
 ) -> tuple[DataFrame, DataFrame | None]:
     """Follow ``above`` from every ``node`` to the nearest node that has a ``goal``.
 
@@ -38,7 +43,6 @@ def _climb(
 
     known = links.withColumn("level", F.lit(1).cast("long"))
     arrived, climbing = known.filter(has_arrived), known.filter(~has_arrived)
-    (hot,) = climbing.agg(hot_keys("above")).first()
     reach = 1
     while True:
         ahead = known.select(F.col("node").alias("above"), F.struct(*jump).alias("ahead"))
@@ -60,7 +64,12 @@ def _climb(
 
 
 def _double_subtrees(state: DataFrame, reach: int, hot: list) -> DataFrame:
-    """One pass of ``_subtrees``: from figures over ``reach`` levels to twice as many."""
+    """One pass of ``_subtrees``: from figures over ``reach`` levels to twice as many.
+
+    Each node hands the figures of its top ``reach`` levels to ``above``, its ancestor that many
+    steps up, and takes over that ancestor's own ``above``. On the way it learns the ``lowest`` id
+    on the stretch of its line that it now spans, and the steps ``to_lowest``.
+    """
     linked = non_null(state, "above")
     handed_up = linked.select(
         F.col("above").alias("node"), "size", "amount", (F.col("height") + reach).alias("height")
@@ -89,10 +98,11 @@ def _double_subtrees(state: DataFrame, reach: int, hot: list) -> DataFrame:
             ],
         )
     )
+    # Parents without a row were handed figures too, but have no amount of their own.
     return non_null(merged, "own")
 
 
-def _subtrees(nodes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+def _subtrees(nodes: DataFrame, hot: list) -> tuple[DataFrame, DataFrame | None]:
     """Sum up the subtree of each ``node``, given its ``parent`` and its non-null ``own`` amount.
 
     Returns the nodes outside loops, with the ``size``, ``amount`` and ``height`` of their subtree;
@@ -111,7 +121,6 @@ def _subtrees(nodes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         }
     )
     finished = state.limit(0)
-    (hot,) = state.agg(hot_keys("above")).first()
     reach = 1
     while True:
         doubled = _double_subtrees(state, reach, hot)
@@ -158,7 +167,8 @@ def descendants(
         F.when(F.col(parent) == root, True).alias("goal"),
         F.col(name).alias("path"),
     )
-    below, _ = _climb(links, separator, math.inf if max_depth is None else max_depth)
+    max_level = math.inf if max_depth is None else max_depth
+    below, _ = _climb(links, _busy_parents(nodes, parent), separator, max_level)
     if max_depth is not None:
         below = below.filter(F.col("level") <= max_depth)
     reports = below.select("node", "parent", "name", "level", "path")
@@ -176,7 +186,7 @@ def trace_roots(nodes: DataFrame, *, key: str, parent: str) -> DataFrame:
     parents = nodes.select(F.col(key).alias("parent"), F.lit(True).alias("has_row"))
     ending = F.when(F.col("parent").isNull(), "rooted").otherwise("orphaned")
     top = F.struct(ending.alias("status"), F.col("node").alias("top_id"))
-    (hot,) = edges.agg(hot_keys("parent")).first()
+    hot = _busy_parents(nodes, parent)
     links = salted_join(edges, parents, "parent", hot, "node", "left").select(
         "node",
         "parent",
@@ -184,15 +194,16 @@ def trace_roots(nodes: DataFrame, *, key: str, parent: str) -> DataFrame:
         F.when(F.col("has_row").isNull(), top).alias("goal"),
     )
     depth = (F.col("level") - 1).alias("depth")
-    ended, circling = _climb(materialize(links))
+    ended, circling = _climb(materialize(links), hot)
     traced = ended.select("node", "goal.*", depth)
 
     if circling is not None:
-        _, members = _subtrees(circling.withColumn("own", F.lit(0)))
+        # Find the members of the loops, then let the circling nodes climb to the nearest one.
+        _, members = _subtrees(circling.withColumn("own", F.lit(0)), hot)
         loop_links = circling.select("node", F.col("parent").alias("above")).join(
             members.select("node", F.col("lowest").alias("goal")), "node", "left"
         )
-        looped, _ = _climb(materialize(loop_links))
+        looped, _ = _climb(materialize(loop_links), hot)
         status = F.when(F.col("level") == 1, "in_loop").otherwise("under_loop")
         traced = traced.unionByName(
             looped.select("node", status.alias("status"), F.col("goal").alias("top_id"), depth)
@@ -251,13 +262,8 @@ def roll_up(
     reports are never formed, so the work doesn't multiply with the depth. A loop is worked on in
     arcs of ``arc_length`` members, so even a huge one is spread over tasks.
     """
-    outside, members = _subtrees(
-        nodes.select(
-            F.col(key).alias("node"),
-            F.col(parent).alias("parent"),
-            F.coalesce(amount, F.lit(0)).alias("own"),
-        )
-    )
+    weighted = nodes.select(key, parent, F.zeroifnull(amount)).toDF("node", "parent", "own")
+    outside, members = _subtrees(weighted, _busy_parents(nodes, parent))
     figures = {
         "direct_reports": F.count("*"),
         "total_reports": F.sum("size"),

@@ -4,10 +4,11 @@ from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.functions.numbers import ratio, total
+from growthlens.plans.windows import whole_summary
 
 
 def non_null(rows: DataFrame, *columns: str) -> DataFrame:
@@ -68,10 +69,10 @@ def arrival_delays(log: DataFrame, *, time: str, arrival: str) -> DataFrame:
     ``share_arrived`` is the share at most ``days_late``: how complete a day is after that long.
     """
     deliveries = F.sum("deliveries")
-    so_far = deliveries.over(Window.orderBy("days_late"))
+    so_far = deliveries.over(whole_summary().orderBy("days_late"))
     return (
         non_null(log, time, arrival)
         .groupBy(F.datediff(arrival, time).cast("long").alias("days_late"))
         .agg(F.count("*").alias("deliveries"))
-        .withColumn("share_arrived", ratio(so_far, deliveries.over(Window.partitionBy())))
+        .withColumn("share_arrived", ratio(so_far, deliveries.over(whole_summary())))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from growthlens.functions.numbers import ratio, total, whole_quotient
 from growthlens.operators.quality import non_null
 from growthlens.plans.ordering import with_position
+from growthlens.plans.windows import whole_summary
 
 Ties = Literal["break", "rank", "dense"]
 
@@ -65,7 +66,7 @@ def value_tiers(purchases: DataFrame, tiers: int = 10, *, entity: str, amount: s
     )
     tier = whole_quotient(F.col("position") * tiers, F.col("group_size")) + 1
     revenue = F.sum("revenue")
-    share = ratio(revenue.over(Window.orderBy("tier")), revenue.over(Window.partitionBy()))
+    share = ratio(revenue.over(whole_summary().orderBy("tier")), revenue.over(whole_summary()))
     return (
         with_position(customers, [F.desc("value"), entity])
         .groupBy(tier.alias("tier"))

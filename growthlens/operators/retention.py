@@ -18,6 +18,7 @@ from growthlens.functions.periods import (
 )
 from growthlens.operators.cohorts import active_periods, assign_cohorts, cohort_cells
 from growthlens.operators.quality import non_null
+from growthlens.plans.windows import whole_summary
 
 
 def cohort_retention(
@@ -96,7 +97,7 @@ def period_retention(
         )
     )
     if drop_last:
-        latest = F.max("period").over(Window.partitionBy())
+        latest = F.max("period").over(whole_summary())
         counts = counts.withColumn("latest", latest).filter("period < latest").drop("latest")
     churned = F.col("active_users") - F.col("retained_users")
     return counts.withColumns(

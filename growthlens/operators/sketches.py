@@ -6,12 +6,13 @@ One pass over the raw rows shuffles only the summaries, however the rows are dis
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.functions.periods import period_of
 from growthlens.operators.calendar import repeat_per_period
 from growthlens.operators.quality import non_null
+from growthlens.plans.windows import whole_summary
 
 # 2 ** 14 registers or samples per summary give a standard error of about 0.8%.
 PRECISION_BITS = 14
@@ -40,12 +41,12 @@ def trailing_users(sketches: DataFrame, windows: Sequence[int] = (1, 7, 28, 90))
     A union counts nobody twice, so each window is assembled from a few overlapping copies of the
     next shorter one: 90 days take four sketches of 28 days, not 90 daily ones.
     """
-    next_day = F.lead("day").over(Window.orderBy("day"))
+    next_day = F.lead("day").over(whole_summary().orderBy("day"))
     stretches = sketches.withColumn("through", F.coalesce(F.date_sub(next_day, 1), "day"))
     days = repeat_per_period(stretches, F.col("day"), F.col("through"), "day", "event_date")
     days = days.withColumn("sketch_1", F.when(F.col("event_date") == F.col("day"), F.col("sketch")))
 
-    in_time = Window.orderBy("event_date")
+    in_time = whole_summary().orderBy("event_date")
     lengths = sorted({1, *windows})
     for shorter, longer in zip(lengths, lengths[1:]):
         shifts = [min(shift, longer - shorter) for shift in range(0, longer, shorter)]

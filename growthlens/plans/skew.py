@@ -16,6 +16,9 @@ _MAX_HOT_KEYS = 100
 _MIN_HOT_ROWS = 1000
 _TRACKED_KEYS = 1500
 
+# Together with the number of hot keys, this bounds the rows that salting adds to a lookup table.
+_MAX_SALTS = 1000
+
 
 def hot_keys(key: Column | str) -> Column:
     """Aggregate: the hot values of a key, found with a frequent-items sketch in a single pass."""
@@ -30,10 +33,10 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join with a ``lookup`` of one row per key, which spreads the ``hot`` keys.
 
-    Rows of a hot or null key are dealt out over all partitions by their ``row_id``, and the hot
+    Rows of a hot or null key are dealt out over the partitions by their ``row_id``, and the hot
     keys' lookup rows are copied to each. The result is the same whichever keys are named.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
     is_hot = F.col(key).isin(*hot) if hot else F.lit(False)
     dealt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.hash(row_id), F.lit(salts))).otherwise(0)
     copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
