@@ -14,6 +14,10 @@ class Files:
         self._system = self._path(root).getFileSystem(settings)
         self._own_folders: set[str] = set()
 
+    def is_file(self, path: str) -> bool:
+        """Whether the path exists and is a file."""
+        return self._system.isFile(self._path(path))
+
     def is_folder(self, path: str) -> bool:
         """Whether the path exists and is a folder."""
         return self._system.isDirectory(self._path(path))

@@ -55,7 +55,7 @@ def stream_table(
 ) -> DataFrame:
     """Read a raw table with its declared schema as a stream of the files that arrive in it."""
     path = f"{data_dir}/{name}.parquet"
-    if not Files(spark, path).is_folder(path):
+    if Files(spark, path).is_file(path):
         # A file stream follows a folder or a pattern, so a lone file is named by a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
     # By default Spark would skip a new file that was written a week before the newest one.

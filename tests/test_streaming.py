@@ -7,7 +7,7 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from growthlens.jobs.payments import streams as payment_jobs
 from growthlens.jobs.product import streams as product_jobs
@@ -139,6 +139,11 @@ def test_a_file_that_is_moved_in_long_after_it_was_written_is_read(spark, tmp_pa
     assert_as_defined(job, job(spark, feed.data_dir, out_dir=str(tmp_path / "out")), feed.data_dir)
 
 
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="inventory.parquet"):
+        supply_jobs.stream_stockout_watch(spark, str(tmp_path))
+
+
 def test_tables_that_do_not_match_the_checkpoint_are_refused(spark, awkward_dir, tmp_path):
     TableStore(spark, str(tmp_path)).apply(7, lambda store: None)
     with pytest.raises(StreamingQueryException, match="at batch 0, but its tables are at 7"):
