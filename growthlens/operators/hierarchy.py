@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from growthlens.functions.numbers import total, whole_quotient
 from growthlens.operators.quality import non_null
-from growthlens.plans.lineage import materialize, materialize_observing
+from growthlens.plans.lineage import materialize, materialize_observing, materialize_split
 from growthlens.plans.skew import hot_keys, salted_join
 
 
@@ -47,14 +47,14 @@ def _climb(
     while True:
         ahead = known.select(F.col("node").alias("above"), F.struct(*jump).alias("ahead"))
         reach *= 2
-        jumped, seen = materialize_observing(
+        newly_arrived, climbing, seen = materialize_split(
             salted_join(climbing, ahead, "above", hot, "node").withColumns(jump).drop("ahead"),
+            has_arrived,
             climbing=F.count_if(~has_arrived),
             just_in_reach=F.count_if(has_arrived & (F.col("level") == reach)),
             hot=hot_keys(F.when(~has_arrived, F.col("above"))),
         )
-        arrived = arrived.unionByName(jumped.filter(has_arrived))
-        climbing, hot = jumped.filter(~has_arrived), seen["hot"]
+        arrived, hot = arrived.unionByName(newly_arrived), seen["hot"]
         if not seen["climbing"]:
             return arrived, None
         # Levels have no gaps: if nobody is at this one, nobody is deeper.

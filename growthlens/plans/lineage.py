@@ -4,6 +4,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 
+from growthlens.sources.files import Files
 from growthlens.sources.outputs import run_folder, write_table
 
 
@@ -16,9 +17,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, run_folder(rows.sparkSession, "scratch"))
 
 
-def materialize_observing(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, also computing some small aggregates of the rows in the same pass."""
+def _observed(rows: DataFrame, figures: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in figures.items()]
-    stored = materialize(rows.observe(observation, *named))
-    return stored, observation.get
+    return rows.observe(observation, *named), observation
+
+
+def materialize_observing(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, also computing some small aggregates of the rows in the same pass."""
+    observed, observation = _observed(rows, figures)
+    return materialize(observed), observation.get
+
+
+def materialize_split(
+    rows: DataFrame, condition: Column, **figures: Column
+) -> tuple[DataFrame, DataFrame, dict[str, Any]]:
+    """``materialize_observing`` into two tables: the rows that meet a condition, and the others.
+
+    Each is then scanned alone, and has a size of its own when Spark chooses joins.
+    """
+    spark = rows.sparkSession
+    folder = run_folder(spark, "scratch")
+    observed, observation = _observed(rows, figures)
+    sides = observed.withColumn("meets", condition.eqNullSafe(True))
+    sides.write.partitionBy("meets").parquet(folder)
+    written = Files(spark, folder).names(folder)
+
+    def side(name: str) -> DataFrame:
+        reader = spark.read.schema(rows.schema)
+        if name not in written:
+            return reader.parquet(folder).select(rows.columns).limit(0)
+        return reader.parquet(f"{folder}/{name}")
+
+    return side("meets=true"), side("meets=false"), observation.get
