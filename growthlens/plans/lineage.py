@@ -2,10 +2,11 @@
 
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from growthlens.sources.files import Files
-from growthlens.sources.outputs import run_folder, write_table
+from growthlens.sources.outputs import run_folder, shared_folder, write_table
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -50,3 +51,49 @@ def materialize_split(
         return reader.parquet(f"{folder}/{name}")
 
     return side("meets=true"), side("meets=false"), observation.get
+
+
+class Scratch:
+    """Intermediate tables that are deleted when the ``with`` block ends.
+
+    A result must not read them lazily: ``materialize`` it before leaving the block.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._root = f"{shared_folder(spark)}/growthlens/scratch"
+        self._files = Files(spark, self._root)
+        self._tables: list[tuple[DataFrame, str]] = []
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._files.discard_own_folders(keep=set())
+
+    def new_folder(self) -> str:
+        """A path for a table that the caller writes."""
+        return self._files.new_folder(self._root)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once, and read them from the stored table."""
+        folder = self.new_folder()
+        table = write_table(rows, folder)
+        self._tables.append((table, folder))
+        return table
+
+    def store_observing(
+        self, rows: DataFrame, **figures: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """``store``, also computing some small aggregates of the rows in the same pass."""
+        observed, observation = _observed(rows, figures)
+        return self.store(observed), observation.get
+
+    def store_counting(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """``store``, also giving the number of rows."""
+        table, figures = self.store_observing(rows, count=F.count("*"))
+        return table, figures["count"]
+
+    def keep_only(self, *tables: DataFrame) -> None:
+        """Delete all but these stored tables now, as a loop does after each pass."""
+        self._tables = [pair for pair in self._tables if any(pair[0] is kept for kept in tables)]
+        self._files.discard_own_folders(keep={folder for _, folder in self._tables})

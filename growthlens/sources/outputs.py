@@ -1,6 +1,8 @@
 """Where jobs put the tables that they write."""
 
 import tempfile
+from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+@cache
+def _single_machine_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="growthlens-")).as_uri()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -17,10 +24,9 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="growthlens-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
