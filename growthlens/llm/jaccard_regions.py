@@ -153,8 +153,7 @@ class RegionJoin:
     def _outcomes(self, placed: DataFrame) -> DataFrame:
         """Per region, whether its pivots split it, and into how many strips to cut it if not."""
         parts = placed.select("region", F.explode("parts").alias("part")).groupBy("region", "part")
-        split = parts.count().groupBy("region")
-        split = split.agg(F.max("count").alias("largest"), F.sum("count").alias("copies"))
+        split = parts.count().groupBy("region").agg(F.sum(F.col("count") ** 2).alias("pairs"))
 
         def strips(is_chosen: Column) -> Column:
             places = F.sum(F.when(is_chosen, _places()))
@@ -165,9 +164,7 @@ class RegionJoin:
             strips(F.col("anchor").isNull()).alias("loose_strips"),
             strips(F.col("anchor").isNotNull()).alias("anchored_strips"),
         )
-        splits = (F.col("largest") <= space.MAX_PART_SHARE * F.col("sets")) & (
-            F.col("copies") <= space.MAX_REPLICATION * F.col("sets")
-        )
+        splits = F.col("pairs") <= space.MAX_PAIR_SHARE * F.col("sets") ** 2
         return regions.join(split, "region").select(
             "region", splits.alias("splits"), "loose_strips", "anchored_strips"
         )

@@ -7,9 +7,8 @@ import numpy as np
 import pyarrow as pa
 
 PIVOTS = 16
-# A split has to pay for itself: its largest part and all parts together, as shares of the region.
-MAX_PART_SHARE = 0.75
-MAX_REPLICATION = 2
+# A split pays if its parts together hold at most this share of the region's pairs.
+MAX_PAIR_SHARE = 0.75
 
 _LEAF_SETS = 24
 _MATRIX_COLUMNS = 4096
@@ -103,8 +102,7 @@ def links_within(region: Region) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
         pivots = sample.take(np.array(spread_out(sample.compare(sample)[0], region.window)))
         if len(pivots) > 1:
             parts = voronoi_parts(region.compare(pivots)[0], region.window)
-            shares = parts.mean(axis=0)
-            if shares.max() <= MAX_PART_SHARE and shares.sum() <= MAX_REPLICATION:
+            if np.sum(parts.mean(axis=0) ** 2) <= MAX_PAIR_SHARE:
                 for part in parts.T:
                     yield from links_within(region.take(part))
                 return
