@@ -46,26 +46,15 @@ class JaccardJoin:
         )
 
 
-def _described(docs: DataFrame, width: int) -> DataFrame:
-    """The documents' shingles, with two hashes that together identify the set."""
-    return docs.select("doc_id", shingle_set(F.col("text"), width).alias("shingles")).withColumns(
-        {
-            "size": F.size("shingles"),
-            "digest": F.xxhash64("shingles"),
-            "check": F.xxhash64(F.size("shingles"), "shingles"),
-        }
-    )
-
+def _shingled(docs: DataFrame, width: int, share: float = 1) -> DataFrame:
+    sets = docs.select("doc_id", shingle_set(F.col("text"), width, share).alias("set"))
+    return sets.select("doc_id", "set.*")
 
-def _own_shingles(described: DataFrame, percent: int) -> DataFrame:
-    """Per digest, a lower bound on the number of its shingles that no other set has.
 
-    Counting in a part of the hash range is enough to clear most sets. The others just stay in.
-    """
-    share = min(_OWN_SHINGLE_MARGIN * (100 - percent) / 100, 1)
+def _own_shingles(documents: DataFrame) -> DataFrame:
+    """Per digest, the number of its listed shingles that no other set has."""
     return (
-        described.select("digest", F.explode_outer("shingles").alias("shingle"))
-        .filter(F.shiftrightunsigned("shingle", 32) < share * 2**32)
+        documents.select("digest", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(F.min("digest").alias("digest"), F.max("digest").alias("last"))
         .filter(F.col("digest") == F.col("last"))
@@ -74,6 +63,32 @@ def _own_shingles(described: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _screen(
+    docs: DataFrame, percent: int, width: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The ``members`` of all sets, and one doc_id for each set that may have a link.
+
+    Counting own shingles in a part of the hash range is enough to clear most sets. Those that it
+    doesn't clear just stay in.
+    """
+    share = _OWN_SHINGLE_MARGIN * (100 - percent) / 100
+    identity, size = ["digest", "check", "size"], F.col("size").cast("long")
+    with Scratch(docs.sparkSession) as brief:
+        documents = brief.store(_shingled(docs, width, share))
+        sets = documents.filter(size > 0).groupBy(*identity).agg(F.min("doc_id").alias("set_id"))
+        sets = brief.store(sets)
+        members = documents.join(sets, identity, "left").select(
+            "doc_id", size.alias("n_shingles"), F.coalesce("set_id", "doc_id").alias("set_id")
+        )
+        open_ids = (
+            sets.join(_own_shingles(documents), "digest", "left")
+            .filter(100 * (size - F.zeroifnull("own")) >= percent * size)
+            .select(F.col("set_id").alias("doc_id"))
+        )
+        open_ids = broadcast_if_small(*scratch.store_counting(open_ids))
+        return materialize(members.distinct()), open_ids
+
+
 def _first_regions(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Rows of region, set_id and size, such that any two linked sets share a region.
 
@@ -133,32 +148,11 @@ def jaccard_join(
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")
     docs = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
-    described = _described(docs, shingle_words)
-    identity = ["digest", "check", "size"]
     with Scratch(docs.sparkSession) as scratch:
-        documents = scratch.store(described.drop("shingles").distinct())
-        distinct = scratch.store(
-            documents.filter(F.col("size") > 0)
-            .groupBy(*identity)
-            .agg(F.min("doc_id").alias("set_id"))
-        )
-        members = documents.join(distinct, identity, "left").select(
-            "doc_id",
-            F.col("size").cast("long").alias("n_shingles"),
-            F.coalesce("set_id", "doc_id").alias("set_id"),
-        )
-
-        size = F.col("size").cast("long")
-        may_link = 100 * (size - F.coalesce("own", F.lit(0))) >= percent * size
-        open_ids = distinct.join(_own_shingles(described, percent), "digest", "left")
-        open_ids = open_ids.filter(may_link).select(F.col("set_id").alias("doc_id"))
-        open_ids = broadcast_if_small(*scratch.store_counting(open_ids))
+        members, open_ids = _screen(docs, percent, shingle_words, scratch)
         open_docs = docs.join(open_ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        sets = scratch.store(
-            _described(open_docs, shingle_words).select(
-                F.col("doc_id").alias("set_id"), "size", "shingles"
-            )
-        )
+        sets = _shingled(open_docs, shingle_words).withColumnRenamed("doc_id", "set_id")
+        sets = scratch.store(sets.select("set_id", "size", "shingles"))
 
         regions = _first_regions(sets, percent, scratch)
         found = RegionJoin(sets, percent, task_sets, spanning, scratch).links(regions)
@@ -166,4 +160,4 @@ def jaccard_join(
             F.least("left_id", "right_id").alias("left_id"),
             F.greatest("left_id", "right_id").alias("right_id"),
         ).agg(F.max("similarity").alias("similarity"))
-        return JaccardJoin(materialize(members), materialize(links))
+        return JaccardJoin(members, materialize(links))

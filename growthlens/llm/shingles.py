@@ -1,5 +1,6 @@
 """The shingle set of a text, as 64-bit hashes."""
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from growthlens.llm.batches import byte_batches, mix_hashes, segment_sums
 
-_BATCH_BYTES = 2**22
+_BATCH_BYTES = 2**20
+_SET = "size int, digest long, check long, shingles array<bigint>"
 
 
 def _word_hashes(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -26,35 +28,49 @@ def _word_hashes(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[encoded.indices.to_numpy()[is_word]], np.append(0, np.cumsum(counts))
 
 
-def _shingle_sets(batch: pa.Array, width: int) -> pa.ListArray:
+def _distinct_shingles(batch: pa.Array, width: int) -> Iterator[np.ndarray]:
     words, bounds = _word_hashes(batch)
     # Padding after each text fills up the one shingle of a short text.
     padded = np.insert(words, np.repeat(bounds[1:], width - 1), 0)
     hashes = np.zeros(max(len(padded) - width + 1, 0), np.uint64)
     for offset in range(width):
         hashes = mix_hashes(hashes, padded[offset : offset + len(hashes)])
-    hashes = hashes.view(np.int64)
-    sets = [hashes[:0]]
     for number, (start, stop) in enumerate(pairwise(bounds.tolist())):
         first, count = start + number * (width - 1), max(stop - start - width + 1, stop > start)
         ordered = np.sort(hashes[first : first + count])
         is_new = np.ones(len(ordered), bool)
         is_new[1:] = ordered[1:] != ordered[:-1]
-        sets.append(ordered[is_new])
-    offsets = np.cumsum([len(hashed) for hashed in sets], dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, np.concatenate(sets))
+        yield ordered[is_new]
 
 
-def shingle_set(text: Column, width: int) -> Column:
-    """The sorted hashes of a text's distinct runs of ``width`` words.
+def _shingle_sets(batch: pa.Array, width: int, share: float) -> pa.StructArray:
+    sets = list(_distinct_shingles(batch, width))
+    digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), np.int64)
+    listed = [hashes[hashes >> np.uint64(32) < share * 2**32] for hashes in sets]
+    offsets = np.cumsum([0, *map(len, listed)], dtype=np.int32)
+    values = np.concatenate([np.empty(0, np.uint64), *listed]).view(np.int64)
+    columns = {
+        "size": pa.array(map(len, sets), pa.int32()),
+        "digest": digests[0::2],
+        "check": digests[1::2],
+        "shingles": pa.ListArray.from_arrays(offsets, values),
+    }
+    return pa.record_batch(columns).to_struct_array()
+
+
+def shingle_set(text: Column, width: int, share: float = 1) -> Column:
+    """A struct for the set of a text's distinct runs of ``width`` words.
+
+    It has the set's ``size``, its 128-bit hash as ``digest`` and ``check``, and as ``shingles``
+    the hashes of its members that lie in the lowest ``share`` of the hash range.
 
     Words lie between ASCII white space, and A to Z count as lower case. A text with fewer words
     is one shingle, and a null or wordless text has none.
     """
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf(_SET)
     def hash_shingles(texts: pa.Array) -> pa.Array:
         batches = byte_batches(texts, _BATCH_BYTES)
-        return pa.concat_arrays([_shingle_sets(batch, width) for batch in batches])
+        return pa.concat_arrays([_shingle_sets(batch, width, share) for batch in batches])
 
     return hash_shingles(text)
