@@ -4,7 +4,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from growthlens.llm import jaccard_space
+from growthlens.llm import jaccard_regions, jaccard_space
 from growthlens.llm.jaccard import jaccard_join
 from growthlens.llm.jaccard_regions import RegionJoin
 from growthlens.plans.lineage import Scratch
@@ -69,14 +69,21 @@ def line() -> dict[int, frozenset]:
     return {key: frozenset(range(3 * key, 3 * key + 60)) for key in range(200)}
 
 
-def test_windows_lose_no_link_across_tasks(spark, line):
+def test_windows_lose_no_link_across_tasks(spark, line, monkeypatch):
+    split, split_sets = jaccard_regions._parts, []
+
+    def count_and_split(placed):
+        split_sets.append(placed.count())
+        return split(placed)
+
+    monkeypatch.setattr(jaccard_regions, "_parts", count_and_split)
     rows = [(key, sorted(members)) for key, members in line.items()]
     with Scratch(spark) as scratch:
         sets = scratch.store(spark.createDataFrame(rows, "set_id long, shingles array<long>"))
         members = sets.selectExpr("0L AS region", "set_id", "size(shingles) AS size")
         found = rows_of(RegionJoin(sets, 80, 32, False, scratch).links(members))
     assert {link[:2] for link in found} == {link[:2] for link in all_links(line)}
-    assert len(found) < 1.5 * len(all_links(line))
+    assert split_sets[0] == len(line)
 
 
 def test_windows_lose_no_link_within_a_task_and_save_comparisons(line):
