@@ -28,8 +28,12 @@ def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Texts without words are copies of nothing, and stay. Rows without an id go.
     """
-    classes = jaccard_join(docs, spanning=True).classes()
-    firsts = without_documents(docs, classes.filter(F.col("doc_id") != F.col("component_id")))
+    joined = jaccard_join(docs, spanning=True)
+    copies = joined.classes().filter(F.col("doc_id") != F.col("component_id"))
+    firsts = without_documents(docs, copies)
+    if docs.count() == joined.members.count():
+        # Every row has an id of its own, so the texts need no shuffle.
+        return firsts
     return firsts.dropna(subset="doc_id").dropDuplicates(["doc_id"])
 
 
