@@ -1,9 +1,9 @@
--- Gateway notices by outcome, in windows of 24 hours that start every six.
+-- Distinct gateway notices by outcome, in windows of 24 hours that start every six.
 WITH windowed AS (
     SELECT
         event_type,
         time_bucket(INTERVAL 6 HOUR, event_time) - to_hours(unnest([0, 6, 12, 18])) AS window_start
-    FROM payment_events
+    FROM (SELECT DISTINCT * EXCLUDE (received_at) FROM payment_events)
     WHERE event_time IS NOT NULL
 )
 SELECT

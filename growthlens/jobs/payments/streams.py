@@ -15,7 +15,7 @@ from growthlens.sources.outputs import run_folder
 from growthlens.sources.store import TableStore
 from growthlens.sources.tables import FILES_PER_BATCH, read_table, stream_table
 from growthlens.streaming import gateway, merchants, payments
-from growthlens.streaming.runner import apply_loads, drain_into
+from growthlens.streaming.runner import Source, apply_loads, drain_into
 
 
 def stream_payment_status(
@@ -42,10 +42,13 @@ def stream_gateway_health(
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep the gateway's failure rate over 24 hours, in steps of six, to show its bad spells."""
+    """Keep the gateway's failure rate over 24 hours, in steps of six, to show its bad spells.
+
+    A resent notice, which differs only in its arrival, counts once.
+    """
     store = TableStore(spark, out_dir or run_folder(spark, "stream_gateway_health"))
     notices = stream_table(spark, data_dir, "payment_events", files_per_batch)
-    drain_into(gateway.windowed_outcomes(notices), store, gateway.update_gateway_health, "update")
+    drain_into(gateway.notice_facts(notices), store, gateway.update_gateway_health)
     return store.read(gateway.GATEWAY_HEALTH)
 
 
@@ -100,11 +103,12 @@ def merchant_monthly_upsert(
     """Build the monthly merchant table load by load; late notices restate earlier months.
 
     The loads are the payments created and the notices received before each cutoff, then the rest.
+    A payment that turns up after its cutoff has passed is booked by the next run.
     """
     store = TableStore(spark, out_dir or run_folder(spark, "merchant_monthly_upsert"))
     rates = checked_rates(read_table(spark, data_dir, "fx_rates"))
     attempts = convert_currency(read_table(spark, data_dir, "payments"), rates)
     notices = read_table(spark, data_dir, "payment_events")
-    sources = [(attempts, "created_at"), (notices, "received_at")]
+    sources = [Source(attempts, "created_at", merchants.unbooked), Source(notices, "received_at")]
     apply_loads(sources, cutoffs, store, merchants.update_merchant_monthly)
     return as_report(store.read(merchants.MERCHANT_MONTHLY))

@@ -18,7 +18,7 @@ from growthlens.streaming import activity
 from growthlens.streaming.activation import ActivationWatch
 from growthlens.streaming.funnels import FunnelProgress
 from growthlens.streaming.ingest import EventLanding
-from growthlens.streaming.runner import apply_loads, drain, drain_into
+from growthlens.streaming.runner import Source, apply_loads, drain, drain_into
 from growthlens.streaming.sessions import SESSIONS, update_sessions
 
 
@@ -136,5 +136,5 @@ def cohort_table_refresh(
     """
     store = TableStore(spark, out_dir or run_folder(spark, "cohort_table_refresh"))
     events = read_table(spark, data_dir, "user_events")
-    apply_loads([(events, "received_at")], cutoffs, store, activity.update_cohort_retention)
+    apply_loads([Source(events, "received_at")], cutoffs, store, activity.update_cohort_retention)
     return store.read(activity.RETENTION)

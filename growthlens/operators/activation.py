@@ -2,6 +2,8 @@
 
 ``users`` has one row per ``user_id``, with the ``signup_date``. ``events`` has ``user_id``,
 ``event_time`` and ``event_type``.
+
+For tables with other column names, pass ``columns``, such as ``{"event_type": "action"}``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from growthlens.functions.numbers import ratio
 from growthlens.functions.periods import period_of, periods_between
 from growthlens.operators.calendar import fill_series
+from growthlens.operators.naming import takes_column_names
 from growthlens.operators.quality import non_null
 from growthlens.plans.windows import whole_summary
 
@@ -38,7 +41,7 @@ class Onboarding:
 FIRST_WEEK = Onboarding()
 
 
-def _daily_firsts(events: DataFrame, actions: Mapping[str, str]) -> DataFrame:
+def daily_firsts(events: DataFrame, actions: Mapping[str, str]) -> DataFrame:
     """Per user and ``day``, the first time of each action.
 
     Onboarding starts at midnight, so a day's first action counts whenever a later one does.
@@ -51,6 +54,7 @@ def _daily_firsts(events: DataFrame, actions: Mapping[str, str]) -> DataFrame:
     )
 
 
+@takes_column_names
 def first_actions(
     users: DataFrame,
     events: DataFrame,
@@ -66,12 +70,13 @@ def first_actions(
     return (
         non_null(users, "signup_date")
         .select("user_id", "signup_date")
-        .join(_daily_firsts(relevant, actions), "user_id", "left")
+        .join(daily_firsts(relevant, actions), "user_id", "left")
         .groupBy("user_id", "signup_date")
         .agg(*[F.min(time).alias(name) for name, time in counting.items()])
     )
 
 
+@takes_column_names
 def activation(
     users: DataFrame,
     events: DataFrame,
@@ -99,6 +104,7 @@ def activation(
     )
 
 
+@takes_column_names
 def retention_by_activation(
     users: DataFrame, events: DataFrame, action: str, onboarding: Onboarding = FIRST_WEEK
 ) -> DataFrame:
@@ -110,7 +116,7 @@ def retention_by_activation(
     # A user's signup row, which has no day, travels with their active days through one shuffle.
     user = Window.partitionBy("user_id")
     user_months = (
-        _daily_firsts(events, {"acted_at": action})
+        daily_firsts(events, {"acted_at": action})
         .unionByName(users.select("user_id", "signup_date"), allowMissingColumns=True)
         .withColumn("signup_date", F.max("signup_date").over(user))
         .groupBy("user_id", "signup_date", period_of("day", "month").alias("month"))

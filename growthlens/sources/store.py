@@ -1,32 +1,36 @@
 """Parquet tables that change batch by batch, all together and exactly once.
 
-Overwriting a partition in place loses it if the job dies half-way. A batch here only writes new
-folders, then publishes one small commit file that lists the current folders of every table. A
-batch that dies leaves no trace for readers, and one that is already committed is skipped.
+A table is a short stack of layers. A batch adds one, with the rows that it changes and a marker for
+each row that it replaces; readers leave the marked rows out. Layers are merged once the newer ones
+reach a share of the older, so a row is rewritten only a logarithmic number of times.
+
+A batch only writes new folders, then publishes one small commit file that lists the layers of every
+table. A batch that dies leaves no trace for readers, and one that is already committed is skipped.
 """
 
 import json
 from collections.abc import Callable, Collection, Sequence
-from copy import deepcopy
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from growthlens.sources.files import Files
 from growthlens.sources.outputs import empty_table, write_table
 
-# Table name -> partition -> the folders that hold its rows, relative to the store.
-Layout = dict[str, dict[str, list[str]]]
+# A layer is merged with those above it when they reach this share of it, and make this many in all.
+_MERGE_SHARE = 0.5
+_MERGE_LAYERS = 4
 
 
 @dataclass(frozen=True)
 class Partitioning:
     """A SQL expression for the ``number`` of a row's partition, of which there are few.
 
-    A batch reads and rewrites only the partitions that it touches, so rows that change together
-    should share one. ``lanes`` is how many tasks may write to a partition of moderate size.
+    A batch reads only the partitions that it touches, so rows that change together should share
+    one. ``lanes`` is how many tasks may write to a partition of moderate size.
     """
 
     number: str
@@ -35,7 +39,7 @@ class Partitioning:
     def gather(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Bring each partition's rows together. Spark merges small lanes and splits large ones."""
         if self == UNPARTITIONED:
-            return rows
+            return rows.hint("rebalance", *key)
         lanes = {"_part": F.expr(self.number), "_lane": F.pmod(F.hash(*key), F.lit(self.lanes))}
         return rows.withColumns(lanes).hint("rebalance", *lanes).drop(*lanes)
 
@@ -55,13 +59,33 @@ def by_id_block(column: str, block_size: int = 2**27, partitions: int = 1024) ->
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Changes address its rows by ``key``, which is never null."""
+    """A stored table, with one row per ``key``. No column of the key is ever null."""
 
     name: str
     schema: str
     key: tuple[str, ...]
     partitioning: Partitioning = UNPARTITIONED
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Just the table's columns, in its order and types."""
+        fields = StructType.fromDDL(self.schema).fields
+        return rows.select(*[F.col(field.name).cast(field.dataType) for field in fields])
+
+
+class Staged(NamedTuple):
+    """Rows stored for the length of a batch, the partitions they touch, and their range of keys."""
+
+    rows: DataFrame
+    partitions: Collection[int]
+    in_range: Column
+
+
+class _Layer(NamedTuple):
+    folder: str
+    size: int
+    with_rows: list[int]
+    with_markers: list[int]
+
 
 class TableStore:
     """The tables of one job, in one folder. It has one writer at a time, and any number of readers.
@@ -85,75 +109,61 @@ class TableStore:
         """
         if batch <= self.last_batch:
             return
-        previous = deepcopy(self._layout)
+        used_before = self._in_use()
         try:
             update(self, *inputs)
-            commit = {"bookmark": bookmark, "tables": self._layout}
+            commit = {"bookmark": bookmark, "layers": self._layers}
             self._files.publish_text(self._commit_file(batch), json.dumps(commit))
         except BaseException:
             self._restore()
             raise
         self.last_batch, self.bookmark = batch, bookmark
-        self._files.discard_own_folders(keep=self._in_use(previous) | self._in_use(self._layout))
+        self._files.discard_own_folders(keep=used_before | self._in_use())
 
-    def partitions(self, table: Table) -> dict[str, int]:
-        """The table's partitions, each with the number of writes that it is spread over."""
-        return {name: len(folders) for name, folders in self._layout.get(table.name, {}).items()}
+    def holds(self, table: Table) -> bool:
+        """Whether anything has been written to the table."""
+        return bool(self._layers.get(table.name))
 
-    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table, or some partitions of it, as they are now. Later writes don't show in it."""
-        paths = [
-            f"{self.folder}/{folder}"
-            for name, folders in self._layout.get(table.name, {}).items()
-            if partitions is None or name in partitions
-            for folder in folders
-        ]
-        if not paths:
-            return empty_table(self.spark, table.schema)
-        return self.spark.read.schema(table.schema).parquet(*paths)
-
-    def stage(self, rows: DataFrame, partitioning: Partitioning) -> tuple[DataFrame, list[str]]:
-        """Store rows for the length of the running batch, and tell which partitions they touch."""
-        touched = Observation()
-        numbers = F.collect_set(F.expr(partitioning.number).cast("string"))
-        observed = rows.observe(touched, F.array_join(numbers, " ").alias("numbers"))
-        staged = write_table(observed, self._files.new_folder(f"{self.folder}/staging"))
-        return staged, touched.get["numbers"].split()
+    def read(self, table: Table) -> DataFrame:
+        """The table as it is now. Later writes don't show in it."""
+        return _unmarked(table, *self._scan(table))
 
-    def write(
-        self,
-        table: Table,
-        rows: DataFrame,
-        replacing: Collection[str] = (),
-        kept: DataFrame | None = None,
-    ) -> DataFrame:
-        """Add the rows to the table, and return them as stored.
+    def look_up(self, table: Table, batch: Staged, by: Sequence[str] = ()) -> DataFrame:
+        """The stored rows that agree with a staged row in the key, or in some leading columns.
 
-        The partitions in ``replacing`` lose their stored rows, except for those in ``kept``. These
-        are already grouped by partition, so only the new rows are shuffled into large files.
+        Files are sorted by key, so only the batch's range of them is read. While the batch is
+        small, Spark broadcasts its keys and the stored rows are never shuffled.
         """
-        fields = StructType.fromDDL(table.schema).fields
-        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in fields])
-        content = table.partitioning.gather(typed, table.key).withColumn("_is_new", F.lit(True))
-        if kept is not None:
-            content = content.unionByName(kept.withColumn("_is_new", F.lit(False)))
-        folder = self._files.new_folder(f"{self.folder}/{table.name}")
-        placed = content.withColumn("part", F.expr(table.partitioning.number))
-        placed.write.partitionBy("part").parquet(folder)
-
-        current = self._layout.setdefault(table.name, {})
-        for name in replacing:
-            current.pop(name, None)
-        for name in self._files.names(folder):
-            if name.startswith("part="):
-                path = f"{folder}/{name}".removeprefix(f"{self.folder}/")
-                current.setdefault(name.removeprefix("part="), []).append(path)
-        reader = self.spark.read.schema(content.schema).option("recursiveFileLookup", True)
-        return reader.parquet(folder).filter("_is_new").drop("_is_new")
+        on = list(by or table.key)
+        scans = self._scan(table, partitions=batch.partitions)
+        wanted = batch.rows.select(on)
+        return _unmarked(table, *(s.filter(batch.in_range).join(wanted, on, "semi") for s in scans))
+
+    def stage(self, rows: DataFrame, table: Table, partition: str | None = None) -> Staged:
+        """Store rows on their way to a table, or to the ``partition`` of it that SQL numbers."""
+        seen, leading = Observation(), table.key[0]
+        observed = rows.observe(
+            seen,
+            F.collect_set(F.expr(partition or table.partitioning.number)).alias("partitions"),
+            F.min(leading).cast("string").alias("low"),
+            F.max(leading).cast("string").alias("high"),
+        )
+        staged = write_table(observed, self._files.new_folder(f"{self.folder}/staging"))
+        ends = (F.lit(seen.get[end]).cast(rows.schema[leading].dataType) for end in ("low", "high"))
+        return Staged(staged, seen.get["partitions"], F.col(leading).between(*ends))
+
+    def write(self, table: Table, rows: DataFrame, replaced: DataFrame | None = None) -> DataFrame:
+        """Take the ``replaced`` stored rows out, add the rows, and return these as stored."""
+        layers = self._layers.setdefault(table.name, [])
+        layer = self._write_layer(table, rows, replaced, len(layers))
+        if layer.size:
+            layers.append(layer)
+            self._merge_layers(table)
+        return self._files_of(table, [layer], markers=False).drop("_layer")
 
     def unused_folders(self) -> list[str]:
         """The folders that no table refers to, which can be deleted while no writer is running."""
-        in_use = self._in_use(self._layout)
+        in_use = self._in_use()
         tables = [name for name in self._files.names(self.folder) if not name.startswith("_")]
         folders = [
             f"{self.folder}/{table}/{name}"
@@ -162,6 +172,64 @@ class TableStore:
         ]
         return [folder for folder in folders if folder not in in_use]
 
+    def _write_layer(
+        self, table: Table, rows: DataFrame, markers: DataFrame | None, level: int
+    ) -> _Layer:
+        content = table.conform(rows).withColumn("marker", F.lit(False))
+        if markers is not None:
+            content = content.union(table.conform(markers).withColumn("marker", F.lit(True)))
+        folder, seen = self._files.new_folder(f"{self.folder}/{table.name}"), Observation()
+        (
+            table.partitioning.gather(content, table.key)
+            .withColumns({"part": F.expr(table.partitioning.number), "_layer": F.lit(level)})
+            .observe(seen, F.count("*").alias("size"))
+            .sortWithinPartitions("marker", "part", *table.key)
+            .write.partitionBy("marker", "part")
+            .parquet(folder)
+        )
+        with_rows, with_markers = (
+            [int(name.removeprefix("part=")) for name in self._files.names(f"{folder}/{kind}")]
+            for kind in ("marker=false", "marker=true")
+        )
+        size = seen.get["size"] if with_rows or with_markers else 0
+        return _Layer(folder.removeprefix(f"{self.folder}/"), size, with_rows, with_markers)
+
+    def _merge_layers(self, table: Table) -> None:
+        layers = self._layers[table.name]
+        level, newer = len(layers) - 1, layers[-1].size
+        while level and newer >= _MERGE_SHARE * layers[level - 1].size:
+            level -= 1
+            newer += layers[level].size
+        if len(layers) - level >= _MERGE_LAYERS:
+            rows, markers = self._scan(table, level)
+            kept = _unmarked(table, rows, markers)
+            layers[level:] = [self._write_layer(table, kept, markers if level else None, level)]
+
+    def _scan(
+        self, table: Table, level: int = 0, partitions: Collection[int] | None = None
+    ) -> list[DataFrame]:
+        """The rows and the markers in the layers from a level up."""
+        layers = self._layers.get(table.name, [])[level:]
+        return [self._files_of(table, layers, markers, partitions) for markers in (False, True)]
+
+    def _files_of(
+        self,
+        table: Table,
+        layers: Sequence[_Layer],
+        markers: bool,
+        partitions: Collection[int] | None = None,
+    ) -> DataFrame:
+        paths = [
+            f"{self.folder}/{layer.folder}/marker={str(markers).lower()}/part={number}"
+            for layer in layers
+            for number in (layer.with_markers if markers else layer.with_rows)
+            if partitions is None or number in partitions
+        ]
+        schema = f"{table.schema}, _layer int"
+        if not paths:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def _commit_file(self, batch: int) -> str:
         return f"{self.folder}/_commits/{batch:012d}.json"
 
@@ -170,12 +238,21 @@ class TableStore:
         names = self._files.names(f"{self.folder}/_commits")
         batches = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self.last_batch = max(batches, default=-1)
-        commit = {"bookmark": "", "tables": {}}
+        commit = {"bookmark": "", "layers": {}}
         if batches:
             commit = json.loads(self._files.read_text(self._commit_file(self.last_batch)))
         self.bookmark: str = commit["bookmark"]
-        self._layout: Layout = commit["tables"]
+        self._layers = {
+            name: [_Layer(*layer) for layer in layers] for name, layers in commit["layers"].items()
+        }
+
+    def _in_use(self) -> set[str]:
+        stacks = self._layers.values()
+        return {f"{self.folder}/{layer.folder}" for layers in stacks for layer in layers}
+
 
-    def _in_use(self, layout: Layout) -> set[str]:
-        paths = [path for table in layout.values() for part in table.values() for path in part]
-        return {f"{self.folder}/{path.partition('/part=')[0]}" for path in paths}
+def _unmarked(table: Table, rows: DataFrame, markers: DataFrame) -> DataFrame:
+    """The rows that no marker of a higher layer takes out."""
+    marked = markers.select(*[F.col(name).alias(f"_of{name}") for name in (*table.key, "_layer")])
+    same_key = [F.col(name) == F.col(f"_of{name}") for name in table.key]
+    return rows.join(marked, [*same_key, F.col("_layer") < F.col("_of_layer")], "anti").drop("_layer")

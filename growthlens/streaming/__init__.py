@@ -2,6 +2,6 @@
 
 No row is ever too late: the tables end up the same for any batches and any order of arrival. That
 rules out watermarks, so what a job must remember can't expire. Where that grows with the data, it
-lives in partitioned Parquet tables and not in the executors' state stores, and a batch touches
-only its own part.
+lives in partitioned Parquet tables and not in the executors' state stores, and a batch writes
+only the rows that it changes.
 """

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthlens.operators.activation import FIRST_WEEK, Onboarding, first_actions
+from growthlens.operators.activation import FIRST_WEEK, Onboarding, daily_firsts
 from growthlens.sources.store import Table, TableStore, by_id_block
 from growthlens.streaming.upserts import merge
 
@@ -36,6 +36,11 @@ class ActivationWatch:
 
     def update(self, store: TableStore, events: DataFrame) -> None:
         """Record a batch's actions where they are the first of their kind, or earlier than it."""
-        firsts = first_actions(self.users, events, self.actions, self.onboarding)
+        # Staged, the batch has a known size: a small one is broadcast, and no user is shuffled.
+        batch = store.stage(daily_firsts(events, self.actions), self.table)
+        signups = self.users.filter(batch.in_range).select("user_id", "signup_date")
+        times = map(F.col, self.actions)
+        counting = [F.when(self.onboarding.holds(time), time) for time in times]
+        firsts = batch.rows.join(signups, "user_id").withColumns(dict(zip(self.actions, counting)))
         acted = firsts.filter(F.coalesce(*self.actions).isNotNull())
         merge(store, self.table, self._earliest(acted), self._earliest)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from growthlens.functions.numbers import ratio
 from growthlens.operators.cohorts import active_periods, assign_cohorts
 from growthlens.sources.store import Table, TableStore, by_id_block, by_month
-from growthlens.streaming.upserts import Change, accumulate, insert_new, merge
+from growthlens.streaming.upserts import Change, accumulate, insert_new, merge, restate
 
 _USER_PERIOD = "user_id bigint, period date"
 
@@ -37,12 +37,7 @@ def update_daily_users(store: TableStore, events: DataFrame) -> None:
     """Count a batch's new user-days, and move a user's first day if an earlier one turns up."""
     user_days = active_periods(events, "day", entity="user_id", time="event_time")
     fresh = insert_new(store, USER_DAYS, user_days)
-
-    # Most active users are long known, and leaving them out keeps their partitions untouched.
-    known = store.read(FIRST_DAYS).join(fresh, "user_id", "left_semi").toDF("known_id", "known_day")
-    is_no_news = (F.col("user_id") == F.col("known_id")) & (F.col("period") >= F.col("known_day"))
-    earlier = _earliest(fresh).join(known, is_no_news, "left_anti")
-    first_days = merge(store, FIRST_DAYS, earlier, _earliest)
+    first_days = merge(store, FIRST_DAYS, _earliest(fresh), _earliest)
 
     active = _users_per_day(fresh, "daily_active_users")
     new = first_days.net(lambda rows: _users_per_day(rows, "new_users"), DAILY_USERS.key)
@@ -63,10 +58,11 @@ def update_cohort_retention(store: TableStore, events: DataFrame) -> None:
     Such a user's old cells are taken out and the new ones put in, which moves them to an earlier
     cohort if need be. Cells that become empty are removed.
     """
-    stored = store.read(USER_MONTHS)
     user_months = active_periods(events, "month", entity="user_id", time="event_time")
-    fresh = insert_new(store, USER_MONTHS, user_months)
-    before = stored.join(fresh, "user_id", "left_semi")
+    batch = store.stage(user_months, USER_MONTHS)
+    known = store.look_up(USER_MONTHS, batch, by=["user_id"])
+    fresh = store.write(USER_MONTHS, batch.rows.join(known, list(USER_MONTHS.key), "left_anti"))
+    before = known.join(fresh, "user_id", "left_semi")
     deltas = Change(before, before.unionByName(fresh)).net(_retained, RETENTION.key)
 
     by_age = Window.partitionBy("cohort_month").orderBy("month_number")
@@ -78,4 +74,4 @@ def update_cohort_retention(store: TableStore, events: DataFrame) -> None:
         .withColumn("cohort_size", F.first("retained_users").over(by_age))
         .withColumn("retention_rate", ratio("retained_users", "cohort_size"))
     )
-    store.write(RETENTION, cells, replacing=store.partitions(RETENTION))
+    restate(store, RETENTION, store.read(RETENTION), cells)

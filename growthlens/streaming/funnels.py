@@ -14,7 +14,7 @@ from growthlens.streaming.upserts import merge, upsert
 _STEPS = Table(
     "undecided_steps",
     "user_id bigint, step bigint, step_time timestamp_ntz",
-    ("user_id",),
+    ("user_id", "step", "step_time"),
     by_id_block("user_id"),
 )
 
@@ -35,7 +35,7 @@ class FunnelProgress:
     def update(self, store: TableStore, events: DataFrame) -> None:
         """Work out anew the paths of the users who have a step in this batch."""
         prune = partial(undecided_steps, funnel=self.funnel)
-        change = merge(store, _STEPS, step_events(events, self.funnel), prune, busy_keys=True)
+        change = merge(store, _STEPS, step_events(events, self.funnel), prune, by=["user_id"])
         times = [F.col(f"time_{step}").alias(name) for step, name in self.columns.items()]
         paths = non_null(user_paths(change.after, self.funnel), "time_1")
         upsert(store, self.table, paths.select("user_id", *times))

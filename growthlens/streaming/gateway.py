@@ -1,16 +1,13 @@
-"""The gateway's failure rate over a sliding window.
-
-The state is one row per window, however many notices there are. Spark's own state store holds it,
-and needs no watermark to keep it small.
-"""
+"""The gateway's failure rate over a sliding window, counting each notice once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.functions.numbers import ratio
 from growthlens.operators.authorization import AUTHORIZED, FAILED
-from growthlens.sources.store import Table, TableStore
-from growthlens.streaming.upserts import upsert
+from growthlens.operators.quality import non_null
+from growthlens.sources.store import Table, TableStore, by_month
+from growthlens.streaming.upserts import insert_new, merge
 
 GATEWAY_HEALTH = Table(
     "gateway_health",
@@ -18,34 +15,46 @@ GATEWAY_HEALTH = Table(
     "failed bigint, failure_rate double",
     ("window_start",),
 )
+# ``content`` is a hash of the notice's type and reason, which may be a long raw reply.
+_COUNTED = Table(
+    "counted_notices",
+    "transaction_id bigint, event_time timestamp_ntz, content bigint, authorized int, failed int",
+    ("transaction_id", "event_time", "content"),
+    by_month("event_time"),
+)
+
+
+def notice_facts(notices: DataFrame) -> DataFrame:
+    """What tells a notice from others, which is all but its arrival, and what it decides."""
+    kind, reason = F.col("event_type"), F.col("reason_code")
+    return non_null(notices, "event_time").select(
+        "transaction_id",
+        "event_time",
+        F.xxhash64(kind, kind.isNull(), reason, reason.isNull()).alias("content"),
+        kind.eqNullSafe(AUTHORIZED).cast("int").alias("authorized"),
+        kind.eqNullSafe(FAILED).cast("int").alias("failed"),
+    )
 
 
-def windowed_outcomes(
-    notices: DataFrame, length: str = "24 hours", slide: str = "6 hours"
-) -> DataFrame:
-    """Count a stream's notices per window of event time, for update mode. Resent ones count again.
+def _per_window(counts: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("notices", "authorized", "failed")]
+    windows = counts.groupBy("window_start", "window_end").agg(*sums)
+    return windows.withColumn("failure_rate", ratio("failed", F.expr("authorized + failed")))
+
+
+def update_gateway_health(
+    store: TableStore, facts: DataFrame, length: str = "24 hours", slide: str = "6 hours"
+) -> None:
+    """Add a batch of ``notice_facts``, unless seen before, to their windows of event time.
 
     ``failure_rate`` is the share of failures among the notices that decide something.
     """
-    kind = F.col("event_type")
-    return (
-        notices.groupBy(F.window("event_time", length, slide))
-        .agg(
-            F.count("*").alias("notices"),
-            F.count_if(kind == AUTHORIZED).alias("authorized"),
-            F.count_if(kind == FAILED).alias("failed"),
-        )
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "notices",
-            "authorized",
-            "failed",
-            ratio("failed", F.col("authorized") + F.col("failed")).alias("failure_rate"),
-        )
+    fresh = insert_new(store, _COUNTED, facts.distinct())
+    counts = fresh.withColumn("window", F.window("event_time", length, slide)).withColumns(
+        {
+            "window_start": F.col("window.start"),
+            "window_end": F.col("window.end"),
+            "notices": F.lit(1),
+        }
     )
-
-
-def update_gateway_health(store: TableStore, changed_windows: DataFrame) -> None:
-    """Store a micro-batch of ``windowed_outcomes``."""
-    upsert(store, GATEWAY_HEALTH, changed_windows)
+    merge(store, GATEWAY_HEALTH, _per_window(counts), _per_window)

@@ -7,17 +7,17 @@ safe to repeat, even if it died with some of its files in place.
 
 import json
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.periods import period_of
+from growthlens.plans.skew import hot_keys
 from growthlens.sources.files import Files
 from growthlens.sources.outputs import empty_table
 from growthlens.sources.tables import SCHEMAS
-from growthlens.streaming.upserts import unseen
 
 ROWS_PER_FILE = 2_000_000
 LATE_AFTER_HOURS = 24
@@ -39,34 +39,54 @@ class DatedTable:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def append_unseen(self, events: DataFrame) -> None:
-        """Append each of the events once, unless the table already holds it."""
-        per_date = events.groupBy(self.date_column).count().collect()
-        sizes = {value.isoformat(): rows for value, rows in per_date}
+    def append_unseen(self, events: DataFrame, sizes: Mapping[str, int]) -> None:
+        """Append each of the events once, unless the table already holds it.
+
+        ``sizes`` has the number of events of each ISO date. One shuffle, by date and lane, brings
+        an event together with its copies and its stored id, and also lays out the files.
+        """
         if not sizes:
             return
-        fresh = events.distinct()
+        rows = events.withColumn("_is_new", F.lit(True))
         folders = {f"{self.date_column}={value}" for value in sizes}
         existing = folders.intersection(self._files.names(self.path))
         if existing:
-            paths = [f"{self.path}/{name}" for name in existing]
-            stored = self.spark.read.schema("event_id bigint").parquet(*paths)
-            fresh = unseen(fresh, stored, ["event_id"])
-
-        writer = self._spread(fresh, sizes).write.mode("append").partitionBy(self.date_column)
+            reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+            stored = reader.parquet(*[f"{self.path}/{name}" for name in existing])
+            known = stored.join(events.select("event_id").distinct(), "event_id", "left_semi")
+            ids = known.select("event_id", self.date_column, F.lit(False).alias("_is_new"))
+            rows = rows.unionByName(ids, allowMissingColumns=True)
+
+        lanes = {value: math.ceil(count / ROWS_PER_FILE) for value, count in sizes.items()}
+        tasks = min(sum(lanes.values()), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        place = [self.date_column, "_lane"]
+        previous = F.lag("event_id").over(Window.partitionBy(*place).orderBy("event_id", "_is_new"))
+        fresh = (
+            rows.withColumn("_lane", self._lane(lanes))
+            .repartition(tasks, *place)
+            .withColumn("_is_copy", previous.eqNullSafe(F.col("event_id")))
+            .filter(F.col("_is_new") & ~F.col("_is_copy"))
+            .select(events.columns)
+        )
+        writer = fresh.write.mode("append").partitionBy(self.date_column)
         # Under the default attempt number, the commit would also publish a killed run's task files.
         attempt = uuid4().int % 2**31
         writer.option("mapreduce.job.application.attempt.id", attempt).parquet(self.path)
 
-    def _spread(self, events: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
-        """Give each date as many files, and so as many writers, as its number of rows calls for."""
-        files = {value: math.ceil(rows / ROWS_PER_FILE) for value, rows in sizes.items()}
-        several = json.dumps({value: count for value, count in files.items() if count > 1})
-        day = F.col(self.date_column)
-        count = F.try_element_at(F.from_json(F.lit(several), "map<string,int>"), day.cast("string"))
-        file = F.pmod(F.xxhash64("event_id"), F.coalesce(count, F.lit(1)))
-        writers = min(sum(files.values()), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        return events.repartition(writers, day, file)
+    def _lane(self, lanes: Mapping[str, int]) -> Column:
+        """An event's lane among those of its date. Each lane becomes a file."""
+        several = json.dumps({value: count for value, count in lanes.items() if count > 1})
+        day = F.col(self.date_column).cast("string")
+        count = F.try_element_at(F.from_json(F.lit(several), "map<string,int>"), day)
+        return F.pmod(F.xxhash64("event_id"), F.coalesce(count, F.lit(1)))
+
+
+def _without_storms(events: DataFrame, storms: Sequence[int]) -> DataFrame:
+    """Reduce events that were redelivered very often to one row each, before they are shuffled."""
+    if not storms:
+        return events
+    in_storm = F.col("event_id").isin(*storms)
+    return events.filter(~in_storm).union(events.filter(in_storm).distinct())
 
 
 class EventLanding:
@@ -87,12 +107,20 @@ class EventLanding:
             .when(no_user, "missing_user_id")
             .otherwise("missing_event_time")
         )
-        usable, unusable = batch.filter(~no_user & ~no_time), batch.filter(no_user | no_time)
-        self.accepted.append_unseen(usable.withColumn("event_date", period_of("event_time", "day")))
-        month = period_of("received_at", "month")
-        self.quarantine.append_unseen(
-            unusable.withColumns({"reason": reason, "received_month": month})
-        )
+        usable = ~no_user & ~no_time
+        day, month = period_of("event_time", "day"), period_of("received_at", "month")
+        folder = F.when(usable, day).otherwise(month).cast("string")
+        seen, sizes = Observation(), {True: {}, False: {}}
+        counted = batch.observe(seen, hot_keys("event_id").alias("storms"))
+        for is_usable, value, count in counted.groupBy(usable, folder).count().collect():
+            sizes[is_usable][value] = count
+        if not any(sizes.values()):
+            return
+
+        events = _without_storms(batch, seen.get["storms"])
+        self.accepted.append_unseen(events.filter(usable).withColumn("event_date", day), sizes[True])
+        unusable = events.filter(~usable).withColumns({"reason": reason, "received_month": month})
+        self.quarantine.append_unseen(unusable, sizes[False])
 
     def arrivals(self) -> DataFrame:
         """Per ``received_date``, the stored events: accepted, quarantined, and accepted late."""

@@ -13,7 +13,11 @@ STOCKOUTS = Table("stockouts", "sku string, start_date date, end_date date, days
 
 # An article's runs of sold-out days, any of which a late reading may join to the current one, and
 # its most recent run of other days, which tells whether it has been restocked since.
-_RUNS = Table("runs", "sku string, sold_out boolean, start_date date, end_date date", ("sku",))
+_RUNS = Table(
+    "runs",
+    "sku string, sold_out boolean, start_date date, end_date date",
+    ("sku", "sold_out", "start_date"),
+)
 
 
 def _merged_runs(runs: DataFrame) -> DataFrame:
@@ -34,7 +38,7 @@ def update_stockouts(store: TableStore, readings: DataFrame, min_days: int = 2)
         .withColumn("end_date", F.col("start_date"))
     )
     last_runs = (
-        merge(store, _RUNS, days, _merged_runs)
+        merge(store, _RUNS, days, _merged_runs, by=["sku"])
         .after.groupBy("sku")
         .agg(
             F.max(F.when(F.col("sold_out"), F.col("start_date"))).alias("start_date"),

@@ -85,6 +85,12 @@ def _restated(months: DataFrame) -> DataFrame:
     return authorization.with_authorization_rate(months.groupBy("merchant_id", "month").agg(*sums))
 
 
+def unbooked(store: TableStore, payments: DataFrame) -> DataFrame:
+    """The payments that ``update_merchant_monthly`` has not booked yet."""
+    booked = non_null(store.read(_LEDGER), "merchant_id")
+    return payments.join(booked, "transaction_id", "left_anti")
+
+
 def update_merchant_monthly(store: TableStore, payments: DataFrame, notices: DataFrame) -> None:
     """Apply a load of payments with a ``base_amount``, and of notices, to the monthly table.
 

@@ -29,8 +29,10 @@ UNCONFIRMED = Table(
 # One row per payment; until it has arrived, one per time slot in which it was authorized.
 _MATCHING = Table(
     "matching",
-    f"{UNCONFIRMED.schema}, confirmed boolean, earliest timestamp_ntz, latest timestamp_ntz",
-    **_BY_TRANSACTION,
+    f"{UNCONFIRMED.schema}, slot timestamp_ntz, confirmed boolean, earliest timestamp_ntz, "
+    "latest timestamp_ntz",
+    ("transaction_id", "slot"),
+    by_id_block("transaction_id"),
 )
 
 
@@ -103,5 +105,5 @@ def _match(rows: DataFrame) -> DataFrame:
 
 def update_unconfirmed(store: TableStore, rows: DataFrame) -> None:
     """List the payments not authorized by the deadline, and strike those confirmed after all."""
-    matched = merge(store, _MATCHING, rows, _match, busy_keys=True).after
+    matched = merge(store, _MATCHING, rows, _match, by=["transaction_id"]).after
     upsert(store, UNCONFIRMED, non_null(matched, "created_at"), delete=F.col("confirmed"))

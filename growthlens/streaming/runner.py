@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,19 +10,13 @@ from pyspark.sql import functions as F
 from growthlens.sources.store import TableStore
 
 
-def drain(
-    stream: DataFrame,
-    folder: str,
-    handle: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
-) -> None:
+def drain(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Handle all input that has arrived since the last run with this folder, then stop.
 
     Nothing that ``handle`` does is pushed down to the files, so narrow the stream beforehand.
     """
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handle)
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{folder}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -33,51 +28,63 @@ def drain(
 
 
 def drain_into(
-    stream: DataFrame,
-    store: TableStore,
-    update: Callable[[TableStore, DataFrame], None],
-    output_mode: str = "append",
+    stream: DataFrame, store: TableStore, update: Callable[[TableStore, DataFrame], None]
 ) -> None:
     """``drain`` into a store. A micro-batch that Spark replays after a crash is applied once."""
 
     def handle(rows: DataFrame, batch: int) -> None:
         if batch == store.last_batch + 1:
             store.apply(batch, update, rows)
-        elif batch == store.last_batch:
-            # A streaming aggregate saves its state only while its rows are computed.
-            rows.write.format("noop").mode("append").save()
-        else:
+        elif batch != store.last_batch:
             raise RuntimeError(
                 f"the checkpoint in {store.folder} is at batch {batch}, but its tables are at "
                 f"{store.last_batch}; restore both together, or start over in a new folder"
             )
 
-    drain(stream, store.folder, handle, output_mode)
+    drain(stream, store.folder, handle)
+
+
+class Source(NamedTuple):
+    """An input of loads, which are cut by its ``time`` column.
 
+    If that is not the time of arrival, a row can turn up after its load was closed. ``missed``
+    then picks, from rows of closed loads, those that the store has not seen.
+    """
+
+    rows: DataFrame
+    time: str
+    missed: Callable[[TableStore, DataFrame], DataFrame] | None = None
 
-def _arrived(rows: DataFrame, arrival: str, since: date | None, until: date | None) -> DataFrame:
-    """The rows of one load. Those without an arrival time belong to the open-ended one."""
-    time = F.col(arrival)
-    if since is not None:
-        rows = rows.filter(time.isNull() | (time >= since))
-    return rows if until is None else rows.filter(time < until)
+    def between(self, since: date | None, until: date | None) -> DataFrame:
+        """The rows of one load. Those without a time belong to the open-ended one."""
+        rows, time = self.rows, F.col(self.time)
+        if since is not None:
+            rows = rows.filter(time.isNull() | (time >= since))
+        return rows if until is None else rows.filter(time < until)
 
 
 def apply_loads(
-    sources: Sequence[tuple[DataFrame, str]],
+    sources: Sequence[Source],
     cutoffs: Sequence[date],
     store: TableStore,
     update: Callable[..., None],
 ) -> None:
-    """Apply what arrived before each cutoff, and then the rest, as one load each.
+    """Apply what lies before each cutoff, and then the rest, as one load each.
 
-    ``sources`` are the update's inputs, each with its column of arrival times. A cutoff closes the
-    time before it, so a later run starts after the last one committed. The rest is still open and
-    is applied by every run, which ``update`` must bear: rows that it has seen change nothing.
+    ``sources`` are the update's inputs. A cutoff closes the time before it, so a later run starts
+    after the last one committed. The rest is still open and is applied by every run, together with
+    what earlier runs missed. ``update`` must bear that: rows that it has seen change nothing.
     """
-    closed = date.fromisoformat(store.bookmark) if store.bookmark else None
+    closed = closed_earlier = date.fromisoformat(store.bookmark) if store.bookmark else None
+
+    def load(source: Source, cutoff: date | None) -> DataFrame:
+        rows = source.between(closed, cutoff)
+        if cutoff is None and closed_earlier and source.missed:
+            return rows.unionByName(source.missed(store, source.between(None, closed_earlier)))
+        return rows
+
     pending = sorted({cutoff for cutoff in cutoffs if closed is None or cutoff > closed})
     for cutoff in [*pending, None]:
-        load = [_arrived(rows, arrival, closed, cutoff) for rows, arrival in sources]
+        inputs = [load(source, cutoff) for source in sources]
         closed = cutoff or closed
-        store.apply(store.last_batch + 1, update, *load, bookmark=str(closed or ""))
+        store.apply(store.last_batch + 1, update, *inputs, bookmark=str(closed or ""))

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from growthlens.operators.runs import merge_runs
 from growthlens.operators.sessions import SESSION_GAP, session_pieces
 from growthlens.sources.store import Table, TableStore, by_month
-from growthlens.streaming.upserts import merge
+from growthlens.streaming.upserts import restate
+
+_AFTER_ALL_MONTHS = 10**8
 
 SESSIONS = Table(
     "sessions",
     "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, event_count bigint",
-    ("user_id",),
+    ("user_id", "session_start"),
     by_month("session_end"),
 )
 
@@ -27,5 +29,12 @@ def update_sessions(store: TableStore, events: DataFrame, gap: timedelta = SESSI
     def combine(spans: DataFrame) -> DataFrame:
         return merge_runs(spans, ["user_id"], "session_start", "session_end", gap, ["event_count"])
 
+    pieces = session_pieces(events, gap).drop("slot")
+    if not store.holds(SESSIONS):
+        store.write(SESSIONS, combine(pieces))
+        return
     reach = by_month(f"session_start - make_dt_interval(0, 0, 0, {gap.total_seconds()})")
-    merge(store, SESSIONS, session_pieces(events, gap).drop("slot"), combine, onward_from=reach)
+    batch = store.stage(pieces, SESSIONS, reach.number)
+    onward = range(min(batch.partitions, default=_AFTER_ALL_MONTHS), _AFTER_ALL_MONTHS)
+    before = store.look_up(SESSIONS, batch._replace(partitions=onward), by=["user_id"])
+    restate(store, SESSIONS, before, combine(before.unionByName(batch.rows)))

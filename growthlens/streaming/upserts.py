@@ -1,8 +1,4 @@
-"""Row-level changes to the tables of a ``TableStore``.
-
-A batch's keys are matched against the touched partitions with semi and anti joins. While the batch
-is small, Spark broadcasts those keys and the stored rows are never shuffled.
-"""
+"""Row-level changes to the tables of a ``TableStore``. Each writes only the rows that it changes."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -11,15 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.functions.numbers import total
-from growthlens.sources.store import Partitioning, Table, TableStore
-
-# A partition that has been appended to this often is rewritten as one, to keep files large.
-MAX_APPENDS = 16
+from growthlens.sources.store import Table, TableStore
 
 
 @dataclass(frozen=True)
 class Change:
-    """The rows of the keys that a batch touched, before and after it."""
+    """Some rows of a table as they were before a batch, and what stands in their place now."""
 
     before: DataFrame
     after: DataFrame
@@ -38,25 +31,29 @@ def _sum_by(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(*sums)
 
 
-def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not stored yet.
+def insert_new(store: TableStore, table: Table, rows: DataFrame) -> DataFrame:
+    """Add those of the rows, one per key, that are not stored yet, and return them."""
+    if store.holds(table):
+        batch = store.stage(rows, table)
+        rows = batch.rows.join(store.look_up(table, batch), list(table.key), "left_anti")
+    return store.write(table, rows)
 
-    An anti join can't broadcast its left side, so the stored keys are narrowed to the batch first.
-    """
-    known = stored.select(*key).join(rows.select(*key), list(key), "left_semi")
-    return rows.join(known, list(key), "left_anti")
 
+def restate(
+    store: TableStore, table: Table, before: DataFrame, after: DataFrame, whole: bool = False
+) -> Change:
+    """Put rows in the place of some stored ones, writing only those that differ.
 
-def insert_new(store: TableStore, table: Table, rows: DataFrame) -> DataFrame:
-    """Append those of the rows, one per key, that are not stored yet, and return them."""
-    appends = store.partitions(table)
-    if not appends:
-        return store.write(table, rows)
-    crowded = [name for name, count in appends.items() if count >= MAX_APPENDS]
-    if crowded:
-        store.write(table, store.read(table, crowded), replacing=crowded)
-    rows, touched = store.stage(rows, table.partitioning)
-    return store.write(table, unseen(rows, store.read(table, touched), table.key))
+    Returns the rows that differ, or with ``whole`` all of both sides.
+    """
+    sides = before.withColumn("_side", F.lit(-1)).union(
+        table.conform(after).withColumn("_side", F.lit(1))
+    )
+    side = F.col("_side")
+    compared = sides.groupBy(*before.columns).agg(F.sum(side).alias("_side"))
+    compared = store.stage(compared if whole else compared.filter(side != 0), table).rows
+    store.write(table, compared.filter(side > 0), replaced=compared.filter(side < 0))
+    return Change(*(compared.filter(holds).drop("_side") for holds in (side <= 0, side >= 0)))
 
 
 def upsert(store: TableStore, table: Table, rows: DataFrame, delete: Column | None = None) -> None:
@@ -64,13 +61,12 @@ def upsert(store: TableStore, table: Table, rows: DataFrame, delete: Column | No
 
     A row for which ``delete`` is true only removes the stored one.
     """
-    touched, untouched = [], None
-    if store.partitions(table):
-        rows, touched = store.stage(rows, table.partitioning)
-        untouched = store.read(table, touched).join(rows, list(table.key), "left_anti")
-    if delete is not None:
-        rows = rows.filter(~delete.eqNullSafe(True))
-    store.write(table, rows, replacing=touched, kept=untouched)
+    stays = F.lit(True) if delete is None else ~delete.eqNullSafe(True)
+    if store.holds(table):
+        batch = store.stage(rows, table)
+        restate(store, table, store.look_up(table, batch), batch.rows.filter(stays))
+    else:
+        store.write(table, rows.filter(stays))
 
 
 def merge(
@@ -78,32 +74,21 @@ def merge(
     table: Table,
     rows: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
-    *,
-    onward_from: Partitioning | None = None,
-    busy_keys: bool = False,
+    by: Sequence[str] = (),
 ) -> Change:
     """For each key among the rows, store what ``combine`` makes of its stored and new rows.
 
-    Stored rows are looked for in the partitions of the new ones. If a key's rows lie in several
-    partitions, ``onward_from`` numbers the earliest one that a new row can affect. ``busy_keys``
-    is for tables in which the rows of one key are not bounded by the calendar.
+    ``by`` names leading columns of the key, where whole groups of rows are combined. The change
+    then holds all rows of the touched groups, and otherwise only those that differ.
     """
-    if not store.partitions(table):
+    if not store.holds(table):
         return Change(before=store.read(table), after=store.write(table, combine(rows)))
-    rows, touched = store.stage(rows, onward_from or table.partitioning)
-    if onward_from and touched:
-        earliest = min(map(int, touched))
-        touched = [name for name in store.partitions(table) if int(name) >= earliest]
-    key = list(table.key)
-    keys = rows.select(key)
-    if busy_keys:
-        # Between two plain scans, adaptive execution can split a join's oversized partition.
-        keys, _ = store.stage(keys.distinct(), table.partitioning)
-
-    stored = store.read(table, touched)
-    before, untouched = stored.join(keys, key, "left_semi"), stored.join(keys, key, "left_anti")
-    combined = combine(before.unionByName(rows))
-    return Change(before, after=store.write(table, combined, replacing=touched, kept=untouched))
+    batch = store.stage(rows, table)
+    # Between two plain scans, adaptive execution can split a join's oversized group.
+    wanted = store.stage(batch.rows.select(*by).distinct(), table) if by else batch
+    before = store.look_up(table, wanted, by)
+    after = combine(before.unionByName(batch.rows, allowMissingColumns=True))
+    return restate(store, table, before, after, whole=bool(by))
 
 
 def accumulate(store: TableStore, table: Table, deltas: DataFrame) -> None:

@@ -1,11 +1,12 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from growthlens.sources.store import Table, TableStore, by_id_block
 from growthlens.streaming import upserts
-from growthlens.streaming.runner import apply_loads
+from growthlens.streaming.runner import Source, apply_loads
 from growthlens.streaming.sessions import SESSIONS, update_sessions
 from tests.support import assert_rows, at, day, rows_of
 
@@ -28,12 +29,16 @@ def send(frame):
     return apply
 
 
-def test_upsert_replaces_deletes_and_leaves_other_partitions_alone(store, send):
+def rows_on_disk(folder: Path) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
+
+
+def test_upsert_replaces_deletes_and_writes_only_the_changes(store, send, tmp_path):
     send(store, upserts.upsert, [(1, 5), (2, 5), (3, 5), (20, 5)])
-    other_files = store.read(STOCK, ["2"]).inputFiles()
-    send(store, upserts.upsert, [(1, None), (2, 0), (4, 7)], delete=F.col("units") == 0)
+    send(store, upserts.upsert, [(1, None), (2, 0), (3, 5), (4, 7)], delete=F.col("units") == 0)
     assert_rows(store.read(STOCK), [(1, None), (3, 5), (4, 7), (20, 5)])
-    assert store.read(STOCK, ["2"]).inputFiles() == other_files
+    # Besides the first four rows: rows 1 and 4, and markers for rows 1 and 2.
+    assert rows_on_disk(tmp_path) == 8
 
 
 @pytest.mark.parametrize("change", [upserts.upsert, upserts.accumulate, upserts.insert_new])
@@ -43,12 +48,22 @@ def test_an_empty_batch_changes_nothing(store, send, change):
     assert_rows(store.read(STOCK), [(1, 5)])
 
 
-def test_appends_skip_known_keys_and_are_compacted(store, send, monkeypatch):
-    monkeypatch.setattr(upserts, "MAX_APPENDS", 2)
-    for key in range(1, 4):
+def test_appends_skip_known_keys_and_are_compacted(store, send):
+    for key in range(1, 5):
         send(store, upserts.insert_new, [(0, key), (key, key)])
-    assert_rows(store.read(STOCK), [(0, 1), (1, 1), (2, 2), (3, 3)])
-    assert store.partitions(STOCK) == {"0": 2}
+    assert_rows(store.read(STOCK), [(0, 1), (1, 1), (2, 2), (3, 3), (4, 4)])
+    assert len(store.read(STOCK).inputFiles()) == 1
+
+
+def test_small_changes_are_merged_without_rewriting_the_bulk(spark, store, send, tmp_path):
+    send(store, upserts.upsert, [(key, 1) for key in range(200)])
+    bulk = set(store.read(STOCK).inputFiles())
+    for units in (2, 0, 3, 0):
+        run = TableStore(spark, store.folder)
+        send(run, upserts.upsert, [(0, units), (1, units + 1)], delete=F.col("units") == 0)
+    assert_rows(run.read(STOCK), [(key, 1) for key in range(1, 200)])
+    assert bulk <= set(run.read(STOCK).inputFiles())
+    assert rows_on_disk(tmp_path) < 220
 
 
 def test_a_failed_batch_is_invisible_and_its_files_are_reported(spark, store, send):
@@ -77,9 +92,9 @@ def test_a_run_deletes_only_what_it_wrote_itself(spark, store, send, tmp_path):
     send(store, upserts.accumulate, [(1, 1)])
     (from_earlier_run,) = (tmp_path / "stock").iterdir()
     later_run = TableStore(spark, store.folder)
-    for _ in range(3):
+    for _ in range(4):
         send(later_run, upserts.accumulate, [(1, 1)])
-    assert_rows(later_run.read(STOCK), [(1, 4)])
+    assert_rows(later_run.read(STOCK), [(1, 5)])
     assert from_earlier_run in map(Path, later_run.unused_folders())
     assert len(list((tmp_path / "stock").iterdir())) == 3
     assert not list((tmp_path / "staging").iterdir())
@@ -97,12 +112,13 @@ def test_a_late_event_bridges_sessions_stored_in_different_months(frame, store):
             (1, at("2025-12-31 23:45"), at("2026-01-01 00:45"), 3),
         ],
     )
-    assert set(store.partitions(SESSIONS)) == {"202506", "202601"}
+    # Three sessions at first, then two markers and the session that replaces them.
+    assert rows_on_disk(Path(store.folder)) == 6
 
 
 def test_closed_loads_are_applied_once_and_the_open_one_by_every_run(frame, store):
     arrivals = [(1, "2025-12-31"), (2, "2026-01-01"), (3, "2026-02-01"), (4, None)]
-    sources = [(frame("id int, arrived date", arrivals), "arrived")]
+    sources = [Source(frame("id int, arrived date", arrivals), "arrived")]
     loads = []
 
     def record(_, rows):

@@ -160,8 +160,8 @@ def test_ingest_lands_each_event_once_despite_a_crash(spark, tmp_path):
 
     append = DatedTable.append_unseen
 
-    def append_and_fail(table, events):
-        append(table, events)
+    def append_and_fail(table, events, sizes):
+        append(table, events, sizes)
         raise PowerCut
 
     with pytest.MonkeyPatch.context() as patch:
@@ -193,7 +193,7 @@ def test_ingest_does_not_publish_what_a_killed_run_left_behind(spark, frame, tmp
     pq.write_table(arrow_table("event_id bigint", [(1,)]), leftover / "part-0.parquet")
 
     table = DatedTable(spark, str(tmp_path), "event_id bigint", "day")
-    table.append_unseen(frame(schema, [(1, "2026-01-01")]))
+    table.append_unseen(frame(schema, [(1, "2026-01-01")]), {"2026-01-01": 1})
     assert_rows(table.read(), [(1, day("2026-01-01"))])
 
 
@@ -201,7 +201,8 @@ def test_a_large_date_is_written_by_several_tasks(spark, frame, tmp_path, monkey
     monkeypatch.setattr(ingest, "ROWS_PER_FILE", 10)
     events = [(key, "2026-01-01" if key < 100 else "2026-01-02") for key in range(105)]
     table = DatedTable(spark, str(tmp_path), "event_id bigint", "day")
-    table.append_unseen(frame("event_id bigint, day date", events))
+    sizes = {"2026-01-01": 100, "2026-01-02": 5}
+    table.append_unseen(frame("event_id bigint, day date", events), sizes)
     assert len(list(tmp_path.glob("day=2026-01-01/part-*"))) > 2
     assert len(list(tmp_path.glob("day=2026-01-02/part-*"))) == 1
     assert table.read().count() == len(events)
