@@ -106,8 +106,11 @@ def subscription_survival(
     return churn.survival_curve(terms, cutoff, by=["plan_name"])
 
 
-def trial_conversion(spark: SparkSession, data_dir: str, *, days: int = 60) -> DataFrame:
-    """Per month of their first trial, the new customers who went on to pay, and how soon."""
+def trial_conversion(spark: SparkSession, data_dir: str, *, days: int | None = None) -> DataFrame:
+    """Per month of their first trial, the new customers who went on to pay, and how soon.
+
+    A customer counts however long they waited, unless ``days`` sets a limit.
+    """
     terms = read_table(spark, data_dir, "subscriptions")
     is_trial, is_paid = F.col("plan_name") == "trial", F.col("mrr") > 0
     return churn.trial_conversion(terms, is_trial, is_paid, days, entity="account_id")

@@ -1,4 +1,4 @@
--- Accounts whose first paid term starts within 60 days of their first trial, and not before it.
+-- Accounts whose first paid term starts with or after their first trial.
 WITH terms AS (
     SELECT * FROM subscriptions
     WHERE account_id IS NOT NULL AND coalesce(end_date, start_date) >= start_date
@@ -15,9 +15,9 @@ waits AS (
 SELECT
     date_trunc('month', began)::DATE AS trial_month,
     count(*) AS trials,
-    count(*) FILTER (days <= 60) AS converted,
+    count(days) AS converted,
     converted / trials AS conversion_rate,
-    avg(days) FILTER (days <= 60) AS avg_days_to_convert
+    avg(days) AS avg_days_to_convert
 FROM waits
 WHERE ifnull(days >= 0, true)
 GROUP BY trial_month

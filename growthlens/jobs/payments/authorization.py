@@ -9,12 +9,7 @@ from growthlens.models.authorization import predict_authorization
 from growthlens.models.evaluation import classifier_quality
 from growthlens.operators import authorization
 from growthlens.operators.authorization import unique_payments
-from growthlens.operators.currency import (
-    carry_rates_forward,
-    checked_rates,
-    conversion_gaps,
-    convert_currency,
-)
+from growthlens.operators.currency import checked_rates, conversion_gaps, convert_currency
 from growthlens.operators.quality import non_null
 from growthlens.sources.outputs import run_folder, write_table
 from growthlens.sources.tables import read_table
@@ -43,6 +38,18 @@ def payment_final_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return authorization.final_status(notices).drop("authorized_time")
 
 
+def payment_status_history(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
+    """Each transaction's statuses with their periods of validity, to report as of any moment.
+
+    Writes ``status_history``.
+    """
+    folder = out_dir or run_folder(spark, "payment_status_history")
+    history = authorization.status_history(read_table(spark, data_dir, "payment_events"))
+    return write_table(history, f"{folder}/status_history")
+
+
 def currency_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment in euros at the rate of its creation date; null shows a missing rate.
 
@@ -56,10 +63,13 @@ def currency_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unconverted_volume(spark: SparkSession, data_dir: str, *, max_age_days: int = 7) -> DataFrame:
-    """The payments that euro totals miss for want of a rate, valued at the last rate before."""
-    stand_ins = carry_rates_forward(read_table(spark, data_dir, "fx_rates"), max_age_days)
-    gaps = conversion_gaps(_deliveries_in_euros(spark, data_dir), checked_rates(stand_ins))
+def unconverted_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments that euro totals miss for want of a rate, valued at the last rate before.
+
+    That rate may be of any age; ``max_rate_age_days`` shows how far to trust an estimate.
+    """
+    rates = checked_rates(read_table(spark, data_dir, "fx_rates"))
+    gaps = conversion_gaps(convert_currency(read_table(spark, data_dir, "payments"), rates), rates)
     return as_report(gaps, estimated_base_amount="estimated_eur")
 
 

@@ -1,9 +1,9 @@
--- Payments without a rate for their day, valued at the latest rate of the seven days before.
+-- Payments without a rate for their day, valued at the latest rate before it.
 WITH quoted AS (
     SELECT p.*, max(rate_date) AS quoted_on, arg_max(rate_to_eur, rate_date) AS rate
     FROM payments AS p
     LEFT JOIN fx_rates AS fx
-        ON fx.currency = p.currency AND created_at::DATE - rate_date BETWEEN 0 AND 7
+        ON fx.currency = p.currency AND rate_date <= created_at::DATE
     WHERE amount IS NOT NULL AND p.currency IS DISTINCT FROM 'EUR'
     GROUP BY ALL
 )
@@ -13,7 +13,8 @@ SELECT
     count(*) AS payments,
     sum(quoted.amount)::DOUBLE AS amount,
     count(rate) AS estimated_payments,
-    ifnull(sum(quoted.amount::DECIMAL(26, 2) * rate), 0)::DOUBLE AS estimated_eur
+    ifnull(sum(quoted.amount::DECIMAL(26, 2) * rate), 0)::DOUBLE AS estimated_eur,
+    max(created_at::DATE - quoted_on) AS max_rate_age_days
 FROM quoted
 WHERE ifnull(quoted_on < created_at::DATE, true)
 GROUP BY month, currency

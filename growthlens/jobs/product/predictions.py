@@ -72,9 +72,9 @@ def dau_forecast(
 def sharing_effect_estimate(spark: SparkSession, data_dir: str, *, days: int = 28) -> DataFrame:
     """The active days that a first file share adds, against similar users who had not shared.
 
-    One row per tenure at the time of the share and one for all, each with a 95% interval. Unlike
-    ``sessions_before_after``, it allows for engaged users being likelier to share in the first
-    place.
+    One row per tenure at the time of the share and one for all, with a 95% interval wherever the
+    matches show a spread. Unlike ``sessions_before_after``, it allows for engaged users being
+    likelier to share in the first place.
     """
     events = read_table(spark, data_dir, "user_events")
     return first_action_effect(events, read_table(spark, data_dir, "app_users"), FILE_SHARED, days)

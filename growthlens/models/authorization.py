@@ -1,9 +1,10 @@
 """The chance that a payment ends up authorized, from what is known when it is created.
 
-A logistic model covers the payment itself. Merchants are too many to be its features, so each gets
-an offset in log odds from what the model leaves unexplained in its history.
+A logistic model covers the amount. Payment methods and merchants may be too many to be its features,
+so each gets an offset in log odds from what is left unexplained in its history.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,37 +12,59 @@ from pyspark.sql import functions as F
 
 from growthlens.models.glm import LinearModel, fit_glm, logistic
 from growthlens.operators.quality import non_null
-from growthlens.plans.lineage import materialize, materialize_observing
+from growthlens.plans.lineage import Scratch, materialize
 from growthlens.plans.skew import hot_keys, salted_join
 
-# A payment method gets a weight of its own from this share of the payments, so at most 100 do.
-_MIN_METHOD_SHARE = 0.01
-
 # The evidence at which an offset is trusted by half; about 35 payments at an 80% rate.
 _PRIOR_EVIDENCE = 5.0
 
+# A method's offset is refined this often, since methods can differ by more than one step covers.
+_METHOD_STEPS = 3
+
 
-def _features(history: DataFrame) -> dict[str, Column]:
-    enough = F.col("count") >= history.agg(F.count("*") * _MIN_METHOD_SHARE).scalar()
-    common = non_null(history, "payment_method").groupBy("payment_method").count().filter(enough)
-    methods = sorted(row.payment_method for row in common.collect())
+def _features() -> dict[str, Column]:
     return {
         "amount": F.log1p(F.greatest(F.col("base_amount").cast("double"), F.lit(0.0))),
         "amount_unknown": F.col("base_amount").isNull(),
-        **{f"method={name}": F.col("payment_method").eqNullSafe(name) for name in methods},
     }
 
 
-def _merchant_offsets(history: DataFrame, merchants: DataFrame, model: LinearModel) -> DataFrame:
-    """One ``offset`` per merchant, which leans on that of its tier while its history is short."""
-    expected = logistic(model.score())
+def _record(log_odds: Column) -> list[Column]:
+    """Aggregates: the ``surplus`` of authorizations over those expected, and its ``evidence``."""
+    expected = logistic(log_odds)
+    terms = {
+        "surplus": F.col("is_authorized").cast("int") - expected,
+        "evidence": expected * (1 - expected),
+    }
     # Decimal sums don't depend on the order of the rows.
-    surplus = F.sum((F.col("is_authorized").cast("int") - expected).cast("decimal(8,6)"))
-    evidence = F.sum((expected * (1 - expected)).cast("decimal(8,6)"))
-    records = materialize(
+    return [F.sum(v.cast("decimal(14,12)")).cast("double").alias(name) for name, v in terms.items()]
+
+
+def _with_method_offsets(
+    examples: DataFrame, is_history: Column, model: LinearModel, hot: Sequence, scratch: Scratch
+) -> DataFrame:
+    """Add the ``method_offset``, found by Newton steps and shrunk towards 0 for a rare method."""
+    offset = F.col("method_offset")
+    step = (F.col("surplus") - _PRIOR_EVIDENCE * offset) / (F.col("evidence") + _PRIOR_EVIDENCE)
+    rows = examples.withColumn("method_offset", F.lit(0.0))
+    for _ in range(_METHOD_STEPS):
+        records = rows.filter(is_history).groupBy("method", offset)
+        records = records.agg(*_record(model.score() + offset))
+        # Far from the solution a full step overshoots, and asinh shortens only the long ones.
+        offsets = records.select("method", (offset + F.asinh(step)).alias("method_offset"))
+        rows = salted_join(examples, scratch.store(offsets), "method", hot, "transaction_id", "left")
+        rows = rows.fillna(0.0, "method_offset")
+    return rows
+
+
+def _merchant_offsets(
+    history: DataFrame, merchants: DataFrame, log_odds: Column, scratch: Scratch
+) -> DataFrame:
+    """One ``offset`` per merchant, which leans on that of its tier while its history is short."""
+    records = scratch.store(
         non_null(history, "merchant_id")
         .groupBy("merchant_id")
-        .agg(surplus.cast("double").alias("surplus"), evidence.cast("double").alias("evidence"))
+        .agg(*_record(log_odds))
         .join(merchants.select("merchant_id", "tier"), "merchant_id", "full")
     )
 
@@ -54,7 +77,7 @@ def _merchant_offsets(history: DataFrame, merchants: DataFrame, model: LinearMod
         .groupBy("tier")
         .agg(F.avg(offset(F.lit(0.0)).cast("decimal(18,6)")).cast("double").alias("usual"))
     )
-    return records.join(materialize(tiers), "tier", "left").select(
+    return records.join(scratch.store(tiers), "tier", "left").select(
         "merchant_id", offset(F.zeroifnull("usual")).alias("offset")
     )
 
@@ -65,18 +88,22 @@ def predict_authorization(payments: DataFrame, merchants: DataFrame, cutoff: dat
     ``payments`` has one row per transaction, with its ``base_amount`` and ``is_authorized``. Only
     the outcomes of payments created before the cutoff are learned from.
     """
-    facts = ["merchant_id", "created_at", "payment_method", "base_amount", "is_authorized"]
+    facts = ["transaction_id", "merchant_id", "created_at", "base_amount", "is_authorized"]
+    # Hashed, a missing method is a method like any other.
+    method = F.xxhash64("payment_method").alias("method")
     is_scored = F.col("created_at") >= cutoff
-    examples, seen = materialize_observing(
-        non_null(payments, "created_at").select("transaction_id", *facts),
-        hot=hot_keys(F.when(is_scored, F.col("merchant_id"))),
-    )
-    history = examples.filter(~is_scored)
-    model = fit_glm(history, _features(history), F.col("is_authorized"), "binomial")
-
-    offsets = _merchant_offsets(history, merchants, model)
-    scored = salted_join(
-        examples.filter(is_scored), offsets, "merchant_id", seen["hot"], "transaction_id", "left"
-    )
-    probability = logistic(model.score() + F.zeroifnull("offset")).alias("probability")
-    return materialize(scored.select("transaction_id", "is_authorized", probability))
+    with Scratch(payments.sparkSession) as scratch:
+        examples, hot = scratch.store_observing(
+            non_null(payments, "created_at").select(*facts, method),
+            merchants=hot_keys(F.when(is_scored, F.col("merchant_id"))),
+            methods=hot_keys("method"),
+        )
+        model = fit_glm(examples.filter(~is_scored), _features(), F.col("is_authorized"), "binomial")
+        examples = _with_method_offsets(examples, ~is_scored, model, hot["methods"], scratch)
+        log_odds = model.score() + F.col("method_offset")
+
+        offsets = _merchant_offsets(examples.filter(~is_scored), merchants, log_odds, scratch)
+        scored = examples.filter(is_scored)
+        scored = salted_join(scored, offsets, "merchant_id", hot["merchants"], "transaction_id", "left")
+        probability = logistic(log_odds + F.zeroifnull("offset")).alias("probability")
+        return materialize(scored.select("transaction_id", "is_authorized", probability))

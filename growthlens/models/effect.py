@@ -20,8 +20,9 @@ from growthlens.operators.quality import non_null
 
 # A user has many comparison days, so the standard error is taken over random groups of users.
 _USER_GROUPS = 100
-_MIN_MATCHES_FOR_ERROR = 10
-_Z_95 = 1.96
+
+# The 97.5% points of Student's t with 1 to 9 degrees of freedom.
+_T_POINTS = [12.706, 4.303, 3.182, 2.776, 2.571, 2.447, 2.365, 2.306, 2.262]
 
 _STRATUM = ("tenure", "month", "experience", "habit", "busyness")
 
@@ -36,11 +37,23 @@ def _tenure(days: Column) -> Column:
     )
 
 
+def _t_point(freedom: Column) -> Column:
+    beyond_table = 1.96 + 2.37 / freedom + 3.1 / freedom**2
+    return F.coalesce(F.get(F.lit(_T_POINTS), freedom.cast("int") - 1), beyond_table)
+
+
+def _last_day(events: DataFrame) -> Column:
+    """The day on which the log ends. An event stamped after its arrival can't move it."""
+    if "received_at" in events.columns:
+        events = events.filter(F.col("event_time") <= F.col("received_at"))
+    return events.agg(F.max("event_time").cast("date")).scalar()
+
+
 def _candidate_days(events: DataFrame, users: DataFrame, action: str, days: int) -> DataFrame:
     """Each user's active days up to the one on which they first ``acted``, with their stratum.
 
     ``before`` and ``after`` count the active days around it, and ``unexposed`` is the share of the
-    follow-up before the user's first action. Days without a whole follow-up are left out.
+    follow-up before the user's first action. A day is ``followed`` if all of that is in the log.
     """
     dated = non_null(events, "user_id", "event_time")
     is_action, today = F.col("event_type").eqNullSafe(action), F.col("day_number")
@@ -60,7 +73,9 @@ def _candidate_days(events: DataFrame, users: DataFrame, action: str, days: int)
         )
         .withColumn("unexposed", F.least(F.col("days_to_action") / days, F.lit(1.0)))
         .filter(F.col("unexposed") >= 0)
-        .filter(F.date_add("day", days) <= dated.agg(F.max("event_time").cast("date")).scalar())
+        .withColumn("days_left", F.datediff(_last_day(dated), "day"))
+        .filter(F.col("days_left") >= 0)
+        .withColumn("followed", F.col("days_left") >= days)
         .join(users.select("user_id", "signup_date"), "user_id", "left")
         .withColumns(
             {
@@ -79,15 +94,17 @@ def _matched_cells(candidates: DataFrame) -> DataFrame:
 
     ``weight`` makes a stratum's others count as much as its actors, and ``expected`` is their mean.
     """
-    acted, stratum = F.col("acted"), Window.partitionBy(*_STRATUM)
+    followed, stratum = F.col("followed"), Window.partitionBy(*_STRATUM)
+    acted, waited = followed & F.col("acted"), followed & ~F.col("acted")
     group = F.pmod(F.xxhash64("user_id"), F.lit(_USER_GROUPS)).alias("group")
     cells = candidates.groupBy(*_STRATUM, group).agg(
         F.count_if(acted).alias("actors"),
-        F.count_if(~acted).alias("others"),
-        F.sum("unexposed").alias("unexposed"),
+        F.count_if(waited).alias("others"),
+        F.count_if(~followed & F.col("acted")).alias("too_recent"),
+        total(F.when(followed, F.col("unexposed"))).alias("unexposed"),
         *[
             total(F.when(belongs, F.col(time))).alias(f"{side}_{time}")
-            for side, belongs in (("actors", acted), ("others", ~acted))
+            for side, belongs in (("actors", acted), ("others", waited))
             for time in ("before", "after")
         ],
     )
@@ -105,6 +122,7 @@ def _per_user_group(cells: DataFrame) -> DataFrame:
     sums = {
         "actors": F.col("actors"),
         "others": F.col("others"),
+        "too_recent": F.col("too_recent"),
         "all_actors_after": F.col("actors_after"),
         "all_others_after": F.col("others_after"),
         "all_unexposed": F.col("unexposed"),
@@ -135,6 +153,10 @@ def first_action_effect(
     One row per ``tenure`` at the time of the action, and one for ``"all"``. It also shows the means
     of both sides before and after, which reveal how well they match, and the ``naive_difference``
     that the same comparison would report without matching.
+
+    Users who first acted within ``days`` of the log's end can't be judged yet, and are counted as
+    ``too_recent_first_timers``. The interval widens by Student's t where matches are few, and is
+    null only if they all fall into one group of users, which leaves no spread to measure.
     """
 
     def mean(name: str, per: str = "matched") -> Column:
@@ -143,7 +165,9 @@ def first_action_effect(
     naive = mean("all_actors_after", "actors") - mean("all_others_after", "others")
     effect = mean("gain", "unexposed")
     spread = ratio(F.sqrt(F.sum(F.col("deviation") ** 2)), F.sum("unexposed"))
-    error = F.when(F.sum("matched") >= _MIN_MATCHES_FOR_ERROR, spread)
+    groups = F.count_if(F.col("matched") > 0)
+    freedom = F.when(groups > 1, groups - 1)
+    error = spread * F.sqrt(groups / freedom)
     figures = {
         "active_days_before": mean("actors_before"),
         "comparison_days_before": mean("others_before"),
@@ -152,17 +176,18 @@ def first_action_effect(
         "naive_difference": ratio(naive, mean("all_unexposed", "others")),
         "effect": effect,
         "standard_error": error,
-        "effect_low": effect - _Z_95 * error,
-        "effect_high": effect + _Z_95 * error,
+        "effect_low": effect - _t_point(freedom) * error,
+        "effect_high": effect + _t_point(freedom) * error,
     }
     return (
         _per_user_group(_matched_cells(_candidate_days(events, users, action, days)))
         .groupBy("tenure")
         .agg(
             F.sum("actors").alias("first_timers"),
+            F.sum("too_recent").alias("too_recent_first_timers"),
             F.sum("matched").alias("matched_first_timers"),
             F.sum("compared").alias("comparisons"),
             *[F.round(value, 6).alias(name) for name, value in figures.items()],
         )
-        .filter(F.col("first_timers") > 0)
+        .filter(F.col("first_timers") + F.col("too_recent_first_timers") > 0)
     )

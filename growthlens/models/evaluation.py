@@ -1,42 +1,47 @@
 """How well predictions matched what happened. Each function returns one row."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.numbers import ratio, total
 from growthlens.plans.ordering import with_position
 from growthlens.plans.windows import whole_summary
 
-_SCORE_BINS = 10_000
+_SCORE_RANGES = 10_000
 
 
 def classifier_quality(scored: DataFrame, probability: str, outcome: str) -> DataFrame:
     """``examples``, ``mean_probability``, ``true_share``, ``brier_score`` and ``auc``.
 
-    The area under the ROC curve comes from a histogram of the probabilities, so nothing is sorted.
-    Probabilities within a ten-thousandth of each other may count as tied.
+    The area under the ROC curve is exact, with ties counting half. Probabilities are ranked within
+    narrow ranges, and only the totals of the ranges meet in one task.
     """
     chance, happened = F.col(probability), F.col(outcome).cast("int")
     positives, negatives = F.col("positives"), F.col("examples") - F.col("positives")
-    upward = whole_summary().orderBy("bin")
-    bins = (
-        scored.groupBy(F.floor(chance * _SCORE_BINS).alias("bin"))
+    sums = [F.sum(name).alias(name) for name in ("examples", "positives", "expected", "squared_error")]
+    in_range = Window.partitionBy("range").orderBy(chance)
+    ranges = (
+        scored.groupBy(chance)
         .agg(
             F.count("*").alias("examples"),
             F.sum(happened).cast("double").alias("positives"),
             F.sum(chance).alias("expected"),
             F.sum((chance - happened) ** 2).alias("squared_error"),
         )
-        .withColumn("outranked", F.sum(negatives).over(upward) - negatives / 2)
+        .withColumn("range", F.floor(chance * _SCORE_RANGES))
+        .withColumn("wins", positives * (F.sum(negatives).over(in_range) - negatives / 2))
+        .groupBy("range")
+        .agg(*sums, F.sum("wins").alias("wins"))
+        .withColumn("below", F.sum(negatives).over(whole_summary().orderBy("range")) - negatives)
     )
     examples = total("examples")
     pairs = F.sum(positives) * F.sum(negatives)
-    return bins.agg(
+    return ranges.agg(
         examples.alias("examples"),
         ratio(F.sum("expected"), examples).alias("mean_probability"),
         ratio(F.sum(positives), examples).alias("true_share"),
         ratio(F.sum("squared_error"), examples).alias("brier_score"),
-        ratio(F.sum(positives * F.col("outranked")), pairs).alias("auc"),
+        ratio(F.sum(F.col("wins") + positives * F.col("below")), pairs).alias("auc"),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.functions.numbers import total
-from growthlens.plans.lineage import materialize
+from growthlens.plans.lineage import Scratch
 
 Family = Literal["binomial", "poisson"]
 
@@ -48,35 +48,28 @@ def fit_glm(
 ) -> LinearModel:
     """Fit a model of the label on features that are never null, in a handful of passes.
 
-    Features are taken to one decimal place, and examples that then agree are merged into one
-    weighted row, so the passes run over far fewer rows than there are examples. A penalty worth
-    one example keeps the weights finite if a feature is constant or separates the labels. Without
-    any variation in the label, the model is its smoothed mean.
+    A penalty worth one example keeps the weights finite if a feature is constant or separates the
+    labels. Without any variation in the label, the model is its smoothed mean.
     """
-    features = {name: F.rint(value.cast("double") * 10) / 10 for name, value in features.items()}
+    features = {name: value.cast("double") for name, value in features.items()}
     inputs = [f"_{index}" for index in range(len(features))]
-    mass = F.lit(weight).cast("double")
-    alike = examples.groupBy(*[value.alias(name) for name, value in zip(inputs, features.values())])
-    table = materialize(
-        alike.agg(
-            (F.sum(mass * label.cast("double")) / F.sum(mass)).alias("_label"),
-            F.sum(mass).alias("_weight"),
+    columns = [*features.values(), label.cast("double"), F.lit(weight).cast("double")]
+    with Scratch(examples.sparkSession) as scratch:
+        table, seen = scratch.store_observing(
+            examples.select(*columns).toDF(*inputs, "_label", "_weight"),
+            size=total("_weight"),
+            outcomes=total(F.col("_label") * F.col("_weight")),
+            varies=F.min("_label") < F.max("_label"),
         )
-    )
-    size, outcomes, varies = table.agg(
-        total("_weight"),
-        total(F.col("_label") * F.col("_weight")),
-        F.min("_label") < F.max("_label"),
-    ).first()
-    if not varies:
-        mean = (outcomes + 0.5) / (size + 1)
-        intercept = math.log(mean / (1 - mean) if family == "binomial" else mean)
-        return LinearModel(features, round(intercept, _COEFFICIENT_PLACES), {})
+        if not seen["varies"]:
+            mean = (seen["outcomes"] + 0.5) / (seen["size"] + 1)
+            intercept = math.log(mean / (1 - mean) if family == "binomial" else mean)
+            return LinearModel(features, round(intercept, _COEFFICIENT_PLACES), {})
 
-    vectors = VectorAssembler(inputCols=inputs, outputCol="features").transform(table)
-    fitted = GeneralizedLinearRegression(
-        family=family, labelCol="_label", weightCol="_weight", regParam=1 / size
-    ).fit(vectors)
+        vectors = VectorAssembler(inputCols=inputs, outputCol="features").transform(table)
+        fitted = GeneralizedLinearRegression(
+            family=family, labelCol="_label", weightCol="_weight", regParam=1 / seen["size"]
+        ).fit(vectors)
     weights = [round(float(value), _COEFFICIENT_PLACES) for value in fitted.coefficients]
     intercept = round(fitted.intercept, _COEFFICIENT_PLACES)
     return LinearModel(features, intercept, dict(zip(features, weights)))

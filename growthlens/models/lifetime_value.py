@@ -1,10 +1,10 @@
 """What each shop customer will spend in the coming months.
 
 The prediction is the customer's recent pace of orders, times a learned factor for how well such a
-customer keeps their pace, times their usual order value. The others say little about a customer
-who orders many times a day, so such a customer is expected to go on as in their last four weeks.
+customer keeps their pace, times their usual order value. One model serves customers of all sizes.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -18,12 +18,7 @@ from growthlens.plans.lineage import materialize
 # An order counts half as much towards the pace after this many days.
 _HALF_LIFE_DAYS = 180
 
-# Nobody weighs more in the fit than a customer with this pace.
-_MAX_WEIGHT = 20.0
-
-# With this many recent orders, a customer's own rate counts as much as the model.
 _RECENT_DAYS = 28
-_TELLING_ORDERS = 50
 
 
 def _standing(cutoff: Column, months: int) -> Column:
@@ -47,13 +42,18 @@ def _standing(cutoff: Column, months: int) -> Column:
 
 def _features() -> dict[str, Column]:
     idle_share = F.col("days_idle") / F.col("days_known")
+    uncertainty = 1 / F.sqrt(1 + F.col("pace"))
+    usual_orders = F.col("pace") * math.log(2) * _RECENT_DAYS / _HALF_LIFE_DAYS
     return {
         "days_idle": F.log1p("days_idle"),
-        "days_known": F.log(F.col("days_known") + 30),
+        # How long a customer has been known matters as far as their pace is still uncertain.
+        "days_known": F.log(F.col("days_known") + 30) * uncertainty,
         "idle_share": idle_share,
-        "orders_overdue": F.least(idle_share * (F.col("orders") - 1), F.lit(10)),
+        "orders_overdue": F.log1p(idle_share * (F.col("orders") - 1)),
         "few_orders": 1 / F.col("orders"),
         "slow_pace": 1 / (1 + F.col("pace")),
+        "pace_uncertainty": uncertainty,
+        "recent_rate": F.log((F.col("recent_orders") + 1) / (usual_orders + 1)),
     }
 
 
@@ -76,14 +76,9 @@ def predict_revenue(purchases: DataFrame, cutoff: date, months: int = 6) -> Data
     history = customers.select("earlier.*").filter(has_history)
     current = customers.select("customer_id", "now.*").filter(has_history)
 
-    pace = F.greatest("pace", F.lit(0.01))
-    weight = F.least(pace, F.lit(_MAX_WEIGHT))
-    model = fit_glm(history, _features(), F.col("next_orders") / pace, "poisson", weight)
-
-    own_rate = F.col("recent_orders") / _RECENT_DAYS
-    at_own_rate = own_rate * F.datediff(F.add_months(now, months), now)
-    model_share = 1 / (1 + (F.col("recent_orders") / _TELLING_ORDERS) ** 2)
-    orders = model_share * pace * F.exp(model.score()) + (1 - model_share) * at_own_rate
+    pace = F.col("pace")
+    model = fit_glm(history, _features(), F.col("next_orders") / pace, "poisson", weight=pace)
+    orders = pace * F.exp(model.score())
 
     # One order of the typical value is mixed into each customer's own mean.
     typical = current.agg(ratio(F.sum("past_revenue"), F.sum("orders"))).scalar()

@@ -4,6 +4,8 @@
 the log, with any number of rows of ``transaction_id``, ``event_time``, ``event_type`` and
 ``reason_code``. It is reduced to one row per transaction before any join, so retries can neither
 multiply amounts nor pile up in one task.
+
+For tables with other column names, pass ``columns``, such as ``{"transaction_id": "id"}``.
 """
 
 from collections.abc import Sequence
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from growthlens.functions.clock import MICROS_PER_MINUTE, micros_between
 from growthlens.functions.numbers import ratio, total
 from growthlens.functions.periods import period_of, periods_between
+from growthlens.operators.naming import takes_column_names
 from growthlens.operators.quality import non_null
 from growthlens.operators.timeseries import with_previous
 from growthlens.plans.lineage import materialize
@@ -29,6 +32,7 @@ CHARGEBACK = "chargeback"
 SETTLED = (AUTHORIZED, REFUNDED, CHARGEBACK)
 
 
+@takes_column_names
 def unique_payments(payments: DataFrame) -> DataFrame:
     """Drop redeliveries: rows that share a ``transaction_id`` are copies of each other.
 
@@ -45,6 +49,7 @@ def is_finally_authorized() -> Column:
     return F.coalesce(F.col("authorized_time") == F.col("final_time"), F.lit(False))
 
 
+@takes_column_names
 def final_status(notices: DataFrame, *extras: Column, success: str = AUTHORIZED) -> DataFrame:
     """Per transaction: its ``final_time``, latest ``authorized_time`` and ``is_authorized``.
 
@@ -69,6 +74,7 @@ def merchant_attempts(payments: DataFrame) -> DataFrame:
     return dated.withColumn("month", period_of("created_at", "month"))
 
 
+@takes_column_names
 def with_outcome(payments: DataFrame, notices: DataFrame) -> DataFrame:
     """Add ``is_authorized`` to each payment; it is false for one without notices."""
     outcomes = final_status(notices).select("transaction_id", "is_authorized")
@@ -97,6 +103,7 @@ def with_authorization_rate(totals: DataFrame) -> DataFrame:
     )
 
 
+@takes_column_names
 def authorization_summary(payments: DataFrame, notices: DataFrame) -> DataFrame:
     """The monthly merchant table, from payments that have a ``base_amount``.
 
@@ -158,6 +165,7 @@ def rate_drops(changes: DataFrame) -> DataFrame:
     )
 
 
+@takes_column_names
 def drop_breakdown(
     payments: DataFrame, notices: DataFrame, by: str, threshold_pp: float = 5
 ) -> DataFrame:
@@ -226,6 +234,7 @@ def rate_cube(attempts: DataFrame, merchants: DataFrame, dimensions: Sequence[st
     )
 
 
+@takes_column_names
 def fanout_audit(payments: DataFrame, notices: DataFrame) -> DataFrame:
     """Volume counted once per finally authorized payment, against once per authorization notice.
 
@@ -248,6 +257,7 @@ def fanout_audit(payments: DataFrame, notices: DataFrame) -> DataFrame:
     )
 
 
+@takes_column_names
 def retry_recovery(payments: DataFrame, notices: DataFrame, by: str) -> DataFrame:
     """Per attribute and ``reason_code`` of the first failure: how many payments still succeed.
 
@@ -273,6 +283,7 @@ def retry_recovery(payments: DataFrame, notices: DataFrame, by: str) -> DataFram
     )
 
 
+@takes_column_names
 def reconcile(payments: DataFrame, notices: DataFrame) -> DataFrame:
     """The transactions whose settlement ``status`` the gateway doesn't bear out, and why."""
     booked = payments.withColumn("is_booked", F.lit(True))
@@ -289,3 +300,34 @@ def reconcile(payments: DataFrame, notices: DataFrame) -> DataFrame:
         "transaction_id", issue.alias("issue"), "merchant_id", "status", "final_time"
     )
     return non_null(compared, "issue")
+
+
+@takes_column_names
+def status_history(notices: DataFrame) -> DataFrame:
+    """Each transaction's runs of one ``status``, by ``version``, ``valid_from`` and ``valid_to``.
+
+    ``valid_to`` is excluded, and null for the current status. Of notices at the same time an
+    authorization wins, and otherwise the lowest type. Repeats of a status are dropped day by day
+    first, so a transaction's own window sees little more than its changes.
+    """
+
+    def changes(rows: DataFrame, *by: Column | str) -> DataFrame:
+        previous = F.lag(F.struct("status")).over(Window.partitionBy(*by).orderBy("valid_from"))
+        flagged = rows.withColumn("repeats", previous.eqNullSafe(F.struct("status")))
+        return flagged.filter(~F.col("repeats"))
+
+    kind = F.col("event_type")
+    statuses = (
+        non_null(notices, "event_time")
+        .groupBy("transaction_id", F.col("event_time").alias("valid_from"))
+        .agg(F.when(F.bool_or(kind == AUTHORIZED), AUTHORIZED).otherwise(F.min(kind)).alias("status"))
+    )
+    daily = changes(statuses, "transaction_id", period_of("valid_from", "day"))
+    in_time = Window.partitionBy("transaction_id").orderBy("valid_from")
+    return changes(daily, "transaction_id").select(
+        "transaction_id",
+        F.row_number().over(in_time).cast("long").alias("version"),
+        "status",
+        "valid_from",
+        F.lead("valid_from").over(in_time).alias("valid_to"),
+    )

@@ -227,16 +227,16 @@ def trial_conversion(
     intervals: DataFrame,
     is_trial: Column,
     is_paid: Column,
-    days: int,
+    days: int | None = None,
     *,
     entity: str,
     start: str = "start_date",
     end: str = "end_date",
 ) -> DataFrame:
-    """Per ``trial_month``, the customers on their first trial and those who paid within ``days``.
+    """Per ``trial_month``, the customers on their first trial and those who went on to pay.
 
     Returns ``trials``, ``converted``, ``conversion_rate`` and ``avg_days_to_convert``. Customers
-    who had paid before their first trial are left out.
+    who had paid before their first trial are left out. Any wait counts, unless ``days`` limits it.
     """
     firsts = (
         non_null(valid_intervals(intervals, start=start, end=end), entity)
@@ -247,7 +247,7 @@ def trial_conversion(
         )
     )
     wait = F.datediff("paid", "tried")
-    in_time = F.when(wait <= days, wait)
+    in_time = wait if days is None else F.when(wait <= days, wait)
     return (
         non_null(firsts, "tried")
         .filter(wait.isNull() | (wait >= 0))

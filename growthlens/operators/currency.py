@@ -1,12 +1,13 @@
 """Converting amounts at the exchange rate of their day."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.numbers import total
 from growthlens.functions.periods import period_of
 from growthlens.operators.authorization import unique_payments
-from growthlens.operators.calendar import repeat_per_period
 from growthlens.operators.quality import non_null
 
 # Enough for 100 currencies over 25 years; a larger table is joined by shuffle.
@@ -60,29 +61,35 @@ def convert_currency(
     )
 
 
-def carry_rates_forward(rates: DataFrame, days: int, rate: str = "rate_to_eur") -> DataFrame:
-    """Let each rate stand in for the unquoted days after it, for at most ``days`` days."""
-    next_quote = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
-    stands_until = F.least(F.date_sub(next_quote, 1), F.date_add("rate_date", days))
-    quotes = rates.withColumn("stands_until", stands_until)
-    filled = repeat_per_period(quotes, F.col("rate_date"), F.col("stands_until"), "day")
-    return filled.select(F.col("period").alias("rate_date"), "currency", rate)
-
-
-def conversion_gaps(converted: DataFrame, stand_in_rates: DataFrame) -> DataFrame:
+def conversion_gaps(converted: DataFrame, rates: DataFrame) -> DataFrame:
     """Per ``month`` and ``currency``, the payments that ``convert_currency`` found no rate for.
 
-    Returns their number and ``amount``, how many of them the checked ``stand_in_rates`` can convert
-    (``estimated_payments``), and the ``estimated_base_amount`` of those. Redeliveries count once.
+    Returns their number and ``amount``. The ``estimated_payments`` among them follow some rate of
+    their currency, and the last one, however old, gives their ``estimated_base_amount``.
+    ``max_rate_age_days`` is the age of the oldest rate used. Redeliveries count once.
     """
-    missed = non_null(converted, "amount").filter(F.col("base_amount").isNull()).drop("base_amount")
+    next_quote = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
+    # Only the few quotes that an unquoted day follows can stand in for anything.
+    stand_ins = (
+        rates.withColumn("_next_quote", F.coalesce(next_quote, F.lit(date.max)))
+        .filter(F.datediff("_next_quote", "rate_date") > 1)
+        .withColumnRenamed("currency", "_quoted")
+    )
+    day = F.col("created_at").cast("date")
+    applies = [
+        F.col("currency") == F.col("_quoted"),
+        day > F.col("rate_date"),
+        day < F.col("_next_quote"),
+    ]
+    missed = non_null(converted, "amount").filter(F.col("base_amount").isNull())
     return (
-        unique_payments(convert_currency(missed, stand_in_rates))
+        unique_payments(missed.join(stand_ins, applies, "left"))
         .groupBy(period_of("created_at", "month").alias("month"), "currency")
         .agg(
             F.count("*").alias("payments"),
             F.sum("amount").alias("amount"),
-            F.count("base_amount").alias("estimated_payments"),
-            total("base_amount").alias("estimated_base_amount"),
+            F.count("rate").alias("estimated_payments"),
+            total(F.col("amount") * F.col("rate")).alias("estimated_base_amount"),
+            F.max(F.datediff(day, "rate_date")).alias("max_rate_age_days"),
         )
     )

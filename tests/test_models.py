@@ -8,10 +8,14 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from growthlens.jobs.catalog import all_jobs
+from growthlens.models.authorization import predict_authorization
 from growthlens.models.effect import first_action_effect
+from growthlens.models.evaluation import classifier_quality
 from growthlens.models.forecast import forecast_active_users
+from growthlens.models.glm import fit_glm
 from growthlens.models.lifetime_value import predict_revenue
 from growthlens.models.segments import segment
 from growthlens.sources.tables import SCHEMAS
@@ -97,7 +101,7 @@ def test_churn_scores_rank_and_match_the_held_out_month(runs, folders, name, tab
     churned = scored.user_id.map(truth)
     assert auc(scored.churn_probability, churned) >= 0.75
     assert scored.churn_probability.mean() == pytest.approx(churned.mean(), abs=0.03)
-    assert scored.attrs["auc"] == pytest.approx(auc(scored.churn_probability, churned), abs=1e-3)
+    assert scored.attrs["auc"] == pytest.approx(auc(scored.churn_probability, churned))
 
 
 @pytest.mark.parametrize("name, tables", [("authorization_prediction", "sample other_future")])
@@ -232,3 +236,48 @@ def test_matching_removes_the_head_start_and_finds_a_lasting_effect(frame, extra
 def test_an_effect_that_fades_is_found_but_understated(frame):
     overall = estimate_sharing(frame, extra_days=[1, 3, 5])
     assert 0 < overall.effect_low < overall.effect < 3
+
+
+def test_the_end_of_the_log_ignores_a_stray_clock_and_few_matches_get_an_interval(frame):
+    start = datetime(2026, 3, 1)
+    visits = [(user, 0, "share" if user < 3 else "login") for user in range(9)]
+    visits += [(0, 0, "login"), (1, 0, "login"), (2, 0, "login"), (0, 9, "login"), (8, 30, "share")]
+    events = [(user, start + timedelta(n), kind, start + timedelta(n)) for user, n, kind in visits]
+    schema = "user_id int, event_time timestamp_ntz, event_type string, received_at timestamp_ntz"
+    users = frame("user_id int, signup_date date", [])
+    plain, strayed = (
+        first_action_effect(frame(schema, events + stray), users, "share").filter("tenure = 'all'")
+        for stray in ([], [(7, datetime(2030, 1, 1), "share", start)])
+    )
+    overall = plain.first()
+    assert strayed.first() == overall
+    assert (overall.matched_first_timers, overall.too_recent_first_timers) == (3, 1)
+    assert overall.effect_high - overall.effect > 4 * overall.standard_error > 0
+
+
+def test_rare_methods_with_opposite_outcomes_score_far_apart(spark, frame):
+    payments = spark.range(100_000).selectExpr(
+        "id AS transaction_id",
+        "1L AS merchant_id",
+        "if(id < 2, TIMESTAMP_NTZ '2026-02-01', TIMESTAMP_NTZ '2025-02-01') AS created_at",
+        "if(id < 1600, if(id % 2 = 0, 'always', 'never'), 'usual') AS payment_method",
+        "10.0 AS base_amount",
+        "id % 2 = 0 AS is_authorized",
+    )
+    merchants = frame("merchant_id bigint, tier string", [])
+    scored = predict_authorization(payments, merchants, date(2026, 1, 1)).drop("is_authorized")
+    chances = dict(rows_of(scored))
+    assert chances[0] > 0.9 and chances[1] < 0.1
+
+
+def test_close_inputs_get_different_scores(frame):
+    examples = frame("x double, y int", [(0.01, 0), (0.02, 0), (0.03, 1), (0.04, 1)] * 5)
+    model = fit_glm(examples, {"x": F.col("x")}, F.col("y"), "binomial")
+    scores = [score for _, score in sorted(set(rows_of(examples.select("x", model.score()))))]
+    assert scores[0] < scores[1] < 0 < scores[2] < scores[3]
+
+
+def test_the_area_under_the_curve_tells_close_scores_apart(frame):
+    scores = [(0.1, False), (0.5, False), (0.5, True), (0.500001, True), (0.500002, False)]
+    quality = classifier_quality(frame("p double, y boolean", scores), "p", "y")
+    assert quality.first().auc == pytest.approx((1.5 + 2) / 6)
