@@ -4,7 +4,8 @@ In sequence, a user's path is their earliest first step, then their earliest sec
 after it, and so on. Other events may intervene and there is no time limit.
 
 A busy user's events are never gathered. Each time slot first keeps only the few events that a path
-could take in it, whichever step the user is waiting for when the slot begins.
+could take in it, whichever step the user is waiting for when the slot begins. A user with bursts
+gets shorter slots.
 """
 
 from collections.abc import Sequence
@@ -20,6 +21,7 @@ from growthlens.operators.quality import non_null
 from growthlens.operators.ranking import median_rows
 from growthlens.operators.runs import number_runs
 from growthlens.operators.sessions import SESSION_GAP, session_pieces
+from growthlens.plans.bursts import burst_parts, slot_part
 
 _SLOT = timedelta(hours=1)
 
@@ -59,23 +61,29 @@ class Funnel:
 
 
 def step_events(events: DataFrame, funnel: Funnel) -> DataFrame:
-    """The funnel's events as user, ``step`` number and ``step_time``, each once."""
+    """The funnel's events as user, ``step`` number and ``step_time``."""
     step = F.array_position(F.lit(list(funnel.steps)), F.col(funnel.kind))
     return (
         non_null(events, funnel.entity, funnel.time)
         .filter(F.col(funnel.kind).isin(*funnel.steps))
         .select(funnel.entity, step.alias("step"), F.col(funnel.time).alias("step_time"))
-        .distinct()
     )
 
 
-def _candidates(steps: DataFrame, funnel: Funnel, width: timedelta = _SLOT) -> DataFrame:
-    """The step events that a path can take: at most 1 + 2 + ... + N per user and ``slot``.
+def _slotted_steps(steps: DataFrame, funnel: Funnel, width: timedelta = _SLOT) -> DataFrame:
+    """Each step event once, with its ``slot`` and its ``part`` of that slot."""
+    parts = burst_parts(steps, funnel.entity, "step_time", width)
+    slotted = steps.distinct().withColumn("slot", time_slot("step_time", width))
+    return slotted.withColumn("part", slot_part("step_time", width, parts))
 
-    ``via_<a>_<b>`` is when step b is taken by a user who enters the slot waiting for step a.
+
+def _candidates(slotted: DataFrame, funnel: Funnel) -> DataFrame:
+    """The step events that a path can take: at most 1 + 2 + ... + N per user and part of a slot.
+
+    ``via_<a>_<b>`` is when step b is taken by a user who enters the part waiting for step a.
     """
-    slot = Window.partitionBy(funnel.entity, "slot")
-    rows = steps.withColumn("slot", time_slot("step_time", width))
+    slot = Window.partitionBy(funnel.entity, "slot", "part")
+    rows = slotted
     taken = F.lit(False)
     for progress in range(len(funnel.steps)):
         layer = {}
@@ -84,7 +92,7 @@ def _candidates(steps: DataFrame, funnel: Funnel, width: timedelta = _SLOT) -> D
             layer[name] = funnel.earliest(step, previous if progress else None).over(slot)
             taken |= (F.col("step") == step) & (F.col("step_time") == F.col(name))
         rows = rows.withColumns(layer)
-    return rows.filter(taken).select(*steps.columns, "slot")
+    return rows.filter(taken).select(*slotted.columns)
 
 
 def _with_path(
@@ -113,7 +121,8 @@ def user_paths(steps: DataFrame, funnel: Funnel) -> DataFrame:
     ``time_<n>`` follows the sequence; ``first_<n>`` is the step's first time in any order.
     """
     firsts = [funnel.earliest(step).alias(f"first_{step}") for step in funnel.numbers]
-    return _paths(_candidates(steps, funnel), funnel, [funnel.entity], *firsts)
+    candidates = _candidates(_slotted_steps(steps, funnel), funnel)
+    return _paths(candidates, funnel, [funnel.entity], *firsts)
 
 
 def undecided_steps(steps: DataFrame, funnel: Funnel) -> DataFrame:
@@ -121,15 +130,12 @@ def undecided_steps(steps: DataFrame, funnel: Funnel) -> DataFrame:
 
     More events only move a path's times earlier, so slots after a step's time are spent.
     """
-    paths = _with_path(_candidates(steps, funnel), funnel, [funnel.entity], funnel.numbers)
+    slotted = _slotted_steps(steps, funnel)
+    paths = _with_path(_candidates(slotted, funnel), funnel, [funnel.entity], funnel.numbers)
     reached_at = F.array(*[f"time_{step}" for step in funnel.numbers])[F.col("step") - 1]
     undecided = paths.filter(reached_at.isNull() | (F.col("step_time") <= reached_at))
-    key = [funnel.entity, "slot", "step"]
-    return (
-        steps.withColumn("slot", time_slot("step_time", _SLOT))
-        .join(undecided.select(*key), key, "left_semi")
-        .select(*steps.columns)
-    )
+    key = [funnel.entity, "slot", "part", "step"]
+    return slotted.join(undecided.select(*key), key, "left_semi").select(*steps.columns)
 
 
 def funnel_counts(
@@ -189,7 +195,7 @@ def session_funnel(
     Events of every type hold a session together, and steps in other sessions don't count.
     """
     pieces = session_pieces(events, gap, entity=funnel.entity, time=funnel.time)
-    candidates = _candidates(step_events(events, funnel), funnel, gap)
+    candidates = _candidates(_slotted_steps(step_events(events, funnel), funnel, gap), funnel)
     rows = pieces.join(candidates, [funnel.entity, "slot"], "left")
     numbered = number_runs(rows, [funnel.entity], "session_start", "session_end", gap, "session_id")
     started = F.min("session_start").alias("session_start")

@@ -19,11 +19,17 @@ from growthlens.functions.clock import (
     time_slot,
 )
 from growthlens.functions.numbers import ratio
+from growthlens.operators.calendar import repeat_per_period
 from growthlens.operators.quality import non_null
 from growthlens.operators.runs import merge_runs, number_runs
+from growthlens.plans.bursts import burst_parts, slot_part
+from growthlens.plans.lineage import materialize
 
 SESSION_GAP = timedelta(minutes=30)
 
+# ``session_metrics`` finishes most sessions within blocks of time that are this many gaps long.
+_GAPS_PER_BLOCK = 48
+
 
 def session_pieces(
     events: DataFrame,
@@ -93,20 +99,70 @@ def session_metrics(
 ) -> DataFrame:
     """Each session's extent, ``duration_minutes``, ``counts`` and ``distinct_values`` of a column.
 
-    Distinct values can't be added up over slots, so this shuffles the tagged events; prefer
-    ``session_summary`` where counts are enough.
+    Distinct values can't be added up over slots. So the events are shuffled, once, by user and
+    block of time, and the sessions inside a block are finished there. Only the pieces at a block's
+    edge pass their values on. Prefer ``session_summary`` where counts are enough.
     """
-    flags = dict(counts or {})
-    return (
-        sessionize(events.withColumns(flags), gap, entity=entity, time=time)
-        .groupBy(entity, "session_id")
+    flags, width = dict(counts or {}), _GAPS_PER_BLOCK * gap
+    start, end = F.col("session_start"), F.col("session_end")
+    # The events of a user with bursts are dealt out in lanes, copies too. All their pieces are open.
+    lanes = burst_parts(events, entity, time, width)
+    lane = F.pmod(F.xxhash64(time, F.spark_partition_id()), lanes)
+    rows = non_null(events, entity, time).select(
+        entity,
+        time_slot(time, width).alias("_block"),
+        lane.alias("_lane"),
+        F.col(time).alias("_time"),
+        F.col(distinct_of).alias("_value"),
+        *[flag.alias(name) for name, flag in flags.items()],
+    )
+    block = [entity, "_block", "_lane"]
+    inner_start, inner_end = (F.col("_block") + interval_of(span) for span in (gap, width - gap))
+    is_open = (lanes > 1) | (start < inner_start) | (end >= inner_end)
+    pieces = materialize(
+        number_runs(rows, block, "_time", "_time", gap, "_piece")
+        .groupBy(*block, "_piece")
         .agg(
-            F.min(time).alias("session_start"),
-            F.max(time).alias("session_end"),
-            minutes_between(F.min(time), F.max(time)).alias("duration_minutes"),
+            F.min("_time").alias("session_start"),
+            F.max("_time").alias("session_end"),
             *[F.count_if(name).alias(name) for name in flags],
-            F.count_distinct(distinct_of).alias("distinct_values"),
+            F.collect_set("_value").alias("_values"),
+        )
+        .withColumn("distinct_values", F.size("_values").cast("long"))
+        .withColumn("_values", F.when(is_open, F.col("_values")))
+        .drop("_block", "_piece")
+    )
+    joined = _join_pieces(non_null(pieces, "_values"), gap, list(flags), entity)
+    sessions = pieces.filter(F.col("_values").isNull()).select(joined.columns).union(joined)
+    return sessions.select(
+        entity,
+        F.row_number().over(Window.partitionBy(entity).orderBy(start)).cast("long").alias("session_id"),
+        start,
+        end,
+        minutes_between(start, end).alias("duration_minutes"),
+        *flags,
+        "distinct_values",
+    )
+
+
+def _join_pieces(pieces: DataFrame, gap: timedelta, totals: list[str], entity: str) -> DataFrame:
+    """The sessions that open pieces make up. Their values never pass through a user's window."""
+    piece, session = [entity, "_lane", "session_start"], [entity, "_run"]
+    spans = pieces.drop("_values", "distinct_values")
+    runs = number_runs(spans, [entity], "session_start", "session_end", gap, "_run")
+    values = pieces.select(*piece, "_values")
+    is_first = F.coalesce(F.col("_place") == 0, F.lit(True))
+    return (
+        runs.join(values, piece)
+        .select(*runs.columns, F.posexplode_outer("_values").alias("_place", "_value"))
+        .groupBy(*session)
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            *[F.sum(F.when(is_first, F.col(name))).alias(name) for name in totals],
+            F.count_distinct("_value").alias("distinct_values"),
         )
+        .drop("_run")
     )
 
 
@@ -174,13 +230,14 @@ def transitions(
     time. Events are lined up per time slot; only each slot's first and last meet per user.
     """
     own = F.struct(F.col(time).alias("time"), F.col(kind).alias("kind"))
-    in_slot = Window.partitionBy(entity, "slot").orderBy(time, key)
+    in_slot = Window.partitionBy(entity, "slot", "part").orderBy(time, key)
     in_user = Window.partitionBy(entity).orderBy(time, key)
     lined_up = (
         non_null(events, entity, time)
         .select(entity, time, key, kind)
         .distinct()
         .withColumn("slot", time_slot(time, gap))
+        .withColumn("part", slot_part(time, gap, burst_parts(events, entity, time, gap)))
         .withColumns({"previous": F.lag(own).over(in_slot), "next": F.lead(time).over(in_slot)})
     )
     opens_slot = F.col("previous").isNull()
@@ -197,3 +254,40 @@ def transitions(
         .agg(F.count("*").alias("transitions"))
         .withColumn("share", ratio("transitions", leaving))
     )
+
+
+def daily_concurrency(sessions: DataFrame) -> DataFrame:
+    """Per ``day``: its ``open_sessions``, the most open at once, and the earliest time of that.
+
+    A session is open from its start through its end, both included. Openings and closings are
+    summed up minute by minute, so only a day's 1,440 minutes meet in one task.
+    """
+    start, end = F.col("session_start"), F.col("session_end")
+    days = repeat_per_period(sessions, start.cast("date"), end.cast("date"), "day", "day")
+    opens = F.greatest(start, F.col("day").cast(sessions.schema["session_start"].dataType))
+    closes = end + interval_of(timedelta(microseconds=1))
+    changes = days.select("day", F.stack(F.lit(2), opens, F.lit(1), closes, F.lit(-1)))
+    minutes = (
+        changes.toDF("day", "time", "change")
+        .groupBy("day", "time")
+        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("opened"))
+        .withColumn("minute", time_slot("time", timedelta(minutes=1)))
+        .withColumn("rise", F.sum("change").over(Window.partitionBy("day", "minute").orderBy("time")))
+        .groupBy("day", "minute")
+        .agg(
+            F.sum("change").alias("change"),
+            F.sum("opened").alias("opened"),
+            F.max("rise").alias("rise"),
+            F.min_by("time", F.struct(-F.col("rise"), "time")).alias("time"),
+        )
+    )
+    before = F.sum("change").over(Window.partitionBy("day").orderBy("minute")) - F.col("change")
+    return (
+        minutes.withColumn("level", before + F.col("rise"))
+        .groupBy("day")
+        .agg(
+            F.sum("opened").alias("open_sessions"),
+            F.max("level").alias("peak_sessions"),
+            F.min_by("time", F.struct(-F.col("level"), "time")).alias("peak_time"),
+        )
+    )

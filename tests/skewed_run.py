@@ -1,4 +1,4 @@
-"""Run every job on skewed tables as if they were huge, and record Spark's event log.
+"""Run jobs on skewed tables as if they were huge, and record Spark's event log.
 
 This needs a session of its own, so ``test_scale`` starts it as a program.
 """
@@ -14,16 +14,17 @@ from growthlens.session import build_session
 
 ROWS = 48_000
 JOB_PROPERTY = "growthlens.job"
+IN_BURST = " in a burst"
 _FILES = 16
 
 # Row n is a copy of row 0 a third of the time where a table may have copies; i is what it copies.
-# Another third of the rows all differ, but share key 1.
+# Another third of the rows all differ, but share key 1, and lie within its span of seconds.
 _NUMBERS = f"""
     SELECT
         n,
         if(n % 3 = 0 AND {{copies}}, 0, n) AS i,
         if(i % 3 = 1, 1, 2 + i % 4001) AS key,
-        (TIMESTAMP '2025-12-12' + to_seconds(i * 7919 % (40 * 86400))) AS moment,
+        TIMESTAMP '2025-12-12' + to_seconds(i * 7919 % if(key = 1, {{span}}, 40 * 86400)) AS moment,
         moment::DATE AS day
     FROM range({ROWS}) AS numbers(n)
 """
@@ -69,18 +70,19 @@ _AS_IF_HUGE = {
 }
 
 
-def write_tables(folder: Path) -> None:
+def write_tables(folder: Path, span: int) -> None:
     for name, columns in {**_WITH_COPIES, **_WITHOUT_COPIES}.items():
         (folder / f"{name}.parquet").mkdir(parents=True)
-        numbers = _NUMBERS.format(copies=name in _WITH_COPIES)
+        numbers = _NUMBERS.format(copies=name in _WITH_COPIES, span=span)
         files = 1 if name == "fx_rates" else _FILES
         for part in range(files):
             rows = duckdb.sql(f"SELECT {columns} FROM ({numbers}) WHERE n % {files} = {part}")
             rows.write_parquet(str(folder / f"{name}.parquet" / f"{part}.parquet"))
 
 
-def main(folder: Path) -> None:
-    write_tables(folder / "data")
+def main(folder: Path, names: list[str]) -> None:
+    write_tables(folder / "spread", span=40 * 86400)
+    write_tables(folder / "burst", span=1800)
     (folder / "log").mkdir()
     logging = {
         "spark.eventLog.enabled": "true",
@@ -93,13 +95,14 @@ def main(folder: Path) -> None:
 
     def run(name: str) -> None:
         spark.sparkContext.setLocalProperty(JOB_PROPERTY, name)
-        result = all_jobs()[name](spark, str(folder / "data"))
+        tables = folder / ("burst" if name.endswith(IN_BURST) else "spread")
+        result = all_jobs()[name.removesuffix(IN_BURST)](spark, str(tables))
         result.write.format("noop").mode("append").save()
 
     with ThreadPoolExecutor(max_workers=6) as pool:
-        list(pool.map(run, all_jobs()))
+        list(pool.map(run, names))
     spark.stop()
 
 
 if __name__ == "__main__":
-    main(Path(sys.argv[1]))
+    main(Path(sys.argv[1]), sys.argv[2:])

@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 
 from growthlens.jobs.catalog import all_jobs
-from tests.skewed_run import JOB_PROPERTY, ROWS
+from tests.skewed_run import IN_BURST, JOB_PROPERTY, ROWS
 
 each_job = pytest.mark.parametrize("name", all_jobs())
 
@@ -25,9 +25,11 @@ class Trace:
 
 
 @pytest.fixture(scope="module")
-def traces(tmp_path_factory) -> dict[str, Trace]:
+def traces(request, tmp_path_factory) -> dict[str, Trace]:
     folder = tmp_path_factory.mktemp("skewed")
-    command = [sys.executable, "-m", "tests.skewed_run", str(folder)]
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    command = [sys.executable, "-m", "tests.skewed_run", str(folder), *names]
     subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=1800)
 
     found, plans, stage_owners = defaultdict(Trace), {}, {}
@@ -54,6 +56,13 @@ def test_no_task_receives_half_of_a_hot_group(traces, name):
     assert traces[name].largest_task < ROWS / 6
 
 
+@pytest.mark.parametrize(
+    "name", [name + IN_BURST for name in all_jobs() if "funnel" in name or "session_" in name]
+)
+def test_no_task_receives_half_of_a_burst_within_one_half_hour(traces, name):
+    assert traces[name].largest_task < ROWS / 6
+
+
 @each_job
 def test_no_join_without_keys_and_no_row_passes_through_python(traces, name):
     slow = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
