@@ -5,12 +5,15 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date
+from typing import Literal, get_args, get_origin
 
 from growthlens.jobs.catalog import Job, all_jobs
 from growthlens.session import build_session
 
 _OPTION_KINDS = {
     int: {"type": int},
+    int | None: {"type": int},
+    bool: {"action": argparse.BooleanOptionalAction},
     float: {"type": float},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[date]: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "nargs": "+"},
@@ -18,6 +21,12 @@ _OPTION_KINDS = {
 }
 
 
+def _option_kind(annotation) -> dict:
+    if get_origin(annotation) is Literal:
+        return {"choices": get_args(annotation)}
+    return _OPTION_KINDS[annotation]
+
+
 def _options(job: Job) -> list[inspect.Parameter]:
     parameters = inspect.signature(job).parameters.values()
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
@@ -48,7 +57,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
                 f"--{option.name.replace('_', '-')}",
                 default=option.default,
                 help="default: %(default)s",
-                **_OPTION_KINDS[option.annotation],
+                **_option_kind(option.annotation),
             )
     return parser
 

@@ -136,3 +136,12 @@ def seat_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     terms = read_table(spark, data_dir, "subscriptions")
     return as_report(revenue.seat_utilization(terms, read_table(spark, data_dir, "user_events")))
+
+
+def unpaid_usage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's monthly use by whether it was paid, free, lapsed or unsubscribed on the day.
+
+    Shows the use that nobody pays for. Anonymous events count for the account they happened in.
+    """
+    terms = read_table(spark, data_dir, "subscriptions")
+    return as_report(revenue.usage_by_cover(terms, read_table(spark, data_dir, "user_events")))

@@ -62,21 +62,35 @@ def chargeback_watchlist(
 
 
 def daily_volume_change(
-    spark: SparkSession, data_dir: str, *, first: date = _FIRST_DAY, last: date = _LAST_DAY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first: date = _FIRST_DAY,
+    last: date = _LAST_DAY,
+    merchant_id: int | None = None,
 ) -> DataFrame:
     """Every merchant's authorized amount for each day of a range, with the day-over-day change.
 
     Empty days show 0, so the change is always against yesterday; it is null on the first day.
-    Merchants whose payments all lie outside the range are listed too.
+    Merchants whose payments all lie outside the range are listed too. ``merchant_id`` picks one.
     """
-    return as_report(merchants.daily_volume(_payments(spark, data_dir), first, last))
+    payments = _payments(spark, data_dir)
+    if merchant_id is not None:
+        payments = payments.filter(payments.merchant_id == merchant_id)
+    return as_report(merchants.daily_volume(payments, first, last))
 
 
 def daily_volume_filled(
-    spark: SparkSession, data_dir: str, *, first: date = _FIRST_DAY, last: date = _LAST_DAY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first: date = _FIRST_DAY,
+    last: date = _LAST_DAY,
+    merchant_id: int | None = None,
 ) -> DataFrame:
     """Every merchant's authorized amount for each day of a range, with 0 on empty days."""
-    return daily_volume_change(spark, data_dir, first=first, last=last).drop("dod_change")
+    days = daily_volume_change(spark, data_dir, first=first, last=last, merchant_id=merchant_id)
+    return days.drop("dod_change")
 
 
 def merchant_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:

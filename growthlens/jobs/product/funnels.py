@@ -1,5 +1,7 @@
 """Conversion from viewing a product to putting it in the cart to buying it."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from growthlens.functions.numbers import rounded_ratio
@@ -17,9 +19,10 @@ def _name_steps(rows: DataFrame, unit: str) -> DataFrame:
     )
 
 
-def _conversion(spark: SparkSession, data_dir: str, *modes: str) -> DataFrame:
+def _conversion(spark: SparkSession, data_dir: str, *modes: str, strict: bool = False) -> DataFrame:
     events = read_table(spark, data_dir, "user_events")
-    counts = _name_steps(funnels.funnel_counts(events, PURCHASE_FUNNEL, modes), "users")
+    funnel = replace(PURCHASE_FUNNEL, strict=strict)
+    counts = _name_steps(funnels.funnel_counts(events, funnel, modes), "users")
     return counts.withColumns(
         {
             "view_to_cart_rate": rounded_ratio("added_users", "viewed_users", _RATE_PLACES),
@@ -37,9 +40,12 @@ def funnel_unordered(spark: SparkSession, data_dir: str) -> DataFrame:
     return _conversion(spark, data_dir, "unordered").drop("mode")
 
 
-def funnel_sequential(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users who viewed, then added to the cart, then bought."""
-    return _conversion(spark, data_dir, "sequential").drop("mode")
+def funnel_sequential(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+    """Users who viewed, then added to the cart, then bought.
+
+    Steps at the same time follow each other, unless the funnel is ``strict``.
+    """
+    return _conversion(spark, data_dir, "sequential", strict=strict).drop("mode")
 
 
 def purchase_funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:

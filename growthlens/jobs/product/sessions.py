@@ -104,6 +104,11 @@ def session_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.transitions(events, kind="event_type", key="event_id")
 
 
+def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the most sessions that were open at once, and when, for planning capacity."""
+    return sessions.daily_concurrency(session_summary(spark, data_dir))
+
+
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the estimated median, 90th and 99th percentile of session length.
 

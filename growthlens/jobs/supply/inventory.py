@@ -1,5 +1,7 @@
 """Stock on hand per article. Readings without an article or a date are left out."""
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,11 +51,20 @@ def stockout_islands(spark: SparkSession, data_dir: str, *, min_days: int = 2) -
     return islands(_readings(spark, data_dir), ["sku"], "inventory_date", sold_out, min_days)
 
 
-def rolling_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_average(
+    spark: SparkSession, data_dir: str, *, frame: Literal["days", "rows"] = "days"
+) -> DataFrame:
     """Stock on hand per article and day, smoothed over the trailing seven calendar days.
 
-    Every reading in the range counts. Missing days are neither added nor taken as 0.
+    Every reading in the range counts. Missing days are neither added nor taken as 0. With
+    ``frame="rows"``, the range is the last seven days that have readings.
     """
     readings = _readings(spark, data_dir)
-    means = timeseries.rolling_mean(readings, ["sku"], "inventory_date", "inventory_qty", window=7)
+    means = timeseries.rolling_mean(readings, ["sku"], "inventory_date", "inventory_qty", 7, frame)
     return as_report(means, day="inventory_date", rolling_mean="rolling_7d_avg")
+
+
+def inventory_cover_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each article's consumption and restocking, the days its stock will last, and lost demand."""
+    readings = _readings(spark, data_dir)
+    return as_report(timeseries.stock_cover(readings, ["sku"], "inventory_date", "inventory_qty"))

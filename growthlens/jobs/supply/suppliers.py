@@ -1,5 +1,7 @@
 """What plants order and receive. Identical rows are separate orders."""
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,12 +43,15 @@ def top_n_exact(spark: SparkSession, data_dir: str, *, n: int = 3) -> DataFrame:
     return as_report(top_n(spend, _PLANT_MONTH, "spend", n, tie_breakers=["supplier_id"]))
 
 
-def top_n_with_ties(spark: SparkSession, data_dir: str, *, n: int = 3) -> DataFrame:
+def top_n_with_ties(
+    spark: SparkSession, data_dir: str, *, n: int = 3, ties: Literal["dense", "rank"] = "dense"
+) -> DataFrame:
     """All suppliers who hold one of the n highest spend totals of a plant and month.
 
-    Tied suppliers share a place and no place is skipped, so there may be more than n.
+    Tied suppliers share a place and no place is skipped, so there may be more than n. With
+    ``ties="rank"``, a tie uses up the places after it.
     """
-    return as_report(top_n(_supplier_spend(spark, data_dir), _PLANT_MONTH, "spend", n, "dense"))
+    return as_report(top_n(_supplier_spend(spark, data_dir), _PLANT_MONTH, "spend", n, ties))
 
 
 def nth_highest_per_group(spark: SparkSession, data_dir: str, *, n: int = 2) -> DataFrame:

@@ -10,7 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthlens.plans.lineage import Scratch, materialize
+from growthlens.functions.numbers import total
+from growthlens.operators.quality import non_null
+from growthlens.plans.lineage import Scratch, materialize, materialize_observing
 from growthlens.plans.skew import hot_keys, salted_join
 
 
@@ -54,3 +56,39 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
             if _are_stars(edges):
                 return materialize(edges.toDF("node", "component"))
             rows = _rewire(edges, seen["hubs"])
+
+
+def sharing_groups(rows: DataFrame, entity: str, item: str) -> DataFrame:
+    """The groups of entities that chains of common items connect, however long the chains are.
+
+    Per entity: ``group_id``, the group's lowest entity, its ``group_size`` and distinct
+    ``group_items``, and the entity's own ``joint_items``, which another entity has too. An item
+    links each of its entities with its lowest one only, so a popular item costs no pairs.
+    """
+    with Scratch(rows.sparkSession) as scratch:
+        pairs, seen = scratch.store_observing(
+            non_null(rows, entity, item).select(entity, item).toDF("node", "item").distinct(),
+            hot=hot_keys("item"),
+        )
+        items = pairs.groupBy("item").agg(
+            F.min("node").alias("owner"), (F.count("*") > 1).alias("is_joint")
+        )
+        links = scratch.store(
+            salted_join(pairs, items, "item", seen["hot"], "node")
+            .groupBy("node", "owner")
+            .agg(F.count("*").alias("items"), F.count_if("is_joint").alias("joint_items"))
+        )
+        owned = total(F.when(F.col("node") == F.col("owner"), F.col("items")))
+        members, seen = materialize_observing(
+            links.groupBy("node")
+            .agg(owned.alias("owned"), F.sum("joint_items").alias("joint_items"))
+            .join(connected_components(links, "node", "owner"), "node", "left")
+            .withColumn("group_id", F.coalesce("component", "node")),
+            hot=hot_keys("group_id"),
+        )
+    groups = members.groupBy("group_id").agg(
+        F.count("*").alias("group_size"), F.sum("owned").alias("group_items")
+    )
+    return salted_join(members, groups, "group_id", seen["hot"], "node").select(
+        F.col("node").alias(entity), "group_id", "group_size", "group_items", "joint_items"
+    )

@@ -2,6 +2,8 @@
 
 ``payments`` may hold redeliveries, and ``merchants`` has one row per ``merchant_id``. Amounts are
 summed as they are, unless an operator asks for a ``base_amount``.
+
+For tables with other column names, pass ``columns``, such as ``{"transaction_id": "id"}``.
 """
 
 from typing import Literal
@@ -14,6 +16,7 @@ from growthlens.functions.periods import Bound, period_of, within
 from growthlens.operators.authorization import AUTHORIZED, CHARGEBACK, REFUNDED, unique_payments
 from growthlens.operators.calendar import fill_series
 from growthlens.operators.cohorts import assign_cohorts, cohort_cells
+from growthlens.operators.naming import takes_column_names
 from growthlens.operators.quality import non_null
 from growthlens.operators.ranking import top_n
 from growthlens.operators.runs import merge_runs
@@ -22,6 +25,7 @@ from growthlens.operators.timeseries import period_change
 _VOLUMES = {"amount": "authorized_amount", "count": "authorized_transactions"}
 
 
+@takes_column_names
 def settled_payments(payments: DataFrame) -> DataFrame:
     """The payments that have a merchant, each once, with a flag for each status of interest."""
     statuses = {"is_authorized": AUTHORIZED, "is_chargeback": CHARGEBACK, "is_refund": REFUNDED}
@@ -29,6 +33,7 @@ def settled_payments(payments: DataFrame) -> DataFrame:
     return unique_payments(non_null(payments, "merchant_id").withColumns(flags))
 
 
+@takes_column_names
 def status_totals(payments: DataFrame, merchants: DataFrame) -> DataFrame:
     """Per merchant with payments: name, country, counts by status and the ``authorized_amount``."""
     counts = (
@@ -105,6 +110,7 @@ def merchant_health(totals: DataFrame, leaders: DataFrame, min_count: int = 3) -
     )
 
 
+@takes_column_names
 def chargeback_spells(payments: DataFrame, percent: int = 1, min_months: int = 2) -> DataFrame:
     """Runs of consecutive months with chargebacks above ``percent`` of a merchant's authorizations.
 
@@ -158,6 +164,7 @@ def _daily_amounts(payments: DataFrame, first: Bound, last: Bound) -> DataFrame:
     ).withColumnRenamed("period", "day")
 
 
+@takes_column_names
 def daily_volume(payments: DataFrame, first: Bound = None, last: Bound = None) -> DataFrame:
     """Each merchant's ``authorized_amount`` for every ``day`` of a range, and its ``dod_change``.
 
@@ -168,6 +175,7 @@ def daily_volume(payments: DataFrame, first: Bound = None, last: Bound = None) -
     return _daily_amounts(payments, first, last).drop("so_far").withColumn("dod_change", change)
 
 
+@takes_column_names
 def daily_trend(payments: DataFrame, window: int = 7) -> DataFrame:
     """``daily_volume`` over each merchant's history, with a trailing mean and ``ytd_amount``.
 
@@ -190,6 +198,7 @@ def daily_trend(payments: DataFrame, window: int = 7) -> DataFrame:
     )
 
 
+@takes_column_names
 def payer_cohorts(payments: DataFrame) -> DataFrame:
     """Each merchant's payers by the month of their first authorized payment there.
 

@@ -2,13 +2,21 @@
 
 ``subscriptions`` has one row per term: ``subscription_id``, ``account_id``, ``seats``, ``mrr``,
 ``start_date`` and ``end_date``. ``accounts`` has one row per ``account_id``. Nothing is prorated.
+
+For tables with other column names, pass ``columns``, such as ``{"end_date": "ended_on"}``.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.numbers import ratio, rounded_ratio
-from growthlens.functions.periods import Bound, bound_period, period_of, periods_between
+from growthlens.functions.periods import (
+    Bound,
+    bound_period,
+    distinct_days_of_month,
+    period_of,
+    periods_between,
+)
 from growthlens.operators.calendar import calendar_spine, fill_series
 from growthlens.operators.cohorts import active_periods
 from growthlens.operators.intervals import (
@@ -17,6 +25,7 @@ from growthlens.operators.intervals import (
     monthly_cover,
     valid_intervals,
 )
+from growthlens.operators.naming import takes_column_names
 from growthlens.operators.quality import non_null
 from growthlens.operators.ranking import top_n
 from growthlens.operators.timeseries import with_previous
@@ -41,6 +50,7 @@ def _month_end_cover(subscriptions: DataFrame, amounts: list[str]) -> DataFrame:
     return cover_changes(valid_intervals(subscriptions), "account_id", since, until, amounts)
 
 
+@takes_column_names
 def monthly_mrr(subscriptions: DataFrame, first: Bound = None, last: Bound = None) -> DataFrame:
     """Per ``month``: the distinct customers and subscriptions with a term in it, and the MRR."""
     terms = valid_intervals(subscriptions, first, last)
@@ -60,6 +70,7 @@ def monthly_mrr(subscriptions: DataFrame, first: Bound = None, last: Bound = Non
     ).withColumnRenamed("period", "month")
 
 
+@takes_column_names
 def daily_mrr(subscriptions: DataFrame, accounts: DataFrame, by: str) -> DataFrame:
     """``active_accounts`` and ``mrr`` in force per group of accounts and ``day``.
 
@@ -81,6 +92,7 @@ def daily_mrr(subscriptions: DataFrame, accounts: DataFrame, by: str) -> DataFra
     ).withColumnRenamed("period", "day")
 
 
+@takes_column_names
 def nrr_curve(
     subscriptions: DataFrame, first: Bound = None, last: Bound = None, include_empty: bool = False
 ) -> DataFrame:
@@ -119,6 +131,7 @@ def nrr_curve(
     ).withColumn("nrr", rounded_ratio("remaining_mrr", "initial_mrr", 4))
 
 
+@takes_column_names
 def mrr_bridge(subscriptions: DataFrame) -> DataFrame:
     """Lead from each month's opening MRR to its closing MRR, by what happened to each account.
 
@@ -160,6 +173,7 @@ def mrr_bridge(subscriptions: DataFrame) -> DataFrame:
     )
 
 
+@takes_column_names
 def trailing_nrr(
     subscriptions: DataFrame, accounts: DataFrame, by: str, months: int = 12
 ) -> DataFrame:
@@ -212,6 +226,7 @@ def trailing_nrr(
     )
 
 
+@takes_column_names
 def open_mrr(accounts: DataFrame, subscriptions: DataFrame, by: str) -> DataFrame:
     """Every account with its group, its number of ``open_terms`` and their sum, ``acct_mrr``.
 
@@ -236,6 +251,7 @@ def top_accounts(account_mrr: DataFrame, by: str, n: int = 2) -> DataFrame:
     return top_n(subscribed, [by], "acct_mrr", n, tie_breakers=["account_id"])
 
 
+@takes_column_names
 def mrr_change(accounts: DataFrame, subscriptions: DataFrame, by: str) -> DataFrame:
     """Open MRR per group and start ``month``, against the group's previous month with any.
 
@@ -255,6 +271,7 @@ def mrr_change(accounts: DataFrame, subscriptions: DataFrame, by: str) -> DataFr
     return compared.withColumn("mom_change", F.col("total_active_mrr") - F.col("previous_mrr"))
 
 
+@takes_column_names
 def seat_utilization(subscriptions: DataFrame, events: DataFrame) -> DataFrame:
     """Each account's ``seats`` and ``mrr`` on a month's last day, against its ``active_users``.
 
@@ -281,3 +298,49 @@ def seat_utilization(subscriptions: DataFrame, events: DataFrame) -> DataFrame:
         .fillna(0, "active_users")
         .withColumn("utilization", ratio("active_users", "seats"))
     )
+
+
+@takes_column_names
+def usage_by_cover(subscriptions: DataFrame, events: DataFrame) -> DataFrame:
+    """Per account, ``month`` and ``cover``: its ``events``, ``active_users`` and ``active_days``.
+
+    On a given day an account is ``paid`` if a term with a price covers it, ``free`` if another term
+    does, ``lapsed`` if one has ended, and otherwise ``unsubscribed``. That is settled once per
+    account and day from running sums, so events never meet terms. Redeliveries count once.
+    """
+    account_day = ["account_id", "day"]
+    usage = materialize(
+        non_null(events, "company_id", "event_time")
+        .select("company_id", period_of("event_time", "day"), "user_id", "event_id")
+        .toDF(*account_day, "user_id", "event_id")
+        .groupBy(*account_day, "user_id")
+        .agg(F.count_distinct("event_id").alias("events"))
+    )
+    is_paid = F.when(F.col("mrr") > 0, 1).otherwise(0)
+    edges = F.stack(F.lit(2), "start_date", F.lit(1), F.date_add("end_date", 1), F.lit(-1))
+    changes = valid_intervals(subscriptions).select(
+        "account_id", edges.alias("day", "sign"), is_paid.alias("is_paid")
+    )
+    days = usage.select(*account_day).unionByName(changes, allowMissingColumns=True)
+    so_far = Window.partitionBy("account_id").orderBy("day")
+    cover = (
+        F.when(F.sum("paid").over(so_far) > 0, "paid")
+        .when(F.sum("terms").over(so_far) > 0, "free")
+        .when(F.count("terms").over(so_far) > 0, "lapsed")
+        .otherwise("unsubscribed")
+    )
+    covers = (
+        non_null(days, *account_day)
+        .groupBy(*account_day)
+        .agg(F.sum("sign").alias("terms"), F.sum(F.col("sign") * F.col("is_paid")).alias("paid"))
+        .select(*account_day, cover.alias("cover"))
+    )
+    return (
+        usage.join(covers, account_day)
+        .groupBy("account_id", period_of("day", "month").alias("month"), "cover")
+        .agg(
+            F.sum("events").alias("events"),
+            F.count_distinct("user_id").alias("active_users"),
+            distinct_days_of_month("day").alias("active_days"),
+        )
+    )

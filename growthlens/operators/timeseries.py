@@ -100,8 +100,7 @@ def rolling_mean(
     """Per key and ``day`` with rows, the ``rolling_mean``, rounded from the exact quotient.
 
     The mean is over all readings of the last ``window`` calendar days, or with ``frame="rows"``
-    of the last ``window`` days that have rows. Missing days never count as 0. Floating-point
-    readings are taken to six places.
+    of the last ``window`` days that have rows. Missing days never count as 0.
     """
     in_time = Window.partitionBy(*by).orderBy("day_number")
     frames = {"days": in_time.rangeBetween, "rows": in_time.rowsBetween}
@@ -109,12 +108,51 @@ def rolling_mean(
         raise ValueError(f"frame must be 'days' or 'rows', not {frame!r}")
     trailing = frames[frame](1 - window, Window.currentRow)
     if isinstance(rows.schema[value].dataType, DoubleType | FloatType):
-        rows = rows.withColumn(value, F.col(value).cast("decimal(28,6)"))
+        mean = F.round(ratio("sum", "readings"), places)
+    else:
+        mean = rounded_ratio("sum", "readings", places)
     return (
         non_null(rows, time)
         .groupBy(*by, period_of(time, "day").alias("day"))
         .agg(F.sum(value).alias("sum"), F.count(value).alias("readings"))
         .withColumn("day_number", F.unix_date("day"))
         .withColumns({name: F.sum(name).over(trailing) for name in ("sum", "readings")})
-        .select(*by, "day", rounded_ratio("sum", "readings", places).alias("rolling_mean"))
+        .select(*by, "day", mean.alias("rolling_mean"))
+    )
+
+
+def stock_cover(readings: DataFrame, by: Sequence[str], time: str, quantity: str) -> DataFrame:
+    """Per key, the units consumed and restocked between readings, and what follows from that pace.
+
+    A day's stock is its lowest reading, and holds until the next day with one. ``daily_demand`` is
+    consumption per day in stock. It gives the ``days_of_cover`` of the ``latest_stock``, and the
+    ``lost_units`` of the days out of stock. Missing and negative quantities are left out.
+    """
+    in_time, stock = Window.partitionBy(*by).orderBy("day"), F.col("stock")
+    steps = (
+        non_null(readings, time)
+        .filter(F.col(quantity) >= 0)
+        .groupBy(*by, period_of(time, "day").alias("day"))
+        .agg(F.min(quantity).alias("stock"))
+        .withColumns(
+            {
+                "change": F.lead(stock).over(in_time) - stock,
+                "days": F.datediff(F.lead("day").over(in_time), "day"),
+            }
+        )
+    )
+    totals = steps.groupBy(*by).agg(
+        total(F.greatest(-F.col("change"), F.lit(0))).alias("consumed_units"),
+        total(F.greatest(F.col("change"), F.lit(0))).alias("restocked_units"),
+        total(F.when(stock > 0, F.col("days"))).alias("days_in_stock"),
+        total(F.when(stock == 0, F.col("days"))).alias("days_out_of_stock"),
+        F.max_by(stock, "day").alias("latest_stock"),
+    )
+    demand = ratio("consumed_units", "days_in_stock")
+    return totals.withColumns(
+        {
+            "daily_demand": demand,
+            "days_of_cover": ratio("latest_stock", demand),
+            "lost_units": demand * F.col("days_out_of_stock"),
+        }
     )
