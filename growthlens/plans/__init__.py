@@ -1 +1 @@
-"""Plan shapes that keep operators distributed: lineage cuts, salted joins and row positions."""
+"""Plan shapes that keep operators distributed: lineage cuts, safe joins, bursts and positions."""
