@@ -103,8 +103,10 @@ class PositionalIndex:
             F.size("words").alias("length"),
             F.posexplode("words").alias("offset", "word"),
         ).select("phrase_id", "length", "offset", _term("word"))
-        asked = broadcast_if_small(terms.select("term").distinct())
-        frequencies = self.postings.join(asked, "term", "left_semi").groupBy("term").count()
+        asked = terms.select("term").distinct()
+        size = asked.count()
+        lists = self.postings.join(broadcast_if_small(asked, size), "term", "left_semi")
+        frequencies = broadcast_if_small(lists.groupBy("term").count(), size)
         by_rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
         ranks = terms.join(frequencies, "term", "left")
         return ranks.withColumn("rank", F.row_number().over(by_rarity)).drop("count")
