@@ -47,7 +47,7 @@ class Network(NamedTuple):
         """The hidden layer's values for each chunk."""
         blocks = np.split(chunks, range(_BLOCK_CHUNKS, len(chunks), _BLOCK_CHUNKS))
         pooled = np.concatenate([self.convolve(block).max(axis=0) for block in blocks])
-        # In double precision, a chunk's values don't noticeably depend on its neighbours in a batch.
+        # In double precision, a chunk's values don't noticeably depend on the rest of the batch.
         return np.maximum(pooled.astype(np.float64) @ self.hidden + self.hidden_bias, 0)
 
     def probability(self, descriptions: np.ndarray) -> np.ndarray:

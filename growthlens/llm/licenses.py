@@ -16,9 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 _SCAN = (
-    "n_words long, detections array<struct<"
-    "first_word: long, n_words: long, label: string, tier: string, confidence: double, kept: boolean"
-    ">>"
+    "n_words long, detections array<struct<first_word: long, n_words: long, label: string, "
+    "tier: string, confidence: double, kept: boolean>>"
 )
 # Turns the bytes of a text into those of its ``plain_words`` and spaces.
 _WORD_BYTES = bytes(

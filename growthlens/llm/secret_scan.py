@@ -34,7 +34,9 @@ _ISSUER_PREFIX = (
     r"|eyJ|-----BEGIN)"
 )
 _SECRET_WORDS = "secret|token|passw|pwd|credential|bearer|auth|api_?key|access_?key|private|_key"
-_IDENTIFIER_WORDS = r"commit|sha\d|md5|hash|checksum|digest|uuid|revision|etag|integrity|trace|\bid\b"
+_IDENTIFIER_WORDS = (
+    r"commit|sha\d|md5|hash|checksum|digest|uuid|revision|etag|integrity|trace|\bid\b"
+)
 _PLACEHOLDER_WORDS = "example|sample|dummy|fake|your|change|placeholder|redacted|xxxx|todo"
 _SAMPLE_PATH = r"test|fixture|example|sample|mock|\bdocs?\b|readme|\.lock|vendor"
 _SETTINGS_PATH = r"\.env|conf|setting|secret|credential|deploy|\.ya?ml|\.pem|\.ini|\.properties"
@@ -81,7 +83,9 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
 
 def _features(dictionary: Sequence[str]) -> dict[str, Column]:
     value = F.col("value")
-    before, after, path = (F.lower(F.coalesce(name, F.lit(""))) for name in ("before", "after", "path"))
+    before, after, path = (
+        F.lower(F.coalesce(name, F.lit(""))) for name in ("before", "after", "path")
+    )
     around = F.concat_ws(" ", before, after)
     length = F.length(value)
 

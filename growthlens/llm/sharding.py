@@ -107,7 +107,9 @@ class Directory:
                 settled.append(buckets.filter(~F.col("splits")))
                 if not seen["open"]:
                     break
-                prefixes = broadcast_if_small(buckets.filter(is_open).select("prefix"), seen["open"])
+                prefixes = broadcast_if_small(
+                    buckets.filter(is_open).select("prefix"), seen["open"]
+                )
                 is_inside = _prefix(F.lit(depths[-1])) == F.col("prefix")
                 waiting = entries.join(prefixes, is_inside, "left_semi")
                 depths = range(depths.stop, min(depths.stop + _BITS_PER_PASS, _HASH_BITS + 1))

@@ -40,7 +40,7 @@ def junk(random: Random, count: int) -> str:
 
 
 def odd_tables() -> dict[str, list[tuple]]:
-    """Clean, junk, copied and contaminated documents, and nulls, extremes and repeats throughout."""
+    """Clean, junk, copied and contaminated documents, with nulls, extremes and repeats."""
     random = Random(0)
     items = [(9, prose(random, 30)), (10, "Two WORDS"), (11, None), (None, prose(random, 20))]
     sources, languages = ["web", "books", "Ärchiv", None], ["en", "de", "es"]

@@ -90,6 +90,8 @@ def test_windows_lose_no_link_within_a_task_and_save_comparisons(line):
     sets = np.empty(len(line), object)
     sets[:] = [np.array(sorted(members)) for members in line.values()]
     leaves = list(jaccard_space.links_within(jaccard_space.Region(np.arange(200), sets, 80)))
-    found = {tuple(ids[pair]) for ids, _, linked in leaves for pair in np.argwhere(np.triu(linked, 1))}
+    found = {
+        tuple(ids[pair]) for ids, _, linked in leaves for pair in np.argwhere(np.triu(linked, 1))
+    }
     assert found == {link[:2] for link in all_links(line)}
     assert sum(len(ids) ** 2 for ids, _, _ in leaves) < len(line) ** 2 / 4

@@ -46,7 +46,7 @@ def joined(results, documents, name, tables) -> pd.DataFrame:
 
 
 @cases(["pipeline"], "odd")
-def test_pipeline_keeps_clean_documents_whole_and_drops_the_others(results, documents, name, tables):
+def test_pipeline_keeps_clean_documents_whole_and_drops_the_rest(results, documents, name, tables):
     result = results(name, tables)
     times = Counter(result["doc_id"].to_pylist())
     assert set(range(60)) <= set(times)

@@ -39,7 +39,7 @@ def test_priority_containment_order_and_gating(frame):
         """
     )
     (row,) = scan_licenses(frame(DOCS, [(1, "a b c d e f g h")]), rules).collect()
-    kept = [(found.label, found.first_word, found.n_words) for found in row.detections if found.kept]
+    kept = [(hit.label, hit.first_word, hit.n_words) for hit in row.detections if hit.kept]
     assert kept == [("strong", 1, 2), ("long", 4, 3), ("crossing", 6, 2)]
     assert len(row.detections) == 6
     assert row.score == 0.9
