@@ -1,7 +1,7 @@
 """The chance that a payment ends up authorized, from what is known when it is created.
 
-A logistic model covers the amount. Payment methods and merchants may be too many to be its features,
-so each gets an offset in log odds from what is left unexplained in its history.
+A logistic model covers the amount. Payment methods and merchants may be too many to be its
+features, so each gets an offset in log odds from what is left unexplained in its history.
 """
 
 from collections.abc import Sequence
@@ -52,7 +52,9 @@ def _with_method_offsets(
         records = records.agg(*_record(model.score() + offset))
         # Far from the solution a full step overshoots, and asinh shortens only the long ones.
         offsets = records.select("method", (offset + F.asinh(step)).alias("method_offset"))
-        rows = salted_join(examples, scratch.store(offsets), "method", hot, "transaction_id", "left")
+        rows = salted_join(
+            examples, scratch.store(offsets), "method", hot, "transaction_id", "left"
+        )
         rows = rows.fillna(0.0, "method_offset")
     return rows
 
@@ -98,12 +100,16 @@ def predict_authorization(payments: DataFrame, merchants: DataFrame, cutoff: dat
             merchants=hot_keys(F.when(is_scored, F.col("merchant_id"))),
             methods=hot_keys("method"),
         )
-        model = fit_glm(examples.filter(~is_scored), _features(), F.col("is_authorized"), "binomial")
+        model = fit_glm(
+            examples.filter(~is_scored), _features(), F.col("is_authorized"), "binomial"
+        )
         examples = _with_method_offsets(examples, ~is_scored, model, hot["methods"], scratch)
         log_odds = model.score() + F.col("method_offset")
 
         offsets = _merchant_offsets(examples.filter(~is_scored), merchants, log_odds, scratch)
         scored = examples.filter(is_scored)
-        scored = salted_join(scored, offsets, "merchant_id", hot["merchants"], "transaction_id", "left")
+        scored = salted_join(
+            scored, offsets, "merchant_id", hot["merchants"], "transaction_id", "left"
+        )
         probability = logistic(log_odds + F.zeroifnull("offset")).alias("probability")
         return materialize(scored.select("transaction_id", "is_authorized", probability))

@@ -18,7 +18,9 @@ def classifier_quality(scored: DataFrame, probability: str, outcome: str) -> Dat
     """
     chance, happened = F.col(probability), F.col(outcome).cast("int")
     positives, negatives = F.col("positives"), F.col("examples") - F.col("positives")
-    sums = [F.sum(name).alias(name) for name in ("examples", "positives", "expected", "squared_error")]
+    sums = [
+        F.sum(name).alias(name) for name in ("examples", "positives", "expected", "squared_error")
+    ]
     in_range = Window.partitionBy("range").orderBy(chance)
     ranges = (
         scored.groupBy(chance)

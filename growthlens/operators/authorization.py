@@ -317,10 +317,11 @@ def status_history(notices: DataFrame) -> DataFrame:
         return flagged.filter(~F.col("repeats"))
 
     kind = F.col("event_type")
+    status = F.when(F.bool_or(kind == AUTHORIZED), AUTHORIZED).otherwise(F.min(kind))
     statuses = (
         non_null(notices, "event_time")
         .groupBy("transaction_id", F.col("event_time").alias("valid_from"))
-        .agg(F.when(F.bool_or(kind == AUTHORIZED), AUTHORIZED).otherwise(F.min(kind)).alias("status"))
+        .agg(status.alias("status"))
     )
     daily = changes(statuses, "transaction_id", period_of("valid_from", "day"))
     in_time = Window.partitionBy("transaction_id").orderBy("valid_from")

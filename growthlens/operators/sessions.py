@@ -105,7 +105,7 @@ def session_metrics(
     """
     flags, width = dict(counts or {}), _GAPS_PER_BLOCK * gap
     start, end = F.col("session_start"), F.col("session_end")
-    # The events of a user with bursts are dealt out in lanes, copies too. All their pieces are open.
+    # A user with bursts is dealt out in lanes, copies too, and all their pieces stay open.
     lanes = burst_parts(events, entity, time, width)
     lane = F.pmod(F.xxhash64(time, F.spark_partition_id()), lanes)
     rows = non_null(events, entity, time).select(
@@ -134,9 +134,10 @@ def session_metrics(
     )
     joined = _join_pieces(non_null(pieces, "_values"), gap, list(flags), entity)
     sessions = pieces.filter(F.col("_values").isNull()).select(joined.columns).union(joined)
+    number = F.row_number().over(Window.partitionBy(entity).orderBy(start))
     return sessions.select(
         entity,
-        F.row_number().over(Window.partitionBy(entity).orderBy(start)).cast("long").alias("session_id"),
+        number.cast("long").alias("session_id"),
         start,
         end,
         minutes_between(start, end).alias("duration_minutes"),
@@ -267,12 +268,13 @@ def daily_concurrency(sessions: DataFrame) -> DataFrame:
     opens = F.greatest(start, F.col("day").cast(sessions.schema["session_start"].dataType))
     closes = end + interval_of(timedelta(microseconds=1))
     changes = days.select("day", F.stack(F.lit(2), opens, F.lit(1), closes, F.lit(-1)))
+    in_minute = Window.partitionBy("day", "minute").orderBy("time")
     minutes = (
         changes.toDF("day", "time", "change")
         .groupBy("day", "time")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("opened"))
         .withColumn("minute", time_slot("time", timedelta(minutes=1)))
-        .withColumn("rise", F.sum("change").over(Window.partitionBy("day", "minute").orderBy("time")))
+        .withColumn("rise", F.sum("change").over(in_minute))
         .groupBy("day", "minute")
         .agg(
             F.sum("change").alias("change"),

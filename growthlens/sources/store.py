@@ -255,4 +255,5 @@ def _unmarked(table: Table, rows: DataFrame, markers: DataFrame) -> DataFrame:
     """The rows that no marker of a higher layer takes out."""
     marked = markers.select(*[F.col(name).alias(f"_of{name}") for name in (*table.key, "_layer")])
     same_key = [F.col(name) == F.col(f"_of{name}") for name in table.key]
-    return rows.join(marked, [*same_key, F.col("_layer") < F.col("_of_layer")], "anti").drop("_layer")
+    is_older = F.col("_layer") < F.col("_of_layer")
+    return rows.join(marked, [*same_key, is_older], "anti").drop("_layer")

@@ -118,7 +118,8 @@ class EventLanding:
             return
 
         events = _without_storms(batch, seen.get["storms"])
-        self.accepted.append_unseen(events.filter(usable).withColumn("event_date", day), sizes[True])
+        accepted = events.filter(usable).withColumn("event_date", day)
+        self.accepted.append_unseen(accepted, sizes[True])
         unusable = events.filter(~usable).withColumns({"reason": reason, "received_month": month})
         self.quarantine.append_unseen(unusable, sizes[False])
 

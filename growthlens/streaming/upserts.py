@@ -1,4 +1,4 @@
-"""Row-level changes to the tables of a ``TableStore``. Each writes only the rows that it changes."""
+"""Row-level changes to the tables of a ``TableStore``. Each writes only what it changes."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass

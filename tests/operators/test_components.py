@@ -11,7 +11,8 @@ from tests.support import assert_rows
 def test_chains_stars_loops_and_odd_links(frame):
     chain = Random(0).sample(range(40), 40)
     links = [*pairwise(chain), (103, 100), (103, 101), (102, 103), (101, 102), (101, 102)]
-    found = connected_components(frame("a bigint, b bigint", [*links, (7, None), (99, 99)]), "a", "b")
+    graph = frame("a bigint, b bigint", [*links, (7, None), (99, 99)])
+    found = connected_components(graph, "a", "b")
     assert_rows(found, [(node, 0) for node in range(1, 40)] + [(n, 100) for n in (101, 102, 103)])
 
 

@@ -244,4 +244,5 @@ def test_operators_take_the_callers_column_names(frame):
         [(1, 5, "2026-01-09", None, "unrelated"), (1, 7, "2026-01-09", "2026-03-01", None)],
     )
     names = {"account_id": "customer_id", "start_date": "started_date", "end_date": "churned_date"}
-    assert_rows(mrr_change(accounts, terms, "region", columns=names), [("north", JAN, 5, None, None)])
+    vintages = mrr_change(accounts, terms, "region", columns=names)
+    assert_rows(vintages, [("north", JAN, 5, None, None)])
