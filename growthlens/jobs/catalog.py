@@ -30,5 +30,7 @@ def all_jobs() -> dict[str, Job]:
 def definition_sql(job: Job) -> str | None:
     """DuckDB SQL over the raw tables that states the job's result; None for an estimate."""
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = resources.files(package) / f"{job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
