@@ -21,8 +21,8 @@ from growthlens.sources.files import Files
 from growthlens.sources.outputs import empty_table, write_table
 
 # A layer is merged with those above it when they reach this share of it, and make this many in all.
-_MERGE_SHARE = 0.5
-_MERGE_LAYERS = 4
+_MERGE_SHARE = 0.25
+_MERGE_LAYERS = 3
 
 
 @dataclass(frozen=True)
@@ -200,6 +200,9 @@ class TableStore:
         while level and newer >= _MERGE_SHARE * layers[level - 1].size:
             level -= 1
             newer += layers[level].size
+        # The batch that brings the changes up to their share of the bulk also pays for the merge.
+        if sum(layer.size for layer in layers[1:]) >= _MERGE_SHARE * layers[0].size:
+            level = 0
         if len(layers) - level >= _MERGE_LAYERS:
             rows, markers = self._scan(table, level)
             kept = _unmarked(table, rows, markers)

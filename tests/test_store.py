@@ -49,9 +49,9 @@ def test_an_empty_batch_changes_nothing(store, send, change):
 
 
 def test_appends_skip_known_keys_and_are_compacted(store, send):
-    for key in range(1, 5):
+    for key in range(1, 4):
         send(store, upserts.insert_new, [(0, key), (key, key)])
-    assert_rows(store.read(STOCK), [(0, 1), (1, 1), (2, 2), (3, 3), (4, 4)])
+    assert_rows(store.read(STOCK), [(0, 1), (1, 1), (2, 2), (3, 3)])
     assert len(store.read(STOCK).inputFiles()) == 1
 
 
@@ -92,9 +92,9 @@ def test_a_run_deletes_only_what_it_wrote_itself(spark, store, send, tmp_path):
     send(store, upserts.accumulate, [(1, 1)])
     (from_earlier_run,) = (tmp_path / "stock").iterdir()
     later_run = TableStore(spark, store.folder)
-    for _ in range(4):
+    for _ in range(3):
         send(later_run, upserts.accumulate, [(1, 1)])
-    assert_rows(later_run.read(STOCK), [(1, 5)])
+    assert_rows(later_run.read(STOCK), [(1, 4)])
     assert from_earlier_run in map(Path, later_run.unused_folders())
     assert len(list((tmp_path / "stock").iterdir())) == 3
     assert not list((tmp_path / "staging").iterdir())

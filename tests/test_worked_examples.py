@@ -4,6 +4,7 @@ import pytest
 
 from growthlens import cli
 from growthlens.jobs.catalog import all_jobs
+from growthlens.operators.churn import trial_conversion
 from growthlens.operators.revenue import mrr_change
 from tests.awkward import write_tables
 from tests.support import assert_rows, at, day, run_ahead
@@ -107,6 +108,7 @@ EXPECTED = {
         (FEB, 2, 1, at("2026-02-01 09:00")),
     ],
     "regional_mrr_report": [("north", 130.0, 1, 100.0, 2, 30.0), ("south", *[None] * 5)],
+    "repeat_purchase_timing": [(JAN, 3, 2, 20.0, 28.0)],
     "retention_by_activation": [
         (JAN, True, 0, 1, 1, 1.0),
         (JAN, True, 1, 1, 1, 1.0),
@@ -246,3 +248,11 @@ def test_operators_take_the_callers_column_names(frame):
     names = {"account_id": "customer_id", "start_date": "started_date", "end_date": "churned_date"}
     vintages = mrr_change(accounts, terms, "region", columns=names)
     assert_rows(vintages, [("north", JAN, 5, None, None)])
+
+
+def test_a_trial_converts_after_any_wait(frame):
+    terms = frame(
+        "id int, paid boolean, start_date date, end_date date",
+        [(1, False, "2026-01-01", "2026-01-14"), (1, True, "2026-03-03", None)],
+    )
+    assert_rows(trial_conversion(terms, ~terms.paid, terms.paid, entity="id"), [(JAN, 1, 1, 1, 61)])
