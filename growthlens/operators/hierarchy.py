@@ -3,17 +3,18 @@
 Every pass joins each node to the ancestor that it has reached so far, doubling its reach. A depth
 of D thus takes about log2(D) passes, with at most one row per node in each and no depth limit.
 Each pass is stored, which cuts the lineage and reveals the ancestors that so many nodes share that
-the next join has to be salted.
+the next join has to be salted. Stored tables that the result doesn't read are deleted.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.numbers import total, whole_quotient
 from growthlens.operators.quality import non_null
-from growthlens.plans.lineage import materialize, materialize_observing, materialize_split
+from growthlens.plans.lineage import Scratch, materialize, materialize_observing
 from growthlens.plans.skew import hot_keys, salted_join
 
 
@@ -23,14 +24,19 @@ def _busy_parents(nodes: DataFrame, parent: str) -> list:
 
 
 def _climb(
-    links: DataFrame, hot: list, separator: str | None = None, max_level: float = math.inf
+    links: DataFrame,
+    hot: list,
+    scratch: Scratch,
+    separator: str | None = None,
+    max_level: float = math.inf,
 ) -> tuple[DataFrame, DataFrame | None]:
     """Follow ``above`` from every ``node`` to the nearest node that has a ``goal``.
 
     Returns the rows that got there, with that ``goal`` and a ``level`` that is 1 at the goal's own
     node; and the rows still on their way, or None. Unless ``max_level`` ended the climb early,
     those circle in loops. Lines that break off are dropped. With a ``separator``, the ``path``
-    values along the line are joined, topmost first.
+    values along the line are joined, topmost first. Only the rows that got there outlast
+    ``scratch``.
     """
     has_arrived = F.col("goal").isNotNull()
     jump = {
@@ -47,7 +53,7 @@ def _climb(
     while True:
         ahead = known.select(F.col("node").alias("above"), F.struct(*jump).alias("ahead"))
         reach *= 2
-        newly_arrived, climbing, seen = materialize_split(
+        newly_arrived, climbing, seen = scratch.split_off(
             salted_join(climbing, ahead, "above", hot, "node").withColumns(jump).drop("ahead"),
             has_arrived,
             climbing=F.count_if(~has_arrived),
@@ -102,12 +108,15 @@ def _double_subtrees(state: DataFrame, reach: int, hot: list) -> DataFrame:
     return non_null(merged, "own")
 
 
-def _subtrees(nodes: DataFrame, hot: list) -> tuple[DataFrame, DataFrame | None]:
+def _subtrees(
+    nodes: DataFrame, hot: list, store: Callable = materialize_observing
+) -> tuple[DataFrame, DataFrame | None]:
     """Sum up the subtree of each ``node``, given its ``parent`` and its non-null ``own`` amount.
 
     Returns the nodes outside loops, with the ``size``, ``amount`` and ``height`` of their subtree;
     and the members of loops, or None. Members are the nodes whose height never stops growing. They
-    come with the ``lowest`` id of their loop and the steps ``to_lowest``.
+    come with the ``lowest`` id of their loop and the steps ``to_lowest``. Both read the tables
+    that ``store`` writes.
     """
     zero = F.lit(0).cast("long")
     state = nodes.select("node", "parent", "own").withColumns(
@@ -127,7 +136,7 @@ def _subtrees(nodes: DataFrame, hot: list) -> tuple[DataFrame, DataFrame | None]
         reach *= 2
         growing = F.col("height") == reach - 1
         # Neither heights nor distances have gaps, so a taller tree or a longer loop shows here.
-        state, seen = materialize_observing(
+        state, seen = store(
             doubled,
             growing=F.count_if(growing),
             tall_tree=F.count_if(F.col("height") == reach - 2),
@@ -168,7 +177,8 @@ def descendants(
         F.col(name).alias("path"),
     )
     max_level = math.inf if max_depth is None else max_depth
-    below, _ = _climb(links, _busy_parents(nodes, parent), separator, max_level)
+    with Scratch(nodes.sparkSession) as scratch:
+        below, _ = _climb(links, _busy_parents(nodes, parent), scratch, separator, max_level)
     if max_depth is not None:
         below = below.filter(F.col("level") <= max_depth)
     reports = below.select("node", "parent", "name", "level", "path")
@@ -194,20 +204,22 @@ def trace_roots(nodes: DataFrame, *, key: str, parent: str) -> DataFrame:
         F.when(F.col("has_row").isNull(), top).alias("goal"),
     )
     depth = (F.col("level") - 1).alias("depth")
-    ended, circling = _climb(materialize(links), hot)
-    traced = ended.select("node", "goal.*", depth)
+    with Scratch(nodes.sparkSession) as scratch:
+        ended, circling = _climb(materialize(links), hot, scratch)
+        traced = ended.select("node", "goal.*", depth)
 
-    if circling is not None:
-        # Find the members of the loops, then let the circling nodes climb to the nearest one.
-        _, members = _subtrees(circling.withColumn("own", F.lit(0)), hot)
-        loop_links = circling.select("node", F.col("parent").alias("above")).join(
-            members.select("node", F.col("lowest").alias("goal")), "node", "left"
-        )
-        looped, _ = _climb(materialize(loop_links), hot)
-        status = F.when(F.col("level") == 1, "in_loop").otherwise("under_loop")
-        traced = traced.unionByName(
-            looped.select("node", status.alias("status"), F.col("goal").alias("top_id"), depth)
-        )
+        if circling is not None:
+            # Find the members of the loops, then let the circling nodes climb to the nearest one.
+            weightless = circling.withColumn("own", F.lit(0))
+            _, members = _subtrees(weightless, hot, scratch.store_observing)
+            loop_links = circling.select("node", F.col("parent").alias("above")).join(
+                members.select("node", F.col("lowest").alias("goal")), "node", "left"
+            )
+            looped, _ = _climb(materialize(loop_links), hot, scratch)
+            status = F.when(F.col("level") == 1, "in_loop").otherwise("under_loop")
+            traced = traced.unionByName(
+                looped.select("node", status.alias("status"), F.col("goal").alias("top_id"), depth)
+            )
     return traced.withColumnRenamed("node", key)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.sources.files import Files
-from growthlens.sources.outputs import run_folder, shared_folder, write_table
+from growthlens.sources.outputs import empty_table, run_folder, shared_folder, write_table
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -30,29 +30,6 @@ def materialize_observing(rows: DataFrame, **figures: Column) -> tuple[DataFrame
     return materialize(observed), observation.get
 
 
-def materialize_split(
-    rows: DataFrame, condition: Column, **figures: Column
-) -> tuple[DataFrame, DataFrame, dict[str, Any]]:
-    """``materialize_observing`` into two tables: the rows that meet a condition, and the others.
-
-    Each is then scanned alone, and has a size of its own when Spark chooses joins.
-    """
-    spark = rows.sparkSession
-    folder = run_folder(spark, "scratch")
-    observed, observation = _observed(rows, figures)
-    sides = observed.withColumn("meets", condition.eqNullSafe(True))
-    sides.write.partitionBy("meets").parquet(folder)
-    written = Files(spark, folder).names(folder)
-
-    def side(name: str) -> DataFrame:
-        reader = spark.read.schema(rows.schema)
-        if name not in written:
-            return reader.parquet(folder).select(rows.columns).limit(0)
-        return reader.parquet(f"{folder}/{name}")
-
-    return side("meets=true"), side("meets=false"), observation.get
-
-
 class Scratch:
     """Intermediate tables that are deleted when the ``with`` block ends.
 
@@ -93,6 +70,28 @@ class Scratch:
         table, figures = self.store_observing(rows, count=F.count("*"))
         return table, figures["count"]
 
+    def split_off(
+        self, rows: DataFrame, condition: Column, **figures: Column
+    ) -> tuple[DataFrame, DataFrame, dict[str, Any]]:
+        """``store_observing`` into two tables: the rows that meet a condition, and the others.
+
+        The first table outlasts the ``with`` block, so a result may read it. Each is scanned alone,
+        and has a size of its own when Spark chooses joins.
+        """
+        folder = self.new_folder()
+        observed, observation = _observed(rows, figures)
+        sides = observed.withColumn("meets", condition.eqNullSafe(True))
+        sides.write.partitionBy("meets").parquet(folder)
+        written = self._files.names(folder)
+        self._files.give_up(folder, but="meets=false")
+
+        def side(name: str) -> DataFrame:
+            if name not in written:
+                return empty_table(rows.sparkSession, rows.schema.toNullable().toDDL())
+            return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+        return side("meets=true"), side("meets=false"), observation.get
+
     def keep_only(self, *tables: DataFrame) -> None:
         """Delete all but these stored tables now, as a loop does after each pass."""
         self._tables = [pair for pair in self._tables if any(pair[0] is kept for kept in tables)]

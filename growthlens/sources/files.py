@@ -54,6 +54,11 @@ class Files:
         self._own_folders.add(folder)
         return folder
 
+    def give_up(self, folder: str, but: str) -> None:
+        """Leave a folder from ``new_folder`` in place for good, ``but`` for one subfolder."""
+        self._own_folders.remove(folder)
+        self._own_folders.add(f"{folder}/{but}")
+
     def discard_own_folders(self, keep: set[str]) -> None:
         """Delete the folders that ``new_folder`` of this object named, except those to keep."""
         for folder in self._own_folders - keep:
