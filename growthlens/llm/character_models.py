@@ -1,7 +1,8 @@
 """Interpolated Kneser-Ney models of the characters in words (Chen and Goodman, 1999).
 
 Spark counts the n-grams and derives the discounted probabilities. A model is then a pair of sorted
-hash arrays that tasks search by bisection.
+hash arrays that tasks search by bisection. Models too large for a task stay a table, and give the
+same probabilities through joins.
 """
 
 import unicodedata
@@ -11,17 +12,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.llm.batches import byte_batches, mix_hashes, segment_sums, split_after_words
-from growthlens.plans.broadcast import broadcast_if_small
+from growthlens.plans.lineage import Scratch
 
 ORDER = 4
 
 _DISCOUNT = 0.75
 # What is left for unseen characters is shared among this many.
 _ALPHABET = 2**16
+_MIN_REMAINDER = 2.0**-52
 _GAP = ord(" ")
 _BATCH_BYTES = 2**23
 _PLACES_AT_ONCE = 2**19
@@ -113,7 +115,7 @@ class CharacterModel(NamedTuple):
         order = np.argsort(grams)
         shares = rows["share"].to_numpy()[order]
         contexts, context = np.unique(contexts[order], return_inverse=True)
-        remainders = np.maximum(1 - np.bincount(context, shares), np.finfo(float).eps)
+        remainders = np.maximum(1 - np.bincount(context, shares), _MIN_REMAINDER)
         return cls(grams[order], shares, contexts, remainders)
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
@@ -131,12 +133,12 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default:
     return np.where(keys[places] == wanted, values[places], default)
 
 
-def estimate_models(counts: DataFrame, max_ngrams: int) -> dict[str, CharacterModel]:
-    """A model for each ``lang`` in the output of ``count_ngrams``, in order of the languages.
+def _context() -> Column:
+    return F.left("gram", F.length("gram") - 1)
 
-    All counts enter the estimates. The models together store ``max_ngrams`` n-grams at most, those
-    most frequent within their language; the share of the others passes to the shorter contexts.
-    """
+
+def estimate_shares(counts: DataFrame) -> DataFrame:
+    """Per ``lang`` of ``count_ngrams``, the discounted ``share`` of each ``gram`` of any order."""
     endings = counts.select(
         "lang", "gram", "count", F.explode(F.sequence(F.lit(1), F.lit(ORDER))).alias("length")
     )
@@ -148,16 +150,13 @@ def estimate_models(counts: DataFrame, max_ngrams: int) -> dict[str, CharacterMo
         .agg(F.sum("count").alias("count"), F.count("*").alias("continued"))
     )
     weight = F.when(F.length("gram") == ORDER, F.col("count")).otherwise(F.col("continued"))
-    context = Window.partitionBy("lang", F.left("gram", F.length("gram") - 1))
-    totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
-    rows = (
-        grams.withColumn("share", (weight - _DISCOUNT) / F.sum(weight).over(context))
-        .join(broadcast_if_small(totals), "lang")
-        .orderBy(F.desc(F.col("count") / F.col("total")), F.length("gram"), "lang", "gram")
-        .limit(max_ngrams)
-        .select("lang", "gram", "share")
-        .toArrow()
-    )
+    total = F.sum(weight).over(Window.partitionBy("lang", _context()))
+    return grams.select("lang", "gram", ((weight - _DISCOUNT) / total).alias("share"))
+
+
+def load_models(shares: DataFrame) -> dict[str, CharacterModel]:
+    """The model of each language, in their order, from ``shares`` known to fit in memory."""
+    rows = shares.toArrow()
     languages = sorted(rows["lang"].unique().to_pylist())
     return {lang: CharacterModel.of(rows.filter(pc.field("lang") == lang)) for lang in languages}
 
@@ -176,3 +175,51 @@ def measure(texts: pa.Array, models: Sequence[CharacterModel]) -> tuple[np.ndarr
         measured.append([segment_sums(total[pieces.indices.to_numpy()], bounds) for total in sums])
     lengths, *bits = np.concatenate(measured, axis=1)
     return lengths.astype(np.int64), np.reshape(bits, (len(models), len(texts))).T
+
+
+def _chances(grams: DataFrame, shares: DataFrame, languages: list[str]) -> DataFrame:
+    """Each distinct ``gram`` with its ``chances``: its probability in each of the languages.
+
+    Orders are joined one at a time, so no key has more rows than there are characters.
+    """
+
+    def by_language(rows: DataFrame, key: str, value: str) -> DataFrame:
+        entries = F.collect_list(F.struct("lang", value))
+        return rows.groupBy(key).agg(F.map_from_entries(entries).alias(value))
+
+    def interpolate(lang: Column, lower: Column) -> Column:
+        share, remainder = (F.try_element_at(name, lang) for name in ("share", "remainder"))
+        return F.zeroifnull(share) + F.coalesce(remainder, F.lit(1.0)) * lower
+
+    left_over = F.greatest(1 - F.sum("share"), F.lit(_MIN_REMAINDER)).alias("remainder")
+    remainders = shares.groupBy("lang", _context().alias("context")).agg(left_over)
+    uniform = F.lit([1 / _ALPHABET] * len(languages))
+    chances = grams.sparkSession.range(1).select(F.lit(""), uniform)
+    for length in range(1, ORDER + 1):
+        chances = (
+            grams.select(F.right("gram", F.lit(length)).alias("gram"))
+            .distinct()
+            .withColumns({"context": _context(), "shorter": F.substr("gram", F.lit(2))})
+            .join(by_language(shares, "gram", "share"), "gram", "left")
+            .join(by_language(remainders, "context", "remainder"), "context", "left")
+            .join(chances.toDF("shorter", "lower"), "shorter")
+            .select("gram", F.zip_with(F.lit(languages), "lower", interpolate).alias("chances"))
+        )
+    return chances
+
+
+def measure_by_joins(
+    counts: DataFrame, by: str, shares: DataFrame, languages: list[str], scratch: Scratch
+) -> DataFrame:
+    """``measure`` for models of any size: each counted text's ``characters`` and its ``bits``."""
+    bits = [
+        F.sum(-F.col("count") * F.log2(F.col("chances")[number]))
+        for number in range(len(languages))
+    ]
+    # As a stored table this joins in a way that lets Spark split up a very frequent n-gram.
+    chances = scratch.store(_chances(counts, shares, languages))
+    return (
+        counts.join(chances, "gram")
+        .groupBy(by)
+        .agg(F.sum("count").alias("characters"), F.array(*bits).alias("bits"))
+    )

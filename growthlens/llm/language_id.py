@@ -5,13 +5,23 @@ from math import inf
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthlens.llm.character_models import CharacterModel, count_ngrams, estimate_models, measure
-from growthlens.plans.lineage import Scratch
+from growthlens.llm.character_models import (
+    CharacterModel,
+    count_ngrams,
+    estimate_shares,
+    load_models,
+    measure,
+    measure_by_joins,
+)
+from growthlens.plans.lineage import Scratch, materialize
+from growthlens.plans.skew import hot_keys, salted_join
 
 UNDETERMINED = "und"
+# At about 20 bytes each, this many n-grams are sent to every task.
+MAX_BROADCAST_NGRAMS = 1_000_000
 
 _CALIBRATION_FOLDS = 10
 # Chance variation shrinks with a text's length. From about this length on, topic and style remain.
@@ -23,16 +33,56 @@ def _guess(texts: pa.Array, languages: list[str], models: list[CharacterModel])
     characters, bits = measure(texts, models)
     if not languages:
         bits, characters = np.zeros((len(texts), 1)), np.zeros_like(characters)
-    lowest, unknown = bits.min(axis=1), characters == 0
+    # Rounded before they are compared, so that the order of additions can't decide a tie.
+    entropies = (bits / np.maximum(characters, 1)[:, None]).round(6)
+    best = pa.array(entropies.argmin(axis=1), mask=characters == 0)
     columns = {
-        "lang": pa.array(languages, pa.string()).take(pa.array(bits.argmin(axis=1), mask=unknown)),
-        "score": (1 / np.exp2(lowest[:, None] - bits).sum(axis=1)).round(6),
-        "cross_entropy": (lowest / np.maximum(characters, 1)).round(6),
+        "lang": pa.array(languages, pa.string()).take(best),
+        "score": (1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)).round(6),
+        "cross_entropy": entropies.min(axis=1),
         "characters": characters,
     }
     return pa.record_batch(columns).to_struct_array()
 
 
+def _guess_in_tasks(rows: DataFrame, shares: DataFrame) -> DataFrame:
+    models = load_models(shares)
+    languages = list(models)
+    arrays = rows.sparkSession.sparkContext.broadcast([tuple(model) for model in models.values()])
+
+    @F.arrow_udf(_GUESS)
+    def guess_language(texts: pa.Array) -> pa.Array:
+        return _guess(texts, languages, [CharacterModel(*model) for model in arrays.value])
+
+    return rows.withColumn("guess", guess_language("text")).drop("text")
+
+
+def _guess_by_joins(rows: DataFrame, shares: DataFrame) -> DataFrame:
+    """The guesses of ``_guess_in_tasks``, without any task holding a model."""
+    languages = shares.agg(F.sort_array(F.collect_set("lang"))).first()[0]
+    lowest = F.array_min("bits")
+    odds = F.aggregate("bits", F.lit(0.0), lambda total, bits: total + F.pow(2.0, lowest - bits))
+    entropies = F.transform("bits", lambda bits: F.round(bits / F.col("characters"), 6))
+    best = F.array_position(entropies, F.array_min(entropies)).cast("int")
+    guess = F.struct(
+        F.element_at(F.lit(languages), best).alias("lang"),
+        F.round(1 / odds, 6).alias("score"),
+        F.array_min(entropies).alias("cross_entropy"),
+        "characters",
+    )
+    keyed = rows.withColumn("digest", F.md5("text"))
+    with Scratch(rows.sparkSession) as scratch:
+        texts = keyed.select("digest", "text").dropna().distinct()
+        counts = scratch.store(count_ngrams(texts, ["digest"]))
+        measured = measure_by_joins(counts, "digest", shares, languages, scratch)
+        guesses = measured.select("digest", guess.alias("guess"))
+        # Stored before use, the numbers stay the same when a lost task is repeated.
+        keys = keyed.drop("text").withColumn("number", F.monotonically_increasing_id())
+        keys, seen = scratch.store_observing(keys, hot=hot_keys("digest"))
+        guessed = salted_join(keys, guesses, "digest", seen["hot"], "number", "left")
+        return materialize(guessed.drop("digest", "number"))
+
+
 def _surprise(guess: Column, typical: dict[str, float]) -> Column:
     """By how much a cross-entropy exceeds its language's usual one, allowing for chance."""
     usual = F.map_from_arrays(
@@ -45,22 +95,17 @@ def _surprise(guess: Column, typical: dict[str, float]) -> Column:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A model per language, its ``typical`` cross-entropy, and the surprise that rejects a text."""
+    """The stored models, each one's ``typical`` cross-entropy, and the surprise that rejects."""
 
-    models: dict[str, CharacterModel]
+    shares: DataFrame
+    broadcast_ngrams: int = MAX_BROADCAST_NGRAMS
     typical: dict[str, float] = field(default_factory=dict)
     max_surprise: float = inf
 
-    def guess(self, spark: SparkSession, text: Column) -> Column:
-        """A struct of the best ``lang``, its score and cross_entropy, and the text's characters."""
-        languages = list(self.models)
-        arrays = spark.sparkContext.broadcast([tuple(model) for model in self.models.values()])
-
-        @F.arrow_udf(_GUESS)
-        def guess_language(texts: pa.Array) -> pa.Array:
-            return _guess(texts, languages, [CharacterModel(*model) for model in arrays.value])
-
-        return guess_language(text)
+    def guesses(self, rows: DataFrame) -> DataFrame:
+        """Replace ``text`` by its ``guess``: the best lang, score, cross_entropy and characters."""
+        fits = self.shares.count() <= self.broadcast_ngrams
+        return (_guess_in_tasks if fits else _guess_by_joins)(rows, self.shares)
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """For each row, its doc_id and the language of its whole text.
@@ -72,11 +117,8 @@ class LanguageIdentifier:
         and is rejected.
         """
         guess = F.col("guess")
-        guessed = docs.select(
-            "doc_id",
-            F.col("text").rlike(r"\p{L}").alias("has_letter"),
-            self.guess(docs.sparkSession, F.col("text")).alias("guess"),
-        )
+        has_letter = F.col("text").rlike(r"\p{L}").alias("has_letter")
+        guessed = self.guesses(docs.select("doc_id", has_letter, "text"))
         known = guess["lang"].isNotNull() & F.col("has_letter")
         surprising = F.coalesce(_surprise(guess, self.typical) > self.max_surprise, F.lit(False))
         return guessed.select(
@@ -89,29 +131,32 @@ class LanguageIdentifier:
 
 
 def fit_language_identifier(
-    examples: DataFrame, false_rejections: float = 0.01, max_ngrams: int = 1_000_000
+    examples: DataFrame,
+    false_rejections: float = 0.01,
+    broadcast_ngrams: int = MAX_BROADCAST_NGRAMS,
 ) -> LanguageIdentifier:
     """Learn from the whole ``text`` of every row that has a ``lang``; repeated rows count again.
 
     Rejection is calibrated on a tenth of the texts, under models estimated without them, such
     that the share ``false_rejections`` of texts in known languages is rejected. A language with no
-    text in that tenth is never rejected. ``max_ngrams`` bounds the models, which are broadcast,
-    at about 20 bytes each.
+    text in that tenth is never rejected.
+
+    The models keep every n-gram that was seen. With up to ``broadcast_ngrams`` of them they are
+    broadcast, and no text is shuffled. Larger ones give the same results by joins, more slowly.
     """
-    spark = examples.sparkSession
     set_aside = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     texts = examples.select("lang", "text").dropna().withColumn("set_aside", set_aside)
-    with Scratch(spark) as scratch:
+    with Scratch(examples.sparkSession) as scratch:
         counts = scratch.store(count_ngrams(texts, ["lang", "set_aside"]))
-        trial = LanguageIdentifier(estimate_models(counts.filter("NOT set_aside"), max_ngrams))
-        guesses = texts.filter("set_aside").select(
-            "lang", trial.guess(spark, F.col("text")).alias("guess")
-        )
+        shares = scratch.store(estimate_shares(counts.filter("NOT set_aside")))
+        trial = LanguageIdentifier(shares, broadcast_ngrams)
+        guesses = trial.guesses(texts.filter("set_aside").select("lang", "text"))
         right = scratch.store(guesses).filter(F.col("guess.lang") == F.col("lang"))
         mean = F.avg(F.col("guess.cross_entropy").cast("decimal(18,6)")).cast("double")
         typical = dict(right.groupBy("lang").agg(mean).collect())
         cutoff = _surprise_cutoff(right, _surprise(F.col("guess"), typical), false_rejections)
-        return LanguageIdentifier(estimate_models(counts, max_ngrams), typical, cutoff)
+        shares = materialize(estimate_shares(counts))
+        return LanguageIdentifier(shares, broadcast_ngrams, typical, cutoff)
 
 
 def _surprise_cutoff(guesses: DataFrame, surprise: Column, false_rejections: float) -> float:

@@ -1,4 +1,5 @@
 from collections import Counter
+from dataclasses import replace
 from math import log2
 from random import Random
 
@@ -6,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from growthlens.llm.character_models import count_ngrams, estimate_models, measure
+from growthlens.llm.character_models import count_ngrams, estimate_shares, load_models, measure
 from growthlens.llm.language_id import fit_language_identifier
 from tests.llm.corpus import DOCS, prose
+from tests.support import assert_rows, rows_of
 
 EXAMPLES = "lang string, text string"
 
@@ -28,18 +30,19 @@ def kneser_ney(counts: Counter, gram: str) -> float:
     return (max(counts[gram] - 0.75, 0) + 0.75 * len(alike) * lower) / sum(alike)
 
 
-def test_models_are_interpolated_kneser_ney_and_stay_normalized_when_bounded(frame):
+def test_models_are_interpolated_kneser_ney_keep_all_ngrams_and_are_normalized(frame):
     training, text = prose(Random(0), 300, "de"), "Schei,UNG  äxß\nverü"
     counts = count_ngrams(frame(EXAMPLES, [("de", training)]), ["lang"])
-    lengths, bits = measure(pa.array([None, text]), [estimate_models(counts, 10_000)["de"]])
+    model = load_models(estimate_shares(counts))["de"]
+    lengths, bits = measure(pa.array([None, text]), [model])
     expected = -sum(log2(kneser_ney(Counter(ngrams(training)), gram)) for gram in ngrams(text))
     assert lengths.tolist() == [0, len(ngrams(text))]
     assert bits[:, 0] == pytest.approx([0, expected])
 
-    bounded = estimate_models(counts, 60)["de"]
+    seen = {gram[first:] for gram in ngrams(training) for first in range(4)}
     continuations = np.array([[*b" sc", last] for last in range(2**16)], np.uint32)
-    assert len(bounded.grams) == 60
-    assert bounded.probabilities(continuations).sum() == pytest.approx(1)
+    assert len(model.grams) == len(seen)
+    assert model.probabilities(continuations).sum() == pytest.approx(1)
 
 
 def test_unknown_languages_are_rejected_and_ties_go_to_the_first(frame):
@@ -54,3 +57,19 @@ def test_unknown_languages_are_rejected_and_ties_go_to_the_first(frame):
     assert found.score[:200].tolist() == [0.5] * 100 + [1.0] * 100
     assert found.rejected[:200].mean() < 0.15
     assert found.rejected[200:].all()
+
+
+def test_models_too_large_to_broadcast_give_the_same_results(frame):
+    random = Random(2)
+    rows = [(lang, prose(random, 30, lang)) for lang in ("en", "de", "el") for _ in range(60)]
+    examples = frame(EXAMPLES, rows + [("en-twin", text) for lang, text in rows if lang == "en"])
+    texts = [prose(random, size, lang) for lang in ("en", "de", "es", "el") for size in (1, 9, 900)]
+    texts += [None, "", "12 345", "\U00020000 \U0001f600"] + [texts[1]] * 1500
+    docs = frame(DOCS, [*enumerate(texts), (None, texts[4]), (0, texts[0]), (0, texts[4])])
+
+    small = fit_language_identifier(examples)
+    large = fit_language_identifier(examples, broadcast_ngrams=60)
+    assert large.shares.count() > 60
+    assert (large.typical, large.max_surprise) == (small.typical, small.max_surprise)
+    assert_rows(large.identify(docs), rows_of(small.identify(docs)))
+    assert replace(small, broadcast_ngrams=60).identify(frame(DOCS, [])).isEmpty()
