@@ -25,8 +25,8 @@ _DISCOUNT = 0.75
 _ALPHABET = 2**16
 _MIN_REMAINDER = 2.0**-52
 _GAP = ord(" ")
-_BATCH_BYTES = 2**23
-_PLACES_AT_ONCE = 2**19
+_BATCH_BYTES = 2**22
+_PLACES_AT_ONCE = 2**18
 
 
 def _fold(code_point: int) -> int:
