@@ -17,7 +17,7 @@ def non_null(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def _repeats(rows: DataFrame, row_id: str | None) -> DataFrame:
-    """Counts of ``repeated_row`` that add up to the table's copies beyond the first."""
+    """One row with ``repeated_row``: the table's copies beyond the first."""
     if row_id is None:
         groups, different = rows.groupBy(*rows.columns), F.lit(1)
     else:
@@ -25,7 +25,33 @@ def _repeats(rows: DataFrame, row_id: str | None) -> DataFrame:
         place = F.pmod(row_id, F.lit(64)).cast("int")
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
         groups, different = rows.groupBy(F.shiftright(row_id, 6)), F.bit_count(F.bit_or(bit))
-    return groups.agg((F.count("*") - different).alias("repeated_row")).select("repeated_row")
+    copies = groups.agg((F.count("*") - different).alias("repeated_row"))
+    return copies.agg(total("repeated_row").alias("repeated_row"))
+
+
+def _faults(
+    rows: DataFrame, parents: DataFrame, key: str, checks: Mapping[str, Column]
+) -> DataFrame:
+    """One row with ``total_rows``, ``unknown_reference`` and the rows that fail each check.
+
+    Both tables are grouped together, so a task holds each of its keys once. Joining their separate
+    groups would hold it four times: in a hash table and in a sort on either side.
+    """
+    flags = [failed.alias(name) for name, failed in checks.items()]
+    is_parent = F.col("_is_parent")
+    is_unknown = F.col(key).isNotNull() & ~F.col("_known")
+    return (
+        rows.select(key, F.lit(False).alias("_is_parent"), *flags)
+        .unionByName(parents.select(key, F.lit(True).alias("_is_parent")), allowMissingColumns=True)
+        .groupBy(key)
+        .agg(
+            F.bool_or(is_parent).alias("_known"),
+            F.count_if(~is_parent).alias("total_rows"),
+            *[F.count_if(name).alias(name) for name in checks],
+        )
+        .withColumn("unknown_reference", F.when(is_unknown, F.col("total_rows")))
+        .agg(*[total(name).alias(name) for name in ["total_rows", "unknown_reference", *checks]])
+    )
 
 
 def audit_source(
@@ -45,17 +71,11 @@ def audit_source(
     non-null integer ``row_id``, naming it saves most of the shuffle.
     """
     checks = {"missing_value": F.col(key).isNull() | F.col(time).isNull(), **(rules or {})}
-    known = parents.select(key).distinct().withColumn("_known", F.lit(True))
-    is_unknown = F.col(key).isNotNull() & F.col("_known").isNull()
     names = ["repeated_row", "unknown_reference", *checks]
+    # Each part is summed up before the union. Otherwise adaptive execution shares one stage's tasks
+    # between them by shuffled bytes, and the many narrow rows of keys end up in very few.
     return (
-        rows.groupBy(key)
-        .agg(
-            F.count("*").alias("total_rows"),
-            *[F.count_if(failed).alias(name) for name, failed in checks.items()],
-        )
-        .join(known, key, "left")
-        .withColumn("unknown_reference", F.when(is_unknown, F.col("total_rows")))
+        _faults(rows, parents, key, checks)
         .unionByName(_repeats(rows, row_id), allowMissingColumns=True)
         .agg(*[total(name).alias(name) for name in ["total_rows", *names]])
         .unpivot("total_rows", names, "rule", "failed_rows")
