@@ -8,7 +8,7 @@ then runs of slots, of which even the busiest user has 48 a day.
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.clock import (
@@ -24,6 +24,7 @@ from growthlens.operators.quality import non_null
 from growthlens.operators.runs import merge_runs, number_runs
 from growthlens.plans.bursts import burst_parts, slot_part
 from growthlens.plans.lineage import materialize
+from growthlens.plans.tasks import spread
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -105,8 +106,9 @@ def session_metrics(
     """
     flags, width = dict(counts or {}), _GAPS_PER_BLOCK * gap
     start, end = F.col("session_start"), F.col("session_end")
+    seen = Observation()
     # A user with bursts is dealt out in lanes, copies too, and all their pieces stay open.
-    lanes = burst_parts(events, entity, time, width)
+    lanes = burst_parts(events, entity, time, width, seen)
     lane = F.pmod(F.xxhash64(time, F.spark_partition_id()), lanes)
     rows = non_null(events, entity, time).select(
         entity,
@@ -117,6 +119,8 @@ def session_metrics(
         *[flag.alias(name) for name, flag in flags.items()],
     )
     block = [entity, "_block", "_lane"]
+    # A task holds its events twice: sorted by time, and again by piece to collect the values.
+    rows = spread(rows, block, seen.get["events"])
     inner_start, inner_end = (F.col("_block") + interval_of(span) for span in (gap, width - gap))
     is_open = (lanes > 1) | (start < inner_start) | (end >= inner_end)
     pieces = materialize(

@@ -6,7 +6,7 @@ The slots of an entity with bursts are cut further. That changes a plan, and nev
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from growthlens.functions.clock import micros_between, time_slot
@@ -16,18 +16,27 @@ _MIN_BURST_EVENTS = 2000
 _MAX_ENTITIES = 100
 
 
-def burst_parts(events: DataFrame, entity: str, time: str, width: timedelta) -> Column:
+def burst_parts(
+    events: DataFrame, entity: str, time: str, width: timedelta, seen: Observation | None = None
+) -> Column:
     """Into how many parts to cut each slot of a row's entity, judged from a sample of the events.
 
     The number makes a part of the entity's fullest slot about as large as the list of all its
     parts, since either may have to fit one task. It is 1 for all but the hundred worst entities.
+    ``seen`` receives the sample's estimate of the number of ``events``.
     """
     sample = events.select(entity, time).sample(_SAMPLED_SHARE, seed=0).dropna()
     slots = sample.groupBy(entity, time_slot(time, width)).count()
     peak = F.max("count") / _SAMPLED_SHARE
+    entities = slots.groupBy(entity).agg(
+        F.ceil(F.sqrt(peak / F.count("*"))).alias("_parts"),
+        peak.alias("_peak"),
+        (F.sum("count") / _SAMPLED_SHARE).alias("_events"),
+    )
+    if seen is not None:
+        entities = entities.observe(seen, F.coalesce(F.sum("_events"), F.lit(0)).alias("events"))
     bursts = (
-        slots.groupBy(entity)
-        .agg(F.ceil(F.sqrt(peak / F.count("*"))).alias("_parts"), peak.alias("_peak"))
+        entities.drop("_events")
         .filter((F.col("_peak") >= _MIN_BURST_EVENTS) & (F.col("_parts") > 1))
         .orderBy(F.desc("_peak"))
         .take(_MAX_ENTITIES)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from growthlens.operators import sessions
+from growthlens.plans import tasks
 from tests.support import assert_rows, at
 
 EVENTS = "user_id int, event_time timestamp_ntz, file string"
@@ -38,6 +39,36 @@ def test_a_file_counts_once_in_a_session_that_spans_many_slots(frame):
     assert_rows(described, [(1, 1, NOON, after(100), 100.0, 2), (2, 1, NOON, NOON, 0.0, 0)])
 
 
+@pytest.mark.parametrize("tasks_per_core", [2, 4])
+def test_more_events_are_described_in_more_tasks_not_larger_ones(
+    spark, frame, settings, monkeypatch, tasks_per_core
+):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 5000)
+    wanted = tasks_per_core * spark.sparkContext.defaultParallelism
+    settings({"spark.sql.shuffle.partitions": str(2 * wanted)})
+    events = frame(EVENTS, [(user, NOON, "a") for user in range(5000 * wanted)])
+    # Every event is a session of its own, and every task stores its sessions in one file.
+    pieces = spark.read.parquet(*sessions.session_metrics(events, "file").inputFiles())
+    sizes = [size for _, size in pieces.groupBy("_metadata.file_path").count().collect()]
+    assert sum(sizes) == 5000 * wanted
+    assert max(sizes) < 7500
+
+
+def test_spread_sessions_keep_copies_and_leave_out_null_keys(frame, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 20)
+    overnight = [(after(710), "a"), (after(730), "a"), (after(730), "a"), (after(735), None)]
+    visits = [*overnight, (after(740), ""), (None, "b"), (NOON, None)]
+    events = frame(EVENTS, [(user, *visit) for user in (None, *range(300)) for visit in visits])
+    described = sessions.session_metrics(events, "file", counts={"on_a": F.col("file") == "a"})
+    expected = [(1, NOON, NOON, 0.0, 0, 0), (2, after(710), after(740), 30.0, 3, 2)]
+    assert_rows(described, [(user, *session) for user in range(300) for session in expected])
+
+
+@pytest.mark.parametrize("events", [[], [(None, NOON, "a"), (1, None, "a")]])
+def test_without_usable_events_no_session_is_described(frame, events):
+    assert_rows(sessions.session_metrics(frame(EVENTS, events), "file"), [])
+
+
 def test_the_first_marked_session_belongs_to_neither_side(frame):
     plans = {1: ["xx", "xS", "S", "xxxx"], 2: ["S", "x"], 3: ["x", "S"], 4: ["x"]}
     events = [
