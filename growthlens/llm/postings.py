Shuffle less in the phrase search of benchmark_contamination

Symptom: benchmark_contamination shuffles more than it reads: 539 MB for 0.51 GB of documents.
Evidence: The two joins of the search read 261 and 214 MB, and their hits are shuffled again for 51 MB. Each candidate is expanded to a row per word and shift before the shuffle, and meets whole posting lists or whole documents.
Fix: Let candidates and postings meet once, by stretch of a document, and check and count the words there. Only the second rarest word's list is shuffled whole; the others are first cut to the passages still in question.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 572 -> 588 s, shuffle 0.43 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 3782 -> 3315 s, shuffle 4.76 -> 0.33 GB, spill 3.11 -> 3.11 GB, read 9.97 -> 9.93 GB, longest task 74 -> 76 s, peak JVM execution memory of a task 755 -> 604 MB; with hot keys, at 0.6 GB of input CPU 388 -> 384 s, shuffle 0.36 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from growthlens.llm.words import plain_words
 from growthlens.plans.broadcast import broadcast_if_small
 from growthlens.plans.lineage import Scratch, materialize
+from growthlens.plans.tasks import spread
 from growthlens.sources.outputs import write_table
 
 # Every document ends in this mark, which no word can equal. Its position is the number of words.
 _END = ""
 
-# The rarest terms of a phrase, which are intersected before any longer list is shuffled.
-_LEADING_TERMS = 3
+# Documents are cut into stretches several matches long, so that few postings are needed in two.
+_MATCHES_PER_STRETCH = 4
 
 
 def _term(word: Column | str) -> Column:
@@ -69,35 +70,41 @@ class PositionalIndex:
         phrase_id, doc_id, start, the phrase's ``length``, and ``drift``, the furthest that a word
         is out of place: 0 marks an exact match, and anything more a proximity match.
         """
+        rank, length = F.col("rank"), F.col("length")
         with Scratch(phrases.sparkSession) as scratch:
-            terms, size = scratch.store_counting(self._rarest_first(phrases))
+            terms, seen = scratch.store_observing(
+                self._rarest_first(phrases),
+                size=F.count("*"),
+                longest=F.max(length),
+                proposed=F.sum(F.when(rank == 1, F.col("count"))),
+            )
+            longest, proposed = seen["longest"] or 1, seen["proposed"] or 0
 
             def ranked(condition: Column) -> DataFrame:
-                return broadcast_if_small(terms.filter(condition).drop("rank"), size)
+                chosen = terms.filter(condition).drop("rank", "count")
+                return broadcast_if_small(chosen, seen["size"])
 
-            rank = F.col("rank")
             proposals = self.postings.join(ranked(rank == 1), "term").select(
-                "phrase_id",
-                "doc_id",
-                (F.col("position") - F.col("offset")).alias("start"),
-                "length",
-                F.lit(0).alias("drift"),
+                "phrase_id", "doc_id", (F.col("position") - F.col("offset")).alias("start"), length
             )
-            leading = ranked(rank.between(2, _LEADING_TERMS))
-            short_lists = self.postings.join(leading, "term", "left_semi")
-            needed = F.least(F.col("length"), F.lit(_LEADING_TERMS)) - 1
-            likely, count = scratch.store_counting(
-                _intersect(proposals, leading, needed, short_lists, slop)
+            # Only the next rarest word's list is shuffled whole. A lone word confirms itself.
+            second = ranked(rank == F.least(length, F.lit(2)))
+            short_lists = self.postings.join(second, "term", "left_semi")
+            pairs = _within_reach(proposals, short_lists, longest, slop, proposed)
+            likely, count = scratch.store_counting(_intersect(pairs, second, F.lit(1), slop))
+
+            # The longer lists are read only for the passages that are still in question.
+            passages = broadcast_if_small(*scratch.store_counting(_passages(likely, slop)))
+            long_lists = (
+                self.postings.join(passages, "doc_id")
+                .filter(F.col("position").between(F.col("first"), F.col("last")))
+                .drop("first", "last")
             )
-            # The long lists are read only for the few documents that are still in question.
-            in_question = broadcast_if_small(likely.select("doc_id").distinct(), count)
-            long_lists = self.postings.join(in_question, "doc_id", "left_semi")
-            needed = F.greatest(F.col("length") - _LEADING_TERMS, F.lit(0))
-            rest = ranked(rank > _LEADING_TERMS)
-            return materialize(_intersect(likely, rest, needed, long_lists, slop))
+            pairs = _within_reach(likely, long_lists, longest, slop, count * longest)
+            return materialize(_intersect(pairs, ranked(F.lit(True)), length, slop))
 
     def _rarest_first(self, phrases: DataFrame) -> DataFrame:
-        """The terms of each phrase, with their ``offset`` in it and their ``rank`` by rarity."""
+        """The terms of each phrase, with their ``offset``, ``count`` and ``rank`` by rarity."""
         terms = phrases.select(
             "phrase_id",
             F.size("words").alias("length"),
@@ -109,33 +116,55 @@ class PositionalIndex:
         frequencies = broadcast_if_small(lists.groupBy("term").count(), size)
         by_rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
         ranks = terms.join(frequencies, "term", "left")
-        return ranks.withColumn("rank", F.row_number().over(by_rarity)).drop("count")
+        return ranks.withColumn("rank", F.row_number().over(by_rarity))
+
 
+def _passages(proposals: DataFrame, slop: int) -> DataFrame:
+    """Per document, the ``first`` and ``last`` position that any of its proposals can use."""
+    return proposals.groupBy("doc_id").agg(
+        (F.min("start") - slop).alias("first"),
+        (F.max(F.col("start") + F.col("length") - 1) + slop).alias("last"),
+    )
 
-def _intersect(
-    proposals: DataFrame, terms: DataFrame, needed: Column, postings: DataFrame, slop: int
+
+def _within_reach(
+    proposals: DataFrame, postings: DataFrame, longest: int, slop: int, expected_pairs: int
 ) -> DataFrame:
-    """The proposals for which all ``needed`` terms have a posting near their offset.
+    """Each proposal paired with the postings that it can use, and their ``place`` after its start.
 
-    Each allowed place is looked up by equality, so a word that fills a document costs no more
-    than any other.
+    They meet in the ``stretch`` of the document where the proposal starts. A posting is shuffled
+    there once, however many proposals need it, and a long document is spread over many tasks.
     """
-    match = ["phrase_id", "doc_id", "start", "length"]
-    probes = (
-        proposals.join(terms.drop("length"), "phrase_id", "left")
-        .withColumn("shift", F.explode(F.sequence(F.lit(-slop), F.lit(slop))))
-        .withColumn("position", F.col("start") + F.col("offset") + F.col("shift"))
+    width = _MATCHES_PER_STRETCH * (longest + 2 * slop)
+    position, key = F.col("position"), ["doc_id", "stretch"]
+    earliest_start, latest_start = position - (longest - 1) - slop, position + slop
+    served = F.sequence(F.floor(earliest_start / width), F.floor(latest_start / width))
+    starts = proposals.withColumn("stretch", F.floor(F.col("start") / width))
+    words = postings.withColumn("stretch", F.explode(served))
+    # Both sides grow with the corpus, so neither is broadcast.
+    return (
+        spread(starts, key, expected_pairs)
+        .join(spread(words, key, expected_pairs).hint("merge"), key)
+        .withColumn("place", position - F.col("start"))
+        .filter(F.col("place").between(-slop, F.col("length") - 1 + slop))
     )
-    found = probes.join(
-        postings.withColumn("found", F.lit(True)), ["doc_id", "position", "term"], "left"
-    ).filter(F.col("found").isNotNull() | (needed == 0))
-    drift = F.greatest("drift", F.when(F.col("found"), F.abs("shift")))
+
+
+def _intersect(pairs: DataFrame, terms: DataFrame, needed: Column, slop: int) -> DataFrame:
+    """The proposals among ``pairs`` whose ``needed`` terms all have a posting near their offset.
+
+    A proposal's pairs share a stretch, so they are counted without another shuffle.
+    """
+    match = ["phrase_id", "doc_id", "start", "length", "stretch"]
+    wanted = terms.select("phrase_id", "offset", F.col("term").alias("wanted"))
+    drift = F.when(F.col("term") == F.col("wanted"), F.abs(F.col("place") - F.col("offset")))
     return (
-        found.repartition(*match)
+        pairs.join(wanted, "phrase_id")
+        .filter(drift <= slop)
         .groupBy(*match, "offset")
         .agg(F.min(drift).alias("drift"))
         .groupBy(*match)
-        .agg(F.max("drift").alias("drift"), F.count("offset").alias("found"))
+        .agg(F.max("drift").alias("drift"), F.count("*").alias("found"))
         .filter(F.col("found") == needed)
-        .drop("found")
+        .drop("stretch", "found")
     )

@@ -1,9 +1,14 @@
+from collections import Counter
 from random import Random
 
+import pytest
+
+from growthlens.llm import postings
 from growthlens.llm.decontamination import benchmark_overlap
 from growthlens.llm.postings import PositionalIndex
+from growthlens.plans import broadcast, tasks
 from tests.llm.corpus import BENCHMARK, DOCS
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffled_rows
 
 
 def test_a_stored_index_finds_what_a_scan_finds(spark, frame, tmp_path):
@@ -26,6 +31,59 @@ def test_a_stored_index_finds_what_a_scan_finds(spark, frame, tmp_path):
     assert_rows(index.lengths(), [(key, len(words)) for key, words in docs.items()])
 
 
+def scanned_matches(docs: list[tuple], phrases: dict[int, list[str]], slop: int) -> list[tuple]:
+    words = [
+        (doc_id, position, word)
+        for doc_id, text in docs
+        for position, word in enumerate((text or "").split())
+        if doc_id is not None
+    ]
+    counts, places, matches = Counter(word for *_, word in words), set(words), []
+    for phrase_id, phrase in phrases.items():
+        rarest = min(phrase, key=lambda word: counts[word])
+        for doc_id, position, _ in (place for place in places if place[2] == rarest):
+            start = position - phrase.index(rarest)
+            shifts = [
+                [abs(by) for by in range(-slop, slop + 1) if (doc_id, place + by, word) in places]
+                for place, word in enumerate(phrase, start)
+            ]
+            if all(shifts):
+                matches.append((phrase_id, doc_id, start, len(phrase), max(map(min, shifts))))
+    return matches
+
+
+@pytest.mark.parametrize("slop, as_if_huge", [(1, False), (3, True)])
+def test_proximity_search_agrees_with_a_scan_of_odd_rows(
+    spark, frame, tmp_path, monkeypatch, slop, as_if_huge
+):
+    if as_if_huge:
+        monkeypatch.setattr(broadcast, "MAX_BROADCAST_ROWS", 0)
+        monkeypatch.setattr(tasks, "ROWS_PER_TASK", 1000)
+    random = Random(1)
+    texts = [" ".join(random.choices("aaabbcde", k=random.randint(1, 200))) for _ in range(10)]
+    docs = [*enumerate(texts), (0, texts[0]), (1, texts[2]), (None, texts[3]), (20, None), (21, "")]
+    phrases = {key: random.choices("aabbccdez", k=1 + key % 6) for key in range(36)}
+    index = PositionalIndex.build(frame(DOCS, docs), str(tmp_path / "index"))
+    asked = spark.createDataFrame(list(phrases.items()), "phrase_id long, words array<string>")
+    assert_rows(index.search(asked, slop), scanned_matches(docs, phrases, slop))
+
+
+def test_long_lists_are_shuffled_only_around_a_match(spark, frame, tmp_path, monkeypatch):
+    phrase = [f"w{number}" for number in range(13)]
+    text = " ".join(phrase[2:] * 100 + phrase + phrase[2:] * 100)
+    index = PositionalIndex.build(frame(DOCS, [(1, text)]), str(tmp_path / "index"))
+    asked = spark.createDataFrame([(7, phrase)], "phrase_id long, words array<string>")
+    store, shuffled = postings.materialize, []
+
+    def count_and_store(rows):
+        shuffled.append(shuffled_rows(rows))
+        return store(rows)
+
+    monkeypatch.setattr(postings, "materialize", count_and_store)
+    assert_rows(index.search(asked, slop=1), [(7, 1, 1100, 13, 0)])
+    assert 0 < sum(shuffled) < 3 * len(phrase)
+
+
 def test_hits_near_hits_and_the_threshold(frame):
     item = " ".join(f"w{number}" for number in range(14))
     docs = [

@@ -85,6 +85,23 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Compute a result, and count the rows that its plan wrote to shuffles."""
+    result.collect()
+    total, pending = 0, [result._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        name, children = node.nodeName(), node.children()
+        if name == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        elif name == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += [children.apply(index) for index in range(children.size())]
+    return total
+
+
 def query_tables(data_dir: str | Path, sql: str) -> pa.Table:
     """Run SQL over the raw tables of a folder in an in-process DuckDB."""
     with duckdb.connect() as database:
