@@ -10,10 +10,11 @@ import math
 from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.periods import period_of
+from growthlens.plans.lineage import Scratch
 from growthlens.plans.skew import hot_keys
 from growthlens.sources.files import Files
 from growthlens.sources.outputs import empty_table
@@ -22,6 +23,9 @@ from growthlens.sources.tables import SCHEMAS
 ROWS_PER_FILE = 2_000_000
 LATE_AFTER_HOURS = 24
 
+# In a batch with more dates than this, their numbers of events are estimates.
+_COUNTED_DATES = 10_000
+
 
 class DatedTable:
     """An append-only table of events, with one folder per value of a date column."""
@@ -89,6 +93,24 @@ def _without_storms(events: DataFrame, storms: Sequence[int]) -> DataFrame:
     return events.filter(~in_storm).union(events.filter(in_storm).distinct())
 
 
+def _tally(date: Column) -> Column:
+    """Aggregate: all ISO ``dates``, and the ``counts`` of their events, with null as a date too.
+
+    Unlike a grouping, this can be observed on rows that pass by. The dates are always complete;
+    the counts come from a sketch, as they only decide how many files a date gets.
+    """
+    counts = F.call_function("approx_top_k", date, F.lit(_COUNTED_DATES), F.lit(_COUNTED_DATES))
+    return F.struct(
+        F.collect_set(date).cast("array<string>").alias("dates"),
+        counts.cast("array<struct<date:string,events:bigint>>").alias("counts"),
+    )
+
+
+def _sizes(tally: Row) -> dict[str, int]:
+    """The number of events of each date in an observed ``_tally``."""
+    return dict.fromkeys(tally["dates"], 1) | dict(tally["counts"])
+
+
 class EventLanding:
     """The table of ``accepted`` events by event date, and the ``quarantine`` of unusable ones."""
 
@@ -100,7 +122,11 @@ class EventLanding:
         )
 
     def land(self, batch: DataFrame) -> None:
-        """Store a batch of raw events."""
+        """Store a batch of raw events.
+
+        No filter reaches the files behind a stream's batch. So the pass that sizes it up also sets
+        its few unusable events aside, and the quarantine is filled from those alone.
+        """
         no_user, no_time = F.col("user_id").isNull(), F.col("event_time").isNull()
         reason = (
             F.when(no_user & no_time, "missing_user_id_and_event_time")
@@ -109,19 +135,19 @@ class EventLanding:
         )
         usable = ~no_user & ~no_time
         day, month = period_of("event_time", "day"), period_of("received_at", "month")
-        folder = F.when(usable, day).otherwise(month).cast("string")
-        seen, sizes = Observation(), {True: {}, False: {}}
-        counted = batch.observe(seen, hot_keys("event_id").alias("storms"))
-        for is_usable, value, count in counted.groupBy(usable, folder).count().collect():
-            sizes[is_usable][value] = count
-        if not any(sizes.values()):
-            return
-
-        events = _without_storms(batch, seen.get["storms"])
-        accepted = events.filter(usable).withColumn("event_date", day)
-        self.accepted.append_unseen(accepted, sizes[True])
-        unusable = events.filter(~usable).withColumns({"reason": reason, "received_month": month})
-        self.quarantine.append_unseen(unusable, sizes[False])
+        seen = Observation()
+        counted = batch.observe(
+            seen, hot_keys("event_id").alias("storms"), _tally(F.when(usable, day)).alias("days")
+        )
+        with Scratch(batch.sparkSession) as scratch:
+            unusable, aside = scratch.store_observing(counted.filter(~usable), months=_tally(month))
+            storms = seen.get["storms"]
+            days = {value: count for value, count in _sizes(seen.get["days"]).items() if value}
+
+            accepted = _without_storms(batch.filter(usable), storms)
+            self.accepted.append_unseen(accepted.withColumn("event_date", day), days)
+            judged = unusable.withColumns({"reason": reason, "received_month": month})
+            self.quarantine.append_unseen(_without_storms(judged, storms), _sizes(aside["months"]))
 
     def arrivals(self) -> DataFrame:
         """Per ``received_date``, the stored events: accepted, quarantined, and accepted late."""

@@ -186,6 +186,45 @@ def test_ingest_lands_each_event_once_despite_a_crash(spark, tmp_path):
     assert folders == {f"event_date={row[-1]}" for row in accepted}
 
 
+def raw_event(key: int, user: int | None, time: str | None, received: str | None) -> tuple:
+    return key, user, None, time, None, None, received
+
+
+def test_ingest_does_not_read_a_batch_again_for_the_quarantine(spark, frame, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count_read(row):
+        reads.add(1)
+        return row
+
+    events = [raw_event(key, key or None, "2026-01-01", "2026-01-01") for key in range(10)]
+    rows = frame(SCHEMAS["user_events"], events).coalesce(1)
+    landing = EventLanding(spark, str(tmp_path))
+    landing.land(rows.rdd.map(count_read).toDF(rows.schema))
+    assert reads.value == 2 * len(events)
+    assert_rows(landing.arrivals(), [(day("2026-01-01"), 9, 1, 0)])
+
+
+def test_ingest_lands_empty_batches_null_times_and_storms_of_copies(spark, frame, tmp_path):
+    nameless = raw_event(1, None, None, None)
+    storms = [raw_event(2, 7, "2026-01-01", "2026-01-03"), raw_event(3, 7, None, "2026-01-03")]
+    landing = EventLanding(spark, str(tmp_path))
+    for events in ([], [nameless] * 2, storms * 1500):
+        landing.land(frame(SCHEMAS["user_events"], events))
+    assert_rows(landing.arrivals(), [(None, 0, 1, 0), (day("2026-01-03"), 1, 1, 1)])
+
+
+def test_ingest_drops_redeliveries_on_more_dates_than_it_counts(
+    spark, frame, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(ingest, "_COUNTED_DATES", 4)
+    events = [raw_event(key, 7, f"2026-01-{key:02}", "2026-02-01") for key in range(1, 21)]
+    landing = EventLanding(spark, str(tmp_path))
+    for _ in range(2):
+        landing.land(frame(SCHEMAS["user_events"], events))
+    assert_rows(landing.arrivals(), [(day("2026-02-01"), 20, 0, 20)])
+
+
 def test_ingest_does_not_publish_what_a_killed_run_left_behind(spark, frame, tmp_path):
     schema = "event_id bigint, day date"
     leftover = tmp_path / "_temporary" / "0" / "task_202601010000_0001_m_000000" / "day=2026-01-01"
